@@ -1,0 +1,111 @@
+"""Reading one large multi-line CSV file with many tasks.
+
+Spark reads such a file in a single task, because a task that starts in the middle can't know whether it is inside
+a quoted value. Here the file is read as plain lines, block by block. What a line does to that state is known from
+the line alone: it keeps it, flips it or forces it. The same holds for a block, so one summary row per block is
+enough to tell every block how it starts and how many records lie before it.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from rowsieve.functions.csv_text import leaves_quote_open
+
+_BLOCK = ["file_path", "block"]
+
+
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """Turn a text scan, split at line feeds, into ``file_path``, ``record_no``, ``header`` and ``record``."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    lines = _with_effect_so_far(_with_quote_effect(lines), in_block)
+    placed = lines.join(_block_starts(lines).hint("shuffle_hash"), _BLOCK)
+
+    inside = _is_inside(F.col("starts_inside"))
+    numbered = placed.select(
+        "file_path",
+        (F.col("records_before") + F.count_if(_starts_record(inside)).over(_so_far(in_block)) - 1).alias("record_no"),
+        "header",
+        F.struct("block", "line_no", "line").alias("part"),
+        (inside | F.coalesce("forces", "flips")).alias("multi_line"),
+    ).where((F.col("record_no") > 0) & (F.col("multi_line") | ~_is_empty(F.col("part.line"))))
+
+    record = ["file_path", "record_no", "header"]
+    single = numbered.where(~F.col("multi_line")).select(*record, F.col("part.line").alias("record"))
+    parts = F.sort_array(F.collect_list("part"))
+    joined = numbered.where("multi_line").groupBy(*record).agg(F.array_join(parts["line"], "\n").alias("record"))
+    return single.unionByName(joined).withColumn("record", _without_carriage_return(F.col("record")))
+
+
+def _with_quote_effect(lines: DataFrame) -> DataFrame:
+    """Describe each line by whether it ``flips`` the state of being inside quotes or ``forces`` it to one value."""
+    value, block = F.col("value"), F.col("_metadata.file_block_start")
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        block.alias("block"),
+        # Only the order within a block is used, and that is the same whenever the block is read.
+        F.monotonically_increasing_id().alias("line_no"),
+        value.alias("line"),
+        (value.contains('"') & leaves_quote_open(value)).alias("from_outside"),
+        (~value.contains('"') | leaves_quote_open(F.concat(F.lit('"'), value))).alias("from_inside"),
+    )
+    return lines.select(*_BLOCK, "line_no", "line", *_effect(F.col("from_outside"), F.col("from_inside")))
+
+
+def _effect(from_outside: Column, from_inside: Column) -> list[Column]:
+    """Express as ``flips`` and ``forces`` whether a piece of text ends inside quotes for either way of starting it."""
+    return [(from_outside & ~from_inside).alias("flips"), F.when(from_outside == from_inside, from_inside).alias("forces")]
+
+
+def _with_effect_so_far(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Combine the effects of all earlier pieces into what :func:`_is_inside` needs."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = pieces.withColumn("flipped", F.count_if("flips").over(earlier) % 2 == 1)
+    return flipped.withColumn("as_if_started", F.last(F.col("forces") != F.col("flipped"), True).over(earlier))
+
+
+def _is_inside(starts_inside: Column) -> Column:
+    """True if a piece begins inside quotes, given how the first piece began."""
+    return F.coalesce("as_if_started", starts_inside) != F.col("flipped")
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Return per block whether it ``starts_inside`` quotes, the ``records_before`` it, and its file's ``header``."""
+    if_outside, if_inside = _is_inside(F.lit(False)), _is_inside(F.lit(True))
+
+    def ends_inside(inside: Column) -> Column:
+        return F.max_by(F.coalesce("forces", inside != F.col("flips")), "line_no")
+
+    blocks = lines.groupBy(*_BLOCK).agg(
+        *_effect(ends_inside(if_outside), ends_inside(if_inside)),
+        F.count_if(_starts_record(if_outside)).alias("records_if_outside"),
+        F.count_if(_starts_record(if_inside)).alias("records_if_inside"),
+        F.min_by("line", F.when(~_is_empty(F.col("line")), F.col("line_no"))).alias("first_line"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    starts_inside = _is_inside(F.lit(False))
+    records = F.when(starts_inside, F.col("records_if_inside")).otherwise(F.col("records_if_outside"))
+    starts = _with_effect_so_far(blocks, in_file).select(
+        *_BLOCK,
+        starts_inside.alias("starts_inside"),
+        (F.sum(records).over(_so_far(in_file)) - records).alias("records_before"),
+        F.first("first_line", True).over(_so_far(in_file)).alias("header"),
+    )
+    header = F.col("header")
+    refusal = F.raise_error(F.concat(F.lit("The header must fit on one line in "), "file_path"))
+    return starts.withColumn("header", F.when(leaves_quote_open(header), refusal).otherwise(_without_carriage_return(header)))
+
+
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _is_empty(line: Column) -> Column:
+    return line.isin("", "\r")
+
+
+def _starts_record(inside: Column) -> Column:
+    return ~inside & ~_is_empty(F.col("line"))
+
+
+def _without_carriage_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
