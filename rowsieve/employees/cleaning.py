@@ -1,5 +1,8 @@
 """From the text of an export to typed, standardised and enriched employees."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +14,8 @@ from rowsieve.functions.dates import whole_years, years_in_tenths
 from rowsieve.functions.measures import first_label
 from rowsieve.functions.parsing import parse_date, parse_id, parse_money
 from rowsieve.functions.text import fold, proper_case, text_after
-from rowsieve.operators.rules import route
+from rowsieve.operators.rules import CLEAN, Routes, route
+from rowsieve.workspace import cached
 
 # How each field is read. Titles and addresses stay as delivered.
 STANDARD_FORMS = {
@@ -59,3 +63,17 @@ def clean_employees(raw: DataFrame, as_of: date) -> DataFrame:
     """Return the records that pass all rules, standardised and enriched, with their ``row_no``."""
     passed = route(judge_records(raw, as_of), FIELDS).clean
     return enrich(standardise(passed.select("row_no", *FIELDS)), as_of)
+
+
+@contextmanager
+def ready_to_write(judged: DataFrame, as_of: date) -> Iterator[Routes]:
+    """Route judged records so that several writes share one computation of them.
+
+    The clean ones are standardised and enriched. The others stay as they were delivered.
+    """
+    passed = F.col("outcome") == CLEAN
+    delivered = F.when(~passed, F.struct(*FIELDS)).alias("delivered")
+    split = judged.select("row_no", "outcome", delivered, *(F.when(passed, F.col(name)).alias(name) for name in FIELDS))
+    with cached(enrich(standardise(split), as_of)) as prepared:
+        routes = route(prepared.select("row_no", "outcome", "delivered.*"), FIELDS)
+        yield replace(routes, clean=prepared.where(passed).drop("delivered"))

@@ -1,8 +1,7 @@
 """Finding the records and fields in CSV text, which Spark's CSV functions leave to the caller.
 
 A double quote opens a quoted value only at the start of a field. A doubled quote needs no rule of its own: it reads
-as one quoted run followed by the next. All repetitions are possessive, so long texts need no stack and no
-backtracking.
+as one quoted run followed by the next. No repetition can backtrack, so long texts take linear time and no stack.
 """
 
 from collections.abc import Sequence
@@ -10,12 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_RUNS = r'(?:"[^"]*+(?:"|\z))*+'
-_FIELD_IN_FILE = rf"{_QUOTED_RUNS}(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_RECORD = rf"(?!\A\uFEFF|\r?\n|\r?\z){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
-_FIELD_AFTER_COMMA = rf",({_QUOTED_RUNS}[^,]*+)"
-_CLOSED_RUNS = r'(?:"[^"]*+")*+'
-_ENDS_IN_OPEN_QUOTE = rf'\A(?:{_CLOSED_RUNS}(?!")[^,]*+,)*+{_CLOSED_RUNS}"'
+_QUOTED_RUN = r'(?>"[^"]*(?:"|\z))'
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_AT_FIELD_START = rf"(?:(?<![^,\n])|(?<={_BYTE_ORDER_MARK}))"
+_RECORD = rf'(?!{_BYTE_ORDER_MARK})(?>[^"\r\n]+|{_AT_FIELD_START}{_QUOTED_RUN}++|"|\r(?!\n|\z))++'
+_FIELD_AFTER_COMMA = rf",({_QUOTED_RUN}*+[^,]*)"
 
 
 def split_records(content: Column | str) -> Column:
@@ -40,9 +38,4 @@ def header_names(header: Column) -> Column:
 
 def field_places(names: Column, columns: Sequence[str]) -> Column:
     """For each wanted column, its index among the header's names, or -1 if the header lacks it."""
-    return F.array(*((F.array_position(names, column) - 1).cast("int") for column in columns))
-
-
-def leaves_quote_open(line: Column) -> Column:
-    """True if a record that starts with this line continues on the next one."""
-    return line.rlike(_ENDS_IN_OPEN_QUOTE)
+    return F.transform(F.lit(list(columns)), lambda column: (F.array_position(names, column) - 1).cast("int"))

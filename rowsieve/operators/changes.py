@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rowsieve.operators.joins import HOT_KEY_ROWS, lookup
 from rowsieve.operators.ordering import SLICE, range_sliced
-from rowsieve.workspace import shuffle_partitions, snapshot
+from rowsieve.settings import shuffle_partitions
+from rowsieve.workspace import snapshot
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

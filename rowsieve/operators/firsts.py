@@ -31,23 +31,17 @@ def first_positions(
     return claims.groupBy(*within, "key_no", "key").agg(F.min(position).alias(position)).select("key_no", position)
 
 
-def flag_all_but(rows: DataFrame, position: str, flags: Sequence[str], firsts: DataFrame) -> DataFrame:
-    """Add one never-null flag per key, true unless ``firsts`` lists the row for that key."""
-    won = firsts.groupBy(position).agg(
-        *(F.bool_or(F.col("key_no") == key_no).alias(flag) for key_no, flag in enumerate(flags))
-    )
-    # There are about as many winners as rows, but they are so narrow that the planner would be quick to broadcast.
-    joined = rows.join(won.hint("merge"), position, "left")
-    return joined.select(*rows.columns, *((~F.col(flag).eqNullSafe(True)).alias(flag) for flag in flags))
-
-
 def flag_repeats(rows: DataFrame, position: str, keys: Mapping[str, Column], within: Sequence[str] = ()) -> DataFrame:
     """Add a flag under each key's name, true if a row at a lower position has the same value. Null equals null.
 
     Keys are judged independently: a row that loses on one key still claims its other keys. ``position`` must be
     unique and never null.
     """
-    return flag_all_but(rows, position, list(keys), first_positions(rows, position, keys, within))
+    wins = (F.bool_or(F.col("key_no") == key_no).alias(flag) for key_no, flag in enumerate(keys))
+    winners = first_positions(rows, position, keys, within).groupBy(position).agg(*wins)
+    # There are about as many winners as rows, but they are so narrow that the planner would be quick to broadcast.
+    joined = rows.join(winners.hint("merge"), position, "left")
+    return joined.select(*rows.columns, *((~F.col(flag).eqNullSafe(True)).alias(flag) for flag in keys))
 
 
 def earlier_holders(rows: DataFrame, position: str, keys: Mapping[str, Column]) -> DataFrame:

@@ -1,12 +1,12 @@
 """A many-to-one join that stays balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.workspace import Snapshot, shuffle_partitions, snapshot
+from rowsieve.settings import broadcast_limit, shuffle_partitions
+from rowsieve.workspace import Snapshot, snapshot
 
 HOT_KEY_ROWS = 5_000
 
@@ -27,13 +27,6 @@ def lookup(
     return _salted_join(rows, table.frame, list(on), spread_by, how)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """Return the session's broadcast threshold in bytes. It is negative where broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], spread_by: str, how: str) -> DataFrame:
     """Split each hot key into as many parts as its rows call for, and repeat its table row for each part.
 

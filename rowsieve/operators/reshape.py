@@ -6,7 +6,6 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -27,5 +26,5 @@ def aggregate_into_rows(rows: DataFrame, lines: Iterable[Mapping[str, Column | s
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a few computed figures into a DataFrame. Going through Arrow spares the cluster a Python job."""
     struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], schema=to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    columns = list(zip(*rows)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table([pa.array(values) for values in columns], names=struct.names), struct)

@@ -26,11 +26,12 @@ class Rule:
 
 @dataclass(frozen=True)
 class Routes:
-    """Judged rows, each in exactly one of three places."""
+    """Judged rows, each in exactly one of three places, and the ``outcomes`` of all of them."""
 
     clean: DataFrame
     rejected: DataFrame
     undecided: DataFrame
+    outcomes: DataFrame
 
 
 def judge(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -53,14 +54,16 @@ def is_rejected() -> Column:
 
 
 def route(judged: DataFrame, raw_columns: Sequence[str]) -> Routes:
-    """Split rows by their ``outcome``, which the rejected ones also get as ``reject_reason``.
-
-    All rows gain ``raw_data``: their non-null ``raw_columns``, joined without escaping.
-    """
+    """Split rows by their ``outcome``, preparing the rejected ones for the quarantine."""
     outcome = F.col("outcome")
-    packed = judged.withColumn("raw_data", F.concat_ws(RAW_DATA_SEPARATOR, *raw_columns))
     return Routes(
-        clean=packed.where(outcome == CLEAN),
-        rejected=packed.where(is_rejected()).withColumn("reject_reason", outcome),
-        undecided=packed.where(outcome == UNDECIDED),
+        clean=judged.where(outcome == CLEAN),
+        rejected=for_quarantine(judged.where(is_rejected()), raw_columns, outcome),
+        undecided=judged.where(outcome == UNDECIDED),
+        outcomes=judged.drop(*raw_columns),
     )
+
+
+def for_quarantine(rows: DataFrame, raw_columns: Sequence[str], reason: Column) -> DataFrame:
+    """Add ``reject_reason`` and ``raw_data``: the non-null ``raw_columns``, joined without escaping."""
+    return rows.withColumns({"raw_data": F.concat_ws(RAW_DATA_SEPARATOR, *raw_columns), "reject_reason": reason})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.functions.draws import Draws
 from rowsieve.operators.ordering import OFFSET, SLICE, running_total, with_slice_offsets
-from rowsieve.workspace import shuffle_partitions
+from rowsieve.settings import shuffle_partitions
 
 _SLICES_PER_PARTITION = 8
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.operators.joins import lookup
-from rowsieve.workspace import shuffle_partitions, snapshot
+from rowsieve.settings import shuffle_partitions
+from rowsieve.workspace import snapshot
 
 CROWDED_BLOCK_SPELLINGS = 2_000
 ROWS_PER_TILE = 500

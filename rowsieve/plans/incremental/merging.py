@@ -2,16 +2,14 @@
 
 from datetime import date, datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.employees.cleaning import standardise
+from rowsieve.employees.cleaning import ready_to_write
 from rowsieve.employees.schema import FIELDS
 from rowsieve.employees.validation import judge_records
 from rowsieve.functions.dates import wall_clock
 from rowsieve.operators.changes import earliest_per_key, latest_per_key
-from rowsieve.operators.rules import route
 from rowsieve.plans.loading.job import with_reject_id
 from rowsieve.sources.store import Table
 from rowsieve.sources.warehouse import KeyedTable
@@ -43,14 +41,10 @@ def one_per_id(employees: DataFrame) -> DataFrame:
 
 def upsert_export(raw: DataFrame, table: KeyedTable, quarantine: Table, as_of: date, loaded_at: datetime) -> None:
     """Merge the clean records of an export into the table, keeping employees whom it lacks, and quarantine the rejects."""
-    judged = judge_records(raw, as_of).select("row_no", *FIELDS, "outcome").persist(StorageLevel.DISK_ONLY)
-    try:
-        routes = route(judged, FIELDS)
-        employees = one_per_id(standardise(routes.clean.select("row_no", *FIELDS)))
-        _merge(employees.select(*FIELDS, wall_clock(loaded_at).alias("updated_at"), F.lit(False).alias("deleted")), table)
-        quarantine.replace(with_reject_id(routes.rejected, judged.agg(F.min("row_no")).scalar()), loaded_at)
-    finally:
-        judged.unpersist()
+    with ready_to_write(judge_records(raw, as_of), as_of) as routes:
+        employees = one_per_id(routes.clean.select("row_no", *FIELDS)).drop("row_no")
+        _merge(employees.withColumns({"updated_at": wall_clock(loaded_at), "deleted": F.lit(False)}), table)
+        quarantine.replace(with_reject_id(routes.rejected, raw.agg(F.min("row_no")).scalar()), loaded_at)
 
 
 def _merge(edits: DataFrame, table: KeyedTable) -> list[int]:

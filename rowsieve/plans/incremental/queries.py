@@ -33,16 +33,14 @@ def reload_diff(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF)
 def upsert_clean_export(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Merge the cleaned export into the stored table, keeping creation times and employees whom it lacks."""
     warehouse = Warehouse.scratch(spark)
-    table = KeyedTable(warehouse, STORED)
-    table.replace(dataset.stored_employees(spark, data_dir))
+    table = KeyedTable.holding(dataset.stored_employees(spark, data_dir), warehouse, STORED)
     upsert_export(dataset.raw_export(spark, data_dir), table, warehouse.table(REJECTED), as_of, start_of(as_of))
     return table.read().select("employee_id", "email", "hire_date", "salary", "created_at", "updated_at")
 
 
 def merge_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed of upserts and deletes to the stored table and return the table."""
-    table = KeyedTable(Warehouse.scratch(spark), STORED)
-    table.replace(dataset.stored_employees(spark, data_dir))
+    table = KeyedTable.holding(dataset.stored_employees(spark, data_dir), Warehouse.scratch(spark), STORED)
     apply_changes(latest_changes(dataset.employee_changes(spark, data_dir)), table)
     return table.read()
 

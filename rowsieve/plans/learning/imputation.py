@@ -24,7 +24,7 @@ DEPARTMENT_CONTEXTS = (
 
 def pay_level(salary: Column | str, step: float) -> Column:
     """Pay on a logarithmic scale with levels a fraction ``step`` apart, which also covers zero and negative amounts."""
-    return F.floor(F.asinh(salary) / step + 0.5)
+    return F.floor(F.signum(salary) * F.log1p(F.abs(salary)) / step + 0.5)
 
 
 def estimate_salaries(employees: DataFrame) -> DataFrame:
@@ -40,9 +40,9 @@ def estimate_salaries(employees: DataFrame) -> DataFrame:
     }
     rows = employees.withColumns({**factors, "pay": pay_level("salary", _ESTIMATE_STEP)})
     model = median_polish(rows.where(~F.col("held_out")), "employee_id", "pay", [*factors, "job"])
-    estimate = F.sinh(F.col("prediction") * _ESTIMATE_STEP)
-    within_type = F.signum(estimate) * F.least(F.abs(estimate), F.lit(_LARGEST_SALARY))
-    return model.predict(rows, "employee_id").select(*employees.columns, within_type.alias("estimate"))
+    size = F.least(F.expm1(F.abs("prediction") * _ESTIMATE_STEP), F.lit(_LARGEST_SALARY))
+    estimate = (F.signum("prediction") * size).alias("estimate")
+    return model.predict(rows, "employee_id").select(*employees.columns, estimate)
 
 
 def suggest_departments(employees: DataFrame) -> DataFrame:

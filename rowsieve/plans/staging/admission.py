@@ -69,8 +69,7 @@ def reload_if_sound(staged: DataFrame, target: Table, loaded_at: datetime) -> Re
 
 def reload_sound_rows(staged: DataFrame, target: Table, quarantine: Table, loaded_at: datetime) -> None:
     """Replace the table with the rows that meet its constraints, and the quarantine with the others."""
-    checked = with_breaches(staged, target.spec, "stage_id")
-    breaching = snapshot(checked.where(~is_sound()).select("stage_id", BREACHES.name), "breaches")
+    breaching = constraints.breaching_positions(staged, target.spec, "stage_id")
     target.replace(lookup(staged, breaching, ["stage_id"], spread_by="stage_id", how="left_anti"), loaded_at)
     quarantine.replace(lookup(staged, breaching, ["stage_id"], spread_by="stage_id", how="inner"), loaded_at)
     breaching.discard()

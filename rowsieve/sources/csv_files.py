@@ -13,36 +13,49 @@ from pyspark.sql import functions as F
 from rowsieve.functions.csv_text import field_places, header_names, split_fields, split_records
 from rowsieve.operators.joins import lookup
 from rowsieve.operators.ordering import with_running_total
-from rowsieve.sources.csv_blocks import records_from_lines
+from rowsieve.settings import listing_defaults, preferring
+from rowsieve.sources.csv_pieces import LINES_PER_CHUNK, whole_record_pieces
 from rowsieve.workspace import snapshot
 
-SMALL_FILE_BYTES = 32 * 1024 * 1024
+SMALL_FILE_BYTES = 8 * 1024 * 1024
 FILES_PER_BATCH = 10_000
 
+_COMPRESSED_FILE = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_ASSUMED_COMPRESSION = 16
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
-# Quotes inside a quoted value are doubled, and a backslash is ordinary text.
-_QUOTING = {"quote": '"', "escape": '"'}
+# Quotes inside a quoted value are doubled, and no other character escapes anything.
+_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], columns: Sequence[str], small_file_bytes: int = SMALL_FILE_BYTES
+    spark: SparkSession,
+    paths: str | list[str],
+    columns: Sequence[str],
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    lines_per_chunk: int = LINES_PER_CHUNK,
 ) -> DataFrame:
     """Read UTF-8 CSV files as ``file_path``, ``record_no`` (from 1 in each file) and the given text columns.
 
     ``paths`` names files or folders, which are searched at any depth. Fields bind by exact header name. Empty and
     absent fields are null, unknown and surplus ones are dropped, and spaces and quoted line breaks are kept.
 
-    Files up to ``small_file_bytes`` are read in one piece and need no shuffle. Larger ones are shared among tasks.
+    Small files are read whole and need no shuffle, and larger ones are shared among tasks. The last two arguments
+    tune that and don't affect the result.
     """
-    is_small = F.col("_metadata.file_size") <= small_file_bytes
-    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-    records = _records_from_files(files.where(is_small), columns)
-    if not files.where(~is_small).isEmpty():
-        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-        records = records.unionByName(_with_places(records_from_lines(lines), columns))
-    return _parse(records, columns)
+    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_FILE), _ASSUMED_COMPRESSION).otherwise(1)
+    is_small = F.col("_metadata.file_size") * growth <= small_file_bytes
+    with preferring(spark, listing_defaults(spark)):
+        small_files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(is_small)
+        large_files = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+
+    pieces = small_files.select("_metadata.file_path", split_records("value").alias("records"))
+    pieces = pieces.withColumns({"header": F.get("records", 0), "records_before": F.lit(0).cast("bigint")})
+    if not large_files.isEmpty():
+        cut = whole_record_pieces(large_files, lines_per_chunk).withColumn("records", split_records("text"))
+        pieces = pieces.unionByName(cut.select(pieces.columns))
+    return _parse(pieces, columns)
 
 
 def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -86,29 +99,22 @@ def write_csv(rows: DataFrame, folder: str, columns: Sequence[str], mode: str =
     )
 
 
-def _records_from_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    split = files.select("_metadata.file_path", split_records(F.col("content").cast("string")).alias("records"))
-    placed = _with_places(split.withColumn("header", F.get("records", 0)), columns)
-    # The inner variant of posexplode would add a filter for empty arrays, which splits every file a second time.
-    records = placed.select("file_path", "places", F.posexplode_outer("records").alias("record_no", "record"))
-    return records.where(F.col("record_no") > 0)
-
-
-def _with_places(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``header`` by the ``places`` of the wanted columns, null where the header is just those columns."""
-    named = rows.withColumn("names", header_names(F.col("header")))
+def _parse(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parse the ``records`` of each piece. Only those under an unusual header are taken apart and lined up first."""
+    named = pieces.withColumn("names", header_names(F.col("header")))
     places = F.when(F.col("names") != F.lit(list(columns)), field_places(F.col("names"), columns))
-    return named.withColumn("places", places).drop("header", "names")
-
-
-def _parse(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # The inner variant of posexplode would add a filter for empty arrays, which splits every text a second time.
+    records = named.withColumn("places", places).select(
+        "file_path", "places", "records_before", F.posexplode_outer("records").alias("index", "record")
+    )
     drifted = F.col("places").isNotNull()
-    records = records.withColumn("fields", F.when(drifted, split_fields(F.col("record"))))
-    picked = (F.coalesce(F.get("fields", F.col("places")[index]), F.lit("")) for index in range(len(columns)))
+    records = records.withColumns(
+        {"record_no": F.col("records_before") + F.col("index"), "fields": F.when(drifted, split_fields(F.col("record")))}
+    )
+    picked = (F.expr(f"coalesce(get(fields, places[{index}]), '')") for index in range(len(columns)))
     lined_up = F.when(drifted, F.concat_ws(",", *picked)).otherwise(F.col("record"))
-    schema = ", ".join(f"`{name}` string" for name in columns)
-    parsed = records.select("file_path", F.col("record_no").cast("long"), F.from_csv(lined_up, schema, _QUOTING).alias("row"))
-    return parsed.select("file_path", "record_no", "row.*")
+    row = F.from_csv(lined_up, ", ".join(f"`{name}` string" for name in columns), _QUOTING)
+    return records.where(F.col("record_no") > 0).withColumn("row", row).select("file_path", "record_no", "row.*")
 
 
 def _natural_order(text: str) -> Column:

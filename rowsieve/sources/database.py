@@ -13,9 +13,10 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from rowsieve.settings import runs_locally
 from rowsieve.sources.dialects import dialect_for
 from rowsieve.spec import TableSpec
-from rowsieve.workspace import new_folder, runs_locally
+from rowsieve.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +74,7 @@ class Database:
 
     def table(self, spec: TableSpec) -> DatabaseTable:
         """Open a table, creating it with its constraints and indexes if it is absent."""
-        if not self._has_table(spec.name):
+        if not self.has_table(spec.name):
             self.execute(*dialect_for(self.url).create_statements(spec))
         return DatabaseTable(self, spec)
 
@@ -91,7 +92,8 @@ class Database:
             for statement in statements:
                 runner.execute(statement)
 
-    def _has_table(self, name: str) -> bool:
+    def has_table(self, name: str) -> bool:
+        """Tell whether the database has a table of this name."""
         with self._transaction() as connection:
             catalog = connection.getMetaData()
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name

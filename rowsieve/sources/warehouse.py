@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.spec import Field, TableSpec
-from rowsieve.workspace import folder_exists, new_folder
+from rowsieve.workspace import first_match, new_folder
 
 DEFAULT_BUCKETS = 8
+ROWS_PER_BUCKET = 10_000_000
+
+_BUCKET_PREFIX = "bucket_of_"
 
 
 class Warehouse:
@@ -33,6 +36,11 @@ class Warehouse:
         """Create an empty warehouse in the session's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"), f"rowsieve_{uuid.uuid4().hex[:12]}")
 
+    def has_table(self, name: str) -> bool:
+        """Tell whether a table of this name is in the catalog, or was written to the folder by an earlier session."""
+        in_catalog = self.spark.catalog.tableExists(f"`{self.database}`.`{name}`")
+        return in_catalog or first_match(self.spark, f"{self.folder}/{name}") is not None
+
     def table(self, spec: TableSpec) -> ParquetTable:
         """Open a table, creating it if it is absent."""
         return ParquetTable(self, spec)
@@ -60,7 +68,7 @@ class _CatalogTable:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout} "
             f"LOCATION {_quoted(self.location)}"
         )
-        if partition and folder_exists(self.spark, self.location):
+        if partition and first_match(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
@@ -145,12 +153,21 @@ class DividedTable(PartitionedTable):
 class KeyedTable(PartitionedTable):
     """A table spread over partitions by a hash of its key, so that a merge rewrites only the buckets it touches.
 
-    Choose ``buckets`` for about a gigabyte each. It is fixed for the table's life and is part of the folder names.
+    Choose ``buckets`` for about a gigabyte each. The number is part of the partitions' names, and a table that
+    already has rows keeps its own.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(warehouse, spec, Field(f"bucket_of_{buckets}", "int"))
-        self.buckets = buckets
+        existing = first_match(warehouse.spark, f"{warehouse.folder}/{spec.name}/{_BUCKET_PREFIX}*")
+        self.buckets = int(existing.removeprefix(_BUCKET_PREFIX).partition("=")[0]) if existing else buckets
+        super().__init__(warehouse, spec, Field(f"{_BUCKET_PREFIX}{self.buckets}", "int"))
+
+    @classmethod
+    def holding(cls, rows: DataFrame, warehouse: Warehouse, spec: TableSpec) -> KeyedTable:
+        """Open a table, with buckets to suit the rows if it is new, and make them its content."""
+        table = cls(warehouse, spec, max(DEFAULT_BUCKETS, rows.count() // ROWS_PER_BUCKET))
+        table.replace(rows)
+        return table
 
     @property
     def bucket(self) -> Column:

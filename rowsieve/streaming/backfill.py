@@ -1,29 +1,32 @@
 """Feeding a table that already exists through a streaming job, to give the job its history."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowsieve.operators.ordering import SLICE, range_sliced
 from rowsieve.streaming.runner import StreamRunner
-from rowsieve.workspace import new_folder, shuffle_partitions
+from rowsieve.workspace import new_folder
 
 DEFAULT_DELIVERIES = 3
 
 
-def in_deliveries(rows: DataFrame, order: Sequence[str], deliveries: int = DEFAULT_DELIVERIES) -> Iterator[DataFrame]:
-    """Cut the rows into consecutive parts of similar size along ``order``."""
-    slices_each = -(-shuffle_partitions(rows.sparkSession) // deliveries)
-    sliced = range_sliced(rows, order, slices_each * deliveries)
-    for first in range(0, slices_each * deliveries, slices_each):
-        yield sliced.where(F.col(SLICE).between(first, first + slices_each - 1)).drop(SLICE)
+def in_deliveries(rows: DataFrame, order: str, deliveries: int = DEFAULT_DELIVERIES) -> Iterator[DataFrame]:
+    """Cut the rows into consecutive parts of similar size along the column ``order``, which is never null."""
+    shares = [part / deliveries for part in range(deliveries)]
+    _, *cuts = rows.agg(F.percentile_approx(order, shares)).first()[0] or [None]
+    for cut in cuts:
+        # As text, a timestamp without a zone passes through Python unshifted.
+        limit = F.lit(str(cut)).cast(rows.schema[order].dataType)
+        yield rows.where(F.col(order) <= limit)
+        rows = rows.where(F.col(order) > limit)
+    yield rows
 
 
 def backfill(
     rows: DataFrame,
-    order: Sequence[str],
+    order: str,
     start_job: Callable[[DataFrame, StreamRunner], StreamingQuery],
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> None:

@@ -1,19 +1,20 @@
 """Streaming jobs on the change feed, which delivers each change at least once and in any order."""
 
 from collections.abc import Iterable
+from datetime import timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowsieve.employees.schema import CHANGES
 from rowsieve.plans.incremental.merging import apply_changes, latest_changes
 from rowsieve.sources.warehouse import BatchTable, KeyedTable, PartitionedTable, Warehouse
 from rowsieve.spec import Field, TableSpec
+from rowsieve.streaming.repeats import first_deliveries, with_delivery_counts
 from rowsieve.streaming.runner import StreamRunner
+from rowsieve.workspace import cached
 
-LATE_AFTER = "1 hour"
+LATE_AFTER = timedelta(hours=1)
 
 _BUCKET_TOTALS = TableSpec(
     "department_totals_by_bucket",
@@ -83,22 +84,15 @@ def start_merging(changes: DataFrame, runner: StreamRunner, report: LiveDepartme
     return runner.start(latest_changes(changes), merge)
 
 
-def start_sorting_out_late(changes: DataFrame, runner: StreamRunner, timely: BatchTable, late: BatchTable) -> StreamingQuery:
-    """Write each change exactly once: to ``late`` if it took over an hour to arrive, and otherwise to ``timely``.
+def start_sorting_out_late(
+    changes: DataFrame, runner: StreamRunner, timely: BatchTable, late: BatchTable
+) -> StreamingQuery:
+    """Write each change exactly once: to ``late`` if it took over an hour to arrive, and otherwise to ``timely``."""
+    is_late = F.col("received_at") > F.col("changed_at") + F.lit(LATE_AFTER)
 
-    A change is new if this batch holds all its deliveries so far. ``dropDuplicates`` would find the same, but on a
-    stream it sends every copy of a change to one task.
-    """
-    details = [name for name in changes.columns if name != "change_id"]
-
-    def sort_out(delivered: DataFrame, totals: DataFrame, batch_no: int) -> None:
-        in_batch = delivered.groupBy("change_id", *details).count()
-        new = in_batch.join(totals, ["change_id", "count"], "left_semi").persist(StorageLevel.DISK_ONLY)
-        is_late = F.col("received_at") > F.col("changed_at") + F.expr(f"INTERVAL {LATE_AFTER}")
-        try:
+    def sort_out(batch: DataFrame, batch_no: int) -> None:
+        with cached(first_deliveries(batch, "change_id")) as new:
             timely.write_batch(new.where(~is_late), batch_no)
             late.write_batch(new.where(is_late), batch_no)
-        finally:
-            new.unpersist()
 
-    return runner.start_with_memory(changes, changes.groupBy("change_id").count(), sort_out)
+    return runner.start(with_delivery_counts(changes, "change_id"), sort_out)

@@ -19,14 +19,12 @@ from rowsieve.streaming.backfill import backfill, in_deliveries
 from rowsieve.streaming.runner import StreamRunner
 from rowsieve.workspace import new_folder
 
-FEED_ORDER = ("received_at", "change_id")
-
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived CSV files as they reach a drop folder, and count each file's records and incomplete ones."""
     landing = BatchTable(Warehouse.scratch(spark), records.LANDED)
     drop_folder, runner = new_folder(spark, "drop"), StreamRunner(new_folder(spark, "progress"))
-    for delivery in in_deliveries(dataset.export_files(spark, data_dir), ["file_id"]):
+    for delivery in in_deliveries(dataset.export_files(spark, data_dir), "file_id"):
         restore_files(delivery, drop_folder)
         records.start_landing(spark, drop_folder, runner, landing).awaitTermination()
     incomplete = F.count_if(any_blank(*CRITICAL_FIELDS))
@@ -37,7 +35,7 @@ def stream_clean_and_load(spark: SparkSession, data_dir: str, as_of: date = DEFA
     """Load the raw export as a stream, and give each record's outcome by the table that it ended up in."""
     targets = records.set_up_stream_targets(Warehouse.scratch(spark))
     job = partial(records.start_loading, targets=targets, loaded_at=start_of(as_of))
-    backfill(dataset.raw_export(spark, data_dir), ["row_no"], job)
+    backfill(dataset.raw_export(spark, data_dir), "row_no", job)
     clean = targets.clean.read().select("row_no", F.lit(CLEAN).alias("outcome"))
     rejected = targets.rejected.read().select("row_no", "reject_reason")
     return clean.union(rejected).union(targets.undecided.read().select("row_no", F.lit(UNDECIDED)))
@@ -47,7 +45,7 @@ def stream_quality_windows(spark: SparkSession, data_dir: str, as_of: date = DEF
     """Monitor the raw export as a stream: hourly counts of incomplete, malformed and future-dated records per source."""
     updates = BatchTable(Warehouse.scratch(spark), records.HOURLY_QUALITY)
     job = partial(records.start_quality_monitor, updates=updates, as_of=as_of)
-    backfill(dataset.raw_export(spark, data_dir), ["row_no"], job)
+    backfill(dataset.raw_export(spark, data_dir), "row_no", job)
     return records.current_hourly_quality(updates)
 
 
@@ -56,7 +54,7 @@ def stream_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     timely, late = (BatchTable(warehouse, CHANGES.extended(name)) for name in ("timely_changes", "late_changes"))
     job = partial(changes.start_sorting_out_late, timely=timely, late=late)
-    backfill(dataset.employee_changes(spark, data_dir), FEED_ORDER, job)
+    backfill(dataset.employee_changes(spark, data_dir), "received_at", job)
     both = timely.read().withColumn("is_late", F.lit(False)).union(late.read().withColumn("is_late", F.lit(True)))
     return both.select("change_id", "employee_id", "change_type", "changed_at", "is_late")
 
@@ -64,8 +62,7 @@ def stream_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed into the stored table, and return the department report that was kept current with it."""
     warehouse = Warehouse.scratch(spark)
-    employees = KeyedTable(warehouse, STORED)
-    employees.replace(dataset.stored_employees(spark, data_dir))
+    employees = KeyedTable.holding(dataset.stored_employees(spark, data_dir), warehouse, STORED)
     report = changes.LiveDepartmentReport(warehouse, employees)
-    backfill(dataset.employee_changes(spark, data_dir), FEED_ORDER, partial(changes.start_merging, report=report))
+    backfill(dataset.employee_changes(spark, data_dir), "received_at", partial(changes.start_merging, report=report))
     return report.read()

@@ -3,21 +3,20 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowsieve.employees import schema
-from rowsieve.employees.cleaning import enrich, standardise
+from rowsieve.employees.cleaning import ready_to_write
 from rowsieve.employees.validation import counts_by_reason, duplicate_keys, judge_records_alone, reject_rules
 from rowsieve.operators.changes import latest_per_key
-from rowsieve.operators.firsts import first_positions, flag_all_but
-from rowsieve.operators.rules import judge, route
+from rowsieve.operators.rules import judge
 from rowsieve.sources.csv_files import arriving_files, read_listed_files
 from rowsieve.sources.export_archive import file_id_in
 from rowsieve.sources.warehouse import BatchTable, Warehouse
 from rowsieve.spec import Field, TableSpec
+from rowsieve.streaming.repeats import flag_repeats_in_batch, with_first_positions
 from rowsieve.streaming.runner import StreamRunner
 
 LANDED = TableSpec(
@@ -73,19 +72,15 @@ def start_loading(
     """
     keys = duplicate_keys()
 
-    def load(records: DataFrame, firsts: DataFrame, batch_no: int) -> None:
+    def load(batch: DataFrame, batch_no: int) -> None:
         now = loaded_at or datetime.now()
-        judged = judge(flag_all_but(records, "row_no", list(keys), firsts), reject_rules(now.date()))
-        judged = judged.select("row_no", *schema.FIELDS, "outcome").persist(StorageLevel.DISK_ONLY)
-        try:
-            routes = route(judged, schema.FIELDS)
-            targets.clean.write_batch(enrich(standardise(routes.clean), now.date()), batch_no, now)
+        judged = judge(flag_repeats_in_batch(batch, "row_no", list(keys)), reject_rules(now.date()))
+        with ready_to_write(judged, now.date()) as routes:
+            targets.clean.write_batch(routes.clean, batch_no, now)
             targets.rejected.write_batch(routes.rejected.withColumn("reject_id", F.col("row_no")), batch_no, now)
             targets.undecided.write_batch(routes.undecided, batch_no)
-        finally:
-            judged.unpersist()
 
-    return runner.start_with_memory(raw, first_positions(raw, "row_no", keys), load)
+    return runner.start(with_first_positions(raw, "row_no", keys), load)
 
 
 def start_quality_monitor(raw: DataFrame, runner: StreamRunner, updates: BatchTable, as_of: date) -> StreamingQuery:

@@ -1,16 +1,15 @@
 """Starting streaming jobs so that they can be stopped and resumed."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-# State that only grows mustn't live on the heap. Sessions that set these themselves keep their choice.
-STATE_SETTINGS = {
+from rowsieve.settings import listing_defaults, preferring
+
+# State that only grows mustn't live on the heap, nor be uploaded whole after every batch.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,42 +30,8 @@ class StreamRunner:
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``handle`` with the new or updated rows of each batch and the batch's number."""
+        spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        with _settings_unless_set(stream.sparkSession, STATE_SETTINGS):
+        with preferring(spark, STATE_DEFAULTS | listing_defaults(spark)):
             return writer.start(checkpointLocation=self.progress_folder)
-
-    def start_with_memory(
-        self, stream: DataFrame, memory: DataFrame, handle: Callable[[DataFrame, DataFrame, int], None]
-    ) -> StreamingQuery:
-        """Like :meth:`start`, but ``handle`` also gets the rows of ``memory`` that the batch has touched.
-
-        ``memory`` is an aggregation over ``stream``, so those rows sum up this batch and all before it. The work for
-        a batch follows the size of the batch, not of the history, and only the aggregates are kept as state.
-        """
-        both = stream.withColumn("_memory", F.lit(None)).unionByName(
-            memory.select(F.struct("*").alias("_memory")), allowMissingColumns=True
-        )
-
-        def handle_both(batch: DataFrame, batch_no: int) -> None:
-            batch.persist(StorageLevel.DISK_ONLY)
-            try:
-                rows = batch.where(F.isnull("_memory")).drop("_memory")
-                handle(rows, batch.where(F.isnotnull("_memory")).select("_memory.*"), batch_no)
-            finally:
-                batch.unpersist()
-
-        return self.start(both, handle_both)
-
-
-@contextmanager
-def _settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings just long enough for a starting query to copy them."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -6,26 +6,20 @@ outlive any executor, and measures them on the way, so that later steps can choo
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SLOT_BYTES = 8
-
-
-def runs_locally(spark: SparkSession) -> bool:
-    """Tell whether all tasks run in this process's own JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+from rowsieve.settings import preferring, runs_locally
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+_SLOT_BYTES = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,10 +42,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/rowsieve/{application}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def folder_exists(spark: SparkSession, folder: str) -> bool:
-    """Tell whether there is anything at this path, on whichever file system it names."""
-    file_system, path = _locate(spark, folder)
-    return file_system.exists(path)
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """Return the name of the first file or folder at a path, which may have wildcards, or None if there is none."""
+    file_system, path = _locate(spark, pattern)
+    matches = file_system.globStatus(path)
+    return matches[0].getPath().getName() if matches else None
 
 
 @dataclass(frozen=True)
@@ -86,6 +81,20 @@ def snapshot(frame: DataFrame, label: str, **metrics: Column) -> Snapshot:
     return Snapshot(spark.read.schema(frame.schema).parquet(folder), rows, size_bytes, measured, folder)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks for the actions within the block. Lost blocks are computed again.
+
+    Encoding the cache's columns would take longer than the few reads that follow can win back.
+    """
+    with preferring(frame.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        frame.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield frame
+        finally:
+            frame.unpersist()
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
