@@ -13,15 +13,18 @@ from rowsieve.catalog import named_queries
 from rowsieve.employees import schema
 from rowsieve.functions.draws import DEFAULT_SEED
 from rowsieve.operators.constraints import ConstraintViolation
-from rowsieve.plans.loading.job import OnBreach, load_csv_folder, set_up_store
+from rowsieve.plans.files.audit import audit_files
+from rowsieve.plans.loading.job import EmptyExport, OnBreach, load_csv_folder, set_up_store
 from rowsieve.plans.reports.verification import preview, verify_tables
 from rowsieve.plans.synthetic.generator import dirty_export, invent_employees, new_ids
 from rowsieve.sources.csv_files import write_csv
+from rowsieve.sources.csv_pieces import read_pieces
 from rowsieve.sources.database import SETTING_PREFIX, Database
 from rowsieve.sources.store import Store
 from rowsieve.sources.warehouse import BatchTable, Warehouse
 from rowsieve.streaming.records import LANDED, start_landing
 from rowsieve.streaming.runner import StreamRunner
+from rowsieve.workspace import discarding_snapshots
 
 log = logging.getLogger("rowsieve")
 
@@ -42,8 +45,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     owns_session = SparkSession.getActiveSession() is None
     spark = SparkSession.builder.appName("rowsieve").getOrCreate()
     try:
-        options.command(spark, options)
-    except (CommandFailed, ConstraintViolation) as failure:
+        with discarding_snapshots():
+            options.command(spark, options)
+    except (CommandFailed, ConstraintViolation, EmptyExport) as failure:
         log.error("%s", failure)
         return 1
     finally:
@@ -60,6 +64,13 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("Wrote the records of %d employees to %s", options.employees, options.output)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the CSV files with an unusual header or with short or long records."""
+    findings = audit_files(read_pieces(spark, options.input), "file_path", schema.FIELDS)
+    faulty = findings.where("NOT header_ok OR short_records > 0 OR long_records > 0")
+    faulty.orderBy("file_path").show(_SHOWN_ROWS, truncate=False)
+
+
 def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create the clean and rejected tables if they are absent, and the report views."""
     set_up_store(_store(spark, options))
@@ -144,6 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("output", help="a folder that doesn't exist yet")
     generate.add_argument("--employees", type=int, default=1_200, help="one in 24 of them is written twice")
 
+    add(_audit).add_argument("input", help="a CSV file or a folder of them")
+
     add(_setup, stored)
 
     load = add(_load, stored, dated)

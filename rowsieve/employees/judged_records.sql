@@ -4,8 +4,7 @@ WITH flagged AS (
            TRY_CAST(regexp_extract(trim(hire_date, ' '), '^(\d{4}-\d\d?-\d\d?)(\D|$)', 1) AS date) AS leading_date,
            CASE WHEN year(leading_date) > 0 THEN leading_date END AS hired_on,
            list_contains(
-               list_transform([employee_id, first_name, last_name, email, hire_date], lambda v: trim(coalesce(v, ''), ' ')),
-               ''
+               [trim(coalesce(v, ''), ' ') FOR v IN [employee_id, first_name, last_name, email, hire_date]], ''
            ) AS missing_critical,
            row_number() OVER (PARTITION BY employee_id ORDER BY row_no) > 1 AS repeated_id,
            row_number() OVER (PARTITION BY lower(trim(email, ' ')) ORDER BY row_no) > 1 AS repeated_email,

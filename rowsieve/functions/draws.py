@@ -27,12 +27,11 @@ class Draws:
 
     def uniform(self, purpose: str) -> Column:
         """A double from 0 up to, but not including, 1."""
-        bits = F.xxhash64(F.lit(f"{self.seed}:{purpose}"), F.xxhash64(self.key))
-        return F.shiftrightunsigned(bits, 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)
+        return F.shiftrightunsigned(self._bits(purpose), 64 - _DOUBLE_BITS) * 2.0**-_DOUBLE_BITS
 
     def integer(self, purpose: str, low: int, high: int) -> Column:
         """A whole number from ``low`` through ``high``."""
-        return F.floor(self.uniform(purpose) * (high - low + 1)) + low
+        return F.pmod(self._bits(purpose), F.lit(high - low + 1)) + low
 
     def day(self, purpose: str, first: date, last: date) -> Column:
         """A date from ``first`` through ``last``."""
@@ -47,3 +46,7 @@ class Draws:
         draw = self.uniform(purpose)
         limits = accumulate(chances.values())
         return first_label({label: draw < limit for label, limit in zip(chances, limits)}, otherwise)
+
+    def _bits(self, purpose: str) -> Column:
+        # The inner hash is a constant, which Spark works out once.
+        return F.xxhash64(F.xxhash64(F.lit(f"{self.seed}:{purpose}")), self.key)

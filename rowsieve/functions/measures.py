@@ -6,12 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def exact_quotient(total: Column, count: Column, result_type: str) -> Column:
+    """An integer or decimal divided by a count and rounded once, halves away from zero. Null for a count of zero."""
+    return F.try_divide(total, count.cast("decimal(19,0)")).cast(result_type)
+
+
 def exact_mean(value: Column | str, result_type: str) -> Column:
     """Aggregate: the mean of integers or decimals, rounded once, halves away from zero. Null without values.
 
     Spark's ``avg`` keeps only four more digits than its input, so rounding it again can be off in the last place.
     """
-    return F.try_divide(F.sum(value), F.count(value).cast("decimal(19,0)")).cast(result_type)
+    return exact_quotient(F.sum(value), F.count(value), result_type)
 
 
 def money_total(amount: Column | str) -> Column:
@@ -21,7 +26,7 @@ def money_total(amount: Column | str) -> Column:
 
 def percentage(part: Column, whole: Column) -> Column:
     """One count as a percentage of another, rounded half-up to two places."""
-    return F.try_divide(part.cast("decimal(19,0)") * 100, whole).cast("decimal(5,2)")
+    return exact_quotient(part * 100, whole, "decimal(5,2)")
 
 
 def first_label(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:

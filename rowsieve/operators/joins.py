@@ -9,21 +9,25 @@ from rowsieve.settings import broadcast_limit, shuffle_partitions
 from rowsieve.workspace import Snapshot, snapshot
 
 HOT_KEY_ROWS = 5_000
+_COUNTED_SHARE = 0.01
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Snapshot, on: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame, table: DataFrame | Snapshot, on: Sequence[str], spread_by: str | None, how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null keys match nothing.
 
     The table is written and measured first. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the
-    rows aren't shuffled at all. Beyond that both sides are shuffled, with hot keys salted by ``spread_by``, a column
-    that varies among the rows of a key. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    rows aren't shuffled at all. Beyond that both sides are shuffled, with hot keys salted by ``spread_by``: a column
+    that varies among the rows of a key, or None if no key repeats. ``how`` is ``left``, ``inner``, ``left_semi`` or
+    ``left_anti``.
     """
     if isinstance(table, DataFrame):
         table = snapshot(table, "lookup")
     if table.size_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table.frame), list(on), how)
+    if spread_by is None:
+        return rows.join(table.frame.hint("merge"), list(on), how)
     return _salted_join(rows, table.frame, list(on), spread_by, how)
 
 
@@ -35,7 +39,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], spread_by: st
     """
     partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*on).alias("_key_hash")
-    frequent = rows.groupBy(key_hash).count().where(F.col("count") > HOT_KEY_ROWS)
+    # Estimated counts are good enough here: they decide where rows are joined, never whether.
+    estimate = (F.count("*") / _COUNTED_SHARE).alias("count")
+    frequent = rows.sample(_COUNTED_SHARE, seed=0).groupBy(key_hash).agg(estimate).where(F.col("count") > HOT_KEY_ROWS)
     parts = F.least(F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(4 * partitions)).alias("_parts")
     hot_keys = snapshot(frequent.orderBy(F.desc("count")).limit(partitions).select("_key_hash", parts), "hot-keys")
     if hot_keys.rows == 0:

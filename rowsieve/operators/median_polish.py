@@ -44,5 +44,6 @@ def median_polish(rows: DataFrame, key: str, target: str, factors: Sequence[str]
             effects.pop(factor).discard()
         explained = AdditiveModel(overall, effects).predict(known.where(F.isnotnull(factor)), key)
         effect = F.median(F.col(target) - F.col("prediction")) * F.count("*") / (F.count("*") + doubt)
-        effects[factor] = snapshot(explained.groupBy(factor).agg(F.round(effect).cast("bigint").alias("_effect")), "effects")
+        by_level = explained.groupBy(factor).agg(F.round(effect).cast("bigint").alias("_effect"))
+        effects[factor] = snapshot(by_level, "effects")
     return AdditiveModel(overall, effects)

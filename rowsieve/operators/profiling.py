@@ -35,7 +35,7 @@ def profile_shapes(rows: DataFrame, columns: Sequence[str], position: str) -> Da
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: Fraction) -> DataFrame:
-    """Return ``column_name``, ``value`` and the exact ``count`` of each value that fills at least ``share`` of the rows.
+    """Return ``column_name``, ``value`` and the exact ``count`` of each value in at least ``share`` of the rows.
 
     A first scan keeps a fixed number of counters per column, which can't miss such a value. The second scan counts
     only those candidates, so the long tail of rare values is never shuffled.

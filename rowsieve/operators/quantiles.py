@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,5 +34,9 @@ def exact_quantiles(
     ranked = counts.join(bands, [group, "_band"]).withColumn(
         "_through", F.col("_below_band") + F.sum("_rows").over(in_band)
     )
-    reached = {name: F.col("_through") * q.denominator >= F.col("_total") * q.numerator for name, q in quantiles.items()}
-    return ranked.groupBy(group).agg(*(F.min(F.when(test, F.col(value))).alias(name) for name, test in reached.items()))
+
+    def value_at(share: Fraction) -> Column:
+        reached = F.col("_through") * share.denominator >= F.col("_total") * share.numerator
+        return F.min(F.when(reached, F.col(value)))
+
+    return ranked.groupBy(group).agg(*(value_at(share).alias(name) for name, share in quantiles.items()))

@@ -65,7 +65,7 @@ def _sharing_a_segment(spellings: DataFrame, max_edits: int) -> DataFrame:
         length = own_length - shorter_by
         begin, end = F.floor(length * piece / pieces), F.floor(length * (piece + 1) / pieces)
         segment = F.substr("text", (begin + shift + 1).cast("int"), (end - begin).cast("int"))
-        return placed.select(F.xxhash64("block", length, piece, segment).alias("signature"), F.col("spelling").alias(side))
+        return placed.select(F.xxhash64("block", length, piece, segment), "spelling").toDF("signature", side)
 
     # Some intact piece has at most as many edits before it as pieces before it, and likewise after it.
     probes = [
@@ -113,9 +113,13 @@ def _verified(candidates: DataFrame, spellings: DataFrame, max_edits: int) -> Da
 def _pairs_of_rows(matches: DataFrame, members: DataFrame) -> DataFrame:
     """Expand matching spellings to their rows, tile by tile, so that a much-copied spelling uses many tasks."""
     tiled = members.select("spelling", F.pmod(F.xxhash64("id"), "tiles"), "id")
-    for side in ("a", "b"):
-        every_tile = F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1)).alias("tile")
-        matches = matches.select("*", every_tile).join(tiled.toDF(side, "tile", f"row_{side}"), [side, "tile"])
-        matches = matches.drop("tile")
-    once = matches.where((F.col("a") != F.col("b")) | (F.col("row_a") < F.col("row_b")))
+
+    def per_tile(frame: DataFrame, side: str) -> DataFrame:
+        return frame.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1)))
+
+    halves = per_tile(matches, "a").join(tiled.toDF("a", "tile", "row_a"), ["a", "tile"])
+    # The last join multiplies its rows, so they mustn't be gathered into few tasks for being few.
+    spread = per_tile(halves, "b").repartition(shuffle_partitions(matches.sparkSession), "b", "tile")
+    pairs = spread.join(tiled.toDF("b", "tile", "row_b"), ["b", "tile"])
+    once = pairs.where((F.col("a") != F.col("b")) | (F.col("row_a") < F.col("row_b")))
     return once.select(F.least("row_a", "row_b").alias("id_a"), F.greatest("row_a", "row_b").alias("id_b"), "edits")

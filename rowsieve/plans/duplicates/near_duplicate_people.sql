@@ -11,6 +11,8 @@ WITH people AS (
     FROM people AS a JOIN people AS b USING (birth_date, zip_code)
     WHERE a.employee_id < b.employee_id
 )
-SELECT id_a, id_b, CAST(levenshtein(translate(name_a, alphabet, bytes), translate(name_b, alphabet, bytes)) AS int) AS edits
+SELECT id_a,
+       id_b,
+       CAST(levenshtein(translate(name_a, alphabet, bytes), translate(name_b, alphabet, bytes)) AS int) AS edits
 FROM pairs
 WHERE edits <= 2

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.employees.schema import FIELDS
-from rowsieve.functions.csv_text import header_names, split_fields, split_records
+from rowsieve.plans.files.audit import audit_files
 from rowsieve.sources import dataset
 from rowsieve.sources.csv_files import read_csv, write_csv
+from rowsieve.sources.csv_pieces import as_single_pieces
 from rowsieve.sources.export_archive import file_id_in, restore_files
 from rowsieve.workspace import new_folder
 
@@ -28,19 +29,4 @@ def write_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each archived file for header drift and for short or long records, which reading would hide."""
-    files = dataset.export_files(spark, data_dir).select("file_id", split_records("content").alias("records"))
-    measured = files.select(
-        "file_id",
-        F.coalesce(header_names(F.get("records", 0)), F.array().cast("array<string>")).alias("names"),
-        F.transform(F.slice("records", 2, F.size("records")), lambda record: F.size(split_fields(record))).alias("widths"),
-    )
-    expected = F.lit(list(FIELDS))
-    return measured.select(
-        "file_id",
-        F.size("widths").cast("bigint").alias("records"),
-        F.size(F.filter("widths", lambda width: width < F.size("names"))).cast("bigint").alias("short_records"),
-        F.size(F.filter("widths", lambda width: width > F.size("names"))).cast("bigint").alias("long_records"),
-        F.size(F.array_except(expected, "names")).alias("missing_columns"),
-        F.size(F.filter("names", lambda name: ~name.isin(*FIELDS))).alias("extra_columns"),
-        (F.col("names") == expected).alias("header_ok"),
-    )
+    return audit_files(as_single_pieces(dataset.export_files(spark, data_dir), "content"), "file_id", FIELDS)

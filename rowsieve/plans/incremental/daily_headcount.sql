@@ -3,8 +3,9 @@ WITH states AS (
     UNION ALL
     SELECT employee_id, TIMESTAMP '-infinity', 0, 'stored', department, salary FROM employees_stored
 ), spans AS (
-    SELECT *, lead(changed_at, 1, TIMESTAMP 'infinity') OVER (PARTITION BY employee_id ORDER BY changed_at, change_id) AS ended
+    SELECT *, lead(changed_at, 1, TIMESTAMP 'infinity') OVER timeline AS ended
     FROM states
+    WINDOW timeline AS (PARTITION BY employee_id ORDER BY changed_at, change_id)
 ), days AS (
     SELECT CAST(unnest(generate_series(DATE '2025-10-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS date) AS report_day
 )

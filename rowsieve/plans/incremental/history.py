@@ -36,8 +36,11 @@ def headcount_by_day(stored: DataFrame, changes: DataFrame, first_day: date, las
     Employees aren't repeated for each day. Each stay in a department counts up on its first day and down after its
     last, and only the departments' running totals are spread over the calendar.
     """
-    stays = _stays(stored, changes, first_day, last_day)
-    totals = stays.groupBy("department", "day", "left_on").agg(F.count("*").alias("heads"), money_total("salary").alias("pay"))
+    totals = (
+        _stays(stored, changes, first_day, last_day)
+        .groupBy("department", "day", "left_on")
+        .agg(F.count("*").alias("heads"), money_total("salary").alias("pay"))
+    )
     up_and_down = F.stack(F.lit(2), "day", "heads", "pay", "left_on", -F.col("heads"), -F.col("pay"))
     movements = (
         totals.select("department", up_and_down.alias("day", "heads", "pay"))
@@ -63,8 +66,9 @@ def _stays(stored: DataFrame, changes: DataFrame, first_day: date, last_day: dat
     """
     day = F.greatest(F.col("changed_at").cast("date"), F.lit(first_day)).alias("day")
     terms = ["employee_id", "department", "salary"]
-    dated = changes.select(*terms, day, is_delete().alias("absent"), *CHANGE_ORDER).where(F.col("day") <= F.lit(last_day))
-    daily = latest_per_key(dated, ["employee_id", "day"], CHANGE_ORDER).drop(*CHANGE_ORDER)
+    dated = changes.select(*terms, day, is_delete().alias("absent"), *CHANGE_ORDER)
+    in_time = dated.where(F.col("day") <= F.lit(last_day))
+    daily = latest_per_key(in_time, ["employee_id", "day"], CHANGE_ORDER).drop(*CHANGE_ORDER)
     initial = stored.select(*terms, F.lit(first_day - timedelta(days=1)).alias("day"), F.lit(False).alias("absent"))
     left_on = F.lead("day").over(Window.partitionBy("employee_id").orderBy("day"))
     return initial.unionByName(daily).withColumn("left_on", left_on).where(~F.col("absent"))

@@ -1,5 +1,6 @@
 WITH latest AS (
-    FROM employee_changes QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY changed_at DESC, change_id DESC) = 1
+    FROM employee_changes
+    QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY changed_at DESC, change_id DESC) = 1
 )
 SELECT latest.* EXCLUDE (change_id, change_type, changed_at, received_at),
        CASE WHEN held.employee_id IS NULL THEN changed_at ELSE held.created_at END AS created_at,

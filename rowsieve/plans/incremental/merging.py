@@ -13,7 +13,7 @@ from rowsieve.operators.changes import earliest_per_key, latest_per_key
 from rowsieve.plans.loading.job import with_reject_id
 from rowsieve.sources.store import Table
 from rowsieve.sources.warehouse import KeyedTable
-from rowsieve.workspace import snapshot
+from rowsieve.workspace import discarding_snapshots, snapshot
 
 # Which of two changes to an employee is the later one.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -40,13 +40,14 @@ def one_per_id(employees: DataFrame) -> DataFrame:
 
 
 def upsert_export(raw: DataFrame, table: KeyedTable, quarantine: Table, as_of: date, loaded_at: datetime) -> None:
-    """Merge the clean records of an export into the table, keeping employees whom it lacks, and quarantine the rejects."""
+    """Merge an export's clean records into the table, keeping employees whom it lacks, and quarantine its rejects."""
     with ready_to_write(judge_records(raw, as_of), as_of) as routes:
         employees = one_per_id(routes.clean.select("row_no", *FIELDS)).drop("row_no")
         _merge(employees.withColumns({"updated_at": wall_clock(loaded_at), "deleted": F.lit(False)}), table)
         quarantine.replace(with_reject_id(routes.rejected, raw.agg(F.min("row_no")).scalar()), loaded_at)
 
 
+@discarding_snapshots()
 def _merge(edits: DataFrame, table: KeyedTable) -> list[int]:
     """Insert, update or delete one row per edit. An updated row keeps its ``created_at``, even a null one."""
     pending = snapshot(edits, "edits", buckets=F.collect_set(table.bucket))
@@ -59,5 +60,4 @@ def _merge(edits: DataFrame, table: KeyedTable) -> list[int]:
         upserts = pending.frame.where(~F.col("deleted")).join(creation, "employee_id", "left")
         upserts = upserts.withColumn("created_at", created_at).select(current.columns)
         table.replace_buckets(touched, untouched.unionByName(upserts))
-    pending.discard()
     return touched

@@ -24,7 +24,8 @@ def reload_diff(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF)
     export = one_per_id(cleaned.select("employee_id", "row_no", compared.alias("new")))
     stored = dataset.stored_employees(spark, data_dir).select("employee_id", compared.alias("old"))
     old, new = F.col("old"), F.col("new")
-    outcome = first_label({"added": old.isNull(), "removed": new.isNull(), "changed": old != new}, otherwise="unchanged")
+    differences = {"added": old.isNull(), "removed": new.isNull(), "changed": old != new}
+    outcome = first_label(differences, otherwise="unchanged")
     return export.join(stored, "employee_id", "full").select(
         "employee_id", outcome.alias("outcome"), old["salary"].alias("old_salary"), new["salary"].alias("new_salary")
     )

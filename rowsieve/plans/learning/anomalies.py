@@ -6,23 +6,27 @@ from pyspark.sql import functions as F
 from rowsieve.functions.dates import years_between
 from rowsieve.functions.text import fold
 from rowsieve.operators.joins import lookup
+from rowsieve.operators.median_polish import median_polish
 from rowsieve.operators.ordering import with_position
 from rowsieve.plans.learning.imputation import pay_level
 from rowsieve.workspace import snapshot
 
-_PAY_STEP = 0.3
+_PAY_STEP = 0.2
 _AGE_STEP_YEARS = 5
 # A value that is this many times rarer than the usual one is still ordinary variety.
 _ORDINARY_RARITY = 10
 
 
 def _aspects() -> dict[str, tuple[Column, Column]]:
-    """Each aspect is a value and the context in which it is judged."""
-    title, everyone = fold("job_title"), F.lit("")
+    """Each aspect is a value and the context in which it is judged.
+
+    Pay is taken relative to the title's median, so that rare titles can borrow the spread that is usual for all.
+    """
+    title, everyone = F.col("title"), F.lit("")
     age_at_hire = F.floor(years_between("birth_date", F.col("hire_date")) / _AGE_STEP_YEARS)
     return {
-        "salary_for_title": (pay_level("salary", _PAY_STEP), title),
-        "salary": (pay_level("salary", _PAY_STEP), everyone),
+        "salary_for_title": (F.when(title.isNotNull(), F.col("pay") - F.col("prediction")), everyone),
+        "salary_without_title": (F.when(title.isNull(), F.col("pay")), everyone),
         "department_for_title": (F.col("department"), title),
         "state_for_city": (fold("state"), fold("city")),
         "city_for_zip_code": (fold("city"), F.substring_index("zip_code", "-", 1)),
@@ -47,7 +51,9 @@ def rank_anomalies(employees: DataFrame) -> DataFrame:
         )
         for name, (value, context) in _aspects().items()
     ]
-    observations = employees.select("employee_id", F.inline(F.array(*observed))).dropna()
+    paid = employees.withColumns({"title": fold("job_title"), "pay": pay_level("salary", _PAY_STEP)})
+    with_usual_pay = median_polish(paid, "employee_id", "pay", ["title"]).predict(paid, "employee_id")
+    observations = with_usual_pay.select("employee_id", F.inline(F.array(*observed))).dropna()
     counts = snapshot(observations.groupBy("context", "value").count(), "counts").frame
     usual = counts.groupBy("context").agg(F.max("count").alias("usual")).where(F.col("usual") > _ORDINARY_RARITY)
     surprise = F.log(F.col("usual") / F.col("count") / _ORDINARY_RARITY)

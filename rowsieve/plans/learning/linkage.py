@@ -53,12 +53,13 @@ def link_records(raw: DataFrame, stored: DataFrame, min_probability: float = 0.5
     known = pairs.metrics["identified"]
 
     weights = _learn_weights(pairs.frame.where(identified), known)
-    prior_odds = (known + 1) / (raw.count() * stored.count() + 1)
+    # Any one pair is unlikely to be a match. One that shares id and email starts even, so its details can still veto.
+    prior = F.when(identified, 0.0).otherwise(math.log((known + 1) / (raw.count() * stored.count() + 1)))
     evidence = (F.coalesce(F.get(F.lit(weights[name]), level), F.lit(0.0)) for name, level in _comparisons().items())
     scored = pairs.frame.select(
         "record.row_no",
         F.struct(
-            (sum(evidence) + math.log(prior_odds)).alias("log_odds"),
+            (sum(evidence) + prior).alias("log_odds"),
             same_id.alias("same_id"),
             same_email.alias("same_email"),
             "employee.employee_id",
@@ -142,6 +143,6 @@ def _learn_weights(identified: DataFrame, pair_count: int) -> Weights:
 def _level_shares(pairs: DataFrame) -> dict[str, list[float]]:
     """Return how often each comparison comes out at each level, counting half a pair more so that none is zero."""
     compared = pairs.select([level.alias(name) for name, level in _comparisons().items()])
-    tallies = [F.array(*(F.count_if(F.col(name) == level) for level in LEVELS)).alias(name) for name in compared.columns]
-    counts = compared.agg(*tallies).first().asDict()
+    tallies = (F.array(*(F.count_if(F.col(name) == level) for level in LEVELS)) for name in compared.columns)
+    counts = dict(zip(compared.columns, compared.agg(*tallies).first()))
     return {name: [(n + 0.5) / (sum(seen) + 0.5 * len(seen)) for n in seen] for name, seen in counts.items()}

@@ -22,7 +22,8 @@ HOLD_OUT_EVERY = 5
 def impute_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every stored employee's salary from job, place and hire date, and fill the missing ones with it."""
     filled = F.coalesce("salary", F.col("estimate").cast("decimal(10,2)")).alias("filled_salary")
-    return estimate_salaries(_with_hold_out(spark, data_dir)).select("employee_id", "held_out", "salary", "estimate", filled)
+    estimated = estimate_salaries(_with_hold_out(spark, data_dir))
+    return estimated.select("employee_id", "held_out", "salary", "estimate", filled)
 
 
 def impute_missing_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def impute_missing_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link export records to stored employees by name, birth date and home, also under another id, email or spelling."""
+    """Link export records to stored employees by name, birth date and home, whatever their id, email or spelling."""
     return link_records(dataset.raw_export(spark, data_dir), dataset.stored_employees(spark, data_dir))
 
 

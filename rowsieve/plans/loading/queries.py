@@ -11,7 +11,14 @@ from rowsieve.employees.validation import judge_records
 from rowsieve.operators import rules
 from rowsieve.operators.constraints import count_violations
 from rowsieve.operators.reshape import literal_frame
-from rowsieve.plans.loading.job import OnBreach, Targets, load_csv_folder, load_employees, reload_quarantine, set_up_store
+from rowsieve.plans.loading.job import (
+    OnBreach,
+    Targets,
+    load_csv_folder,
+    load_employees,
+    reload_quarantine,
+    set_up_store,
+)
 from rowsieve.plans.loading.recovery import rehearse_restart
 from rowsieve.sources import dataset
 from rowsieve.sources.database import Database
@@ -33,7 +40,8 @@ def clean_and_load_csv(spark: SparkSession, data_dir: str, as_of: date = DEFAULT
     folder = new_folder(spark, "exports")
     restore_files(dataset.export_files(spark, data_dir), folder)
     targets = set_up_store(Warehouse.scratch(spark))
-    load_csv_folder(spark, folder, targets, as_of, start_of(as_of), file_order=file_id_in("file_path"))
+    by_delivery = file_id_in("file_path")
+    load_csv_folder(spark, folder, targets, as_of, start_of(as_of), file_order=by_delivery, allow_empty=True)
     return targets.clean.read().drop("created_at", "updated_at")
 
 

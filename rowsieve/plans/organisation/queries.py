@@ -35,7 +35,8 @@ def management_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def org_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the headcount and payroll under each manager, through all levels."""
-    teams = hierarchy.descendant_totals(dataset.stored_employees(spark, data_dir), "employee_id", "manager_id", "salary")
+    stored = dataset.stored_employees(spark, data_dir)
+    teams = hierarchy.descendant_totals(stored, "employee_id", "manager_id", "salary")
     return teams.select(
         F.col("node").alias("employee_id"),
         F.col("children").alias("direct_reports"),

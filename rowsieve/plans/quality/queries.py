@@ -28,7 +28,13 @@ SKETCH_BITS = 15
 def quality_flags(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Mark every raw record with each rule that it breaks. A flag is null where its rule can't tell."""
     return judge_records(dataset.raw_export(spark, data_dir), as_of).select(
-        "row_no", "missing_critical", "repeated_id", "repeated_email", "is_duplicate", "invalid_email", "future_hire_date"
+        "row_no",
+        "missing_critical",
+        "repeated_id",
+        "repeated_email",
+        "is_duplicate",
+        "invalid_email",
+        "future_hire_date",
     )
 
 
@@ -109,10 +115,8 @@ def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct ids and emails each source sent, to foresee duplicates without shuffling the keys."""
-    keys = {"distinct_ids": F.col("employee_id"), "distinct_emails": fold("email")}
-    estimates = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(unless_blank(key), SKETCH_BITS)).alias(name) for name, key in keys.items()
-    ]
+    keys = {"distinct_ids": unless_blank(F.col("employee_id")), "distinct_emails": unless_blank(fold("email"))}
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(key, SKETCH_BITS)).alias(name) for name, key in keys.items()]
     return dataset.raw_export(spark, data_dir).groupBy("source_system").agg(F.count("*").alias("records"), *estimates)
 
 

@@ -29,10 +29,11 @@ def reject_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("rejected_at").cast("date").alias("load_day"), "reject_reason")
         .agg(F.count("*").alias("cnt"))
     )
-    # A reason also gets a row on days without it. The calendar bounds the list of days, however many rejects there are.
+    # A reason also gets a row on days without it. The calendar bounds both lists, however many rejects there are.
     days = counts.groupBy("load_day").agg(F.sum("cnt").alias("day_total")).agg(F.collect_list(F.struct("*"))).scalar()
-    grid = counts.select("reject_reason").distinct().withColumn("days", days).select("reject_reason", F.inline("days"))
-    filled = grid.join(counts, ["load_day", "reject_reason"], "left").fillna({"cnt": 0})
+    by_day = F.map_from_entries(F.collect_list(F.struct("load_day", "cnt"))).alias("by_day")
+    grid = counts.groupBy("reject_reason").agg(by_day).withColumn("days", days).select("*", F.inline_outer("days"))
+    filled = grid.withColumn("cnt", F.coalesce(F.try_element_at("by_day", "load_day"), F.lit(0)))
     previous = F.lag("cnt").over(Window.partitionBy("reject_reason").orderBy("load_day"))
     return filled.select(
         "load_day",
@@ -46,7 +47,7 @@ def reject_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def recurring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that come back unmended: the same text rejected on two or more days."""
     day = F.col("rejected_at").cast("date")
-    daily = (
+    by_text = (
         dataset.reject_archive(spark, data_dir)
         .where(F.isnotnull("raw_data") & F.isnotnull("rejected_at"))
         .groupBy("raw_data")
@@ -60,8 +61,8 @@ def recurring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max_by("reject_reason", F.struct("rejected_at", "reject_id")).alias("last_reason"),
         )
     )
-    raw_data, first_reject_id, *figures = daily.columns
-    return daily.where(F.col("load_days") > 1).select(first_reject_id, raw_data, *figures)
+    raw_data, first_reject_id, *figures = by_text.columns
+    return by_text.where(F.col("load_days") > 1).select(first_reject_id, raw_data, *figures)
 
 
 def replay_matured_rejects(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -69,18 +70,18 @@ def replay_matured_rejects(spark: SparkSession, data_dir: str, as_of: date = DEF
 
     The raw text skips null fields, but these records passed the missing-field rule, so their first five are in place.
     """
-    pieces = F.split("raw_data", re.escape(RAW_DATA_SEPARATOR)).alias("pieces")
-    postponed = dataset.reject_archive(spark, data_dir).where(F.col("reject_reason") == FUTURE_HIRE)
-    employee_id, email, hire_date = (F.get("pieces", FIELDS.index(name)) for name in ("employee_id", "email", "hire_date"))
+    pieces = F.split("raw_data", re.escape(RAW_DATA_SEPARATOR))
+    fields = [F.get(pieces, FIELDS.index(name)).alias(name) for name in ("employee_id", "email", "hire_date")]
     records = (
-        postponed.select("reject_id", pieces)
-        .where(hire_date.isNotNull())
-        .select(employee_id, "reject_id", F.lower(email), parse_date(hire_date))
-        .toDF("employee_id", "reject_id", "email", "hire_date")
+        dataset.reject_archive(spark, data_dir)
+        .where(F.col("reject_reason") == FUTURE_HIRE)
+        .select("reject_id", *fields)
+        .where(F.isnotnull("hire_date"))
+        .withColumns({"email": F.lower("email"), "hire_date": parse_date("hire_date")})
     )
     latest = latest_per_key(records, ["employee_id"], ["reject_id"])
-    stored = dataset.stored_employees(spark, data_dir)
-    loaded = stored.join(latest.select("email").distinct(), "email", "left_semi").select("email", F.lit(True).alias("loaded"))
+    stored = dataset.stored_employees(spark, data_dir).select("email", F.lit(True).alias("loaded"))
+    loaded = stored.join(records.select("email").distinct(), "email", "left_semi")
     cases = {"loaded": F.col("loaded"), "unreadable": F.isnull("hire_date"), "due": F.col("hire_date") <= F.lit(as_of)}
     outcome = first_label(cases, otherwise="waiting").alias("outcome")
     return lookup(latest, loaded, ["email"], spread_by="reject_id").select(*latest.columns, outcome)

@@ -6,8 +6,8 @@ SELECT department,
        grouping(status) = 1 AS all_statuses,
        count(*) AS headcount,
        CAST(sum(salary) AS decimal(20, 2)) AS salary_total,
-       CAST(sign(sum(salary)) * ((CAST(abs(sum(salary)) * 200 AS hugeint) + count(salary)) // (2 * count(salary))) * 0.01
-            AS decimal(10, 2)) AS avg_salary
+       CAST((CAST(abs(salary_total) * 200 AS hugeint) + count(salary)) // (2 * count(salary))
+            * sign(salary_total) * 0.01 AS decimal(10, 2)) AS avg_salary
 FROM {{ enriched_employees }}
 GROUP BY CUBE (department, salary_band, status)
 HAVING count(*) > 0

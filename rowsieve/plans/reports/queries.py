@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsieve.employees.cleaning import clean_employees, enrich, salary_band
-from rowsieve.functions.measures import exact_mean, first_label
+from rowsieve.functions.measures import exact_quotient, first_label
 from rowsieve.functions.text import fold
 from rowsieve.operators.joins import lookup
 from rowsieve.operators.quantiles import exact_quantiles
@@ -68,19 +68,18 @@ def implausible_dates(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
 def headcount_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give headcount and pay by department, salary band and status, with every subtotal.
 
-    The ``all_`` flags tell a subtotal from a group whose value is null.
+    The ``all_`` flags tell a subtotal from a group whose value is null. The subtotals are taken from the finest
+    groups, because a cube copies each of its input rows eight times.
     """
-    return (
-        _banded(spark, data_dir)
-        .cube("department", "salary_band", "status")
-        .agg(
-            (F.grouping("department") == 1).alias("all_departments"),
-            (F.grouping("salary_band") == 1).alias("all_bands"),
-            (F.grouping("status") == 1).alias("all_statuses"),
-            F.count("*").alias("headcount"),
-            F.sum("salary").alias("salary_total"),
-            exact_mean("salary", "decimal(10,2)").alias("avg_salary"),
-        )
+    flags = {"department": "all_departments", "salary_band": "all_bands", "status": "all_statuses"}
+    totals = [F.count("*").alias("rows"), F.count("salary").alias("salaries"), F.sum("salary").alias("pay")]
+    finest = _banded(spark, data_dir).groupBy(*flags).agg(*totals)
+    salary_total = F.sum("pay").cast("decimal(20,2)")
+    return finest.cube(*flags).agg(
+        *((F.grouping(name) == 1).alias(flag) for name, flag in flags.items()),
+        F.sum("rows").alias("headcount"),
+        salary_total.alias("salary_total"),
+        exact_quotient(salary_total, F.sum("salaries"), "decimal(10,2)").alias("avg_salary"),
     )
 
 
@@ -97,8 +96,8 @@ def hires_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find likely entry errors: salaries over three interquartile ranges outside their job title's quartiles."""
-    stored = dataset.stored_employees(spark, data_dir)
-    paid = stored.dropna(subset=["job_title", "salary"]).select("employee_id", fold("job_title").alias("title"), "salary")
+    stored = dataset.stored_employees(spark, data_dir).where(F.isnotnull("job_title") & F.isnotnull("salary"))
+    paid = stored.select("employee_id", fold("job_title").alias("title"), "salary")
     quartiles = exact_quantiles(paid, "title", "salary", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}, band_width=1_000)
     salary, q1, q3 = F.col("salary"), F.col("q1"), F.col("q3")
     margin = OUTLIER_FENCE * (q3 - q1)

@@ -27,7 +27,7 @@ class Verification:
 
 
 def verify_tables(clean: DataFrame, rejected: DataFrame, as_of: date) -> Verification:
-    """Check the rows of the clean and rejected tables. After a sound load no hire is in the future and no id repeats."""
+    """Check the clean and rejected rows. After a sound load no hire is in the future and no id repeats."""
     repeated = repeated_ids(clean)
     figures = clean.agg(
         F.count("*").alias("total_clean"),

@@ -22,7 +22,7 @@ from rowsieve.operators.joins import lookup
 from rowsieve.sources.store import Table
 from rowsieve.sources.warehouse import ParquetTable
 from rowsieve.spec import Field, TableSpec
-from rowsieve.workspace import snapshot
+from rowsieve.workspace import discarding_snapshots, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -67,12 +67,12 @@ def reload_if_sound(staged: DataFrame, target: Table, loaded_at: datetime) -> Re
     return attempt
 
 
+@discarding_snapshots()
 def reload_sound_rows(staged: DataFrame, target: Table, quarantine: Table, loaded_at: datetime) -> None:
     """Replace the table with the rows that meet its constraints, and the quarantine with the others."""
     breaching = constraints.breaching_positions(staged, target.spec, "stage_id")
-    target.replace(lookup(staged, breaching, ["stage_id"], spread_by="stage_id", how="left_anti"), loaded_at)
-    quarantine.replace(lookup(staged, breaching, ["stage_id"], spread_by="stage_id", how="inner"), loaded_at)
-    breaching.discard()
+    target.replace(lookup(staged, breaching, ["stage_id"], spread_by=None, how="left_anti"), loaded_at)
+    quarantine.replace(lookup(staged, breaching, ["stage_id"], spread_by=None, how="inner"), loaded_at)
 
 
 def reload_sound_batches(staged: DataFrame, target: Table, refused: Table, loaded_at: datetime) -> DataFrame:
@@ -102,7 +102,8 @@ def append_new(staged: DataFrame, target: ParquetTable, loaded_at: datetime) ->
     """
     keys = {"repeated_id": F.col("employee_id"), "repeated_email": fold("email")}
     offered = key_claims(staged, keys, keep=["stage_id"])
-    taken = lookup(offered, key_claims(target.read(), keys).distinct(), ["key_no", "key"], "stage_id", how="left_semi")
+    stored_too = offered.drop("stage_id").distinct().join(key_claims(target.read(), keys).distinct(), ["key_no", "key"])
+    taken = lookup(offered, stored_too, ["key_no", "key"], spread_by="stage_id", how="left_semi")
     already_stored = taken.select("stage_id", F.lit(True).alias("already_stored")).distinct()
 
     flagged = flag_repeats(staged, "stage_id", keys).join(already_stored, "stage_id", "left")

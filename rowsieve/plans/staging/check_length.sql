@@ -4,7 +4,8 @@ WITH offered AS (
            regexp_extract(email, '(?s)@(.*)', 1) AS email_domain
     FROM employees_staged
 ), lengths AS (
-    SELECT column_name, length(rtrim(cell, ' ')) AS characters FROM offered UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
+    SELECT column_name, length(rtrim(cell, ' ')) AS characters
+    FROM offered UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
 ), limits (column_name, max_length) AS (
     SELECT unnest(['first_name', 'last_name', 'email_domain', 'department', 'city']), 50
     UNION ALL SELECT unnest(['full_name', 'email', 'job_title']), 100

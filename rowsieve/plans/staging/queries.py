@@ -80,7 +80,8 @@ def gate_staged_batches(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
     """Load each upload all or nothing, and report per batch what was wrong and how many rows were loaded."""
     warehouse = Warehouse.scratch(spark)
     target, refused = warehouse.table(admission.UPLOADED), warehouse.table(admission.REFUSED)
-    verdicts = admission.reload_sound_batches(dataset.staged_employees(spark, data_dir), target, refused, start_of(as_of))
+    staged = dataset.staged_employees(spark, data_dir)
+    verdicts = admission.reload_sound_batches(staged, target, refused, start_of(as_of))
     loaded = target.read().groupBy("batch_id").agg(F.count("*").alias("loaded_rows"))
     return verdicts.join(loaded, "batch_id", "left").fillna({"loaded_rows": 0})
 

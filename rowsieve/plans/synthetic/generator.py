@@ -59,7 +59,8 @@ def invent_employees(ids: DataFrame, as_of: date, seed: int = DEFAULT_SEED) -> D
         draws.choice("first name", GIVEN_NAMES).alias("first_name"),
         word("last name", FAMILY_ENDINGS).alias("last_name"),
     )
-    email = F.concat("first_name", F.lit("."), "last_name", "employee_id", F.lit("@"), draws.choice("domain", MAIL_DOMAINS))
+    mailbox = F.concat("first_name", F.lit("."), "last_name", "employee_id")
+    email = F.concat(mailbox, F.lit("@"), draws.choice("mail domain", MAIL_DOMAINS))
     details = {
         "email": defects.in_case(email, draws.label("email case", {"lower": 2 / 3}, defects.KEPT)),
         "hire_date": draws.day("hire date", FIRST_HIRE_DATE, as_of),
@@ -84,5 +85,6 @@ def dirty_export(employees: DataFrame, as_of: date, seed: int = DEFAULT_SEED) ->
     """
     draws = Draws("employee_id", seed)
     records = defects.corrupt_text(defects.add_copies(defects.blank_values(employees, draws), draws), draws, as_of)
-    text = records.select(F.struct("employee_id", "is_copy").alias("record"), *(F.col(f).cast("string") for f in FIELDS))
-    return with_random_position(text, "row_no", Draws("record", seed)).select("row_no", *FIELDS)
+    keyed = records.withColumn("record", F.struct("employee_id", "is_copy"))
+    shuffled = with_random_position(keyed, "row_no", Draws("record", seed))
+    return shuffled.select("row_no", *(F.col(name).cast("string") for name in FIELDS))

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +17,8 @@ def runs_locally(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -33,13 +34,21 @@ def listing_defaults(spark: SparkSession) -> dict[str, str]:
 
 
 @contextmanager
-def preferring(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of the settings that the session doesn't set itself, and take them back afterwards."""
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within the block, and leave the session as it was afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def preferring(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like :func:`overriding`, but only for the settings that the session doesn't set itself."""
+    return overriding(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None})

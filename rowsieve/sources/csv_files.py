@@ -10,18 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.functions.csv_text import field_places, header_names, split_fields, split_records
+from rowsieve.functions.csv_text import field_places, header_names, split_fields
 from rowsieve.operators.joins import lookup
 from rowsieve.operators.ordering import with_running_total
 from rowsieve.settings import listing_defaults, preferring
-from rowsieve.sources.csv_pieces import LINES_PER_CHUNK, whole_record_pieces
+from rowsieve.sources.csv_pieces import read_pieces
 from rowsieve.workspace import snapshot
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
 FILES_PER_BATCH = 10_000
 
-_COMPRESSED_FILE = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
-_ASSUMED_COMPRESSION = 16
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -29,40 +26,39 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def read_csv(
-    spark: SparkSession,
-    paths: str | list[str],
-    columns: Sequence[str],
-    small_file_bytes: int = SMALL_FILE_BYTES,
-    lines_per_chunk: int = LINES_PER_CHUNK,
-) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | list[str], columns: Sequence[str]) -> DataFrame:
     """Read UTF-8 CSV files as ``file_path``, ``record_no`` (from 1 in each file) and the given text columns.
 
     ``paths`` names files or folders, which are searched at any depth. Fields bind by exact header name. Empty and
     absent fields are null, unknown and surplus ones are dropped, and spaces and quoted line breaks are kept.
-
-    Small files are read whole and need no shuffle, and larger ones are shared among tasks. The last two arguments
-    tune that and don't affect the result.
     """
-    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_FILE), _ASSUMED_COMPRESSION).otherwise(1)
-    is_small = F.col("_metadata.file_size") * growth <= small_file_bytes
-    with preferring(spark, listing_defaults(spark)):
-        small_files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(is_small)
-        large_files = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    return parse_pieces(read_pieces(spark, paths), columns)
+
+
+def parse_pieces(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parse the records of each piece. Only those under an unusual header are taken apart and lined up first."""
+    named = pieces.withColumn("names", header_names(F.col("header")))
+    places = F.when(F.col("names") != F.lit(list(columns)), field_places(F.col("names"), columns))
+    # The inner variant of posexplode would add a filter for empty arrays, which splits every text a second time.
+    records = named.withColumn("places", places).select(
+        "file_path", "places", "records_before", F.posexplode_outer("records").alias("index", "record")
+    )
+    body = records.withColumn("record_no", F.col("records_before") + F.col("index")).where(F.col("record_no") > 0)
 
-    pieces = small_files.select("_metadata.file_path", split_records("value").alias("records"))
-    pieces = pieces.withColumns({"header": F.get("records", 0), "records_before": F.lit(0).cast("bigint")})
-    if not large_files.isEmpty():
-        cut = whole_record_pieces(large_files, lines_per_chunk).withColumn("records", split_records("text"))
-        pieces = pieces.unionByName(cut.select(pieces.columns))
-    return _parse(pieces, columns)
+    drifted = F.col("places").isNotNull()
+    body = body.withColumn("fields", F.when(drifted, split_fields(F.col("record"))))
+    picked = (F.expr(f"coalesce(get(fields, places[{index}]), '')") for index in range(len(columns)))
+    lined_up = F.when(drifted, F.concat_ws(",", *picked)).otherwise(F.col("record"))
+    row = F.from_csv(lined_up, ", ".join(f"`{name}` string" for name in columns), _QUOTING)
+    return body.withColumn("row", row).select("file_path", "record_no", "row.*")
 
 
 def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the ``path`` of each file that appears below ``folder``. Senders must move files there when complete."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     # A file that is moved in keeps its modification time, and Spark would pass over one that looks old.
-    return reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, maxFileAge="36500d").select("path")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    with preferring(spark, listing_defaults(spark)):
+        return reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA).select("path")
 
 
 def read_listed_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -99,24 +95,6 @@ def write_csv(rows: DataFrame, folder: str, columns: Sequence[str], mode: str =
     )
 
 
-def _parse(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Parse the ``records`` of each piece. Only those under an unusual header are taken apart and lined up first."""
-    named = pieces.withColumn("names", header_names(F.col("header")))
-    places = F.when(F.col("names") != F.lit(list(columns)), field_places(F.col("names"), columns))
-    # The inner variant of posexplode would add a filter for empty arrays, which splits every text a second time.
-    records = named.withColumn("places", places).select(
-        "file_path", "places", "records_before", F.posexplode_outer("records").alias("index", "record")
-    )
-    drifted = F.col("places").isNotNull()
-    records = records.withColumns(
-        {"record_no": F.col("records_before") + F.col("index"), "fields": F.when(drifted, split_fields(F.col("record")))}
-    )
-    picked = (F.expr(f"coalesce(get(fields, places[{index}]), '')") for index in range(len(columns)))
-    lined_up = F.when(drifted, F.concat_ws(",", *picked)).otherwise(F.col("record"))
-    row = F.from_csv(lined_up, ", ".join(f"`{name}` string" for name in columns), _QUOTING)
-    return records.where(F.col("record_no") > 0).withColumn("row", row).select("file_path", "record_no", "row.*")
-
-
 def _natural_order(text: str) -> Column:
     """Pad every run of digits to the same width."""
     return F.regexp_replace(F.regexp_replace(text, r"\d+", "0" * 20 + "$0"), r"0*(\d{20,})", "$1")

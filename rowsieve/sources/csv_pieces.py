@@ -1,28 +1,54 @@
-"""Cutting a large multi-line CSV file into pieces that many tasks can parse.
+"""Cutting CSV files into pieces of whole records, so that files of any size are parsed by many tasks.
 
-Spark reads such a file in a single task, because a task that starts in the middle can't know whether it is inside
-a quoted value. Here the file is read as plain lines and gathered into chunks, and each chunk is tried both ways.
-A few figures per chunk are then enough to work out how each one really starts. A chunk that starts inside a value
-is joined to the one before it, so that every piece holds whole records.
+Spark reads a multi-line CSV file in a single task, because a task that starts in the middle can't know whether it is
+inside a quoted value. Here a large file is read as plain lines and gathered into chunks, and each chunk is tried both
+ways. A few figures per chunk are then enough to work out how each one really starts. A chunk that starts inside a
+value is joined to the one before it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsieve.functions.csv_text import split_records
+from rowsieve.settings import listing_defaults, preferring
 
+SMALL_FILE_BYTES = 8 * 1024 * 1024
 # A prime, so that records which all have the same number of lines don't straddle every chunk's end.
 LINES_PER_CHUNK = 1_021
 
+_COMPRESSED_FILE = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_ASSUMED_COMPRESSION = 16
 _CHUNK = ["chunk", "file_path", "block"]
 _PROBE = "."
 
 
-def whole_record_pieces(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Turn a text scan, split at line feeds, into ``file_path``, ``header``, ``records_before`` and ``text``.
+def read_pieces(
+    spark: SparkSession,
+    paths: str | list[str],
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    lines_per_chunk: int = LINES_PER_CHUNK,
+) -> DataFrame:
+    """Return pieces as ``file_path``, their ``records``, the file's ``header`` and the number of ``records_before``.
 
-    The header counts as a record, and is part of the first piece.
+    The header counts as a record and is part of the first piece. A small file is one piece and needs no shuffle.
     """
+    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_FILE), _ASSUMED_COMPRESSION).otherwise(1)
+    is_small = F.col("_metadata.file_size") * growth <= small_file_bytes
+    with preferring(spark, listing_defaults(spark)):
+        small_files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(is_small)
+        large_files = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+
+    pieces = as_single_pieces(small_files.select("_metadata.file_path", "value"), "value")
+    return pieces if large_files.isEmpty() else pieces.unionByName(_pieces_from_lines(large_files, lines_per_chunk))
+
+
+def as_single_pieces(files: DataFrame, content: str) -> DataFrame:
+    """Make one piece of each row, whose column ``content`` holds a whole file."""
+    split = files.withColumn("records", split_records(content)).drop(content)
+    return split.withColumns({"header": F.get("records", 0), "records_before": F.lit(0).cast("bigint")})
+
+
+def _pieces_from_lines(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
     numbered = lines.select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
@@ -34,9 +60,10 @@ def whole_record_pieces(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK
     chunk = F.expr(f"coalesce(line_no div {lines_per_chunk}, 0)")
     chunks = numbered.withColumn("chunk", chunk).groupBy(_CHUNK).agg(_joined("line_no"))
     placed = chunks.join(_place_chunks(_tried_both_ways(chunks)).hint("shuffle_hash"), _CHUNK)
-    return placed.groupBy("file_path", "piece").agg(
+    pieces = placed.groupBy("file_path", "piece").agg(
         F.max("header").alias("header"), F.min("records_before").alias("records_before"), _joined("block", "chunk")
     )
+    return pieces.select("file_path", split_records("text").alias("records"), "header", "records_before")
 
 
 def _joined(*order: str) -> Column:

@@ -137,17 +137,12 @@ class DatabaseTable:
         Each task inserts in one transaction, so a lost task leaves nothing behind, unless it is lost just after its
         commit. Its retry then runs into the primary key, and the load is started over.
         """
-        writer = self.spec.conform(rows, loaded_at).write.format("jdbc").mode("overwrite")
-        writer = writer.options(
-            dbtable=self.name,
-            truncate=True,
-            batchsize=_ROWS_PER_TRIP,
-            numPartitions=self.database.connections,
-            **self.database.options,
-        )
+        # The writer's own limit on connections would also squeeze all the work before the write into so few tasks.
+        writer = self.spec.conform(rows, loaded_at).repartition(self.database.connections).write.format("jdbc")
+        writer = writer.options(dbtable=self.name, truncate=True, batchsize=_ROWS_PER_TRIP, **self.database.options)
         for attempt in range(1, _LOAD_ATTEMPTS + 1):
             try:
-                return writer.save()
+                return writer.save(mode="overwrite")
             except Py4JJavaError as error:
                 if attempt == _LOAD_ATTEMPTS or "duplicate key" not in str(error):
                     raise

@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsieve.settings import shuffle_partitions
+
 
 def restore_files(archive: DataFrame, folder: str) -> None:
     """Write each ``content`` to a file of its own below ``folder``, in a subfolder that carries its ``file_id``."""
-    archive.select("file_id", "content").write.mode("append").partitionBy("file_id").text(folder)
+    # Creating a file takes longer than filling it, so the work is spread by number of files and not by size.
+    spread = archive.select("file_id", "content").repartition(shuffle_partitions(archive.sparkSession), "file_id")
+    spread.write.mode("append").partitionBy("file_id").text(folder)
 
 
 def file_id_in(path: Column | str) -> Column:

@@ -9,12 +9,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rowsieve.folders import first_match, full_uri, make_folder
 from rowsieve.spec import Field, TableSpec
-from rowsieve.workspace import first_match, new_folder
+from rowsieve.workspace import new_folder
 
 DEFAULT_BUCKETS = 8
 ROWS_PER_BUCKET = 10_000_000
@@ -27,9 +29,12 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, database: str = "rowsieve"):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = full_uri(spark, folder)
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self.folder)}")
+        registered = unquote(spark.catalog.getDatabase(f"`{database}`").locationUri)
+        if registered != self.folder:
+            raise ValueError(f"The catalog keeps {database} in {registered}; choose another name for {folder}.")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -64,11 +69,12 @@ class _CatalogTable:
         layout = ""
         if partition:
             layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_column_definition(partition)})"
+        make_folder(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout} "
             f"LOCATION {_quoted(self.location)}"
         )
-        if partition and first_match(self.spark, self.location):
+        if partition and first_match(self.spark, f"{self.location}/{partition.name}=*"):
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowsieve.settings import shuffle_partitions
 from rowsieve.streaming.runner import StreamRunner
 from rowsieve.workspace import new_folder
 
 DEFAULT_DELIVERIES = 3
+ROWS_PER_PARTITION = 1_000_000
 
 
 def in_deliveries(rows: DataFrame, order: str, deliveries: int = DEFAULT_DELIVERIES) -> Iterator[DataFrame]:
@@ -32,7 +34,9 @@ def backfill(
 ) -> None:
     """Deliver the rows to a new inbox in parts. After each, the job resumes from its progress, catches up and stops."""
     spark = rows.sparkSession
-    inbox, runner = new_folder(spark, "inbox"), StreamRunner(new_folder(spark, "progress"))
+    useful_partitions = max(spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_PARTITION)
+    runner = StreamRunner(new_folder(spark, "progress"), partitions=min(useful_partitions, shuffle_partitions(spark)))
+    inbox = new_folder(spark, "inbox")
     for delivery in in_deliveries(rows, order, deliveries):
         delivery.write.mode("append").parquet(inbox)
         start_job(spark.readStream.schema(rows.schema).parquet(inbox), runner).awaitTermination()

@@ -42,7 +42,7 @@ def stream_clean_and_load(spark: SparkSession, data_dir: str, as_of: date = DEFA
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Monitor the raw export as a stream: hourly counts of incomplete, malformed and future-dated records per source."""
+    """Stream the raw export into hourly counts of incomplete, malformed and future-dated records per source."""
     updates = BatchTable(Warehouse.scratch(spark), records.HOURLY_QUALITY)
     job = partial(records.start_quality_monitor, updates=updates, as_of=as_of)
     backfill(dataset.raw_export(spark, data_dir), "row_no", job)

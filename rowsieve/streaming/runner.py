@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowsieve.settings import listing_defaults, preferring
+from rowsieve.settings import listing_defaults, overriding, preferring
 
 # State that only grows mustn't live on the heap, nor be uploaded whole after every batch.
 STATE_DEFAULTS = {
@@ -23,15 +23,20 @@ class StreamRunner:
 
     With an ``interval`` such as ``"5 minutes"`` the job keeps running. Without one it handles what has arrived and
     stops. A batch that was interrupted is handled again under the same number, so handlers must be repeatable.
+
+    ``partitions`` replaces the session's shuffle partitions for this job. A job with state keeps the number that it
+    first started with, and pays for each partition in every batch.
     """
 
     progress_folder: str
     interval: str | None = None
+    partitions: int | None = None
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``handle`` with the new or updated rows of each batch and the batch's number."""
         spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        with preferring(spark, STATE_DEFAULTS | listing_defaults(spark)):
+        partitions = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with preferring(spark, STATE_DEFAULTS | listing_defaults(spark)), overriding(spark, partitions):
             return writer.start(checkpointLocation=self.progress_folder)

@@ -8,18 +8,25 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
-from py4j.java_gateway import JavaObject
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowsieve.folders import locate
 from rowsieve.settings import preferring, runs_locally
 
 _SLOT_BYTES = 8
+_CACHE_DEFAULTS = {
+    # Encoding the columns would take longer than the few reads that follow can win back.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Without this, small partitions aren't merged, and each becomes a small file in every table written.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,13 +49,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/rowsieve/{application}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """Return the name of the first file or folder at a path, which may have wildcards, or None if there is none."""
-    file_system, path = _locate(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[0].getPath().getName() if matches else None
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """A written intermediate result, with what was measured while writing it. Made by :func:`snapshot`."""
@@ -61,10 +61,13 @@ class Snapshot:
 
     def discard(self) -> None:
         """Remove the files that :func:`snapshot` wrote, once nothing will read them again."""
-        file_system, path = _locate(self.frame.sparkSession, self._folder)
+        file_system, path = locate(self.frame.sparkSession, self._folder)
         file_system.delete(path, True)
 
 
+_to_discard: ContextVar[list[Snapshot]] = ContextVar("snapshots_to_discard")
+
+
 def snapshot(frame: DataFrame, label: str, **metrics: Column) -> Snapshot:
     """Write ``frame`` to a new shared folder, evaluating the aggregates in ``metrics`` in the same job."""
     spark = frame.sparkSession
@@ -78,16 +81,28 @@ def snapshot(frame: DataFrame, label: str, **metrics: Column) -> Snapshot:
     ).write.parquet(folder)
     measured = dict(observation.get)
     rows, size_bytes = measured.pop("_rows"), measured.pop("_bytes") or 0
-    return Snapshot(spark.read.schema(frame.schema).parquet(folder), rows, size_bytes, measured, folder)
+    written = Snapshot(spark.read.schema(frame.schema).parquet(folder), rows, size_bytes, measured, folder)
+    _to_discard.get([]).append(written)
+    return written
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors' disks for the actions within the block. Lost blocks are computed again.
+def discarding_snapshots() -> Iterator[None]:
+    """Remove the snapshots made within the block when it ends. No DataFrame built there may be read afterwards."""
+    made: list[Snapshot] = []
+    token = _to_discard.set(made)
+    try:
+        yield
+    finally:
+        _to_discard.reset(token)
+        for written in made:
+            written.discard()
 
-    Encoding the cache's columns would take longer than the few reads that follow can win back.
-    """
-    with preferring(frame.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks for the actions within the block. Lost blocks are computed again."""
+    with preferring(frame.sparkSession, _CACHE_DEFAULTS):
         frame.persist(StorageLevel.DISK_ONLY)
         try:
             yield frame
@@ -95,11 +110,6 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
             frame.unpersist()
 
 
-def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def _row_bytes(schema: T.StructType) -> Column:
     """Return the uncompressed size of a row; file sizes understate what a broadcast would hold in memory."""
     size = F.lit(_SLOT_BYTES * (len(schema) + 1)).cast("long")

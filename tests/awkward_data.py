@@ -8,9 +8,13 @@ from decimal import Decimal
 
 from rowsieve.employees import validation
 from rowsieve.employees.schema import FIELDS
+from tests.support import as_text
 
 BLANKS = [None, "", "  "]
-NAMES = ["ana", "Ana", "anna", " BEN ", "van dyke", "smith-LEE", "\tøle", "a\N{NO-BREAK SPACE}b", "Жора", "o'x  y", "n" * 50, "🏠"]
+NAMES = [
+    *("ana", "Ana", "anna", " BEN ", "van dyke", "smith-LEE"),
+    *("\tøle", "a\N{NO-BREAK SPACE}b", "Жора", "o'x  y", "n" * 50, "🏠"),
+]
 ID_TEXTS = ["7", "07", "7 ", "7.0", "+7", "-7", "7.9", "E7", "1e3", "\t7", ".5", "9223372036854775807", "9" * 19]
 EMAILS = ["a@x.test", "A@X.TEST", " a@x.test", "a@x.test\n", "a@@x.test", "ax.test", "a@", "a@ ", "é@x.test", "a@x.t"]
 DATE_TEXTS = [
@@ -31,7 +35,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Return the rows of all six tables."""
     rng = random.Random(seed)
     stored = [_stored_row(rng, number) for number in range(-5, 200)]
-    exported = [{"row_no": 6_000 + place, **_as_text(row)} for place, row in enumerate(stored[::2])]
+    exported = [{"row_no": 6_000 + place, **as_text(row)} for place, row in enumerate(stored[::2])]
     return {
         "employees_raw": [_raw_row(rng, row_no) for row_no in rng.sample(range(-50, 5_000), 600)] + exported,
         "export_files": [_export_file(rng, file_id) for file_id in rng.sample(range(-12, 120), 16)],
@@ -88,10 +92,6 @@ def _typed_fields(rng, number: int) -> dict:
     }
 
 
-def _as_text(row: dict) -> dict:
-    return {name: None if row[name] is None else str(row[name]) for name in FIELDS}
-
-
 def _raw_row(rng, row_no: int) -> dict:
     sender = {"source_system": rng.choice([None, "", "north"]), "exported_at": rng.choice([None, *MOMENTS])}
     return {"row_no": row_no, **sender, **_text_fields(rng)}

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rowsieve.settings import overriding
 from rowsieve.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import NO_BROADCASTS, session_settings, write_dataset
+from tests.support import NO_BROADCASTS, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -54,5 +55,5 @@ def warehouse(spark) -> Warehouse:
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, spark):
     """Run a test once as it would go on small tables and once as on tables too large to broadcast."""
-    with session_settings(spark, NO_BROADCASTS if request.param == "shuffled" else {}):
+    with overriding(spark, NO_BROADCASTS if request.param == "shuffled" else {}):
         yield

@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 
 from rowsieve.functions.parsing import parse_date, parse_id, parse_money
-from tests.support import evaluate, session_settings
+from rowsieve.settings import overriding
+from tests.support import evaluate
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"], autouse=True)
 def ansi_mode(request, spark):
-    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with overriding(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 
@@ -54,5 +55,6 @@ def test_readable_amounts(spark):
 
 
 def test_unreadable_amounts_are_null(spark):
-    texts = [None, "", "$", "n/a", "62k", "€48.500,00", "NaN", "1\N{NO-BREAK SPACE}000", "٧", "99999999.995", "1e8", "1e999999999"]
+    too_large = ["99999999.995", "1e8", "1e999999999"]
+    texts = [None, "", "$", "n/a", "62k", "€48.500,00", "NaN", "1\N{NO-BREAK SPACE}000", "٧", *too_large]
     assert evaluate(spark, parse_money, texts) == [None] * len(texts)

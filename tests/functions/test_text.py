@@ -5,7 +5,8 @@ from tests.support import evaluate, frame
 
 
 def test_only_spaces_are_blank(spark):
-    assert evaluate(spark, text.is_blank, [None, "", "  ", "\t", "\N{NO-BREAK SPACE}", " a"]) == [True] * 3 + [False] * 3
+    cases = {None: True, "": True, "  ": True, "\t": False, "\N{NO-BREAK SPACE}": False, " a": False}
+    assert evaluate(spark, text.is_blank, cases) == list(cases.values())
 
 
 def test_proper_case_starts_words_only_after_spaces(spark):

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowsieve.operators.joins import HOT_KEY_ROWS, lookup
-from tests.support import NO_BROADCASTS, bag, frame, physical_plan, session_settings
+from rowsieve.settings import overriding
+from tests.support import NO_BROADCASTS, bag, frame, physical_plan
 
 ROWS = 30 * HOT_KEY_ROWS
 
@@ -27,7 +28,7 @@ def test_gives_the_rows_of_a_plain_join(either_join, skewed, table, how):
 
 
 def test_hot_keys_are_spread_over_partitions(spark, skewed, table):
-    with session_settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+    with overriding(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
         joined = lookup(skewed, table, ["key"], "id").select(F.spark_partition_id().alias("partition"))
         largest = joined.groupBy("partition").count().agg(F.max("count")).first()[0]
     assert largest < ROWS / 4

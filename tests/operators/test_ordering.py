@@ -12,12 +12,13 @@ from rowsieve.functions.draws import Draws
 from rowsieve.operators.ordering import with_running_total
 from rowsieve.operators.quantiles import exact_quantiles
 from rowsieve.operators.sampling import exact_sample, sample_per_group, with_random_position
-from tests.support import bag, frame, session_settings
+from rowsieve.settings import overriding
+from tests.support import bag, frame
 
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -31,7 +32,7 @@ def test_running_totals_continue_across_slices(spark):
 
 def test_a_random_order_is_a_permutation_that_only_the_seed_decides(spark):
     def positions(partitions, seed):
-        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             rows = spark.range(1_000).repartition(partitions)
             return dict(with_random_position(rows, "position", Draws("id", seed)).collect())
 
@@ -48,14 +49,15 @@ def test_an_exact_sample_has_the_exact_size(spark, row_count, expected):
 def test_samples_per_group_are_the_same_with_or_without_sparks_early_limit(spark):
     rows = spark.range(900).withColumn("kind", F.when(F.col("id") < 5, "rare").when(F.col("id") < 500, "common"))
     sample = bag(sample_per_group(rows, ["kind"], 20, Draws("id")))
-    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "-1"}):
+    with overriding(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "-1"}):
         assert bag(sample_per_group(rows, ["kind"], 20, Draws("id"))) == sample
     assert bag([kind] for _, kind in sample) == {("rare",): 5, ("common",): 20, (None,): 20}
 
 
 def test_quantiles_equal_sorting(spark):
     rng = random.Random(4)
-    groups = {str(size): sorted(rng.choice([7, rng.randint(-90, 90)]) for _ in range(size)) for size in (1, 2, 4, 5, 333)}
+    sizes = (1, 2, 4, 5, 333)
+    groups = {str(size): sorted(rng.choice([7, rng.randint(-90, 90)]) for _ in range(size)) for size in sizes}
     wanted = {"low": Fraction(1, 4), "high": Fraction(3, 4), "top": Fraction(1)}
     rows = [(name, value) for name, values in groups.items() for value in values] + [("5", None), (None, 1)]
     expected = [(name, *(v[math.ceil(q * len(v)) - 1] for q in wanted.values())) for name, v in groups.items()]

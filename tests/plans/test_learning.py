@@ -6,14 +6,13 @@ from decimal import Decimal
 from statistics import fmean, median
 
 import pytest
-from pyspark.sql import functions as F
 
-from rowsieve.employees.schema import FIELDS, STORED
+from rowsieve.employees.schema import STORED
 from rowsieve.plans.learning import queries
 from rowsieve.plans.learning.anomalies import rank_anomalies
 from rowsieve.plans.learning.linkage import link_records
 from rowsieve.sources import dataset
-from tests.support import bag, employee, frame, raw_frame, write_dataset
+from tests.support import as_text, bag, employee, frame, raw_frame, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +54,8 @@ def test_department_suggestions_match_the_titles_commonest(spark, sample_dataset
 
 
 @pytest.mark.parametrize(
-    ("query", "answer"), [(queries.impute_missing_salary, "estimate"), (queries.impute_missing_department, "suggestion")]
+    ("query", "answer"),
+    [(queries.impute_missing_salary, "estimate"), (queries.impute_missing_department, "suggestion")],
 )
 class TestImputation:
     def test_held_out_values_influence_nothing(self, spark, sample_dataset, staff, tmp_path, query, answer):
@@ -85,10 +85,10 @@ def test_linkage_sees_through_new_identifiers_and_typos_and_leaves_newcomers_alo
     exported = newcomers + people[1_400:]
     # Some of the people who keep their id and email have changed too, or there would be nothing to learn from.
     exported = [row | disguises[place % 3](row) if place % 10 == 0 else row for place, row in enumerate(exported)]
-    records = [{name: row[name] and str(row[name]) for name in FIELDS} | {"row_no": row["employee_id"]} for row in exported]
+    records = [as_text(row) | {"row_no": row["employee_id"]} for row in exported]
+    placeholders = {"employee_id": "TBD", "email": "none@example.com"}
     for place, row in enumerate(disguised):
-        text = {name: row[name] and str(row[name]) for name in FIELDS} | disguises[place % 3](row)
-        records.append(text | {"row_no": row["employee_id"], "employee_id": "TBD", "email": "none@example.com"})
+        records.append(as_text(row) | disguises[place % 3](row) | placeholders | {"row_no": row["employee_id"]})
 
     links = link_records(raw_frame(spark, records), frame(spark, stored, STORED.schema))
     linked = {row.row_no: row for row in links.collect()}
@@ -103,7 +103,8 @@ def test_planted_oddities_rank_near_the_top_with_their_cause(spark, staff):
     usual = sorted((row for row in staff if row["job_title"] == title and row["salary"]), key=lambda row: row["salary"])
     model = usual[len(usual) // 2] | {"department": department}
     # Each planted value is common in the table as a whole, so only its combination with the title gives it away.
-    planted = [model | {"employee_id": -1, "salary": model["salary"] * 3}, model | {"employee_id": -2, "department": "Qa"}]
+    oddities = [{"employee_id": -1, "salary": model["salary"] * 3}, {"employee_id": -2, "department": "Qa"}]
+    planted = [model | oddity for oddity in oddities]
     ranked = {row.employee_id: row for row in rank_anomalies(frame(spark, staff + planted, STORED.schema)).collect()}
     assert sorted(row.anomaly_rank for row in ranked.values()) == list(range(1, len(ranked) + 1))
     assert (ranked[-1].oddest_aspect, ranked[-2].oddest_aspect) == ("salary_for_title", "department_for_title")

@@ -69,7 +69,8 @@ def test_outcomes(spark, records_and_outcomes):
 def test_a_clean_record_is_standardised_and_enriched(spark):
     dirty = {"last_name": " smith-LEE", "email": "A.B@EXAMPLE.COM", "department": "IT ", "manager_id": "12.7"}
     cleaned = clean_employees(raw_frame(spark, [record(1, job_title=" analyst", **dirty)]), TODAY).first()
-    assert (cleaned.full_name, cleaned.email, cleaned.email_domain) == ("Ana Smith-lee", "a.b@example.com", "example.com")
+    assert cleaned.full_name == "Ana Smith-lee"
+    assert (cleaned.email, cleaned.email_domain) == ("a.b@example.com", "example.com")
     assert (cleaned.department, cleaned.job_title, cleaned.manager_id, cleaned.status) == ("It", " analyst", 12, None)
     assert (cleaned.hire_date, cleaned.age, cleaned.tenure_years) == (date(2020, 1, 1), 35, Decimal("6.0"))
 
@@ -84,7 +85,8 @@ def test_a_load_accounts_for_every_record(spark, store):
     targets = replace(set_up_store(store), undecided=store.table(schema.UNDECIDED))
     report = load_employees(raw_frame(spark, MIXED), targets, TODAY, NOW)
     assert list(report.stage_counts.values()) == [5, 2, 2, 1, 2, 2]
-    assert bag(targets.clean.read().select("employee_id", "status", "created_at")) == bag([(1, None, NOW), (5, None, NOW)])
+    clean = targets.clean.read().select("employee_id", "status", "created_at")
+    assert bag(clean) == bag([(1, None, NOW), (5, None, NOW)])
     assert bag(targets.rejected.read()) == bag(
         [
             (2, "2|ana|ito|ana|2020-01-01|60000|1990-06-15", INVALID_EMAIL, NOW),

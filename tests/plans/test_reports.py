@@ -57,7 +57,8 @@ def test_verification_finds_planted_faults_and_takes_a_half_year_up(spark):
 
 def test_derived_columns_follow_the_given_day(spark, tmp_path):
     data_dir = write_dataset(tmp_path, employees_stored=[employee(1, birth_date=date(1990, 6, 15))])
-    assert bag(refresh_derived_columns(spark, data_dir, date(2030, 7, 1)).select("age", "tenure_years")) == {(40, 10.5): 1}
+    refreshed = refresh_derived_columns(spark, data_dir, date(2030, 7, 1)).first()
+    assert (refreshed.age, refreshed.tenure_years) == (40, 10.5)
 
 
 def test_salary_percentiles_are_close_in_rank(spark, data_dir):

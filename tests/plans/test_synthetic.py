@@ -71,7 +71,8 @@ def test_text_defects_occur_at_their_rates(spark, sample_dataset):
         "hire_form": {"future": 0.05, "kept": 0.95},
     }
     for column, shares in rates.items():
-        assert Counter(row[column] for row in rows) == {form: about(share * len(rows)) for form, share in shares.items()}
+        expected = {form: about(share * len(rows)) for form, share in shares.items()}
+        assert Counter(row[column] for row in rows) == expected
 
 
 def test_copies_come_from_the_whole_table_and_differ_only_in_salary(spark, data_dir, stored):

@@ -10,31 +10,40 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rowsieve.sources.csv_files import read_csv, with_arrival_order, write_csv
-from tests.support import bag, frame, physical_plan, session_settings
+from rowsieve.plans.files.audit import audit_files
+from rowsieve.settings import overriding
+from rowsieve.sources.csv_files import parse_pieces, read_csv, with_arrival_order, write_csv
+from rowsieve.sources.csv_pieces import read_pieces
+from tests.support import bag, frame, physical_plan
 
 COLUMNS = ["a", "b", "c"]
-PIECES = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "x", "yz", "é🏠", "\N{LINE SEPARATOR}", "\x00"]
+SYNTAX = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r"]
+FRAGMENTS = [*SYNTAX, "\\", " ", "\t", "#", "x", "yz", "é🏠", "\N{LINE SEPARATOR}", "\x00"]
 
 
-@pytest.fixture(params=["whole files", "pieces"])
+def read_in_chunks(spark, path: str, columns=COLUMNS, lines_per_chunk: int = 3):
+    return parse_pieces(read_pieces(spark, path, small_file_bytes=0, lines_per_chunk=lines_per_chunk), columns)
+
+
+@pytest.fixture(params=["whole files", "chunks"])
 def read(request, spark):
     """Read once as small files are read, and once in chunks so short that many end inside a quoted value."""
     if request.param == "whole files":
         yield partial(read_csv, spark, columns=COLUMNS)
     else:
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
-            yield partial(read_csv, spark, columns=COLUMNS, small_file_bytes=0, lines_per_chunk=3)
+        with overriding(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
+            yield partial(read_in_chunks, spark)
 
 
 def random_records(count: int, seed: int) -> list[list[str]]:
     rng = random.Random(seed)
-    return [["".join(rng.choices(PIECES, k=rng.choice([0, 1, 1, 2, 6]))) for _ in COLUMNS] for _ in range(count)]
+    return [["".join(rng.choices(FRAGMENTS, k=rng.choice([0, 1, 1, 2, 6]))) for _ in COLUMNS] for _ in range(count)]
 
 
 def read_in_python(content: str) -> list[tuple]:
     header, *records = [record for record in csv.reader(io.StringIO(content, newline="")) if record] or [[]]
-    return [(no, *(dict(zip(header, r)).get(name) or None for name in COLUMNS)) for no, r in enumerate(records, start=1)]
+    named = (dict(zip(header, record)) for record in records)
+    return [(no, *(fields.get(name) or None for name in COLUMNS)) for no, fields in enumerate(named, start=1)]
 
 
 def test_every_file_is_bound_by_its_own_header(read, tmp_path):
@@ -76,9 +85,18 @@ def test_compressed_files_are_unpacked(read, tmp_path):
 
 def test_a_header_cut_by_a_chunks_end_fails_the_read_instead_of_shifting_columns(spark, tmp_path):
     (tmp_path / "export.csv").write_text('"x\ny",a\n1,2\n')
-    assert bag(read_csv(spark, str(tmp_path), ["a"], small_file_bytes=0).select("a")) == bag([("2",)])
+    assert bag(read_in_chunks(spark, str(tmp_path)).select("a")) == bag([("2",)])
     with pytest.raises(PySparkException, match="header must fit on one line"):
-        read_csv(spark, str(tmp_path), ["a"], small_file_bytes=0, lines_per_chunk=1).collect()
+        read_in_chunks(spark, str(tmp_path), lines_per_chunk=1).collect()
+
+
+def test_small_and_large_files_are_each_read_and_audited_once(spark, tmp_path):
+    (tmp_path / "small").write_text("a,b,c\n1\n")
+    (tmp_path / "large").write_text("a,x\n" + '1,"2\n"\n1\n1,2,3\n' * 20)
+    pieces = read_pieces(spark, str(tmp_path), small_file_bytes=50, lines_per_chunk=7)
+    assert bag(audit_files(pieces, "file_path", COLUMNS).drop("file_path")) == bag(
+        [(1, 1, 0, 0, 0, True), (60, 20, 20, 2, 1, False)]
+    )
 
 
 def test_small_files_need_no_shuffle(spark, tmp_path):
@@ -92,7 +110,8 @@ def test_written_files_read_back_the_same_here_and_in_python(spark, tmp_path):
     write_csv(frame(spark, records, "a string, b string, c string"), str(folder), COLUMNS)
     expected = bag([value or None for value in record] for record in records)
     assert bag(read_csv(spark, str(folder), COLUMNS).select(COLUMNS)) == expected
-    assert bag(row[1:] for file in folder.glob("*.csv") for row in read_in_python(file.read_bytes().decode())) == expected
+    contents = (file.read_bytes().decode() for file in folder.glob("*.csv"))
+    assert bag(row[1:] for content in contents for row in read_in_python(content)) == expected
 
 
 def test_arrival_order_compares_the_numbers_in_file_names_by_value(spark, either_join, tmp_path):

@@ -9,9 +9,10 @@ from py4j.protocol import Py4JJavaError
 from rowsieve.employees.cleaning import enrich
 from rowsieve.employees.schema import CLEAN, REJECTED, TYPED
 from rowsieve.plans.reports.views import VIEWS
+from rowsieve.settings import overriding
 from rowsieve.sources.database import Database
 from rowsieve.sources.dialects import dialect_for
-from tests.support import TODAY, bag, employee, frame, session_settings
+from tests.support import TODAY, bag, employee, frame
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,7 @@ def test_reading_uses_several_connections_and_misses_no_extreme_key(spark, datab
 
 def test_load_times_are_not_shifted_by_the_sessions_time_zone(spark, database):
     loaded_at = datetime(2025, 3, 9, 2, 30, 0, 123456)
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with overriding(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         table = database.table(CLEAN)
         table.replace(enrich(typed(spark, employee(1)), TODAY).drop("status"), loaded_at)
         assert bag(table.read().select("status", "created_at")) == bag([("Active", loaded_at)])
@@ -67,7 +68,7 @@ def test_the_environment_names_a_postgresql_database(spark):
 
 
 def test_session_settings_come_before_the_environment(spark):
-    with session_settings(spark, {"spark.rowsieve.jdbc.url": "jdbc:other:db", "spark.rowsieve.jdbc.connections": "2"}):
+    with overriding(spark, {"spark.rowsieve.jdbc.url": "jdbc:other:db", "spark.rowsieve.jdbc.connections": "2"}):
         database = Database.from_settings(spark, {"PG_HOST": "db.test"})
     assert (database.url, database.connections) == ("jdbc:other:db", 2)
 
@@ -84,6 +85,7 @@ def test_the_postgresql_definitions_work_in_an_engine_with_the_same_syntax():
         connection.execute(insert, [1])
         with pytest.raises(duckdb.ConstraintException):
             connection.execute(insert, [2])
-        assert connection.sql("SELECT status, created_at IS NULL FROM employees_clean").fetchall() == [("Active", False)]
+        defaults = connection.sql("SELECT status, created_at IS NOT NULL FROM employees_clean")
+        assert defaults.fetchall() == [("Active", True)]
         for query in VIEWS.values():
             assert len(connection.sql(query.format(source=CLEAN.name)).fetchall()) == 1

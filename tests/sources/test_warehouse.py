@@ -11,7 +11,9 @@ from rowsieve.sources.warehouse import BatchTable, DividedTable, KeyedTable, War
 from rowsieve.spec import Field, TableSpec
 from tests.support import NOW, bag, frame
 
-NOTES = TableSpec("notes", (Field("id", "bigint", required=True), Field("text", "string", default="it's new")), key="id")
+NOTES = TableSpec(
+    "notes", (Field("id", "bigint", required=True), Field("text", "string", default="it's new")), key="id"
+)
 
 
 def notes(spark, *rows):
@@ -61,6 +63,11 @@ def test_a_later_session_finds_the_rows_again(spark, tmp_path, open_table):
     assert bag(open_table(reopened(warehouse), NOTES).read()) == bag([(1, "a"), (2, "b")])
 
 
+def test_a_name_that_the_catalog_keeps_elsewhere_is_refused(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="choose another name"):
+        Warehouse(spark, str(tmp_path), warehouse.database)
+
+
 def test_writing_a_batch_again_replaces_it(spark, warehouse):
     table = BatchTable(warehouse, NOTES)
     for batch_no, row in [(0, (1, "a")), (1, (2, "b")), (1, (2, "b"))]:

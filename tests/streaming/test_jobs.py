@@ -87,7 +87,8 @@ def test_a_late_record_updates_its_hour(warehouse, deliver):
     january, december = datetime(2025, 1, 1, 9), datetime(2025, 12, 1, 9)
     deliver(job, RAW_SCHEMA, record(1, exported_at=january), record(2, exported_at=december), record(3))
     deliver(job, RAW_SCHEMA, record(4, exported_at=january.replace(minute=59), email="bad"))
-    assert bag(records.current_hourly_quality(updates)) == bag([(None, january, 2, 0, 1, 0), (None, december, 1, 0, 0, 0)])
+    hours = records.current_hourly_quality(updates)
+    assert bag(hours) == bag([(None, january, 2, 0, 1, 0), (None, december, 1, 0, 0, 0)])
 
 
 def test_a_change_is_written_once_however_often_it_comes(warehouse, deliver):

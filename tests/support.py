@@ -2,7 +2,7 @@
 
 import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -57,6 +57,11 @@ def employee(number: int, **changes) -> dict:
     } | changes
 
 
+def as_text(typed: dict) -> dict:
+    """The fields of a typed employee as an export would carry them."""
+    return {name: None if typed[name] is None else str(typed[name]) for name in schema.FIELDS}
+
+
 def change(change_id: int, employee_id: int, day: int, change_type: str = "upsert", **changes) -> dict:
     """A change made and received on the given day of October 2025."""
     moment = datetime(2025, 10, day)
@@ -109,21 +114,6 @@ def evaluate(spark, function, values, value_type: str = "string") -> list:
     return [result for (result,) in rows.coalesce(1).select(function(F.col("value"))).collect()]
 
 
-@contextmanager
-def session_settings(spark, settings: dict):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def physical_plan(rows) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

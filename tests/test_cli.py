@@ -1,13 +1,16 @@
 """The command line, from inventing an export to verifying its load."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
 from rowsieve.catalog import named_queries
 from rowsieve.cli import main
+from rowsieve.employees.schema import FIELDS
+from rowsieve.settings import overriding
 from rowsieve.sources.database import Database
-from tests.support import session_settings
+from rowsieve.workspace import shared_folder
 
 AS_OF = ["--as-of", "2026-01-01"]
 
@@ -39,13 +42,33 @@ def test_the_configured_database_is_the_default_target(spark, tmp_path):
     export = tmp_path / "export.csv"
     export.write_text("employee_id,first_name,last_name,email,hire_date\nE7,ana,ito,ana@example.com,2020-01-01\n")
     assert main(["setup"]) == 1
-    with session_settings(spark, {"spark.rowsieve.jdbc.url": Database.embedded(spark).url}):
+    with overriding(spark, {"spark.rowsieve.jdbc.url": Database.embedded(spark).url}):
         assert main(["setup"]) == 0
         assert main(["load", str(export)]) == 1
         assert main(["load", str(export), "--on-breach", "quarantine"]) == 0
         assert main(["verify"]) == 0
 
 
+def test_an_empty_delivery_leaves_the_tables_alone_and_no_working_files_behind(spark, tmp_path, in_warehouse):
+    export = tmp_path / "export.csv"
+    working_files = set(Path(shared_folder(spark)).glob("rowsieve/*/*"))
+    export.write_text("employee_id\n1\n")
+    assert main(["load", str(export), *in_warehouse]) == 0
+    export.write_text("employee_id\n")
+    assert main(["load", str(export), *in_warehouse]) == 1
+    assert spark.read.parquet(str(tmp_path / "tables" / "employees_rejected")).count() == 1
+    assert set(Path(shared_folder(spark)).glob("rowsieve/*/*")) == working_files
+
+
+def test_audit(tmp_path, capsys):
+    (tmp_path / "drifted.csv").write_text("employee_id\n1\n")
+    (tmp_path / "sound.csv").write_text(",".join(FIELDS))
+    assert main(["audit", str(tmp_path)]) == 0
+    shown = capsys.readouterr().out
+    assert "drifted.csv" in shown
+    assert "sound.csv" not in shown
+
+
 def test_land(spark, tmp_path, in_warehouse):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "export.csv").write_text("employee_id\n1\n")

@@ -3,8 +3,9 @@
 import pytest
 
 from rowsieve.catalog import named_queries
+from rowsieve.settings import overriding
 from rowsieve.sql_files import has_sql, read_sql
-from tests.support import NO_BROADCASTS, bag, run_sql, session_settings
+from tests.support import NO_BROADCASTS, bag, run_sql
 
 QUERIES = named_queries()
 EXACT = sorted(filter(has_sql, QUERIES))
@@ -32,7 +33,7 @@ def test_on_sample_data(spark, sample_dataset, name):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_awkward_data_without_broadcasts_in_another_time_zone(spark, awkward_dataset, name):
-    with session_settings(spark, UNUSUAL_SESSION):
+    with overriding(spark, UNUSUAL_SESSION):
         assert assert_matches_sql(spark, name, awkward_dataset).num_rows > 0
 
 
@@ -49,6 +50,6 @@ def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dataset, name)
 @pytest.mark.parametrize("name", INEXACT)
 def test_other_queries_give_the_same_rows_in_any_session(spark, awkward_dataset, name):
     usual = bag(QUERIES[name](spark, awkward_dataset))
-    with session_settings(spark, UNUSUAL_SESSION):
+    with overriding(spark, UNUSUAL_SESSION):
         assert bag(QUERIES[name](spark, awkward_dataset)) == usual
     assert usual

@@ -5,9 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rowsieve.settings import broadcast_limit, preferring
+from rowsieve.settings import broadcast_limit, overriding, preferring
 from rowsieve.workspace import cached, shared_folder, snapshot
-from tests.support import session_settings
 
 
 def test_snapshots_lie_in_the_checkpoint_folder_and_are_measured(spark):
@@ -32,7 +31,7 @@ def test_a_cache_is_released_after_a_failure(spark):
 
 
 def test_preferred_defaults_yield_to_the_session_and_dont_stay(spark):
-    with session_settings(spark, {"test.chosen": "theirs"}):
+    with overriding(spark, {"test.chosen": "theirs"}):
         with preferring(spark, {"test.chosen": "ours", "test.open": "ours"}):
             assert (spark.conf.get("test.chosen"), spark.conf.get("test.open")) == ("theirs", "ours")
         assert (spark.conf.get("test.chosen"), spark.conf.get("test.open", None)) == ("theirs", None)
@@ -40,5 +39,5 @@ def test_preferred_defaults_yield_to_the_session_and_dont_stay(spark):
 
 @pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("512", 512), ("10MB", 10 * 2**20), ("1g", 2**30)])
 def test_the_broadcast_limit_follows_the_session(spark, setting, limit):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
         assert broadcast_limit(spark) == limit
