@@ -81,7 +81,11 @@ STORED = TYPED.extended("employees_stored", *CLEAN.pick("created_at", "updated_a
 # Typed rows as uploads offer them, which is without a status.
 STAGED = TableSpec(
     "employees_staged",
-    (Field("stage_id", "bigint"), Field("batch_id", "bigint"), *(f for f in TYPED.fields if f.name != "status")),
+    (
+        Field("stage_id", "bigint"),
+        Field("batch_id", "bigint"),
+        *(field for field in TYPED.unconstrained().fields if field.name != "status"),
+    ),
 )
 
 # The change feed. A delete carries no field but the id.
@@ -92,6 +96,6 @@ CHANGES = TableSpec(
         Field("change_type", "string"),
         Field("changed_at", "timestamp_ntz"),
         Field("received_at", "timestamp_ntz"),
-        *(Field(field.name, field.type) for field in TYPED.fields),
+        *TYPED.unconstrained().fields,
     ),
 )

@@ -21,6 +21,8 @@ def lookup(
     rows aren't shuffled at all. Beyond that both sides are shuffled, with hot keys salted by ``spread_by``: a column
     that varies among the rows of a key, or None if no key repeats. ``how`` is ``left``, ``inner``, ``left_semi`` or
     ``left_anti``.
+
+    Finding the hot keys takes a pass of its own, so rows that are costly to compute should be written down first.
     """
     if isinstance(table, DataFrame):
         table = snapshot(table, "lookup")

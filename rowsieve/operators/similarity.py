@@ -6,11 +6,14 @@ compared. Both kinds of signature find every close pair; they differ in cost.
 - Segments: cut into ``k + 1`` pieces, a text keeps one piece intact under ``k`` edits (Li et al., "Pass-Join",
   VLDB 2011). There are few of them, but all texts with the same beginning share one.
 - Deletions: close texts become equal once at most ``k`` characters are deleted from each (Bocek et al., "Fast
-  similarity search in large dictionaries", 2007). There are many, but only similar texts share one. Crowded blocks
-  use these, so that the work follows the number of matches and not the square of the block.
+  similarity search in large dictionaries", 2007). There are many, but only similar texts share one.
+
+A block uses segments unless too many of its rows share one. So the work follows the number of rows and matches, and
+never the square of a block's size.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,64 +22,82 @@ from rowsieve.operators.joins import lookup
 from rowsieve.settings import shuffle_partitions
 from rowsieve.workspace import snapshot
 
-CROWDED_BLOCK_SPELLINGS = 2_000
+CROWDED_SEGMENT_ROWS = 300
 ROWS_PER_TILE = 500
 
 
+class _Probe(NamedTuple):
+    """Where to look in a text for one ``piece`` of a text that is ``shorter_by`` some characters."""
+
+    piece: int
+    shorter_by: int = 0
+    shift: int = 0
+
+
 def close_pairs(
     rows: DataFrame,
     key: str,
     block: Sequence[str],
     text: Column,
     max_edits: int,
-    crowded_above: int = CROWDED_BLOCK_SPELLINGS,
+    crowded_above: int = CROWDED_SEGMENT_ROWS,
     rows_per_tile: int = ROWS_PER_TILE,
 ) -> DataFrame:
     """Return ``id_a < id_b`` and ``edits`` for all rows that agree in ``block`` and whose texts are close enough.
 
-    Rows with a null in the block or a null text match nothing. The last two arguments only affect speed.
+    ``key`` must be unique. Rows with a null in the block or a null text match nothing. The last two arguments only
+    affect speed.
     """
-    entries = rows.select(F.col(key).alias("id"), *block, text.alias("text")).dropna()
-    distinct = entries.groupBy(*block, "text").agg(F.min("id").alias("spelling"), F.count("*").alias("copies"))
-    blocks = distinct.groupBy(*block).agg(F.count("*").alias("block_spellings"), F.sum("copies").alias("block_rows"))
-    shared_blocks = blocks.where(F.col("block_rows") > 1).drop("block_rows")
-    in_company = lookup(distinct, shared_blocks, block, spread_by="spelling", how="inner")
-    spellings = snapshot(in_company.withColumn("tiles", F.ceil(F.col("copies") / rows_per_tile)), "spellings")
-
-    comparable = spellings.frame.where(F.col("block_spellings") > 1).withColumn("block", F.struct(*block))
-    crowded = F.col("block_spellings") > crowded_above
-    by_segment = _sharing_a_segment(comparable.where(~crowded), max_edits)
-    by_deletion = _sharing_a_deletion(comparable.where(crowded), max_edits)
-    different = _verified(by_segment.unionByName(by_deletion), comparable, max_edits)
+    complete = rows.dropna(subset=list(block))
+    entries = complete.select(F.col(key).alias("id"), F.struct(*block).alias("block"), text.alias("text")).dropna()
+    in_company = lookup(entries, _shared_blocks(entries, max_edits), ["block"], spread_by="id", how="inner")
+    distinct = in_company.groupBy("block", "text", (F.col("crowd") > crowded_above).alias("crowded")).agg(
+        F.min("id").alias("spelling"), F.count("*").alias("copies"), F.ceil(F.count("*") / rows_per_tile).alias("tiles")
+    )
+    spellings = snapshot(distinct, "spellings", crowded=F.bool_or("crowded"))
+
+    candidates = _sharing_a_segment(spellings.frame.where(~F.col("crowded")), max_edits)
+    if spellings.metrics["crowded"]:
+        candidates = candidates.union(_sharing_a_deletion(spellings.frame.where(F.col("crowded")), max_edits))
+    different = _verified(candidates, spellings.frame, max_edits)
     equal = spellings.frame.where(F.col("copies") > 1).select("spelling", "tiles", "spelling", "tiles", F.lit(0))
 
-    members = lookup(entries, spellings, [*block, "text"], spread_by="id", how="inner")
+    members = lookup(entries, spellings, ["block", "text"], spread_by="id", how="inner")
     return _pairs_of_rows(different.union(equal), members)
 
 
-def _sharing_a_segment(spellings: DataFrame, max_edits: int) -> DataFrame:
-    """Pair each spelling with those, no longer than itself, of which it contains a segment near its own place."""
-    pieces = max_edits + 1
-    own_length = F.length("text")
+def _shared_blocks(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Return the blocks of more than one row, each with its ``crowd``: the most rows that share a segment."""
+    sharing = _with_segments(entries, _own_segments(max_edits), max_edits).groupBy("block", "signature").count()
+    blocks = sharing.groupBy("block").agg(F.max("count").alias("crowd"), F.sum("count").alias("segments"))
+    return blocks.where(F.col("segments") > max_edits + 1).drop("segments")
+
 
-    def signatures(probes: list[tuple[int, int, int]], side: str) -> DataFrame:
-        placed = spellings.select("*", F.explode(F.lit([list(probe) for probe in probes])).alias("probe"))
-        shorter_by, piece, shift = (F.col("probe")[index] for index in range(3))
-        length = own_length - shorter_by
-        begin, end = F.floor(length * piece / pieces), F.floor(length * (piece + 1) / pieces)
-        segment = F.substr("text", (begin + shift + 1).cast("int"), (end - begin).cast("int"))
-        return placed.select(F.xxhash64("block", length, piece, segment), "spelling").toDF("signature", side)
+def _own_segments(max_edits: int) -> list[_Probe]:
+    return [_Probe(piece) for piece in range(max_edits + 1)]
 
+
+def _with_segments(texts: DataFrame, probes: Sequence[_Probe], max_edits: int) -> DataFrame:
+    """Repeat each row for each probe, with the ``signature`` of the segment found there."""
+    probing = texts.withColumn("probe", F.explode(F.lit([list(probe) for probe in probes])))
+    piece, shorter_by, shift = (F.col("probe")[index] for index in range(len(_Probe._fields)))
+    length = F.length("text") - shorter_by
+    begin, end = (F.floor(length * cut / (max_edits + 1)).cast("int") for cut in (piece, piece + 1))
+    segment = F.substr("text", begin + shift + 1, end - begin)
+    return probing.withColumn("signature", F.xxhash64("block", length, piece, segment))
+
+
+def _sharing_a_segment(spellings: DataFrame, max_edits: int) -> DataFrame:
+    """Pair each spelling with those, no longer than itself, of which it contains a segment near its own place."""
     # Some intact piece has at most as many edits before it as pieces before it, and likewise after it.
     probes = [
-        (shorter_by, piece, shift)
-        for shorter_by in range(pieces)
-        for piece in range(pieces)
+        _Probe(piece, shorter_by, shift)
+        for piece in range(max_edits + 1)
+        for shorter_by in range(max_edits + 1)
         for shift in range(-piece, piece + 1)
         if abs(shorter_by - shift) <= max_edits - piece
     ]
-    own_segments = [(0, piece, 0) for piece in range(pieces)]
-    met = signatures(probes, "a").join(signatures(own_segments, "b").hint("merge"), "signature")
+    met = _meet(*(_with_segments(spellings, places, max_edits) for places in (probes, _own_segments(max_edits))))
     return met.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
@@ -85,17 +106,21 @@ def _sharing_a_deletion(spellings: DataFrame, max_edits: int) -> DataFrame:
     variants = spellings.select("spelling", F.xxhash64("block").alias("block"), "text", F.length("text").alias("cut"))
     variants = variants.repartition(shuffle_partitions(spellings.sparkSession), "spelling")
     # Deleting from right to left makes each set of places once. Place 0 deletes nothing.
+    place = F.col("place")
+    shortened = {
+        "text": F.concat(F.left("text", place - 1), F.substr("text", place + 1)),
+        "cut": F.greatest(place - 1, F.lit(0)),
+    }
     for _ in range(max_edits):
-        place = F.col("place")
-        variants = variants.select("*", F.explode(F.sequence(F.lit(0), "cut")).alias("place")).select(
-            "spelling",
-            "block",
-            F.concat(F.left("text", place - 1), F.substr("text", place + 1)).alias("text"),
-            F.greatest(place - 1, F.lit(0)).alias("cut"),
-        )
-    signed = variants.select(F.xxhash64("block", "text").alias("signature"), "spelling")
-    met = signed.toDF("signature", "a").join(signed.toDF("signature", "b").hint("merge"), "signature")
-    return met.where(F.col("a") < F.col("b")).select("a", "b")
+        variants = variants.withColumn("place", F.explode(F.sequence(F.lit(0), "cut"))).withColumns(shortened)
+    signed = variants.withColumn("signature", F.xxhash64("block", "text"))
+    return _meet(signed, signed).where(F.col("a") < F.col("b"))
+
+
+def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Return the spellings ``a`` and ``b`` of the rows with equal signatures."""
+    a, b = (side.select("signature", F.col("spelling").alias(name)) for side, name in ((left, "a"), (right, "b")))
+    return a.join(b.hint("merge"), "signature").select("a", "b")
 
 
 def _verified(candidates: DataFrame, spellings: DataFrame, max_edits: int) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.employees.schema import FIELDS
+from rowsieve.operators.firsts import earlier_holders
 from rowsieve.plans.files.audit import audit_files
 from rowsieve.sources import dataset
-from rowsieve.sources.csv_files import read_csv, write_csv
+from rowsieve.sources.csv_files import read_csv, read_written_csv, write_csv
 from rowsieve.sources.csv_pieces import as_single_pieces
 from rowsieve.sources.export_archive import file_id_in, restore_files
-from rowsieve.workspace import new_folder
+from rowsieve.workspace import new_folder, snapshot
 
 
 def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +21,20 @@ def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the raw records as CSV files and return them as the load's reader finds them there."""
+    """Write the raw records as CSV files and return them as read back from there."""
     folder = new_folder(spark, "export")
     columns = ["row_no", *FIELDS]
     write_csv(dataset.raw_export(spark, data_dir), folder, columns)
-    return read_csv(spark, folder, columns).select(F.col("row_no").cast("bigint"), *FIELDS)
+    return read_written_csv(spark, folder, columns).select(F.col("row_no").cast("bigint"), *FIELDS)
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each archived file for header drift and for short or long records, which reading would hide."""
     return audit_files(as_single_pieces(dataset.export_files(spark, data_dir), "content"), "file_id", FIELDS)
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that repeat an earlier one exactly. Each is a single mistake behind many duplicate rejects."""
+    digests = dataset.export_files(spark, data_dir).select("file_id", F.sha2("content", 256).alias("digest"))
+    repeats = earlier_holders(snapshot(digests, "digests").frame, "file_id", {"content": F.col("digest")})
+    return repeats.select("file_id", F.col("first").alias("first_file_id"))

@@ -10,10 +10,11 @@ from rowsieve.employees.schema import FIELDS
 from rowsieve.employees.validation import judge_records
 from rowsieve.functions.dates import wall_clock
 from rowsieve.operators.changes import earliest_per_key, latest_per_key
+from rowsieve.operators.joins import lookup
 from rowsieve.plans.loading.job import with_reject_id
 from rowsieve.sources.store import Table
 from rowsieve.sources.warehouse import KeyedTable
-from rowsieve.workspace import discarding_snapshots, snapshot
+from rowsieve.workspace import snapshot
 
 # Which of two changes to an employee is the later one.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -31,7 +32,19 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(latest: DataFrame, table: KeyedTable) -> list[int]:
     """Apply at most one change per employee, and return the buckets of the table that were rewritten."""
-    return _merge(latest.select(*FIELDS, F.col("changed_at").alias("updated_at"), is_delete().alias("deleted")), table)
+    return _merge(latest, table, F.col("changed_at"), is_delete())
+
+
+def email_conflicts(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Return each employee whose email would have several ``holders`` after the merge, and whether it ``is_new``."""
+    before = stored.select("employee_id", F.col("email").alias("stored_email"))
+    latest = latest_changes(changes.select("employee_id", "email", "change_type", *CHANGE_ORDER))
+    email = F.when(F.isnull("change_type"), F.col("stored_email")).when(~is_delete(), F.col("email"))
+    is_new = ~F.equal_null(email, "stored_email")
+    after = before.join(latest, "employee_id", "full").select("employee_id", email, is_new)
+    emails = snapshot(after.toDF("employee_id", "email", "is_new").dropna(), "emails").frame
+    shared = emails.groupBy("email").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    return lookup(emails, shared, ["email"], spread_by="employee_id", how="inner")
 
 
 def one_per_id(employees: DataFrame) -> DataFrame:
@@ -42,22 +55,10 @@ def one_per_id(employees: DataFrame) -> DataFrame:
 def upsert_export(raw: DataFrame, table: KeyedTable, quarantine: Table, as_of: date, loaded_at: datetime) -> None:
     """Merge an export's clean records into the table, keeping employees whom it lacks, and quarantine its rejects."""
     with ready_to_write(judge_records(raw, as_of), as_of) as routes:
-        employees = one_per_id(routes.clean.select("row_no", *FIELDS)).drop("row_no")
-        _merge(employees.withColumns({"updated_at": wall_clock(loaded_at), "deleted": F.lit(False)}), table)
+        _merge(one_per_id(routes.clean.select("row_no", *FIELDS)), table, wall_clock(loaded_at), F.lit(False))
         quarantine.replace(with_reject_id(routes.rejected, raw.agg(F.min("row_no")).scalar()), loaded_at)
 
 
-@discarding_snapshots()
-def _merge(edits: DataFrame, table: KeyedTable) -> list[int]:
-    """Insert, update or delete one row per edit. An updated row keeps its ``created_at``, even a null one."""
-    pending = snapshot(edits, "edits", buckets=F.collect_set(table.bucket))
-    touched = sorted(pending.metrics["buckets"])
-    if touched:
-        current = table.read(touched)
-        untouched = current.join(pending.frame, "employee_id", "left_anti")
-        creation = current.select("employee_id", F.struct("created_at").alias("stored"))
-        created_at = F.when(F.isnull("stored"), F.col("updated_at")).otherwise(F.col("stored.created_at"))
-        upserts = pending.frame.where(~F.col("deleted")).join(creation, "employee_id", "left")
-        upserts = upserts.withColumn("created_at", created_at).select(current.columns)
-        table.replace_buckets(touched, untouched.unionByName(upserts))
-    return touched
+def _merge(edits: DataFrame, table: KeyedTable, edited_at: Column, deleted: Column) -> list[int]:
+    stamped = edits.withColumns({"created_at": edited_at, "updated_at": edited_at})
+    return table.merge(stamped, deleted, keep=["created_at"])

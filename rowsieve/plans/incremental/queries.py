@@ -10,7 +10,7 @@ from rowsieve.employees.schema import REJECTED, STORED
 from rowsieve.functions.measures import first_label, money_total
 from rowsieve.functions.text import fold
 from rowsieve.plans.incremental.history import HISTORY, employee_versions, headcount_by_day
-from rowsieve.plans.incremental.merging import apply_changes, latest_changes, one_per_id, upsert_export
+from rowsieve.plans.incremental.merging import apply_changes, email_conflicts, latest_changes, one_per_id, upsert_export
 from rowsieve.sources import dataset
 from rowsieve.sources.dataset import DEFAULT_AS_OF, start_of
 from rowsieve.sources.warehouse import DividedTable, KeyedTable, Warehouse
@@ -46,6 +46,11 @@ def merge_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def merge_email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry-run the change merge: list the employees who would then share an email, which a database would refuse."""
+    return email_conflicts(dataset.stored_employees(spark, data_dir), dataset.employee_changes(spark, data_dir))
+
+
 def replace_department_partitions(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Reload only the departments that the staged rows contain, and summarise each department of the result."""
     spec = STORED.extended("employees_by_department", Field("origin", "string"))

@@ -32,9 +32,8 @@ def estimate_salaries(employees: DataFrame) -> DataFrame:
 
     Where the title is missing, the department stands for the job.
     """
-    untitled = F.when(F.isnull("job_title"), fold("department"))
     factors = {
-        "job": F.to_json(F.struct(fold("job_title").alias("title"), untitled.alias("department"))),
+        "job": F.coalesce(fold("job_title"), F.concat(F.lit("Untitled in "), fold("department"))),
         "place": fold("state"),
         "hire_year": F.year("hire_date"),
     }

@@ -100,10 +100,11 @@ def _candidate_pairs(records: DataFrame, employees: DataFrame) -> DataFrame:
     )
     identifying = holders.where("one_person").drop("one_person")
     proposed = lookup(records.select("row_no", match_key), identifying, ["match_key"], spread_by="row_no", how="inner")
-    candidates = proposed.select("row_no", "candidate").distinct()
-    with_record = candidates.join(records.select("row_no", F.struct("*").alias("record")), "row_no")
+    candidates = snapshot(proposed.select("row_no", "candidate").distinct(), "proposals").frame
     by_id = employees.select(F.col("employee_id").alias("candidate"), F.struct("*").alias("employee"))
-    return lookup(with_record, by_id, ["candidate"], spread_by="row_no", how="inner").select("record", "employee")
+    with_employee = lookup(candidates, by_id, ["candidate"], spread_by="row_no", how="inner")
+    by_row_no = records.select("row_no", F.struct("*").alias("record"))
+    return with_employee.join(by_row_no, "row_no").select("record", "employee")
 
 
 def _agrees(name: str) -> Column:

@@ -21,10 +21,11 @@ from rowsieve.plans.loading.job import (
 )
 from rowsieve.plans.loading.recovery import rehearse_restart
 from rowsieve.sources import dataset
-from rowsieve.sources.database import Database
+from rowsieve.sources.database import Database, DatabaseTable
 from rowsieve.sources.dataset import DEFAULT_AS_OF, start_of
 from rowsieve.sources.export_archive import file_id_in, restore_files
 from rowsieve.sources.warehouse import Warehouse
+from rowsieve.spec import TableSpec
 from rowsieve.workspace import new_folder
 
 
@@ -73,23 +74,19 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str, as_of: date = D
 
 
 def database_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty and refill a database table with the stored employees, twice over, and return what the database holds.
-
-    Where no database is configured, an embedded one stands in.
-    """
-    table = (Database.from_settings(spark) or Database.embedded(spark)).table(TYPED)
+    """Empty and refill a database table with the stored employees, twice over, and return what the database holds."""
+    (table,) = _trial_tables(spark, TYPED)
     for _ in range(2):
         table.replace(dataset.stored_employees(spark, data_dir))
     return table.read()
 
 
 def database_clean_and_load(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Try the whole load on an embedded database that enforces the constraints, and count its rows by outcome.
+    """Try the whole load on a database, which enforces the constraints, and count its rows by outcome.
 
     Records that pass the rules but would break a constraint are quarantined, so that they can't fail the load.
     """
-    database = Database.embedded(spark)
-    targets = Targets(database.table(CLEAN), database.table(REJECTED))
+    targets = Targets(*_trial_tables(spark, CLEAN, REJECTED))
     load_employees(dataset.raw_export(spark, data_dir), targets, as_of, start_of(as_of), OnBreach.QUARANTINE)
     return _rows_by_outcome(targets)
 
@@ -143,6 +140,12 @@ def undecided_records(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     return table.read().select("row_no", "employee_id", "email", "hire_date")
 
 
+def _trial_tables(spark: SparkSession, *specs: TableSpec) -> list[DatabaseTable]:
+    """Open tables beside the real ones in the configured database. Without one, an embedded database stands in."""
+    database = Database.from_settings(spark) or Database.embedded(spark)
+    return [database.table(spec.extended(f"trial_{spec.name}")) for spec in specs]
+
+
 def _restore_tables(spark: SparkSession, data_dir: str, targets: Targets, as_of: date) -> None:
     """Give the tables the rows that the earlier loads left."""
     targets.clean.replace(enrich(dataset.stored_employees(spark, data_dir), as_of))

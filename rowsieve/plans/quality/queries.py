@@ -3,7 +3,7 @@
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsieve.employees import validation
@@ -13,11 +13,10 @@ from rowsieve.employees.validation import EMAIL_PATTERN, judge_records, reject_r
 from rowsieve.functions.measures import first_label, percentage
 from rowsieve.functions.text import fold, is_blank, proper_case, text_after, unless_blank, wholly_matches
 from rowsieve.operators import profiling
-from rowsieve.operators.joins import lookup
 from rowsieve.operators.reshape import cells
+from rowsieve.plans.quality.repairs import likely_typos, mend_records
 from rowsieve.sources import dataset
 from rowsieve.sources.dataset import DEFAULT_AS_OF
-from rowsieve.workspace import snapshot
 
 TYPED_FIELDS = ("employee_id", "manager_id", "salary", "hire_date", "birth_date")
 PLACEHOLDER_SHARE = Fraction(1, 1_000)
@@ -98,11 +97,8 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("records"))
         .select("column_name", "raw_value", proper_case("raw_value").alias("standard_value"), "records")
     )
-    spellings = snapshot(spellings, "spellings").frame
-    merged = ["column_name", "standard_value"]
-    totals = spellings.groupBy(merged).agg(F.sum("records").alias("merged_records"))
-    share = percentage(F.col("records"), F.col("merged_records")).alias("share_pct")
-    return lookup(spellings, totals, merged, spread_by="raw_value").select(*spellings.columns, share)
+    merged_records = F.sum("records").over(Window.partitionBy("column_name", "standard_value"))
+    return spellings.withColumn("share_pct", percentage(F.col("records"), merged_records))
 
 
 def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +121,17 @@ def frequent_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["employee_id", "email", "manager_id"]
     keys = dataset.raw_export(spark, data_dir).select([F.nullif(fold(name), F.lit("")).alias(name) for name in columns])
     return profiling.frequent_values(keys, columns, PLACEHOLDER_SHARE).toDF("column_name", "key_value", "records")
+
+
+def repairable_records(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """List the records whose email or hire date can be mended beyond doubt, and how they would fare afterwards."""
+    raw = dataset.raw_export(spark, data_dir)
+    delivered = raw.withColumns({"sent_email": F.col("email"), "sent_hire_date": F.col("hire_date")})
+    judged = judge_records(mend_records(delivered), as_of)
+    unchanged = F.equal_null("email", "sent_email") & F.equal_null("hire_date", "sent_hire_date")
+    return judged.where(~unchanged).select("row_no", "sent_email", "email", "sent_hire_date", "hire_date", "outcome")
+
+
+def misspelt_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the right spelling for rare departments, titles and statuses, which would form report groups alone."""
+    return likely_typos(dataset.raw_export(spark, data_dir), ["department", "job_title", "status"])

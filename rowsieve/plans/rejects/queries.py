@@ -3,14 +3,14 @@
 import re
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsieve.employees.schema import FIELDS
 from rowsieve.employees.validation import FUTURE_HIRE
 from rowsieve.functions.draws import DEFAULT_SEED, Draws
 from rowsieve.functions.measures import first_label, percentage
-from rowsieve.functions.parsing import parse_date
+from rowsieve.functions.parsing import parse_date, parse_id
 from rowsieve.operators.changes import latest_per_key
 from rowsieve.operators.joins import lookup
 from rowsieve.operators.rules import RAW_DATA_SEPARATOR
@@ -58,7 +58,7 @@ def recurring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("rejections"),
             F.min(day).alias("first_day"),
             F.max(day).alias("last_day"),
-            F.max_by("reject_reason", F.struct("rejected_at", "reject_id")).alias("last_reason"),
+            _last_reason(),
         )
     )
     raw_data, first_reject_id, *figures = by_text.columns
@@ -87,7 +87,23 @@ def replay_matured_rejects(spark: SparkSession, data_dir: str, as_of: date = DEF
     return lookup(latest, loaded, ["email"], spread_by="reject_id").select(*latest.columns, outcome)
 
 
+def unresolved_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the employees who were rejected under a readable id and are still missing from the stored table."""
+    employee_id = parse_id(F.substring_index("raw_data", RAW_DATA_SEPARATOR, 1)).alias("employee_id")
+    by_employee = (
+        dataset.reject_archive(spark, data_dir)
+        .groupBy(employee_id)
+        .agg(F.count("*").alias("rejections"), F.max("rejected_at").alias("last_rejected_at"), _last_reason())
+        .where(F.isnotnull("employee_id"))
+    )
+    return by_employee.join(dataset.stored_employees(spark, data_dir), "employee_id", "left_anti")
+
+
 def sample_rejects_for_review(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw 50 random rejects per reason to check by hand, so that rare reasons are seen as well as common ones."""
     archive = dataset.reject_archive(spark, data_dir).select("reject_id", "reject_reason", "raw_data", "rejected_at")
     return sample_per_group(archive, ["reject_reason"], SAMPLE_PER_REASON, Draws("reject_id", seed))
+
+
+def _last_reason() -> Column:
+    return F.max_by("reject_reason", F.struct("rejected_at", "reject_id")).alias("last_reason")

@@ -5,6 +5,7 @@ Staged rows carry a unique ``stage_id``, their order of arrival, and the ``batch
 
 import logging
 import operator
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -21,17 +22,16 @@ from rowsieve.operators.firsts import flag_repeats, key_claims
 from rowsieve.operators.joins import lookup
 from rowsieve.sources.store import Table
 from rowsieve.sources.warehouse import ParquetTable
-from rowsieve.spec import Field, TableSpec
 from rowsieve.workspace import discarding_snapshots, snapshot
 
 log = logging.getLogger(__name__)
 
 INSERTED = "inserted"
 
-# The employee table with the upload that brought each row, and unconstrained tables for what is turned away.
+# The employee table with the upload that brought each row, and the tables for what is turned away.
 UPLOADED = STORED.extended("employees_uploaded", *STAGED.pick("batch_id"))
-REFUSED = TableSpec("employees_refused", tuple(Field(field.name, field.type) for field in STAGED.fields))
-BREACHING = REFUSED.extended("employees_breaching", BREACHES)
+REFUSED = STAGED.extended("employees_refused")
+BREACHING = STAGED.extended("employees_breaching", BREACHES)
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,9 @@ def reload_if_sound(staged: DataFrame, target: Table, loaded_at: datetime) -> Re
     """Replace the table if the rows meet all its constraints, and otherwise leave it untouched."""
     # One row per combination of breaches that occurs, so the number of constraints bounds this, not the data.
     combinations = with_breaches(staged, target.spec, "stage_id").groupBy(BREACHES.name).count().collect()
-    breaches: dict[tuple[str, str], int] = {}
+    breaches: Counter[tuple[str, str]] = Counter()
     for combination, rows in combinations:
-        for breach in map(tuple, combination):
-            breaches[breach] = breaches.get(breach, 0) + rows
+        breaches.update({tuple(breach): rows for breach in combination})
     attempt = ReloadAttempt(
         offered_rows=sum(rows for _, rows in combinations),
         breaching_rows=sum(rows for combination, rows in combinations if combination),

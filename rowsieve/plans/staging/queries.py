@@ -43,7 +43,7 @@ def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_column_defaults(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Insert the staged and the stored rows into one table, whose defaults fill the columns that uploads omit."""
     spec = STORED.extended("employees_combined", Field("origin", "string"), Field("source_id", "bigint"))
-    table = Warehouse.scratch(spark).table(spec)
+    table = Warehouse.scratch(spark).table(spec.unconstrained())
     for origin, rows, source_id in (
         ("staged", dataset.staged_employees(spark, data_dir), "stage_id"),
         ("stored", dataset.stored_employees(spark, data_dir), "employee_id"),

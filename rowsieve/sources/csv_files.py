@@ -49,7 +49,7 @@ def parse_pieces(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     body = body.withColumn("fields", F.when(drifted, split_fields(F.col("record"))))
     picked = (F.expr(f"coalesce(get(fields, places[{index}]), '')") for index in range(len(columns)))
     lined_up = F.when(drifted, F.concat_ws(",", *picked)).otherwise(F.col("record"))
-    row = F.from_csv(lined_up, ", ".join(f"`{name}` string" for name in columns), _QUOTING)
+    row = F.from_csv(lined_up, _text_schema(columns), _QUOTING)
     return body.withColumn("row", row).select("file_path", "record_no", "row.*")
 
 
@@ -95,6 +95,19 @@ def write_csv(rows: DataFrame, folder: str, columns: Sequence[str], mode: str =
     )
 
 
+def read_written_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Read back what :func:`write_csv` wrote, failing on any other header.
+
+    These files share one layout and none is larger than a task wrote, so Spark's own, faster reader will do.
+    """
+    schema = _text_schema(columns)
+    return spark.read.csv(folder, schema, header=True, enforceSchema=False, multiLine=True, lineSep="\n", **_QUOTING)
+
+
+def _text_schema(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in columns)
+
+
 def _natural_order(text: str) -> Column:
     """Pad every run of digits to the same width."""
     return F.regexp_replace(F.regexp_replace(text, r"\d+", "0" * 20 + "$0"), r"0*(\d{20,})", "$1")

@@ -13,6 +13,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from rowsieve.folders import full_uri
 from rowsieve.settings import runs_locally
 from rowsieve.sources.dialects import dialect_for
 from rowsieve.spec import TableSpec
@@ -59,9 +60,9 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """Create an empty Derby database that only this process sees, to try a load without a server."""
-        if not runs_locally(spark):
-            raise RuntimeError(f"Executors can't reach an embedded database. Set {SETTING_PREFIX}url.")
-        folder = new_folder(spark, "database").removeprefix("file:")
+        scheme, _, folder = full_uri(spark, new_folder(spark, "database")).partition(":")
+        if scheme != "file" or not runs_locally(spark):
+            raise RuntimeError(f"An embedded database needs a local session and folder. Set {SETTING_PREFIX}url.")
         os.makedirs(folder)
         # Derby would otherwise leave its log in the working directory.
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")

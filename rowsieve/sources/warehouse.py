@@ -6,17 +6,19 @@ simply by opening them.
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsieve.folders import first_match, full_uri, make_folder
+from rowsieve.settings import shuffle_partitions
 from rowsieve.spec import Field, TableSpec
-from rowsieve.workspace import new_folder
+from rowsieve.workspace import discarding_snapshots, new_folder, snapshot
 
 DEFAULT_BUCKETS = 8
 ROWS_PER_BUCKET = 10_000_000
@@ -112,20 +114,24 @@ class PartitionedTable(_CatalogTable):
         self.partition = partition.name
 
     def replace_partitions(
-        self, rows: DataFrame, partition: Column, loaded_at: datetime | None = None, covering: Iterable[int] = ()
+        self, rows: DataFrame, partition: Column, loaded_at: datetime | None = None, covering: Collection[int] = ()
     ) -> None:
         """Replace the partitions that the rows fall into. Those in ``covering`` that get no row are emptied."""
-        written = Observation()
         # Rebalancing gathers small partitions into few files and still splits a dominant one over many tasks.
-        balanced = self._placed(rows, partition, loaded_at).hint("rebalance", self.partition)
-        self._insert(balanced.observe(written, F.collect_set(self.partition).alias("partitions")), overwrite=True)
-        no_rows = f"SELECT {', '.join('NULL' for _ in self.spec.fields)} WHERE false"
-        for emptied in set(covering) - set(written.get["partitions"]):
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({self.partition} = {emptied}) {no_rows}")
+        self._overwrite(self._placed(rows, partition, loaded_at).hint("rebalance", self.partition), covering)
 
     def _placed(self, rows: DataFrame, partition: Column, loaded_at: datetime | None) -> DataFrame:
         return rows.select(*self.spec.values_from(rows, loaded_at), partition.alias(self.partition))
 
+    def _overwrite(self, placed: DataFrame, covering: Collection[int] = ()) -> None:
+        if not covering:
+            return self._insert(placed, overwrite=True)
+        written = Observation()
+        self._insert(placed.observe(written, F.collect_set(self.partition).alias("partitions")), overwrite=True)
+        no_rows = f"SELECT {', '.join('NULL' for _ in self.spec.fields)} WHERE false"
+        for emptied in set(covering) - set(written.get["partitions"]):
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({self.partition} = {emptied}) {no_rows}")
+
 
 class BatchTable(PartitionedTable):
     """A table that grows batch by batch. Writing a batch again replaces it, so a stream may safely repeat one."""
@@ -135,7 +141,7 @@ class BatchTable(PartitionedTable):
 
     def write_batch(self, rows: DataFrame, batch_no: int, loaded_at: datetime | None = None) -> None:
         """Add the rows of one batch."""
-        self._insert(self._placed(rows, F.lit(batch_no), loaded_at), overwrite=True)
+        self._overwrite(self._placed(rows, F.lit(batch_no), loaded_at))
 
 
 class DividedTable(PartitionedTable):
@@ -181,7 +187,7 @@ class KeyedTable(PartitionedTable):
         (key,) = self.spec.pick(self.spec.key)
         return F.pmod(F.xxhash64(F.col(key.name).cast(key.type)), F.lit(self.buckets)).cast("int")
 
-    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """Return the rows that the table holds now, or only those of some buckets."""
         rows = super().read()
         if buckets is not None:
@@ -190,11 +196,30 @@ class KeyedTable(PartitionedTable):
 
     def replace(self, rows: DataFrame, loaded_at: datetime | None = None) -> None:
         """Replace all rows, keeping the table's definition."""
-        self.replace_buckets(range(self.buckets), rows, loaded_at)
-
-    def replace_buckets(self, buckets: Iterable[int], rows: DataFrame, loaded_at: datetime | None = None) -> None:
-        """Make ``rows`` the whole content of the given buckets."""
-        self.replace_partitions(rows, self.bucket, loaded_at, covering=buckets)
+        self.replace_partitions(rows, self.bucket, loaded_at, covering=range(self.buckets))
+
+    @discarding_snapshots()
+    def merge(self, edits: DataFrame, deleted: Column, keep: Collection[str] = ()) -> list[int]:
+        """Insert, update or delete one row per edit, and return the buckets that were rewritten.
+
+        There must be at most one edit per key. An updated row retains its values of the ``keep`` columns, even nulls.
+        """
+        marked = edits.select(*self.spec.values_from(edits), deleted.eqNullSafe(True).alias("_deleted"))
+        pending = snapshot(marked, "edits", buckets=F.collect_set(self.bucket))
+        touched = sorted(pending.metrics["buckets"])
+        if not touched:
+            return touched
+
+        # One shuffle both brings each row and its edit together and arranges the rows for writing.
+        tasks_per_bucket = math.ceil(shuffle_partitions(self.spark) / len(touched))
+        place = {self.partition: self.bucket, "_task": F.pmod(F.hash(self.spec.key), F.lit(tasks_per_bucket))}
+        both = self.read(touched).unionByName(pending.frame, allowMissingColumns=True)
+        row_then_edit = Window.partitionBy(*place, self.spec.key).orderBy(F.asc_nulls_first("_deleted"))
+        survives = F.lead("_deleted").over(row_then_edit).isNull() & ~F.col("_deleted").eqNullSafe(True)
+        retained = {name: F.first(name).over(row_then_edit) for name in keep}
+        merged = both.withColumns(place).repartition(*place).withColumns({**retained, "_survives": survives})
+        self._overwrite(merged.where(F.col("_survives")), covering=touched)
+        return touched
 
 
 def _column_definition(field: Field) -> str:

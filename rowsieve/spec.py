@@ -51,6 +51,11 @@ class TableSpec:
         """Return the same definition under another name, with ``fields`` added at the end."""
         return replace(self, name=name, fields=self.fields + fields)
 
+    def unconstrained(self) -> TableSpec:
+        """Return the same columns and defaults without any constraint."""
+        free = (replace(field, required=False, unique=False, max_length=None) for field in self.fields)
+        return TableSpec(self.name, tuple(free))
+
     def values_from(self, rows: DataFrame, loaded_at: datetime | None = None) -> list[Column]:
         """Match ``rows`` to the table's columns by name, as an SQL insert with a column list does.
 

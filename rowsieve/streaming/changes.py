@@ -1,6 +1,6 @@
 """Streaming jobs on the change feed, which delivers each change at least once and in any order."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -51,9 +51,8 @@ class LiveDepartmentReport:
         self._view = warehouse.publish_view("live_department_summary", _REPORT_FROM_BUCKETS, self._totals)
         self.refresh(range(employees.buckets))
 
-    def refresh(self, buckets: Iterable[int]) -> None:
+    def refresh(self, buckets: Collection[int]) -> None:
         """Total the given buckets anew."""
-        buckets = list(buckets)
         totals = (
             self.employees.read(buckets)
             .groupBy(self.employees.bucket.alias("bucket"), "department")

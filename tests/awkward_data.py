@@ -36,9 +36,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     stored = [_stored_row(rng, number) for number in range(-5, 200)]
     exported = [{"row_no": 6_000 + place, **as_text(row)} for place, row in enumerate(stored[::2])]
+    files = [_export_file(rng, file_id) for file_id in rng.sample(range(-12, 120), 16)]
     return {
         "employees_raw": [_raw_row(rng, row_no) for row_no in rng.sample(range(-50, 5_000), 600)] + exported,
-        "export_files": [_export_file(rng, file_id) for file_id in rng.sample(range(-12, 120), 16)],
+        "export_files": files + [file | {"file_id": 200 + place} for place, file in enumerate(files[:3])],
         "employees_stored": stored,
         "employees_staged": [_staged_row(rng, stage_id) for stage_id in rng.sample(range(-9, 999), 150)],
         "employee_changes": rng.choices([_change(rng, change_id) for change_id in range(300)], k=400),
@@ -67,7 +68,7 @@ def _text_fields(rng) -> dict:
         "state": rng.choice([*BLANKS, "ca", "CA  ", "CAL"]),
         "zip_code": rng.choice([*BLANKS, "00501", "12345-67890"]),
         "birth_date": rng.choice(DATE_TEXTS + BLANKS),
-        "status": rng.choice([*BLANKS, "Active", " on leave", "ACTIVE"]),
+        "status": _sometimes(rng, rng.choice([*BLANKS, "Active", " on leave", "ACTIVE"]), ["actve", "Activ"], 0.01),
     }
 
 
@@ -123,7 +124,8 @@ def _staged_row(rng, stage_id: int) -> dict:
 
 def _change(rng, change_id: int) -> dict:
     number, kind = rng.choice([3, rng.randrange(170, 230)]), rng.choice(["upsert", "upsert", "delete", "DELETE"])
-    fields = _typed_fields(rng, number) | rng.choice([{}, {"department": None, "salary": None, "status": None}])
+    emptied = {"department": None, "salary": None, "status": None, "email": rng.choice([None, "p1@x.test"])}
+    fields = _typed_fields(rng, number) | rng.choice([{}, emptied])
     changed_at = _sometimes(rng, datetime(2025, 9, 20) + timedelta(days=rng.randrange(110)), MOMENTS)
     delay = timedelta(hours=1, microseconds=rng.choice([-(10**10), -1, 0, 1, 10**13]))
     header = {"change_id": change_id, "change_type": kind, "changed_at": changed_at, "received_at": changed_at + delay}
@@ -131,7 +133,7 @@ def _change(rng, change_id: int) -> dict:
 
 
 def _reject(rng, reject_id: int) -> dict:
-    text = f"{rng.randrange(40)}|a|b|P{rng.randrange(400)}@x.test|{rng.choice(DATE_TEXTS)}"
+    text = f"{rng.randrange(180, 220)}|a|b|P{rng.randrange(400)}@x.test|{rng.choice(DATE_TEXTS)}"
     return {
         "reject_id": reject_id,
         "raw_data": _sometimes(rng, text, [None, "", "||||", "1|a|b|c", "1|a|b|c|2020-01-01|x"], 0.4),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.plans.files.audit import audit_files
 from rowsieve.settings import overriding
-from rowsieve.sources.csv_files import parse_pieces, read_csv, with_arrival_order, write_csv
+from rowsieve.sources.csv_files import parse_pieces, read_csv, read_written_csv, with_arrival_order, write_csv
 from rowsieve.sources.csv_pieces import read_pieces
 from tests.support import bag, frame, physical_plan
 
@@ -110,6 +110,7 @@ def test_written_files_read_back_the_same_here_and_in_python(spark, tmp_path):
     write_csv(frame(spark, records, "a string, b string, c string"), str(folder), COLUMNS)
     expected = bag([value or None for value in record] for record in records)
     assert bag(read_csv(spark, str(folder), COLUMNS).select(COLUMNS)) == expected
+    assert bag(read_written_csv(spark, str(folder), COLUMNS)) == expected
     contents = (file.read_bytes().decode() for file in folder.glob("*.csv"))
     assert bag(row[1:] for content in contents for row in read_in_python(content)) == expected
 

@@ -10,6 +10,7 @@ from tests.support import NO_BROADCASTS, bag, run_sql
 QUERIES = named_queries()
 EXACT = sorted(filter(has_sql, QUERIES))
 INEXACT = sorted(QUERIES.keys() - set(EXACT))
+NOTHING_TO_FIND_IN_SAMPLE = {"merge_email_conflicts"}
 
 UNUSUAL_SESSION = {
     **NO_BROADCASTS,
@@ -28,7 +29,8 @@ def assert_matches_sql(spark, name, data_dir):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_sample_data(spark, sample_dataset, name):
-    assert assert_matches_sql(spark, name, sample_dataset).num_rows > 0
+    result = assert_matches_sql(spark, name, sample_dataset)
+    assert (result.num_rows == 0) == (name in NOTHING_TO_FIND_IN_SAMPLE)
 
 
 @pytest.mark.parametrize("name", EXACT)
