@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -14,15 +13,16 @@ from rowsieve.employees import schema
 from rowsieve.functions.draws import DEFAULT_SEED
 from rowsieve.operators.constraints import ConstraintViolation
 from rowsieve.plans.files.audit import audit_files
-from rowsieve.plans.loading.job import EmptyExport, OnBreach, load_csv_folder, set_up_store
+from rowsieve.plans.loading.job import EmptyExport, OnBreach, Targets, load_csv_folder, set_up_store
 from rowsieve.plans.reports.verification import preview, verify_tables
 from rowsieve.plans.synthetic.generator import dirty_export, invent_employees, new_ids
 from rowsieve.sources.csv_files import write_csv
 from rowsieve.sources.csv_pieces import read_pieces
 from rowsieve.sources.database import SETTING_PREFIX, Database
+from rowsieve.sources.partitioned import BatchTable
 from rowsieve.sources.store import Store
-from rowsieve.sources.warehouse import BatchTable, Warehouse
-from rowsieve.streaming.records import LANDED, start_landing
+from rowsieve.sources.warehouse import Warehouse
+from rowsieve.streaming.records import LANDED, land_files
 from rowsieve.streaming.runner import StreamRunner
 from rowsieve.workspace import discarding_snapshots
 
@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with discarding_snapshots():
             options.command(spark, options)
-    except (CommandFailed, ConstraintViolation, EmptyExport) as failure:
+    except (CommandFailed, ConstraintViolation, EmptyExport, FileExistsError) as failure:
         log.error("%s", failure)
         return 1
     finally:
@@ -57,10 +57,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Invent a dirty export and write it to a new folder of CSV files."""
+    """Invent a dirty export and write it to a folder of CSV files."""
     employees = invent_employees(new_ids(spark, options.employees), options.as_of, options.seed)
     export = dirty_export(employees, options.as_of, options.seed).sortWithinPartitions("row_no")
-    write_csv(export, options.output, schema.FIELDS, mode="errorifexists")
+    write_csv(export, options.output, schema.FIELDS)
     log.info("Wrote the records of %d employees to %s", options.employees, options.output)
 
 
@@ -79,7 +79,9 @@ def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate and clean a CSV export and replace the tables with the result."""
     store = _store(spark, options)
-    targets = replace(set_up_store(store), undecided=store.table(schema.UNDECIDED))
+    if not store.has_table(schema.CLEAN.name):
+        set_up_store(store)
+    targets = Targets(store.table(schema.CLEAN), store.table(schema.REJECTED), store.table(schema.UNDECIDED))
     load_csv_folder(spark, options.input, targets, options.as_of, datetime.now(), OnBreach(options.on_breach))
     preview(targets.clean.read(), 5).show(truncate=False)
 
@@ -101,8 +103,10 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the records of each new CSV file in a drop folder to the landing table, exactly once."""
-    landing = BatchTable(Warehouse(spark, options.warehouse, options.namespace), LANDED)
-    start_landing(spark, options.input, StreamRunner(options.progress, options.every), landing).awaitTermination()
+    warehouse = Warehouse(spark, options.warehouse, options.namespace)
+    # The progress numbers the table's batches, so the two are kept together.
+    runner = StreamRunner(f"{warehouse.folder}/{LANDED.name}_progress", options.every)
+    land_files(spark, options.input, runner, BatchTable(warehouse, LANDED))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -152,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     generate = add(_generate, dated, seeded)
-    generate.add_argument("output", help="a folder that doesn't exist yet")
+    generate.add_argument("output", help="a new folder, or one with an earlier export to replace")
     generate.add_argument("--employees", type=int, default=1_200, help="one in 24 of them is written twice")
 
     add(_audit).add_argument("input", help="a CSV file or a folder of them")
@@ -174,7 +178,6 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("input", help="the drop folder")
     land.add_argument("--warehouse", required=True, help="the folder of Parquet tables to land the records in")
     land.add_argument("--namespace", default="rowsieve", help="the warehouse's name in Spark's catalog")
-    land.add_argument("--progress", required=True, help="a shared folder that remembers which files were landed")
     land.add_argument("--every", help="keep watching at this interval, such as '5 minutes', instead of stopping")
 
     run = add(_run, dated, seeded)

@@ -1,5 +1,7 @@
 """Looking at folders on whichever file system their path names."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,8 +24,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """Return the name of the first file or folder at a path, which may have wildcards, or None if there is none."""
+def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Yield the name of each file or folder at a path, which may have wildcards."""
     file_system, path = locate(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[0].getPath().getName() if matches else None
+    return (status.getPath().getName() for status in file_system.globStatus(path) or ())

@@ -13,21 +13,25 @@ from rowsieve.operators.joins import lookup
 from rowsieve.workspace import Snapshot, snapshot
 
 
-def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Return ``node``, ``component`` (its lowest node) and ``size`` for each node that is linked to another."""
-    edges = links.select(F.col(one_end).alias("a"), F.col(other_end).alias("b"))
-    remaining = snapshot(edges.where(F.col("a") != F.col("b")), "edges")
-    merges: list[Snapshot] = []
-    while not merges or remaining.rows:
+def connected_components(links: DataFrame, key: str, one_end: str, other_end: str) -> DataFrame:
+    """Return each link's ``key``, its ``component`` (the lowest node in it) and that component's ``size`` in links.
+
+    A link may have the same node at both ends. It then counts, but takes no part in the passes.
+    """
+    low, high = F.least(one_end, other_end), F.greatest(one_end, other_end)
+    ends = snapshot(links.select(key, low.alias("node"), high.alias("other")), "links").frame
+    edges = ends.where(F.col("node") != F.col("other")).select("node", "other").toDF("a", "b")
+
+    merges = [_merge_neighbours(edges, salt=0)]
+    remaining = _contract(edges, merges[0])
+    while remaining.rows:
         merges.append(_merge_neighbours(remaining.frame, salt=len(merges)))
-        contracted = _contract(remaining.frame, merges[-1])
-        remaining.discard()
-        remaining = contracted
-    remaining.discard()
+        before, remaining = remaining, _contract(remaining.frame, merges[-1])
+        before.discard()
 
-    members = _unwind(merges)
-    groups = members.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(members, groups, ["group"], spread_by="node").select("node", "component", "size")
+    grouped = lookup(ends, _unwind(merges), ["node"], spread_by=key).withColumn("group", F.coalesce("group", "node"))
+    groups = grouped.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(grouped, groups, ["group"], spread_by=key).select(key, "component", "size")
 
 
 def _merge_neighbours(edges: DataFrame, salt: int) -> Snapshot:
@@ -57,7 +61,7 @@ def _contract(edges: DataFrame, groups: Snapshot) -> Snapshot:
     return snapshot(ordered.distinct(), "edges")
 
 
-def _unwind(merges: list[Snapshot]) -> DataFrame:
+def _unwind(merges: list[Snapshot]) -> Snapshot:
     """Follow the merges from the last to the first, giving each original ``node`` its final ``group``."""
     later = merges[-1]
     for earlier in reversed(merges[:-1]):
@@ -66,4 +70,4 @@ def _unwind(merges: list[Snapshot]) -> DataFrame:
         earlier.discard()
         later.discard()
         later = combined
-    return later.frame
+    return later

@@ -44,10 +44,15 @@ def flag_repeats(rows: DataFrame, position: str, keys: Mapping[str, Column], wit
     return joined.select(*rows.columns, *((~F.col(flag).eqNullSafe(True)).alias(flag) for flag in keys))
 
 
-def earlier_holders(rows: DataFrame, position: str, keys: Mapping[str, Column]) -> DataFrame:
-    """Return ``position``, ``key_no`` and ``first`` for each non-null key value that an earlier row held first."""
+def shared_keys(rows: DataFrame, position: str, keys: Mapping[str, Column]) -> DataFrame:
+    """Return ``position`` and ``key_no`` for each non-null value that several rows have, with the ``first`` of them."""
     claims = key_claims(rows, keys, keep=[position]).where(F.col("key").isNotNull())
     holders = claims.groupBy("key_no", "key").agg(F.min(position).alias("first"), F.count("*").alias("holders"))
     contested = holders.where(F.col("holders") > 1).drop("holders")
     matched = lookup(claims, contested, ["key_no", "key"], spread_by=position, how="inner")
-    return matched.where(F.col("first") < F.col(position)).select(position, "key_no", "first")
+    return matched.select(position, "key_no", "first")
+
+
+def earlier_holders(rows: DataFrame, position: str, keys: Mapping[str, Column]) -> DataFrame:
+    """Like :func:`shared_keys`, but without the first holders' own rows."""
+    return shared_keys(rows, position, keys).where(F.col("first") < F.col(position))

@@ -1,42 +1,41 @@
 """Exact quantiles per group, for groups too large to sort in one task."""
 
+import operator
 from collections.abc import Mapping
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsieve.operators.joins import lookup
+
 
 def exact_quantiles(
-    rows: DataFrame, group: str, value: str, quantiles: Mapping[str, Fraction], band_width: int
+    rows: DataFrame, key: str, group: str, value: str, quantiles: Mapping[str, Fraction], band_width: int
 ) -> DataFrame:
     """Return one row per group, with the value at position ``ceil(q * n)`` of its ``n`` values for each quantile.
 
-    Rows with a null group or value are left out. Equal values are counted rather than sorted, and the counts are
-    accumulated in two steps: across bands of ``band_width``, then within each band. Neither step grows with the
-    number of rows, only with the range and precision of the values.
+    A first pass counts the values in bands of ``band_width``, which shows the band that holds each quantile. A second
+    pass counts the distinct values in just those bands. So what is sorted grows with the range and precision of the
+    values, not with their number. Rows with a null group or value are left out.
     """
-    counts = rows.dropna(subset=[group, value]).groupBy(group, value).agg(F.count("*").alias("_rows"))
-    counts = counts.withColumn("_band", F.floor(F.col(value) / band_width))
+    band = F.floor(F.col(value).cast("double") / band_width)
+    banded = rows.dropna(subset=[group, value]).withColumn("_band", band)
+
+    def reaches(position: Column, share: Fraction) -> Column:
+        return position * share.denominator >= F.col("_total") * share.numerator
 
     whole_group = Window.partitionBy(group)
-    bands = (
-        counts.groupBy(group, "_band")
-        .agg(F.sum("_rows").alias("_rows"))
-        .select(
-            group,
-            "_band",
-            (F.sum("_rows").over(whole_group.orderBy("_band")) - F.col("_rows")).alias("_below_band"),
-            F.sum("_rows").over(whole_group).alias("_total"),
-        )
-    )
-    in_band = Window.partitionBy(group, "_band").orderBy(value)
-    ranked = counts.join(bands, [group, "_band"]).withColumn(
-        "_through", F.col("_below_band") + F.sum("_rows").over(in_band)
+    totals = {"_through": F.sum("count").over(whole_group.orderBy("_band")), "_total": F.sum("count").over(whole_group)}
+    bands = banded.groupBy(group, "_band").count().withColumns(totals)
+    below, through = F.col("_through") - F.col("count"), F.col("_through")
+    holds_one = reduce(operator.or_, (reaches(through, q) & ~reaches(below, q) for q in quantiles.values()))
+    wanted = bands.where(holds_one).select(group, "_band", "_total", below.alias("_below"))
+
+    in_wanted = lookup(banded, wanted, [group, "_band"], spread_by=key, how="inner")
+    position = F.col("_below") + F.sum("count").over(Window.partitionBy(group, "_band").orderBy(value))
+    ranked = in_wanted.groupBy(*wanted.columns, value).count().withColumn("_through", position)
+    return ranked.groupBy(group).agg(
+        *(F.min(F.when(reaches(through, share), F.col(value))).alias(name) for name, share in quantiles.items())
     )
-
-    def value_at(share: Fraction) -> Column:
-        reached = F.col("_through") * share.denominator >= F.col("_total") * share.numerator
-        return F.min(F.when(reached, F.col(value)))
-
-    return ranked.groupBy(group).agg(*(value_at(share).alias(name) for name, share in quantiles.items()))

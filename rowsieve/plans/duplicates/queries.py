@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.employees.schema import FIELDS
@@ -10,7 +10,7 @@ from rowsieve.employees.validation import duplicate_keys, judge_records_alone
 from rowsieve.functions.parsing import parse_id
 from rowsieve.functions.text import fold, is_blank, unless_blank
 from rowsieve.operators.components import connected_components
-from rowsieve.operators.firsts import earlier_holders, flag_repeats
+from rowsieve.operators.firsts import earlier_holders, flag_repeats, shared_keys
 from rowsieve.operators.joins import lookup
 from rowsieve.operators.reshape import cells
 from rowsieve.operators.rules import CLEAN
@@ -28,13 +28,19 @@ def duplicate_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("key_no") == key_no, F.col("first"))).alias(name)
         for key_no, name in enumerate(["first_by_id", "first_by_email"])
     ]
-    return _links_to_first_holders(dataset.raw_export(spark, data_dir)).groupBy("row_no").agg(*firsts)
+    repeats = earlier_holders(dataset.raw_export(spark, data_dir), "row_no", _identifying_keys())
+    return repeats.groupBy("row_no").agg(*firsts)
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the records that shared ids or emails link, directly or through others, under their lowest ``row_no``."""
+    """Group the records that shared ids or emails link, directly or through others, under their lowest ``row_no``.
+
+    Each shared value is a node, named after its first holder, and a record is a link between the values that it shares.
+    """
     raw = dataset.raw_export(spark, data_dir)
-    linked = connected_components(_links_to_first_holders(raw), "row_no", "first").withColumnRenamed("node", "row_no")
+    shared = shared_keys(raw, "row_no", _identifying_keys())
+    links = shared.groupBy("row_no").agg(F.min("first").alias("one_value"), F.max("first").alias("other_value"))
+    linked = connected_components(links, "row_no", "one_value", "other_value")
     return raw.join(linked, "row_no", "left").select(
         "row_no",
         F.coalesce("component", "row_no").alias("cluster_id"),
@@ -107,6 +113,6 @@ def _with_an_id(raw: DataFrame) -> DataFrame:
     return raw.where(~is_blank("employee_id"))
 
 
-def _links_to_first_holders(raw: DataFrame) -> DataFrame:
-    """Link records to the first holder of their id and of their email. Blank values say nothing about identity."""
-    return earlier_holders(raw, "row_no", {name: unless_blank(key) for name, key in duplicate_keys().items()})
+def _identifying_keys() -> dict[str, Column]:
+    """The keys of the duplicate rule without their blank values, which say nothing about who a record is."""
+    return {name: unless_blank(key) for name, key in duplicate_keys().items()}

@@ -12,8 +12,8 @@ from rowsieve.functions.dates import wall_clock
 from rowsieve.operators.changes import earliest_per_key, latest_per_key
 from rowsieve.operators.joins import lookup
 from rowsieve.plans.loading.job import with_reject_id
+from rowsieve.sources.partitioned import KeyedTable
 from rowsieve.sources.store import Table
-from rowsieve.sources.warehouse import KeyedTable
 from rowsieve.workspace import snapshot
 
 # Which of two changes to an employee is the later one.

@@ -13,7 +13,8 @@ from rowsieve.plans.incremental.history import HISTORY, employee_versions, headc
 from rowsieve.plans.incremental.merging import apply_changes, email_conflicts, latest_changes, one_per_id, upsert_export
 from rowsieve.sources import dataset
 from rowsieve.sources.dataset import DEFAULT_AS_OF, start_of
-from rowsieve.sources.warehouse import DividedTable, KeyedTable, Warehouse
+from rowsieve.sources.partitioned import DividedTable, KeyedTable
+from rowsieve.sources.warehouse import Warehouse
 from rowsieve.spec import Field
 
 

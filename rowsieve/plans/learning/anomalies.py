@@ -9,8 +9,9 @@ from rowsieve.operators.joins import lookup
 from rowsieve.operators.median_polish import median_polish
 from rowsieve.operators.ordering import with_position
 from rowsieve.plans.learning.imputation import pay_level
-from rowsieve.workspace import snapshot
+from rowsieve.workspace import cached, snapshot
 
+_EXAMINED = ("employee_id", "department", "city", "state", "zip_code", "birth_date", "hire_date", "status")
 _PAY_STEP = 0.2
 _AGE_STEP_YEARS = 5
 # A value that is this many times rarer than the usual one is still ordinary variety.
@@ -43,6 +44,20 @@ def rank_anomalies(employees: DataFrame) -> DataFrame:
     ordinary variety; the scores add up. Missing values score nothing, and neither do contexts too small to have a
     usual value.
     """
+    paid = employees.select(*_EXAMINED, fold("job_title").alias("title"), pay_level("salary", _PAY_STEP).alias("pay"))
+    with cached(paid):
+        observations = _observations(median_polish(paid, "employee_id", "pay", ["title"]).predict(paid, "employee_id"))
+        odd = lookup(observations, _rare_values(observations), ["context", "value"], "employee_id", how="inner")
+        scores = odd.groupBy("employee_id").agg(
+            F.sum("surprise").cast("double").alias("anomaly_score"),
+            F.max(F.struct("surprise", "aspect"))["aspect"].alias("oddest_aspect"),
+        )
+        scored = paid.select("employee_id").join(scores, "employee_id", "left").fillna({"anomaly_score": 0.0})
+        return with_position(scored, "anomaly_rank", [F.desc("anomaly_score"), "employee_id"])
+
+
+def _observations(employees: DataFrame) -> DataFrame:
+    """Return one row per employee and aspect, with digests of its ``context`` and ``value``."""
     observed = [
         F.struct(
             F.lit(name).alias("aspect"),
@@ -51,19 +66,13 @@ def rank_anomalies(employees: DataFrame) -> DataFrame:
         )
         for name, (value, context) in _aspects().items()
     ]
-    paid = employees.withColumns({"title": fold("job_title"), "pay": pay_level("salary", _PAY_STEP)})
-    with_usual_pay = median_polish(paid, "employee_id", "pay", ["title"]).predict(paid, "employee_id")
-    observations = with_usual_pay.select("employee_id", F.inline(F.array(*observed))).dropna()
+    return employees.select("employee_id", F.inline(F.array(*observed))).dropna()
+
+
+def _rare_values(observations: DataFrame) -> DataFrame:
+    """Return the ``surprise`` of each value that has any. It is a decimal, so that sums don't depend on their order."""
     counts = snapshot(observations.groupBy("context", "value").count(), "counts").frame
     usual = counts.groupBy("context").agg(F.max("count").alias("usual")).where(F.col("usual") > _ORDINARY_RARITY)
     surprise = F.log(F.col("usual") / F.col("count") / _ORDINARY_RARITY)
     compared = lookup(counts, usual, ["context"], spread_by="value", how="inner")
-    rare = compared.where(surprise > 0).select("context", "value", surprise.cast("decimal(8,4)").alias("surprise"))
-
-    odd = lookup(observations, rare, ["context", "value"], spread_by="employee_id", how="inner")
-    scores = odd.groupBy("employee_id").agg(
-        F.sum("surprise").cast("double").alias("anomaly_score"),
-        F.max(F.struct("surprise", "aspect"))["aspect"].alias("oddest_aspect"),
-    )
-    scored = employees.select("employee_id").join(scores, "employee_id", "left").fillna({"anomaly_score": 0.0})
-    return with_position(scored, "anomaly_rank", [F.desc("anomaly_score"), "employee_id"])
+    return compared.where(surprise > 0).select("context", "value", surprise.cast("decimal(8,4)").alias("surprise"))

@@ -18,6 +18,7 @@ from rowsieve.sources.dataset import DEFAULT_AS_OF
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 PERCENTILE_ACCURACY = 1_000
+QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
 OUTLIER_FENCE = 3
 
 
@@ -98,7 +99,7 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find likely entry errors: salaries over three interquartile ranges outside their job title's quartiles."""
     stored = dataset.stored_employees(spark, data_dir).where(F.isnotnull("job_title") & F.isnotnull("salary"))
     paid = stored.select("employee_id", fold("job_title").alias("title"), "salary")
-    quartiles = exact_quantiles(paid, "title", "salary", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}, band_width=1_000)
+    quartiles = exact_quantiles(paid, "employee_id", "title", "salary", QUARTILES, band_width=1_000)
     salary, q1, q3 = F.col("salary"), F.col("q1"), F.col("q3")
     margin = OUTLIER_FENCE * (q3 - q1)
     side = first_label({"low": salary < q1 - margin, "high": salary > q3 + margin})

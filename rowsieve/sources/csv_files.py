@@ -10,17 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsieve.folders import names_matching
 from rowsieve.functions.csv_text import field_places, header_names, split_fields
 from rowsieve.operators.joins import lookup
 from rowsieve.operators.ordering import with_running_total
-from rowsieve.settings import listing_defaults, preferring
 from rowsieve.sources.csv_pieces import read_pieces
 from rowsieve.workspace import snapshot
 
 FILES_PER_BATCH = 10_000
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 
 # Quotes inside a quoted value are doubled, and no other character escapes anything.
 _QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -57,13 +57,12 @@ def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = FILE
     """Stream the ``path`` of each file that appears below ``folder``. Senders must move files there when complete."""
     # A file that is moved in keeps its modification time, and Spark would pass over one that looks old.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    with preferring(spark, listing_defaults(spark)):
-        return reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA).select("path")
+    return reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA).select("path")
 
 
 def read_listed_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read one batch of :func:`arriving_files`, which bounds the number of paths, with :func:`read_csv`."""
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in files.collect()]
+    paths = [_without_wildcards(row.path) for row in files.collect()]
     return read_csv(files.sparkSession, paths, columns)
 
 
@@ -82,11 +81,18 @@ def with_arrival_order(records: DataFrame, name: str, file_order: Column | None
     return lookup(landed, totals, ["file_path"], spread_by="record_no").select(*landed.columns, position.alias(name))
 
 
-def write_csv(rows: DataFrame, folder: str, columns: Sequence[str], mode: str = "overwrite") -> None:
-    """Write headed UTF-8 CSV files that :func:`read_csv` reads back without loss, except that empty text is null."""
+def write_csv(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
+    """Write headed UTF-8 CSV files that :func:`read_csv` reads back without loss, except that empty text is null.
+
+    They replace an earlier export in the folder. A folder that holds anything else is refused.
+    """
+    present = list(names_matching(rows.sparkSession, f"{_without_wildcards(folder)}/*"))
+    for name in present:
+        if not _EXPORT_FILE.fullmatch(name):
+            raise FileExistsError(f"{folder} holds {name}, which isn't part of an export.")
     rows.select(*columns).write.csv(
         folder,
-        mode=mode,
+        mode="overwrite" if present else "append",
         header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -104,6 +110,10 @@ def read_written_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -
     return spark.read.csv(folder, schema, header=True, enforceSchema=False, multiLine=True, lineSep="\n", **_QUOTING)
 
 
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _text_schema(columns: Sequence[str]) -> str:
     return ", ".join(f"`{name}` string" for name in columns)
 

@@ -71,7 +71,8 @@ class Database:
     @property
     def options(self) -> dict[str, str]:
         """The options that Spark's JDBC source needs to reach this database."""
-        return {"url": self.url, "preferTimestampNTZ": "true", **self.login}
+        connector = self._connector().getClass().getName()
+        return {"url": self.url, "driver": connector, "preferTimestampNTZ": "true", **self.login}
 
     def table(self, spec: TableSpec) -> DatabaseTable:
         """Open a table, creating it with its constraints and indexes if it is absent."""
@@ -101,13 +102,21 @@ class Database:
             with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as matches:
                 return matches.next()
 
+    def _connector(self) -> JavaObject:
+        """Find the JDBC implementation for the address. Java's own registry wouldn't see those added by ``--jars``."""
+        java = self.spark._jvm.java
+        for candidate in java.util.ServiceLoader.load(java.lang.Class.forName("java.sql.Driver")).iterator():
+            if candidate.acceptsURL(self.url):
+                return candidate
+        kind = ":".join(self.url.split(":")[:2])
+        raise RuntimeError(f"No JDBC library for {kind} was found. Add its jar with --jars.")
+
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
+        properties = self.spark._jvm.java.util.Properties()
         for name, value in self.login.items():
             properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with closing(self._connector().connect(self.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection
@@ -140,10 +149,12 @@ class DatabaseTable:
         """
         # The writer's own limit on connections would also squeeze all the work before the write into so few tasks.
         writer = self.spec.conform(rows, loaded_at).repartition(self.database.connections).write.format("jdbc")
-        writer = writer.options(dbtable=self.name, truncate=True, batchsize=_ROWS_PER_TRIP, **self.database.options)
+        writer = writer.options(dbtable=self.name, batchsize=_ROWS_PER_TRIP, **self.database.options)
         for attempt in range(1, _LOAD_ATTEMPTS + 1):
+            # Spark's own overwrite would drop the table in any database that it doesn't know.
+            self.database.execute(f"TRUNCATE TABLE {self.name}")
             try:
-                return writer.save(mode="overwrite")
+                return writer.save(mode="append")
             except Py4JJavaError as error:
                 if attempt == _LOAD_ATTEMPTS or "duplicate key" not in str(error):
                     raise

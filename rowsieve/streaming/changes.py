@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowsieve.plans.incremental.merging import apply_changes, latest_changes
-from rowsieve.sources.warehouse import BatchTable, KeyedTable, PartitionedTable, Warehouse
+from rowsieve.sources.partitioned import BatchTable, KeyedTable, PartitionedTable
+from rowsieve.sources.warehouse import Warehouse
 from rowsieve.spec import Field, TableSpec
 from rowsieve.streaming.repeats import first_deliveries, with_delivery_counts
 from rowsieve.streaming.runner import StreamRunner

@@ -13,7 +13,8 @@ from rowsieve.operators.rules import CLEAN, UNDECIDED
 from rowsieve.sources import dataset
 from rowsieve.sources.dataset import DEFAULT_AS_OF, start_of
 from rowsieve.sources.export_archive import restore_files
-from rowsieve.sources.warehouse import BatchTable, KeyedTable, Warehouse
+from rowsieve.sources.partitioned import BatchTable, KeyedTable
+from rowsieve.sources.warehouse import Warehouse
 from rowsieve.streaming import changes, records
 from rowsieve.streaming.backfill import backfill, in_deliveries
 from rowsieve.streaming.runner import StreamRunner
@@ -26,7 +27,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     drop_folder, runner = new_folder(spark, "drop"), StreamRunner(new_folder(spark, "progress"))
     for delivery in in_deliveries(dataset.export_files(spark, data_dir), "file_id"):
         restore_files(delivery, drop_folder)
-        records.start_landing(spark, drop_folder, runner, landing).awaitTermination()
+        records.land_files(spark, drop_folder, runner, landing)
     incomplete = F.count_if(any_blank(*CRITICAL_FIELDS))
     return landing.read().groupBy("file_id").agg(F.count("*").alias("records"), incomplete.alias("incomplete_records"))
 

@@ -12,9 +12,11 @@ from rowsieve.employees.cleaning import ready_to_write
 from rowsieve.employees.validation import counts_by_reason, duplicate_keys, judge_records_alone, reject_rules
 from rowsieve.operators.changes import latest_per_key
 from rowsieve.operators.rules import judge
+from rowsieve.settings import listing_defaults, preferring
 from rowsieve.sources.csv_files import arriving_files, read_listed_files
 from rowsieve.sources.export_archive import file_id_in
-from rowsieve.sources.warehouse import BatchTable, Warehouse
+from rowsieve.sources.partitioned import BatchTable
+from rowsieve.sources.warehouse import Warehouse
 from rowsieve.spec import Field, TableSpec
 from rowsieve.streaming.repeats import flag_repeats_in_batch, with_first_positions
 from rowsieve.streaming.runner import StreamRunner
@@ -52,14 +54,18 @@ def set_up_stream_targets(warehouse: Warehouse) -> StreamTargets:
     )
 
 
-def start_landing(spark: SparkSession, drop_folder: str, runner: StreamRunner, landing: BatchTable) -> StreamingQuery:
-    """Append the records of every CSV file that appears below ``drop_folder`` to a ``LANDED`` table, exactly once."""
+def land_files(spark: SparkSession, drop_folder: str, runner: StreamRunner, landing: BatchTable) -> None:
+    """Append the records of every CSV file that appears below ``drop_folder`` to a ``LANDED`` table, exactly once.
+
+    This returns when the runner stops.
+    """
 
     def land(files: DataFrame, batch_no: int) -> None:
         records = read_listed_files(files, schema.FIELDS)
         landing.write_batch(records.withColumn("file_id", file_id_in("file_path")), batch_no)
 
-    return runner.start(arriving_files(spark, drop_folder), land)
+    with preferring(spark, listing_defaults(spark)):
+        runner.start(arriving_files(spark, drop_folder), land).awaitTermination()
 
 
 def start_loading(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowsieve.settings import listing_defaults, overriding, preferring
+from rowsieve.settings import overriding, preferring
 
 # State that only grows mustn't live on the heap, nor be uploaded whole after every batch.
 STATE_DEFAULTS = {
@@ -38,5 +38,5 @@ class StreamRunner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
         partitions = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
-        with preferring(spark, STATE_DEFAULTS | listing_defaults(spark)), overriding(spark, partitions):
+        with preferring(spark, STATE_DEFAULTS), overriding(spark, partitions):
             return writer.start(checkpointLocation=self.progress_folder)

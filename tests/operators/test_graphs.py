@@ -18,14 +18,16 @@ def test_components_of_chains_stars_rings_and_random_links(spark, either_join):
     chain, star, ring, rest = nodes[:600], nodes[600:900], nodes[900:950], nodes[950:]
     links = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *zip(ring, ring[1:] + ring[:1])]
     links += [(rng.choice(rest), rng.choice(rest)) for _ in range(280)] + [(step, step + 1) for step in range(99)]
+    links += [*links[:50], (2**62, 2**62), (2**62, 2**62)]
 
     groups = {}
     for a, b in links:
         merged = groups.get(a, {a}) | groups.get(b, {b})
         groups.update(dict.fromkeys(merged, merged))
-    expected = [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1]
-    edges = frame(spark, [*links, *links[:50], (None, 1), (2**62, 2**62)], "a bigint, b bigint")
-    assert bag(connected_components(edges, "a", "b")) == bag(expected)
+    components = [min(groups[a]) for a, _ in links]
+    expected = [(key, component, components.count(component)) for key, component in enumerate(components)]
+    edges = frame(spark, [(key, *link) for key, link in enumerate(links)], "key int, a bigint, b bigint")
+    assert bag(connected_components(edges, "key", "a", "b")) == bag(expected)
 
 
 def line(length: int, end: int | None) -> dict[int, int | None]:

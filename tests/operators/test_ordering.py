@@ -54,12 +54,13 @@ def test_samples_per_group_are_the_same_with_or_without_sparks_early_limit(spark
     assert bag([kind] for _, kind in sample) == {("rare",): 5, ("common",): 20, (None,): 20}
 
 
-def test_quantiles_equal_sorting(spark):
+def test_quantiles_equal_sorting(spark, either_join):
     rng = random.Random(4)
     sizes = (1, 2, 4, 5, 333)
     groups = {str(size): sorted(rng.choice([7, rng.randint(-90, 90)]) for _ in range(size)) for size in sizes}
     wanted = {"low": Fraction(1, 4), "high": Fraction(3, 4), "top": Fraction(1)}
     rows = [(name, value) for name, values in groups.items() for value in values] + [("5", None), (None, 1)]
     expected = [(name, *(v[math.ceil(q * len(v)) - 1] for q in wanted.values())) for name, v in groups.items()]
-    found = exact_quantiles(frame(spark, rows, "name string, value int"), "name", "value", wanted, band_width=10)
+    table = frame(spark, [(key, *row) for key, row in enumerate(rows)], "key int, name string, value int")
+    found = exact_quantiles(table, "key", "name", "value", wanted, band_width=10)
     assert bag(found) == bag(expected)

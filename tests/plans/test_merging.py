@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowsieve.employees.schema import CHANGES, REJECTED, STORED
 from rowsieve.employees.validation import INVALID_EMAIL
 from rowsieve.plans.incremental.merging import apply_changes, latest_changes, upsert_export
-from rowsieve.sources.warehouse import KeyedTable
+from rowsieve.sources.partitioned import KeyedTable
 from tests.support import NOW, TODAY, bag, change, employee, frame, raw_frame, record
 
 CREATED = datetime(2025, 9, 1)

@@ -7,6 +7,7 @@ import random
 from functools import partial
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -115,6 +116,15 @@ def test_written_files_read_back_the_same_here_and_in_python(spark, tmp_path):
     assert bag(row[1:] for content in contents for row in read_in_python(content)) == expected
 
 
+def test_an_export_replaces_nothing_but_an_export(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path), ["id"])
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        write_csv(spark.range(1), str(tmp_path / "notes.txt"), ["id"])
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_arrival_order_compares_the_numbers_in_file_names_by_value(spark, either_join, tmp_path):
     for name, content in {"day-10.csv": "a\n4\n5\n", "day-9.csv": "a\n2\n3\n", "day-002.csv": "a\n1\n"}.items():
         (tmp_path / name).write_text(content)

@@ -40,6 +40,19 @@ def test_the_constraints_outlive_a_reload(spark, database, defect):
         table.replace(typed(spark, employee(1), employee(2, **defect)))
 
 
+def test_rows_committed_by_a_lost_task_make_the_load_start_over(spark, database, monkeypatch):
+    table, execute = database.table(REJECTED), Database.execute
+    committed_once = [f'INSERT INTO {table.name} ("reject_id") VALUES (1)']
+
+    def execute_and_leave_a_row(self, *statements):
+        execute(self, *statements, *committed_once)
+        committed_once.clear()
+
+    monkeypatch.setattr(Database, "execute", execute_and_leave_a_row)
+    table.replace(frame(spark, [(1, "a"), (2, "b")], "reject_id bigint, raw_data string"))
+    assert bag(table.read().select("reject_id", "raw_data")) == bag([(1, "a"), (2, "b")])
+
+
 def test_reading_uses_several_connections_and_misses_no_extreme_key(spark, database):
     rows = typed(spark, *map(employee, [-(2**63), -5, 0, 5, 2**63 - 1]))
     table = database.table(TYPED)
@@ -67,6 +80,11 @@ def test_the_environment_names_a_postgresql_database(spark):
     assert "made-up" not in repr(database)
 
 
+def test_a_missing_jar_is_named_as_the_cause(spark):
+    with pytest.raises(RuntimeError, match="No JDBC library for jdbc:unknown was"):
+        Database(spark, "jdbc:unknown://db.test/x?password=made-up").table(TYPED)
+
+
 def test_session_settings_come_before_the_environment(spark):
     with overriding(spark, {"spark.rowsieve.jdbc.url": "jdbc:other:db", "spark.rowsieve.jdbc.connections": "2"}):
         database = Database.from_settings(spark, {"PG_HOST": "db.test"})

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rowsieve.sources.warehouse import BatchTable, DividedTable, KeyedTable, Warehouse
+from rowsieve.sources.partitioned import BatchTable, DividedTable, KeyedTable
+from rowsieve.sources.warehouse import Warehouse
 from rowsieve.spec import Field, TableSpec
 from tests.support import NOW, bag, frame
 

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from rowsieve.employees.schema import CHANGES, STORED
 from rowsieve.employees.validation import DUPLICATE, INVALID_EMAIL
 from rowsieve.sources.dataset import RAW_SCHEMA
-from rowsieve.sources.warehouse import BatchTable, KeyedTable
+from rowsieve.sources.partitioned import BatchTable, KeyedTable
 from rowsieve.streaming import changes, records
 from rowsieve.streaming.runner import STATE_DEFAULTS, StreamRunner
 from tests.support import NOW, TODAY, bag, change, employee, frame, record
@@ -71,13 +71,13 @@ def test_each_file_lands_once_whatever_its_name_or_age(spark, warehouse, runner,
     drop.mkdir()
     (drop / "north [1] 100%.csv").write_text("email,employee_id\na,1\n")
     with pytest.raises(StreamingQueryException, match="crashed"):
-        records.start_landing(spark, str(drop), runner, CrashesAfterWriting(landing)).awaitTermination()
-    records.start_landing(spark, str(drop), runner, landing).awaitTermination()
+        records.land_files(spark, str(drop), runner, CrashesAfterWriting(landing))
+    records.land_files(spark, str(drop), runner, landing)
 
     (drop / "sent again.csv").write_text("employee_id,email\n1,a\n2,b\n")
     os.utime(drop / "sent again.csv", (1, 1))
     for _ in range(2):
-        records.start_landing(spark, str(drop), runner, landing).awaitTermination()
+        records.land_files(spark, str(drop), runner, landing)
     assert bag(landing.read().select("employee_id", "email")) == {("1", "a"): 2, ("2", "b"): 1}
 
 

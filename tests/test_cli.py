@@ -72,7 +72,7 @@ def test_audit(tmp_path, capsys):
 def test_land(spark, tmp_path, in_warehouse):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "export.csv").write_text("employee_id\n1\n")
-    assert main(["land", str(tmp_path / "drop"), *in_warehouse, "--progress", str(tmp_path / "progress")]) == 0
+    assert main(["land", str(tmp_path / "drop"), *in_warehouse]) == 0
     assert spark.read.parquet(str(tmp_path / "tables" / "employees_landed")).count() == 1
 
 
