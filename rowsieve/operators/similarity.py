@@ -1,19 +1,16 @@
 """An exact edit-distance self-join that doesn't compare all rows of a block with each other.
 
-Distinct spellings are joined on signatures that any two close texts must share, and only those that meet are
-compared. Both kinds of signature find every close pair; they differ in cost.
+Cut a text into pieces: ``k`` edits leave all but ``k`` of them intact. Each choice of intact pieces is a signature,
+and only spellings that share one are compared, which misses no close pair. With ``k + 1`` pieces this is Pass-Join
+(Li et al., VLDB 2011).
 
-- Segments: cut into ``k + 1`` pieces, a text keeps one piece intact under ``k`` edits (Li et al., "Pass-Join",
-  VLDB 2011). There are few of them, but all texts with the same beginning share one.
-- Deletions: close texts become equal once at most ``k`` characters are deleted from each (Bocek et al., "Fast
-  similarity search in large dictionaries", 2007). There are many, but only similar texts share one.
-
-A block uses segments unless too many of its rows share one. So the work follows the number of rows and matches, and
-never the square of a block's size.
+More pieces give more signatures, but each covers more of the text and is shared by fewer spellings. Every block is
+cut just finely enough that its signatures aren't crowded. So the work follows the number of rows and matches, and not
+the square of a block's size.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +19,9 @@ from rowsieve.operators.joins import lookup
 from rowsieve.settings import shuffle_partitions
 from rowsieve.workspace import snapshot
 
-CROWDED_SEGMENT_ROWS = 300
+CROWDED_ABOVE = 16
 ROWS_PER_TILE = 500
-
-
-class _Probe(NamedTuple):
-    """Where to look in a text for one ``piece`` of a text that is ``shorter_by`` some characters."""
-
-    piece: int
-    shorter_by: int = 0
-    shift: int = 0
+_LARGEST_TO_USUAL_CROWD = 100
 
 
 def close_pairs(
@@ -40,7 +30,7 @@ def close_pairs(
     block: Sequence[str],
     text: Column,
     max_edits: int,
-    crowded_above: int = CROWDED_SEGMENT_ROWS,
+    crowded_above: int = CROWDED_ABOVE,
     rows_per_tile: int = ROWS_PER_TILE,
 ) -> DataFrame:
     """Return ``id_a < id_b`` and ``edits`` for all rows that agree in ``block`` and whose texts are close enough.
@@ -50,89 +40,90 @@ def close_pairs(
     """
     complete = rows.dropna(subset=list(block))
     entries = complete.select(F.col(key).alias("id"), F.struct(*block).alias("block"), text.alias("text")).dropna()
-    in_company = lookup(entries, _shared_blocks(entries, max_edits), ["block"], spread_by="id", how="inner")
-    distinct = in_company.groupBy("block", "text", (F.col("crowd") > crowded_above).alias("crowded")).agg(
+    shared_blocks = entries.groupBy("block").count().where(F.col("count") > 1).select("block")
+    in_company = lookup(entries, shared_blocks, ["block"], spread_by="id", how="left_semi")
+    distinct = in_company.groupBy("block", "text").agg(
         F.min("id").alias("spelling"), F.count("*").alias("copies"), F.ceil(F.count("*") / rows_per_tile).alias("tiles")
     )
-    spellings = snapshot(distinct, "spellings", crowded=F.bool_or("crowded"))
-
-    candidates = _sharing_a_segment(spellings.frame.where(~F.col("crowded")), max_edits)
-    if spellings.metrics["crowded"]:
-        candidates = candidates.union(_sharing_a_deletion(spellings.frame.where(F.col("crowded")), max_edits))
-    different = _verified(candidates, spellings.frame, max_edits)
-    equal = spellings.frame.where(F.col("copies") > 1).select("spelling", "tiles", "spelling", "tiles", F.lit(0))
-
-    members = lookup(entries, spellings, ["block", "text"], spread_by="id", how="inner")
-    return _pairs_of_rows(different.union(equal), members)
-
-
-def _shared_blocks(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Return the blocks of more than one row, each with its ``crowd``: the most rows that share a segment."""
-    sharing = _with_segments(entries, _own_segments(max_edits), max_edits).groupBy("block", "signature").count()
-    blocks = sharing.groupBy("block").agg(F.max("count").alias("crowd"), F.sum("count").alias("segments"))
-    return blocks.where(F.col("segments") > max_edits + 1).drop("segments")
-
-
-def _own_segments(max_edits: int) -> list[_Probe]:
-    return [_Probe(piece) for piece in range(max_edits + 1)]
-
-
-def _with_segments(texts: DataFrame, probes: Sequence[_Probe], max_edits: int) -> DataFrame:
-    """Repeat each row for each probe, with the ``signature`` of the segment found there."""
-    probing = texts.withColumn("probe", F.explode(F.lit([list(probe) for probe in probes])))
-    piece, shorter_by, shift = (F.col("probe")[index] for index in range(len(_Probe._fields)))
-    length = F.length("text") - shorter_by
-    begin, end = (F.floor(length * cut / (max_edits + 1)).cast("int") for cut in (piece, piece + 1))
-    segment = F.substr("text", begin + shift + 1, end - begin)
-    return probing.withColumn("signature", F.xxhash64("block", length, piece, segment))
-
-
-def _sharing_a_segment(spellings: DataFrame, max_edits: int) -> DataFrame:
-    """Pair each spelling with those, no longer than itself, of which it contains a segment near its own place."""
-    # Some intact piece has at most as many edits before it as pieces before it, and likewise after it.
-    probes = [
-        _Probe(piece, shorter_by, shift)
-        for piece in range(max_edits + 1)
-        for shorter_by in range(max_edits + 1)
-        for shift in range(-piece, piece + 1)
-        if abs(shorter_by - shift) <= max_edits - piece
-    ]
-    met = _meet(*(_with_segments(spellings, places, max_edits) for places in (probes, _own_segments(max_edits))))
-    return met.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-
-def _sharing_a_deletion(spellings: DataFrame, max_edits: int) -> DataFrame:
-    """Pair the spellings that become equal when up to ``max_edits`` characters are deleted from each."""
-    variants = spellings.select("spelling", F.xxhash64("block").alias("block"), "text", F.length("text").alias("cut"))
-    variants = variants.repartition(shuffle_partitions(spellings.sparkSession), "spelling")
-    # Deleting from right to left makes each set of places once. Place 0 deletes nothing.
-    place = F.col("place")
-    shortened = {
-        "text": F.concat(F.left("text", place - 1), F.substr("text", place + 1)),
-        "cut": F.greatest(place - 1, F.lit(0)),
-    }
-    for _ in range(max_edits):
-        variants = variants.withColumn("place", F.explode(F.sequence(F.lit(0), "cut"))).withColumns(shortened)
-    signed = variants.withColumn("signature", F.xxhash64("block", "text"))
-    return _meet(signed, signed).where(F.col("a") < F.col("b"))
-
-
-def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Return the spellings ``a`` and ``b`` of the rows with equal signatures."""
-    a, b = (side.select("signature", F.col("spelling").alias(name)) for side, name in ((left, "a"), (right, "b")))
-    return a.join(b.hint("merge"), "signature").select("a", "b")
-
-
-def _verified(candidates: DataFrame, spellings: DataFrame, max_edits: int) -> DataFrame:
-    """Keep the pairs of spellings that really are close; a shared signature only suggests it."""
-
-    def side(name: str) -> DataFrame:
-        details = spellings.select("spelling", "block", "text", "tiles")
-        return details.toDF(name, f"block_{name}", f"text_{name}", f"tiles_{name}")
-
-    compared = candidates.distinct().join(side("a"), "a").join(side("b"), "b")
-    edits = F.when(F.col("block_a") == F.col("block_b"), F.levenshtein("text_a", "text_b", max_edits))
-    return compared.select("a", "tiles_a", "b", "tiles_b", edits.alias("edits")).where(F.col("edits") >= 0)
+    spellings = snapshot(distinct, "spellings").frame
+    copied, single = spellings.where(F.col("copies") > 1), spellings.where(F.col("copies") == 1)
+
+    matches = copied.select("spelling", "tiles", "spelling", "tiles", F.lit(0))
+    for part, pieces in _by_pieces_needed(spellings, max_edits, crowded_above):
+        matches = matches.union(_close_spellings(part, pieces, max_edits))
+    copies = lookup(entries, copied, ["block", "text"], spread_by="id", how="inner")
+    members = copies.unionByName(single.withColumn("id", F.col("spelling")))
+    return _pairs_of_rows(matches.toDF("a", "tiles_a", "b", "tiles_b", "edits"), members)
+
+
+def _by_pieces_needed(spellings: DataFrame, max_edits: int, crowded_above: int) -> Iterator[tuple[DataFrame, int]]:
+    """Sort the blocks by the number of pieces at which neither their usual nor their largest signature is crowded.
+
+    Texts that are already cut into single characters don't count, since those that share a signature do match.
+    """
+    pieces = max_edits + 1
+    while True:
+        signed = _with_signatures(spellings.where(F.length("text") > pieces), pieces, max_edits, length_changes=[0])
+        sharing = F.col("count").cast("double")
+        crowd = F.greatest(F.sum(sharing * sharing) / F.sum(sharing), F.max(sharing) / _LARGEST_TO_USUAL_CROWD)
+        crowds = signed.groupBy("block", "signature").count().groupBy("block").agg(crowd.alias("crowd"))
+        crowded = snapshot(crowds.where(F.col("crowd") > crowded_above), "crowded-blocks")
+        if not crowded.rows:
+            yield spellings, pieces
+            return
+        yield lookup(spellings, crowded, ["block"], spread_by="spelling", how="left_anti"), pieces
+        remaining = snapshot(lookup(spellings, crowded, ["block"], spread_by="spelling", how="left_semi"), "spellings")
+        # These rows are about to be multiplied, so they are spread however few they are.
+        spellings = remaining.frame.repartition(shuffle_partitions(spellings.sparkSession), "spelling")
+        pieces += (pieces + 1) // 2
+
+
+def _with_signatures(spellings: DataFrame, pieces: int, max_edits: int, length_changes: Sequence[int]) -> DataFrame:
+    """Repeat each spelling with each ``signature`` that it would share with a close text no longer than itself.
+
+    A probe names the edited pieces, and how far what follows each of them is shifted if they changed in length by
+    any of ``length_changes``. With no change allowed, these are the spelling's own signatures.
+    """
+    probes = ", ".join(f"array({', '.join(map(str, probe))})" for probe in _probes(pieces, max_edits, length_changes))
+    probing = spellings.withColumn("probe", F.explode(F.expr(f"array({probes})")))
+    longer_by, *numbers = (F.col("probe")[index] for index in range(1 + 2 * max_edits))
+    edited, shifts = numbers[:max_edits], numbers[max_edits:]
+    length = F.length("text") - longer_by
+
+    def start_of(piece: Column) -> Column:
+        return (length * piece / pieces).cast("int")
+
+    begins = [F.lit(0), *(start_of(piece + 1) for piece in edited)]
+    ends = [*map(start_of, edited), length]
+    intact = (F.substr("text", begin + shift + 1, end - begin) for begin, end, shift in zip(begins, ends, [0, *shifts]))
+    return probing.withColumn("signature", F.xxhash64("block", length, *edited, *intact)).drop("probe")
+
+
+def _probes(pieces: int, max_edits: int, length_changes: Sequence[int]) -> list[tuple[int, ...]]:
+    """List the total change in length, the edited pieces and the shift after each.
+
+    Several edits to one piece need no probes of their own: they look like edits to it and its neighbours.
+    """
+    probes = set()
+    for edited in combinations(range(pieces), max_edits):
+        followed_by_intact = [piece + 1 not in (*edited, pieces) for piece in edited]
+        for changes in product(length_changes, repeat=max_edits):
+            shifts = (shift if matters else 0 for shift, matters in zip(accumulate(changes), followed_by_intact))
+            if sum(changes) >= 0:
+                probes.add((sum(changes), *edited, *shifts))
+    return sorted(probes)
+
+
+def _close_spellings(spellings: DataFrame, pieces: int, max_edits: int) -> DataFrame:
+    """Return each close pair of different spellings once, as both spellings with their tiles, and the edits."""
+    probing = _with_signatures(spellings, pieces, max_edits, length_changes=[-1, 0, 1]).alias("probing")
+    own = _with_signatures(spellings, pieces, max_edits, length_changes=[0]).alias("own")
+    # Spellings of equal length find each other from both sides; one side is enough.
+    probing_rank, own_rank = (F.struct(F.length(f"{side}.text"), f"{side}.spelling") for side in ("probing", "own"))
+    met = probing.join(own.hint("merge"), ["signature", "block"]).where(probing_rank > own_rank)
+    edits = F.levenshtein("probing.text", "own.text", max_edits)
+    close = met.where(edits >= 0)
+    return close.select("probing.spelling", "probing.tiles", "own.spelling", "own.tiles", edits).distinct()
 
 
 def _pairs_of_rows(matches: DataFrame, members: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ _SLOT_BYTES = 8
 _CACHE_DEFAULTS = {
     # Encoding the columns would take longer than the few reads that follow can win back.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A task holds on to its last hundred batches while it writes or reads them, outside Spark's memory accounting.
+    "spark.sql.inMemoryColumnarStorage.batchSize": "500",
     # Without this, small partitions aren't merged, and each becomes a small file in every table written.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

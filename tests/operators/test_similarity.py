@@ -2,7 +2,7 @@
 
 import random
 from functools import cache
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,10 +37,17 @@ def misspelt_rows() -> list[tuple]:
     return [(number, rng.choice(["x", "x", "x", "x", "", None]), text) for number, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-@pytest.mark.parametrize("crowded_above", [0, 1_000], ids=["deletions", "segments"])
-def test_finds_exactly_the_close_pairs(spark, max_edits, crowded_above):
-    rows = misspelt_rows()
+def every_short_text() -> list[tuple]:
+    texts = ("".join(letters) for length in range(8) for letters in product("ab", repeat=length))
+    return [(number, "x", text) for number, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize(
+    ("make_rows", "max_edits"), [(misspelt_rows, 1), (misspelt_rows, 2), (misspelt_rows, 3), (every_short_text, 2)]
+)
+@pytest.mark.parametrize("crowded_above", [2, 1_000], ids=["fine pieces", "coarse pieces"])
+def test_finds_exactly_the_close_pairs(spark, make_rows, max_edits, crowded_above):
+    rows = make_rows()
     expected = [
         (id_a, id_b, edits(text_a, text_b))
         for (id_a, block_a, text_a), (id_b, block_b, text_b) in combinations((r for r in rows if None not in r), 2)
