@@ -13,15 +13,18 @@ from rowsieve.employees import schema
 from rowsieve.functions.draws import DEFAULT_SEED
 from rowsieve.operators.constraints import ConstraintViolation
 from rowsieve.plans.files.audit import audit_files
+from rowsieve.plans.incremental.merging import upsert_export
 from rowsieve.plans.loading.job import EmptyExport, OnBreach, Targets, load_csv_folder, set_up_store
 from rowsieve.plans.reports.verification import preview, verify_tables
 from rowsieve.plans.synthetic.generator import dirty_export, invent_employees, new_ids
-from rowsieve.sources.csv_files import write_csv
+from rowsieve.sources.csv_files import read_csv, with_arrival_order, write_csv
 from rowsieve.sources.csv_pieces import read_pieces
 from rowsieve.sources.database import SETTING_PREFIX, Database
-from rowsieve.sources.partitioned import BatchTable
+from rowsieve.sources.partitioned import DEFAULT_BUCKETS, BatchTable, KeyedTable
 from rowsieve.sources.store import Store
 from rowsieve.sources.warehouse import Warehouse
+from rowsieve.spec import TableSpec
+from rowsieve.streaming.changes import LiveDepartmentReport, start_merging
 from rowsieve.streaming.records import LANDED, land_files
 from rowsieve.streaming.runner import StreamRunner
 from rowsieve.workspace import discarding_snapshots
@@ -101,12 +104,27 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
         raise CommandFailed(f"Found {summary.future_hires} future hires and {summary.repeated_ids} repeated ids.")
 
 
+def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the clean records of a CSV export into the stored employees, keeping those whom it lacks."""
+    warehouse = _warehouse(spark, options)
+    raw = with_arrival_order(read_csv(spark, options.input, schema.FIELDS), "row_no")
+    employees = KeyedTable(warehouse, schema.STORED, options.buckets)
+    upsert_export(raw, employees, warehouse.table(schema.REJECTED), options.as_of, datetime.now())
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply each new Parquet file of changes to the stored employees, keeping their department report current."""
+    warehouse = _warehouse(spark, options)
+    report = LiveDepartmentReport(warehouse, KeyedTable(warehouse, schema.STORED, options.buckets))
+    changes = spark.readStream.schema(schema.CHANGES.schema).parquet(options.input)
+    start_merging(changes, _runner(warehouse, schema.STORED, options), report).awaitTermination()
+    report.read().orderBy("department").show(_SHOWN_ROWS, truncate=False)
+
+
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the records of each new CSV file in a drop folder to the landing table, exactly once."""
-    warehouse = Warehouse(spark, options.warehouse, options.namespace)
-    # The progress numbers the table's batches, so the two are kept together.
-    runner = StreamRunner(f"{warehouse.folder}/{LANDED.name}_progress", options.every)
-    land_files(spark, options.input, runner, BatchTable(warehouse, LANDED))
+    warehouse = _warehouse(spark, options)
+    land_files(spark, options.input, _runner(warehouse, LANDED, options), BatchTable(warehouse, LANDED))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -130,9 +148,20 @@ def _list() -> int:
     return 0
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    if not options.warehouse:
+        raise CommandFailed("This command works on Parquet tables only, so it needs --warehouse.")
+    return Warehouse(spark, options.warehouse, options.namespace)
+
+
+def _runner(warehouse: Warehouse, target: TableSpec, options: argparse.Namespace) -> StreamRunner:
+    """A stream's progress only makes sense for the table that it has written, so the two are kept together."""
+    return StreamRunner(f"{warehouse.folder}/{target.name}_progress", options.every)
+
+
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     if options.warehouse:
-        return Warehouse(spark, options.warehouse, options.namespace)
+        return _warehouse(spark, options)
     database = Database.from_settings(spark)
     if database is None:
         raise CommandFailed(f"Give --warehouse, or name a database with PG_HOST or {SETTING_PREFIX}url.")
@@ -140,11 +169,13 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
 
 
 def _parser() -> argparse.ArgumentParser:
-    dated, seeded, stored = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    dated, seeded, stored, keyed, watching = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day to treat as today")
     seeded.add_argument("--seed", type=int, default=DEFAULT_SEED, help="fixes all random choices")
     stored.add_argument("--warehouse", help="a folder of Parquet tables to use instead of the configured database")
     stored.add_argument("--namespace", default="rowsieve", help="the warehouse's name in Spark's catalog")
+    keyed.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for a new table: about one per gigabyte")
+    watching.add_argument("--every", help="keep watching at this interval, such as '5 minutes', instead of stopping")
 
     parser = argparse.ArgumentParser(prog="rowsieve", description="Validate, clean and load employee records.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -174,11 +205,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_verify, stored, dated)
 
-    land = add(_land)
-    land.add_argument("input", help="the drop folder")
-    land.add_argument("--warehouse", required=True, help="the folder of Parquet tables to land the records in")
-    land.add_argument("--namespace", default="rowsieve", help="the warehouse's name in Spark's catalog")
-    land.add_argument("--every", help="keep watching at this interval, such as '5 minutes', instead of stopping")
+    add(_upsert, stored, keyed, dated).add_argument("input", help="a CSV file, or a folder whose files form one export")
+
+    add(_follow, stored, keyed, watching).add_argument("input", help="the folder that the change feed is delivered to")
+
+    add(_land, stored, watching).add_argument("input", help="the drop folder")
 
     run = add(_run, dated, seeded)
     run.add_argument("query", help="the query's name")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.employees.schema import FIELDS
-from rowsieve.employees.validation import judge_records
+from rowsieve.employees.validation import unrejected_records
 from rowsieve.functions.dates import whole_years, years_in_tenths
 from rowsieve.functions.measures import first_label
 from rowsieve.functions.parsing import parse_date, parse_id, parse_money
@@ -61,8 +61,7 @@ def enrich(employees: DataFrame, as_of: date) -> DataFrame:
 
 def clean_employees(raw: DataFrame, as_of: date) -> DataFrame:
     """Return the records that pass all rules, standardised and enriched, with their ``row_no``."""
-    passed = route(judge_records(raw, as_of), FIELDS).clean
-    return enrich(standardise(passed.select("row_no", *FIELDS)), as_of)
+    return enrich(standardise(unrejected_records(raw.select("row_no", *FIELDS), as_of, CLEAN)), as_of)
 
 
 @contextmanager

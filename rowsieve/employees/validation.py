@@ -1,5 +1,6 @@
 """The four reject rules for employee records. They look at the raw text, so rejects keep what was delivered."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -26,27 +27,42 @@ def duplicate_keys() -> dict[str, Column]:
     return {"repeated_id": F.col("employee_id"), "repeated_email": fold("email")}
 
 
+def is_repeat() -> Column:
+    """True for records that carry either flag of :func:`duplicate_keys`."""
+    return F.col("repeated_id") | F.col("repeated_email")
+
+
 def reject_rules(as_of: date) -> list[Rule]:
     """The rules in order of precedence. The duplicate rule expects the flags of :func:`duplicate_keys`."""
     return [
         Rule("missing_critical", MISSING_FIELD, any_blank(*CRITICAL_FIELDS)),
-        Rule("is_duplicate", DUPLICATE, F.col("repeated_id") | F.col("repeated_email")),
+        Rule("is_duplicate", DUPLICATE, is_repeat()),
         Rule("invalid_email", INVALID_EMAIL, ~wholly_matches(F.col("email"), EMAIL_PATTERN)),
         Rule("future_hire_date", FUTURE_HIRE, parse_date("hire_date") > F.lit(as_of)),
     ]
 
 
+def judge_records_alone(raw: DataFrame, as_of: date) -> DataFrame:
+    """Add the flags and the ``outcome`` of all rules but the duplicate rule, so that no record depends on another."""
+    return judge(raw, [rule for rule in reject_rules(as_of) if rule.reason != DUPLICATE])
+
+
 def judge_records(raw: DataFrame, as_of: date) -> DataFrame:
     """Add every rule's flag and the ``outcome`` to raw records, which need a unique ``row_no``.
 
-    All earlier records count for the duplicate rule, also those that are rejected themselves.
+    All earlier records count for the duplicate rule, also those that are rejected themselves. The other rules are
+    applied before its shuffle, which then needn't carry the texts that only they look at.
     """
-    return judge(flag_repeats(raw, "row_no", duplicate_keys()), reject_rules(as_of))
+    rules = reject_rules(as_of)
+    early = {rule.name: rule.broken for rule in rules if rule.reason != DUPLICATE}
+    flagged = flag_repeats(raw.withColumns(early), "row_no", duplicate_keys())
+    return judge(flagged, [replace(rule, broken=F.col(rule.name)) if rule.name in early else rule for rule in rules])
 
 
-def judge_records_alone(raw: DataFrame, as_of: date) -> DataFrame:
-    """Like :func:`judge_records`, but without the duplicate rule, so that no record depends on another."""
-    return judge(raw, [rule for rule in reject_rules(as_of) if rule.reason != DUPLICATE])
+def unrejected_records(raw: DataFrame, as_of: date, outcome: str) -> DataFrame:
+    """Return just the ``clean`` or just the ``undecided`` records, dropping most others before the shuffle."""
+    flagged = flag_repeats(judge_records_alone(raw, as_of), "row_no", duplicate_keys())
+    return flagged.where((F.col("outcome") == outcome) & ~is_repeat()).select(raw.columns)
 
 
 def counts_by_reason() -> dict[str, Column]:

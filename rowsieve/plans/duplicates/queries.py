@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.employees.schema import FIELDS
-from rowsieve.employees.validation import duplicate_keys, judge_records_alone
+from rowsieve.employees.validation import duplicate_keys, is_repeat, judge_records_alone
 from rowsieve.functions.parsing import parse_id
 from rowsieve.functions.text import fold, is_blank, unless_blank
 from rowsieve.operators.components import connected_components
@@ -84,7 +84,7 @@ def displaced_valid_records(spark: SparkSession, data_dir: str, as_of: date = DE
             F.min("row_no").alias("row_no"),
             F.count("*").alias("valid_records"),
             F.when(F.min_by("repeated_id", "row_no"), "id").otherwise("email").alias("cause"),
-            F.every(F.col("repeated_id") | F.col("repeated_email")).alias("all_displaced"),
+            F.every(is_repeat()).alias("all_displaced"),
         )
     )
     return per_employee.where("all_displaced").drop("all_displaced")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.employees.cleaning import clean_employees, enrich, standardise
-from rowsieve.employees.schema import CLEAN, FIELDS, REJECTED, TRACED_REJECTED, TYPED, UNDECIDED
-from rowsieve.employees.validation import judge_records
+from rowsieve.employees.schema import CLEAN, REJECTED, TRACED_REJECTED, TYPED, UNDECIDED
+from rowsieve.employees.validation import unrejected_records
 from rowsieve.operators import rules
 from rowsieve.operators.constraints import count_violations
 from rowsieve.operators.reshape import literal_frame
@@ -136,7 +136,7 @@ def refresh_derived_columns(spark: SparkSession, data_dir: str, as_of: date = DE
 def undecided_records(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Save and list the records that are neither clean nor rejected, because only their hire date is unreadable."""
     table = Warehouse.scratch(spark).table(UNDECIDED)
-    table.replace(rules.route(judge_records(dataset.raw_export(spark, data_dir), as_of), FIELDS).undecided)
+    table.replace(unrejected_records(dataset.raw_export(spark, data_dir), as_of, rules.UNDECIDED))
     return table.read().select("row_no", "employee_id", "email", "hire_date")
 
 

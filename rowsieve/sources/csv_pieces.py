@@ -14,7 +14,7 @@ from rowsieve.settings import listing_defaults, preferring
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 # A prime, so that records which all have the same number of lines don't straddle every chunk's end.
-LINES_PER_CHUNK = 1_021
+LINES_PER_CHUNK = 251
 
 _COMPRESSED_FILE = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _ASSUMED_COMPRESSION = 16

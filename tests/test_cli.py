@@ -7,10 +7,11 @@ import pytest
 
 from rowsieve.catalog import named_queries
 from rowsieve.cli import main
-from rowsieve.employees.schema import FIELDS
+from rowsieve.employees.schema import CHANGES, FIELDS
 from rowsieve.settings import overriding
 from rowsieve.sources.database import Database
 from rowsieve.workspace import shared_folder
+from tests.support import bag, change, frame
 
 AS_OF = ["--as-of", "2026-01-01"]
 
@@ -69,6 +70,19 @@ def test_audit(tmp_path, capsys):
     assert "sound.csv" not in shown
 
 
+def test_upsert_then_follow_the_change_feed(spark, tmp_path, in_warehouse, capsys):
+    export, feed = tmp_path / "export.csv", str(tmp_path / "feed")
+    export.write_text(",".join(FIELDS) + "\n1,a,b,a@x.test,2020-1-1\n2,c,d,c@x.test,2020-1-1\n")
+    assert main(["upsert", str(export)]) == 1
+    assert main(["upsert", str(export), *in_warehouse, "--buckets", "2"]) == 0
+    changes = [change(1, 1, day=1, change_type="delete"), change(2, 3, day=1, department="Legal")]
+    frame(spark, changes, CHANGES.schema).write.parquet(feed)
+    assert main(["follow", feed, *in_warehouse]) == 0
+    assert "Legal" in capsys.readouterr().out
+    stored = spark.read.parquet(str(tmp_path / "tables" / "employees_stored"))
+    assert bag(stored.select("employee_id")) == bag([(2,), (3,)])
+
+
 def test_land(spark, tmp_path, in_warehouse):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "export.csv").write_text("employee_id\n1\n")

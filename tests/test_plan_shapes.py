@@ -31,6 +31,11 @@ def test_judging_moves_whole_records_once_and_has_no_window_or_broadcast(spark,
     assert not re.search("Window|Broadcast|Python", plan)
 
 
+@pytest.mark.parametrize("name", ["quality_flags", "clean_to_department_summary", "displaced_valid_records"])
+def test_texts_that_only_the_rules_need_are_not_shuffled(plan_of, name):
+    assert not any("first_name" in columns for columns in shuffled_columns(plan_of(name)))
+
+
 @pytest.mark.parametrize(
     "name", ["standardise_records", "parse_failures", "implausible_dates", "inject_text_defects", "preview_loaded_rows"]
 )
