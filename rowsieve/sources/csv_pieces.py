@@ -6,7 +6,7 @@ ways. A few figures per chunk are then enough to work out how each one really st
 value is joined to the one before it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowsieve.functions.csv_text import split_records
@@ -18,7 +18,8 @@ LINES_PER_CHUNK = 251
 
 _COMPRESSED_FILE = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _ASSUMED_COMPRESSION = 16
-_CHUNK = ["chunk", "file_path", "block"]
+_BLOCK = ["file_path", "block"]
+_CHUNK = ["chunk", *_BLOCK]
 _PROBE = "."
 
 
@@ -71,7 +72,7 @@ def _joined(*order: str) -> Column:
 
 
 def _tried_both_ways(chunks: DataFrame) -> DataFrame:
-    """Tell how many records begin in each chunk and whether it ends inside quotes, if it starts outside or inside.
+    """Describe each chunk ``if_outside`` and ``if_inside`` quotes at its start, as :func:`_in_sequence` expects.
 
     A probing line is put after the chunk: it is a record of its own unless a quote is still open.
     """
@@ -83,36 +84,69 @@ def _tried_both_ways(chunks: DataFrame) -> DataFrame:
     def outcome(records: str, continued: int) -> Column:
         ends_outside = F.element_at(records, -1) == _PROBE
         begun = F.size(records) - ends_outside.cast("int") - continued
-        return F.struct(begun.alias("begun"), (~ends_outside).alias("ends_inside")).alias(f"if_{records}")
+        return _outcome(begun, F.lit(1 - continued), F.when(begun > 0, F.get(records, continued)), ~ends_outside)
 
-    first_record = F.get("outside", 0).alias("first_record")
-    return split.select(*_CHUNK, outcome("outside", continued=0), outcome("inside", continued=1), first_record)
+    return split.select(*_CHUNK, outcome("outside", 0).alias("if_outside"), outcome("inside", 1).alias("if_inside"))
+
+
+def _outcome(records: Column, pieces: Column, first_record: Column, ends_inside: Column) -> Column:
+    """How many records and pieces begin in a stretch of text, the first such record, and how the stretch ends."""
+    fields = {"records": records, "pieces": pieces, "first_record": first_record, "ends_inside": ends_inside}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _in_sequence(stretches: DataFrame, order: WindowSpec, first_starts_inside: Column) -> DataFrame:
+    """Add how consecutive stretches really start, their ``actual`` outcome, and the records and pieces before each.
+
+    A stretch leaves the state of being inside quotes as it was, flips it, or forces it to one value. So it starts in
+    the state last forced, flipped as often as it has been since.
+    """
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = F.col("if_outside.ends_inside"), F.col("if_inside.ends_inside")
+    forced_before_flips = F.when(from_outside == from_inside, from_inside != F.col("flipped"))
+    last_forced = F.coalesce(F.last(forced_before_flips, ignorenulls=True).over(earlier), first_starts_inside)
+    totals = {name: F.coalesce(F.sum(f"actual.{name}").over(earlier), F.lit(0)) for name in ("records", "pieces")}
+    return (
+        stretches.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
+        .withColumn("starts_inside", last_forced != F.col("flipped"))
+        .withColumn("actual", F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside")))
+        .withColumns({f"{name}_before": total for name, total in totals.items()})
+    )
 
 
 def _place_chunks(tried: DataFrame) -> DataFrame:
     """Give each chunk its ``piece``, the ``records_before`` it and its file's ``header``.
 
-    A chunk leaves the state of being inside quotes as it was, flips it, or forces it to one value. So a chunk starts
-    in the state last forced, flipped as often as it has been since.
+    The chunks of a block are followed for either start of the block, which describes the block both ways in turn.
+    Only the blocks then have to be followed through the whole file.
     """
-    in_file = Window.partitionBy("file_path").orderBy("block", "chunk")
-    earlier, so_far = (in_file.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.currentRow))
-    from_outside, from_inside = F.col("if_outside.ends_inside"), F.col("if_inside.ends_inside")
+    either_way = tried.withColumn("block_inside", F.explode(F.lit([False, True])))
+    in_block = Window.partitionBy(*_BLOCK, "block_inside").orderBy("chunk")
+    chunks = _in_sequence(either_way, in_block, F.col("block_inside"))
+
+    def block_outcome(starts_inside: bool) -> Column:
+        actual, chunk = (F.when(F.col("block_inside") == starts_inside, F.col(name)) for name in ("actual", "chunk"))
+        first_record = F.min_by(actual["first_record"], F.when(actual["records"] > 0, chunk))
+        ends_inside = F.max_by(actual["ends_inside"], chunk)
+        return _outcome(F.sum(actual["records"]), F.sum(actual["pieces"]), first_record, ends_inside)
+
+    described = chunks.groupBy(_BLOCK).agg(
+        block_outcome(False).alias("if_outside"), block_outcome(True).alias("if_inside")
+    )
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    blocks = _in_sequence(described, in_file, F.lit(False)).select(
+        *_BLOCK,
+        F.col("starts_inside").alias("block_inside"),
+        F.struct("records_before", "pieces_before").alias("offsets"),
+        F.first("actual.first_record", ignorenulls=True).over(in_file).alias("header"),
+    )
 
-    tried = tried.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
-    forced_before_flips = F.when(from_outside == from_inside, from_inside != F.col("flipped"))
-    last_forced = F.coalesce(F.last(forced_before_flips, ignorenulls=True).over(earlier), F.lit(False))
-    tried = tried.withColumn("starts_inside", last_forced != F.col("flipped"))
-
-    begun = F.when(F.col("starts_inside"), F.col("if_inside.begun")).otherwise(F.col("if_outside.begun"))
-    tried = tried.withColumn("records_before", F.sum(begun).over(so_far) - begun)
-    header = F.when(
-        F.col("starts_inside") & (F.col("records_before") == 1),
-        F.raise_error(F.concat(F.lit("The header must fit on one line in "), "file_path")),
-    ).when(begun > 0, F.col("first_record"))
-    return tried.select(
+    records_before = F.col("offsets.records_before") + F.col("records_before")
+    header_is_cut = F.col("starts_inside") & (records_before == 1)
+    refusal = F.raise_error(F.concat(F.lit("The header must fit on one line in "), "file_path"))
+    return chunks.join(blocks, [*_BLOCK, "block_inside"]).select(
         *_CHUNK,
-        F.count_if(~F.col("starts_inside")).over(so_far).alias("piece"),
-        "records_before",
-        F.first(header, ignorenulls=True).over(so_far).alias("header"),
+        (F.col("offsets.pieces_before") + F.col("pieces_before") + F.col("actual.pieces")).alias("piece"),
+        records_before.alias("records_before"),
+        F.when(header_is_cut, refusal).otherwise(F.col("header")).alias("header"),
     )

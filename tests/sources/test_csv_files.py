@@ -74,6 +74,15 @@ def test_reads_whatever_python_writes(read, tmp_path, header):
     assert bag(read(str(tmp_path / "export.csv")).drop("file_path")) == bag(read_in_python(text.getvalue()))
 
 
+def test_even_broken_quoting_reads_the_same_in_chunks_as_whole(spark, tmp_path):
+    rng = random.Random(3)
+    for number in range(20):
+        body = "".join(rng.choices([*SYNTAX, "\n", "x", "."], k=300))
+        (tmp_path / str(number)).write_bytes(f"a,b,c\n{body}end".encode())
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
+        assert bag(read_in_chunks(spark, str(tmp_path))) == bag(read_csv(spark, str(tmp_path), COLUMNS))
+
+
 def test_a_byte_order_mark_is_not_part_of_the_first_name(read, tmp_path):
     (tmp_path / "export.csv").write_text('"a",b,c\n1,2,3\n', encoding="utf-8-sig")
     assert bag(read(str(tmp_path)).select(COLUMNS)) == bag([("1", "2", "3")])
