@@ -1,13 +1,18 @@
 """Recognising stored employees in an export by who they are, whatever id and email the record carries.
 
-The model is Fellegi and Sunter's ("A theory for record linkage", 1969): each detail adds evidence according to how
-much more often it agrees that well for the same person than for two different people. Nobody has to label pairs.
-Records whose id and email both lead to one employee show how the same person's details vary, and the same records
-set beside somebody else show how often details agree by chance.
+The model is Fellegi and Sunter's ("A theory for record linkage", 1969): each detail adds or takes away evidence,
+according to how much more often it agrees, or differs, for the same person than for two. Nobody has to label pairs.
+Records whose id and email both lead to one employee show how one person's details vary, typos and moves included. The
+same records set beside somebody else show how often details agree by chance.
+
+A pair's score depends only on which details agree. So instead of comparing pairs, each record looks up every
+combination of its details that would be convincing, and takes the best that some employee shares. That finds the
+best match among all employees exactly, with a fixed amount of work per record however common its values are.
 """
 
 import math
 from collections.abc import Mapping
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,135 +20,140 @@ from pyspark.sql import functions as F
 from rowsieve.employees.cleaning import standardise
 from rowsieve.functions.text import fingerprint, fold
 from rowsieve.operators.joins import lookup
-from rowsieve.workspace import snapshot
-
-# Combinations of details that usually belong to one person alone. Each proposes at most one employee for a record,
-# so there are never more candidates than combinations, however common a name or a placeholder is.
-MATCH_KEYS = (
-    ["employee_id"],
-    ["email"],
-    ["first_name", "last_name", "birth_date"],
-    ["first_name", "last_name", "address"],
-    ["first_name", "last_name", "zip_code"],
-    ["first_name", "birth_date", "address"],
-    ["first_name", "birth_date", "zip_code"],
-    ["last_name", "birth_date", "address"],
-    ["last_name", "birth_date", "zip_code"],
-    ["birth_date", "address", "zip_code"],
-    ["first_name", "last_name", "birth_date", "zip_code"],
-    ["details"],
-)
-DETAILS = ("first_name", "last_name", "birth_date", "address", "zip_code")
-
-DIFFERENT, CLOSE, SAME = LEVELS = range(3)
+from rowsieve.workspace import Snapshot, snapshot
+
+# Each comparison is at level 0 if it differs, and otherwise at the place of the last listed detail that agrees.
+# Postal code and address change together when someone moves, so they count as one piece of evidence.
+COMPARISONS = (["first_name"], ["last_name_sound", "last_name"], ["birth_date"], ["zip_code", "address"])
+
 _PAIRS_PER_DRAW = 1_000
 
-Weights = Mapping[str, list[float]]
+Levels = tuple[int, ...]
+Weights = list[list[float]]
 
 
 def link_records(raw: DataFrame, stored: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Return the likeliest stored ``employee_id`` for each ``row_no`` that probably is a stored employee.
 
-    ``same_id``, ``same_email`` and ``same_name`` tell in which way the record differs from the stored row.
+    ``same_id``, ``same_email`` and ``same_name`` tell in which way the record differs from the stored row. Employees
+    who match equally well share their odds, and the lowest id stands for them.
     """
     records, employees = _profiles(standardise(raw), "row_no"), _profiles(stored)
-    same_id, same_email = (_agrees(name) for name in ("employee_id", "email"))
-    identified = same_id & same_email
-    pairs = snapshot(_candidate_pairs(records, employees), "candidates", identified=F.count_if(identified))
-    known = pairs.metrics["identified"]
-
-    weights = _learn_weights(pairs.frame.where(identified), known)
+    identified = _identified_pairs(records.frame, employees.frame)
+    weights = _learn_weights(identified)
     # Any one pair is unlikely to be a match. One that shares id and email starts even, so its details can still veto.
-    prior = F.when(identified, 0.0).otherwise(math.log((known + 1) / (raw.count() * stored.count() + 1)))
-    evidence = (F.coalesce(F.get(F.lit(weights[name]), level), F.lit(0.0)) for name, level in _comparisons().items())
-    scored = pairs.frame.select(
-        "record.row_no",
-        F.struct(
-            (sum(evidence) + prior).alias("log_odds"),
-            same_id.alias("same_id"),
-            same_email.alias("same_email"),
-            "employee.employee_id",
-            (_agrees("first_name") & _agrees("last_name")).alias("same_name"),
-        ).alias("link"),
-    )
-    best = scored.groupBy("row_no").agg(F.max("link").alias("link")).select("row_no", "link.*")
-    probability = 1 / (1 + F.exp(-F.col("log_odds")))
-    return best.where(probability >= min_probability).select(
-        "row_no", "employee_id", probability.alias("match_probability"), "same_id", "same_email", "same_name"
-    )
-
-
-def _profiles(people: DataFrame, *keep: str) -> DataFrame:
-    """Reduce typed rows to their identifiers and their details without case, spacing or punctuation."""
+    prior = math.log((identified.rows + 1) / (records.rows * employees.rows + 1))
+    needed = math.log(min_probability / (1 - min_probability))
 
-    def plain(name: str) -> Column:
-        return F.nullif(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", ""), F.lit("")).alias(name)
+    evidence = sum(F.coalesce(F.get(F.lit(by_level), level), F.lit(0)) for by_level, level in zip(weights, _levels()))
+    by_identifiers = identified.frame.select("record.row_no", "record.identity", "employee.identity", evidence)
+    by_details = _matches_by_details(records.frame, employees.frame, weights, prior, needed)
+    matches = by_identifiers.union(by_details).toDF("row_no", "record", "employee", "log_odds")
 
-    # Exports lose leading zeros and add four-digit extensions.
-    zip_code = F.nullif(F.regexp_replace(fold("zip_code"), r"\A0+|-\d{4}\z", ""), F.lit("")).alias("zip_code")
-    email = fold("email").alias("email")
-    texts = map(plain, ("first_name", "last_name", "address"))
-    profiles = people.select(*keep, "employee_id", email, *texts, "birth_date", zip_code)
-    return snapshot(profiles.withColumn("details", F.xxhash64(*DETAILS)), "profiles").frame
+    def same(part: str) -> Column:
+        return (F.col(f"record.{part}") == F.col(f"employee.{part}")).eqNullSafe(True).alias(f"same_{part}")
 
+    probability = (1 / (1 + F.exp(-F.col("log_odds")))).alias("match_probability")
+    link = F.struct(F.col("employee.id").alias("employee_id"), probability, same("id"), same("email"), same("name"))
+    best = F.min_by(link, F.struct(-F.col("log_odds"), "employee.id")).alias("link")
+    return matches.where(F.col("log_odds") >= needed).groupBy("row_no").agg(best).select("row_no", "link.*")
 
-def _candidate_pairs(records: DataFrame, employees: DataFrame) -> DataFrame:
-    """Return a ``record`` and an ``employee`` for every match key that leads from the one to the other.
 
-    A value that different people share identifies nobody; a combination with more details has to tell them apart.
-    """
-    match_key = F.explode(F.array_compact(F.array(*map(fingerprint, MATCH_KEYS)))).alias("match_key")
-    holders = (
-        employees.select("employee_id", "details", match_key)
-        .groupBy("match_key")
-        .agg(F.min("employee_id").alias("candidate"), (F.min("details") == F.max("details")).alias("one_person"))
+def _profiles(people: DataFrame, *keep: str) -> Snapshot:
+    """Reduce typed rows to their ``identity`` and digests of their details without case, spacing or punctuation."""
+    texts = ("first_name", "last_name", "address")
+    plain = {name: F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", "") for name in texts}
+    # Exports lose leading zeros and add four-digit extensions.
+    plain["zip_code"] = F.regexp_replace(fold("zip_code"), r"\A0+|-\d{4}\z", "")
+    plain["birth_date"] = F.col("birth_date").cast("string")
+    normalised = people.withColumns(plain).withColumn("last_name_sound", F.soundex("last_name"))
+    identity = F.struct(
+        F.col("employee_id").alias("id"),
+        F.xxhash64(fold("email")).alias("email"),
+        fingerprint(["first_name", "last_name"]).alias("name"),
     )
-    identifying = holders.where("one_person").drop("one_person")
-    proposed = lookup(records.select("row_no", match_key), identifying, ["match_key"], spread_by="row_no", how="inner")
-    candidates = snapshot(proposed.select("row_no", "candidate").distinct(), "proposals").frame
-    by_id = employees.select(F.col("employee_id").alias("candidate"), F.struct("*").alias("employee"))
-    with_employee = lookup(candidates, by_id, ["candidate"], spread_by="row_no", how="inner")
-    by_row_no = records.select("row_no", F.struct("*").alias("record"))
-    return with_employee.join(by_row_no, "row_no").select("record", "employee")
+    digests = (F.when(F.col(name) != "", F.xxhash64(name)).alias(name) for details in COMPARISONS for name in details)
+    return snapshot(normalised.select(*keep, identity.alias("identity"), *digests), "profiles")
 
 
-def _agrees(name: str) -> Column:
-    return (F.col(f"record.{name}") == F.col(f"employee.{name}")).eqNullSafe(True)
+def _identified_pairs(records: DataFrame, employees: DataFrame) -> Snapshot:
+    """Pair each ``record`` with the ``employee`` who has both its id and its email, if there is one."""
+    as_record, as_employee = (
+        profiles.select("identity.id", "identity.email", F.struct("*").alias(side))
+        for profiles, side in ((records, "record"), (employees, "employee"))
+    )
+    pairs = lookup(as_record, as_employee, ["id", "email"], spread_by="record.row_no", how="inner")
+    return snapshot(pairs.select("record", "employee"), "identified")
 
 
-def _comparisons() -> dict[str, Column]:
-    """How well each detail of a pair agrees, or null where a side lacks it.
+def _levels() -> list[Column]:
+    """The level of each comparison between a ``record`` and an ``employee``; null where the record lacks it."""
 
-    Address and postal code change together when someone moves, so they count as one piece of evidence.
-    """
+    def level(details: list[str]) -> Column:
+        reached = (
+            F.when(F.col(f"record.{name}") == F.col(f"employee.{name}"), place).when(F.isnotnull(f"record.{name}"), 0)
+            for place, name in enumerate(details, start=1)
+        )
+        return F.array_max(F.array(*reached))
 
-    def by_spelling(name: str, edits: int) -> Column:
-        ours, theirs = (F.col(f"{side}.{name}").cast("string") for side in ("record", "employee"))
-        close = F.levenshtein(ours, theirs, edits) >= 0
-        return F.when(ours == theirs, SAME).when(close, CLOSE).when(~close, DIFFERENT)
+    return [level(details) for details in COMPARISONS]
 
-    address, same_zip_code = by_spelling("address", 2), F.col("record.zip_code") == F.col("employee.zip_code")
-    return {
-        "first_name": by_spelling("first_name", 2),
-        "last_name": by_spelling("last_name", 2),
-        "birth_date": by_spelling("birth_date", 1),
-        "home": F.greatest(address, F.when(same_zip_code, CLOSE).when(~same_zip_code, DIFFERENT)),
-    }
 
-
-def _learn_weights(identified: DataFrame, pair_count: int) -> Weights:
+def _learn_weights(identified: Snapshot) -> Weights:
     """Return, per comparison and level, the log of how much likelier it is for one person than for two."""
     lot = F.xxhash64("record.row_no")
-    draw = Window.partitionBy(F.pmod(lot, F.lit(pair_count // _PAIRS_PER_DRAW + 1))).orderBy(lot)
-    reshuffled = identified.withColumn("employee", F.lag("employee").over(draw))
-    strangers = reshuffled.where(F.col("record.employee_id") != F.col("employee.employee_id"))
-    for_one, for_two = _level_shares(identified), _level_shares(strangers)
-    return {name: [math.log(one / two) for one, two in zip(for_one[name], for_two[name])] for name in for_one}
+    draw = Window.partitionBy(F.pmod(lot, F.lit(identified.rows // _PAIRS_PER_DRAW + 1))).orderBy(lot)
+    reshuffled = identified.frame.withColumn("employee", F.lag("employee").over(draw))
+    strangers = reshuffled.where(F.col("record.identity.id") != F.col("employee.identity.id"))
+    # Closer agreement must never count for less, which few training pairs could otherwise suggest.
+    return [
+        list(accumulate((math.log(one / two) for one, two in zip(for_one, for_two)), max))
+        for for_one, for_two in zip(_level_shares(identified.frame), _level_shares(strangers))
+    ]
 
 
-def _level_shares(pairs: DataFrame) -> dict[str, list[float]]:
+def _level_shares(pairs: DataFrame) -> list[list[float]]:
     """Return how often each comparison comes out at each level, counting half a pair more so that none is zero."""
-    compared = pairs.select([level.alias(name) for name, level in _comparisons().items()])
-    tallies = (F.array(*(F.count_if(F.col(name) == level) for level in LEVELS)) for name in compared.columns)
-    counts = dict(zip(compared.columns, compared.agg(*tallies).first()))
-    return {name: [(n + 0.5) / (sum(seen) + 0.5 * len(seen)) for n in seen] for name, seen in counts.items()}
+    tallies = (
+        F.array(*(F.count_if(level == place) + 0.5 for place in range(len(details) + 1)))
+        for level, details in zip(_levels(), COMPARISONS)
+    )
+    return [[count / sum(counts) for count in counts] for counts in pairs.agg(*tallies).first()]
+
+
+def _matches_by_details(
+    records: DataFrame, employees: DataFrame, weights: Weights, prior: float, needed: float
+) -> DataFrame:
+    """Return ``row_no``, both identities and the log odds for each convincing combination that an employee shares."""
+    keys = _convincing_keys(weights, needed - prior)
+    held = employees.select("identity", F.explode(F.array(*keys.values())).alias("key")).where(F.isnotnull("key"))
+    firsts = (F.min_by(f"identity.{part}", "identity.id").alias(part) for part in ("id", "email", "name"))
+    holders = held.groupBy("key").agg(*firsts, F.count("*").alias("holders"))
+
+    # A comparison that isn't part of the combination counts against it, unless the record has nothing to compare.
+    penalties = [
+        F.when(F.coalesce(*details).isNull(), 0.0).otherwise(by_level[0])
+        for details, by_level in zip(COMPARISONS, weights)
+    ]
+
+    def offer(levels: Levels, key: Column) -> Column:
+        terms = (by_level[level] if level else penalty for level, by_level, penalty in zip(levels, weights, penalties))
+        return F.struct(key.alias("key"), F.lit(prior + sum(terms)).alias("log_odds"))
+
+    offers = records.select("row_no", "identity", F.inline(F.array(*(offer(*item) for item in keys.items()))))
+    convincing = offers.where(F.isnotnull("key") & (F.col("log_odds") >= needed))
+    matched = lookup(convincing, holders, ["key"], spread_by="row_no", how="inner")
+    return matched.select("row_no", "identity", F.struct("id", "email", "name"), F.col("log_odds") - F.log("holders"))
+
+
+def _convincing_keys(weights: Weights, needed: float) -> Mapping[Levels, Column]:
+    """Return a digest of the agreeing details for each set of levels that can give the evidence needed.
+
+    Full agreement is always among them.
+    """
+    *partial, full = product(*(range(len(by_level)) for by_level in weights))
+    enough = [levels for levels in partial if sum(max(w[level], 0) for w, level in zip(weights, levels)) >= needed]
+    return {
+        levels: fingerprint([details[level - 1] for details, level in zip(COMPARISONS, levels) if level])
+        for levels in (*enough, full)
+    }

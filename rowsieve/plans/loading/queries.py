@@ -74,7 +74,10 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str, as_of: date = D
 
 
 def database_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty and refill a database table with the stored employees, twice over, and return what the database holds."""
+    """Empty and refill a database table with the stored employees, and return what the database then holds.
+
+    The table is loaded twice, because only a load over existing rows shows that the login may replace them.
+    """
     (table,) = _trial_tables(spark, TYPED)
     for _ in range(2):
         table.replace(dataset.stored_employees(spark, data_dir))

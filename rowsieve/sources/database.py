@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -60,13 +61,14 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """Create an empty Derby database that only this process sees, to try a load without a server."""
+        if not runs_locally(spark):
+            raise RuntimeError(f"Executors can't reach an embedded database. Set {SETTING_PREFIX}url.")
+        # Derby would otherwise leave a log in the working directory. Its errors arrive as exceptions anyway.
+        properties = spark._jvm.System.getProperties()
+        properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         scheme, _, folder = full_uri(spark, new_folder(spark, "database")).partition(":")
-        if scheme != "file" or not runs_locally(spark):
-            raise RuntimeError(f"An embedded database needs a local session and folder. Set {SETTING_PREFIX}url.")
-        os.makedirs(folder)
-        # Derby would otherwise leave its log in the working directory.
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{folder}/data;create=true")
+        place = f"directory:{folder}" if scheme == "file" else f"memory:{uuid.uuid4().hex}"
+        return cls(spark, f"jdbc:derby:{place};create=true")
 
     @property
     def options(self) -> dict[str, str]:

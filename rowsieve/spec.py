@@ -56,14 +56,20 @@ class TableSpec:
         free = (replace(field, required=False, unique=False, max_length=None) for field in self.fields)
         return TableSpec(self.name, tuple(free))
 
-    def values_from(self, rows: DataFrame, loaded_at: datetime | None = None) -> list[Column]:
+    def values_from(self, rows: DataFrame, loaded_at: datetime | None = None) -> list[Column | str]:
         """Match ``rows`` to the table's columns by name, as an SQL insert with a column list does.
 
         Omitted columns get their default. Supplied values stay, and so do supplied nulls.
         """
-        supplied = set(rows.columns)
-        values = [F.col(field.name) if field.name in supplied else _default(field, loaded_at) for field in self.fields]
-        return [value.cast(field.type).alias(field.name) for value, field in zip(values, self.fields)]
+        supplied = dict(rows.dtypes)
+
+        def value(field: Field) -> Column | str:
+            if supplied.get(field.name) == field.type:
+                return field.name
+            source = F.col(field.name) if field.name in supplied else _default(field, loaded_at)
+            return source.cast(field.type).alias(field.name)
+
+        return [value(field) for field in self.fields]
 
     def conform(self, rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
         """Return the rows with exactly the table's columns and types."""

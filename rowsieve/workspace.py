@@ -114,8 +114,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def _row_bytes(schema: T.StructType) -> Column:
     """Return the uncompressed size of a row; file sizes understate what a broadcast would hold in memory."""
-    size = F.lit(_SLOT_BYTES * (len(schema) + 1)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    leaves = dict(_leaves(schema))
+    size = F.lit(_SLOT_BYTES * (len(leaves) + 1)).cast("long")
+    for path, data_type in leaves.items():
+        if isinstance(data_type, (T.StringType, T.BinaryType, T.ArrayType, T.MapType)):
+            size += F.coalesce(F.octet_length(F.col(path).cast("string")), F.lit(0))
     return size
+
+
+def _leaves(schema: T.StructType, parents: str = "") -> Iterator[tuple[str, T.DataType]]:
+    for field in schema:
+        path = f"{parents}`{field.name}`"
+        if isinstance(field.dataType, T.StructType):
+            yield from _leaves(field.dataType, f"{path}.")
+        else:
+            yield path, field.dataType

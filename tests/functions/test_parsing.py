@@ -1,4 +1,4 @@
-"""Typing dirty text."""
+"""Typing dirty text. The corrupted values are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal

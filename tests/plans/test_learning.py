@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 from decimal import Decimal
 from statistics import fmean, median
 
@@ -98,6 +99,20 @@ def test_linkage_sees_through_new_identifiers_and_typos_and_leaves_newcomers_alo
     assert sum(row["employee_id"] in linked for row in newcomers) < 0.01 * len(newcomers)
 
 
+def test_details_that_many_employees_share_link_nobody(spark, staff):
+    placeholder = {"first_name": "Temp", "birth_date": date(1900, 1, 1), "zip_code": "99999", "address": None}
+    known = [as_text(row) | {"row_no": row["employee_id"]} for row in staff]
+    nameless = as_text(staff[0] | placeholder) | {"row_no": -1, "employee_id": None, "last_name": None}
+
+    def probability(holders: int) -> float:
+        temps = [employee(-number, last_name=f"N{number}", **placeholder) for number in range(1, holders + 1)]
+        links = link_records(raw_frame(spark, [*known, nameless]), frame(spark, staff + temps, STORED.schema))
+        return sum(row.match_probability for row in links.where("row_no = -1").collect())
+
+    assert probability(holders=1) > 0.99
+    assert probability(holders=5_000) == 0
+
+
 def test_planted_oddities_rank_near_the_top_with_their_cause(spark, staff):
     title, department = Counter((row["job_title"], row["department"]) for row in staff).most_common(1)[0][0]
     usual = sorted((row for row in staff if row["job_title"] == title and row["salary"]), key=lambda row: row["salary"])

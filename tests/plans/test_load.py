@@ -1,4 +1,4 @@
-"""The load, on hand-written records whose outcomes are worked out by hand."""
+"""The load, on made-up records whose outcomes are worked out by hand."""
 
 import logging
 from dataclasses import replace
