@@ -17,6 +17,7 @@ from rowsieve.plans.incremental.merging import upsert_export
 from rowsieve.plans.loading.job import EmptyExport, OnBreach, Targets, load_csv_folder, set_up_store
 from rowsieve.plans.reports.verification import preview, verify_tables
 from rowsieve.plans.synthetic.generator import dirty_export, invent_employees, new_ids
+from rowsieve.settings import ANY_FILE_AGE
 from rowsieve.sources.csv_files import read_csv, with_arrival_order, write_csv
 from rowsieve.sources.csv_pieces import read_pieces
 from rowsieve.sources.database import SETTING_PREFIX, Database
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Invent a dirty export and write it to a folder of CSV files."""
     employees = invent_employees(new_ids(spark, options.employees), options.as_of, options.seed)
-    export = dirty_export(employees, options.as_of, options.seed).sortWithinPartitions("row_no")
+    export = dirty_export(employees, options.as_of, options.seed).orderBy("row_no")
     write_csv(export, options.output, schema.FIELDS)
     log.info("Wrote the records of %d employees to %s", options.employees, options.output)
 
@@ -116,7 +117,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply each new Parquet file of changes to the stored employees, keeping their department report current."""
     warehouse = _warehouse(spark, options)
     report = LiveDepartmentReport(warehouse, KeyedTable(warehouse, schema.STORED, options.buckets))
-    changes = spark.readStream.schema(schema.CHANGES.schema).parquet(options.input)
+    changes = spark.readStream.schema(schema.CHANGES.schema).options(**ANY_FILE_AGE).parquet(options.input)
     start_merging(changes, _runner(warehouse, schema.STORED, options), report).awaitTermination()
     report.read().orderBy("department").show(_SHOWN_ROWS, truncate=False)
 

@@ -1,11 +1,11 @@
 """Reducing a feed of changes to the latest row per key, or to each key's versions over time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsieve.operators.joins import HOT_KEY_ROWS, lookup
+from rowsieve.operators.joins import HOT_KEY_ROWS
 from rowsieve.operators.ordering import SLICE, range_sliced
 from rowsieve.settings import shuffle_partitions
 from rowsieve.workspace import snapshot
@@ -13,14 +13,17 @@ from rowsieve.workspace import snapshot
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row with the greatest ``order`` of each key. Each task reduces its own rows before the shuffle."""
-    others = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    return _one_per_key(rows, keys, order, F.max_by)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row with the lowest ``order`` of each key."""
+    return _one_per_key(rows, keys, order, F.min_by)
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(F.min_by(others, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    return rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
 def version_history(
@@ -29,19 +32,20 @@ def version_history(
     """Return each key's versions: ``version_no``, ``valid_from``, ``valid_to`` and the fields of ``state``.
 
     ``state`` is a struct of the tracked values, or null for a deletion. Among changes at the same ``time`` the
-    greatest ``sequence`` counts, and a change that leaves the state as it was starts no version. Keys with more than
-    ``busy_above`` changes are cut into slices of time, which separate tasks work through.
+    greatest ``sequence`` counts, and a change that leaves the state as it was starts no version. The busiest keys with
+    more than ``busy_above`` changes are cut into slices of time, which separate tasks work through.
     """
     events = changes.select(F.col(key).alias("key"), F.col(time).alias("time"), sequence, state.alias("state"))
-    busy = snapshot(events.groupBy("key").count().where(F.col("count") > busy_above).select("key"), "busy-keys")
+    # Any key beyond the busiest few has fewer changes than an average partition, so this list is safe to broadcast.
+    busiest = events.groupBy("key").count().where(F.col("count") > busy_above).orderBy(F.desc("count"))
+    busy = snapshot(busiest.limit(shuffle_partitions(changes.sparkSession)).select("key"), "busy-keys")
 
     def one_per_instant(part: DataFrame) -> DataFrame:
         return latest_per_key(part, ["key", "time"], [sequence]).drop(sequence)
 
-    quiet = lookup(events, busy, ["key"], spread_by=sequence, how="left_anti") if busy.rows else events
+    quiet, crowded = (events.join(F.broadcast(busy.frame), "key", how) for how in ("left_anti", "left_semi"))
     versions = _versions(one_per_instant(quiet.repartition("key")))
     if busy.rows:
-        crowded = lookup(events, busy, ["key"], spread_by=sequence, how="left_semi")
         versions = versions.unionByName(_versions_in_slices(one_per_instant(crowded)))
     return versions.where(F.col("state").isNotNull()).select(
         F.col("key").alias(key),

@@ -20,11 +20,11 @@ def connected_components(links: DataFrame, key: str, one_end: str, other_end: st
     """
     low, high = F.least(one_end, other_end), F.greatest(one_end, other_end)
     ends = snapshot(links.select(key, low.alias("node"), high.alias("other")), "links").frame
-    edges = ends.where(F.col("node") != F.col("other")).select("node", "other").toDF("a", "b")
+    edges = ends.where(F.col("node") != F.col("other")).select("node", "other").distinct()
+    remaining = snapshot(edges.toDF("a", "b"), "edges")
 
-    merges = [_merge_neighbours(edges, salt=0)]
-    remaining = _contract(edges, merges[0])
-    while remaining.rows:
+    merges: list[Snapshot] = []
+    while remaining.rows or not merges:
         merges.append(_merge_neighbours(remaining.frame, salt=len(merges)))
         before, remaining = remaining, _contract(remaining.frame, merges[-1])
         before.discard()

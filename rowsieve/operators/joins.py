@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rowsieve.settings import broadcast_limit, shuffle_partitions
 from rowsieve.workspace import Snapshot, snapshot
 
-HOT_KEY_ROWS = 5_000
+HOT_KEY_ROWS = 2_000
+_ROWS_PER_PART = 250
 _COUNTED_SHARE = 0.01
 
 
@@ -19,7 +20,7 @@ def lookup(
 
     The table is written and measured first. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the
     rows aren't shuffled at all. Beyond that both sides are shuffled, with hot keys salted by ``spread_by``: a column
-    that varies among the rows of a key, or None if no key repeats. ``how`` is ``left``, ``inner``, ``left_semi`` or
+    that tells the rows of a key apart, or None if no key repeats. ``how`` is ``left``, ``inner``, ``left_semi`` or
     ``left_anti``.
 
     Finding the hot keys takes a pass of its own, so rows that are costly to compute should be written down first.
@@ -44,7 +45,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], spread_by: st
     # Estimated counts are good enough here: they decide where rows are joined, never whether.
     estimate = (F.count("*") / _COUNTED_SHARE).alias("count")
     frequent = rows.sample(_COUNTED_SHARE, seed=0).groupBy(key_hash).agg(estimate).where(F.col("count") > HOT_KEY_ROWS)
-    parts = F.least(F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(4 * partitions)).alias("_parts")
+    parts = F.least(F.ceil(F.col("count") / _ROWS_PER_PART), F.lit(4 * partitions)).alias("_parts")
     hot_keys = snapshot(frequent.orderBy(F.desc("count")).limit(partitions).select("_key_hash", parts), "hot-keys")
     if hot_keys.rows == 0:
         return rows.join(table.hint("merge"), on, how)

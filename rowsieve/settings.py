@@ -6,7 +6,11 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+# A file that is moved into a watched folder keeps its modification time, and Spark passes over one that looks old.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+_SIZE_UNITS = "bkmgtp"
+_ASSUMED_CORES = 32
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -23,9 +27,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """Return the session's broadcast threshold in bytes. It is negative where broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
-    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def heap_per_task(spark: SparkSession) -> int:
+    """Return the bytes of heap that one task can count on, erring low where the session doesn't say."""
+    if runs_locally(spark):
+        return spark._jvm.Runtime.getRuntime().maxMemory() // spark.sparkContext.defaultParallelism
+    memory = spark.conf.get("spark.executor.memory", None) or "1g"
+    cores = spark.conf.get("spark.executor.cores", None) or _ASSUMED_CORES
+    return _bytes(memory, usual_unit="m") // int(cores)
 
 
 def listing_defaults(spark: SparkSession) -> dict[str, str]:
@@ -52,3 +63,8 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def preferring(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
     """Like :func:`overriding`, but only for the settings that the session doesn't set itself."""
     return overriding(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None})
+
+
+def _bytes(size: str, usual_unit: str = "b") -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([a-z]?)i?b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit or usual_unit)

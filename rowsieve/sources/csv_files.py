@@ -14,6 +14,7 @@ from rowsieve.folders import names_matching
 from rowsieve.functions.csv_text import field_places, header_names, split_fields
 from rowsieve.operators.joins import lookup
 from rowsieve.operators.ordering import with_running_total
+from rowsieve.settings import ANY_FILE_AGE
 from rowsieve.sources.csv_pieces import read_pieces
 from rowsieve.workspace import snapshot
 
@@ -55,8 +56,7 @@ def parse_pieces(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the ``path`` of each file that appears below ``folder``. Senders must move files there when complete."""
-    # A file that is moved in keeps its modification time, and Spark would pass over one that looks old.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     return reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA).select("path")
 
 

@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowsieve.functions.csv_text import split_records
-from rowsieve.settings import listing_defaults, preferring
+from rowsieve.settings import heap_per_task, listing_defaults, preferring
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
 # A prime, so that records which all have the same number of lines don't straddle every chunk's end.
 LINES_PER_CHUNK = 251
 
 _COMPRESSED_FILE = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _ASSUMED_COMPRESSION = 16
+# Reading a file whole takes about 16 times its size in heap, and a row can't be larger than 2 GB.
+_HEAP_PER_FILE_BYTE = 32
+_LARGEST_WHOLE_FILE = 512 * 1024 * 1024
 _BLOCK = ["file_path", "block"]
 _CHUNK = ["chunk", *_BLOCK]
 _PROBE = "."
@@ -26,13 +28,16 @@ _PROBE = "."
 def read_pieces(
     spark: SparkSession,
     paths: str | list[str],
-    small_file_bytes: int = SMALL_FILE_BYTES,
+    small_file_bytes: int | None = None,
     lines_per_chunk: int = LINES_PER_CHUNK,
 ) -> DataFrame:
     """Return pieces as ``file_path``, their ``records``, the file's ``header`` and the number of ``records_before``.
 
     The header counts as a record and is part of the first piece. A small file is one piece and needs no shuffle.
+    Unless ``small_file_bytes`` is given, a file is small if a task can comfortably hold it.
     """
+    if small_file_bytes is None:
+        small_file_bytes = min(heap_per_task(spark) // _HEAP_PER_FILE_BYTE, _LARGEST_WHOLE_FILE)
     growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_FILE), _ASSUMED_COMPRESSION).otherwise(1)
     is_small = F.col("_metadata.file_size") * growth <= small_file_bytes
     with preferring(spark, listing_defaults(spark)):

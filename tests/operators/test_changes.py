@@ -33,7 +33,7 @@ def replay(changes) -> list[list]:
     return [version for own in versions.values() for version in own]
 
 
-@pytest.mark.parametrize("busy_above", [0, 100, 10_000], ids=["all sliced", "some sliced", "none sliced"])
+@pytest.mark.parametrize("busy_above", [0, 100, 10_000], ids=["many sliced", "some sliced", "none sliced"])
 def test_versions_equal_a_replay(spark, busy_above):
     changes = frame(spark, feed(), "id int, at int, sequence int, deleted boolean, value string")
     state = F.when(~F.col("deleted"), F.struct("value"))

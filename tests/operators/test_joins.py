@@ -7,7 +7,7 @@ from rowsieve.operators.joins import HOT_KEY_ROWS, lookup
 from rowsieve.settings import overriding
 from tests.support import NO_BROADCASTS, bag, frame, physical_plan
 
-ROWS = 30 * HOT_KEY_ROWS
+ROWS = 75 * HOT_KEY_ROWS
 
 
 @pytest.fixture

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rowsieve.settings import broadcast_limit, overriding, preferring
+from rowsieve.settings import broadcast_limit, heap_per_task, overriding, preferring
 from rowsieve.workspace import cached, shared_folder, snapshot
 
 
@@ -37,7 +37,13 @@ def test_preferred_defaults_yield_to_the_session_and_dont_stay(spark):
         assert (spark.conf.get("test.chosen"), spark.conf.get("test.open", None)) == ("theirs", None)
 
 
-@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("512", 512), ("10MB", 10 * 2**20), ("1g", 2**30)])
+@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("512", 512), ("9b", 9), ("8MB", 2**23), ("1g", 2**30)])
 def test_the_broadcast_limit_follows_the_session(spark, setting, limit):
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
         assert broadcast_limit(spark) == limit
+
+
+@pytest.mark.parametrize("memory", ["16g", "16384"])
+def test_the_heap_per_task_follows_the_executors_size(memory):
+    settings = {"spark.executor.memory": memory, "spark.executor.cores": "4"}
+    assert heap_per_task(SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn"))) == 4 * 2**30
