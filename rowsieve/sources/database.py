@@ -12,7 +12,7 @@ from datetime import datetime
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.folders import full_uri
 from rowsieve.settings import runs_locally
@@ -96,6 +96,12 @@ class Database:
             for statement in statements:
                 runner.execute(statement)
 
+    def number(self, query: str) -> int | None:
+        """Return the whole number that a query selects, or None if it gives no row."""
+        with self._transaction() as connection, closing(connection.createStatement()) as runner:
+            result = runner.executeQuery(query)
+            return result.getLong(1) if result.next() else None
+
     def has_table(self, name: str) -> bool:
         """Tell whether the database has a table of this name."""
         with self._transaction() as connection:
@@ -140,8 +146,10 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """Return the rows that the table holds now, fetched over several connections by ranges of its key."""
-        reader = self._reader().options(dbtable=self.name, fetchsize=_ROWS_PER_TRIP, **self._key_ranges())
-        return self.spec.conform(reader.load())
+        properties = {**self.database.options, "fetchsize": str(_ROWS_PER_TRIP)}
+        ranges = self._key_ranges()
+        rows = self.database.spark.read.jdbc(self.database.url, self.name, predicates=ranges, properties=properties)
+        return self.spec.conform(rows)
 
     def replace(self, rows: DataFrame, loaded_at: datetime | None = None) -> None:
         """Empty the table and insert the rows. Its constraints, indexes and dependent views stay.
@@ -162,16 +170,20 @@ class DatabaseTable:
                     raise
                 log.warning("Rows reached %s twice; loading it again", self.name)
 
-    def _reader(self) -> DataFrameReader:
-        return self.database.spark.read.format("jdbc").options(**self.database.options)
-
-    def _key_ranges(self) -> dict[str, str | int]:
-        key = self.spec.key
-        if key is None:
-            return {}
-        bounds = f'SELECT MIN("{key}") AS lowest, MAX("{key}") AS highest FROM {self.name}'
-        lowest, highest = self._reader().option("query", bounds).load().first()
-        if lowest is None:
-            return {}
-        connections = self.database.connections
-        return {"partitionColumn": key, "lowerBound": lowest, "upperBound": highest, "numPartitions": connections}
+    def _key_ranges(self) -> list[str] | None:
+        """Cut the keys into equally full ranges by stepping through their index.
+
+        Ids come in clusters, so ranges of equal width would leave most rows to one connection.
+        """
+        if self.spec.key is None:
+            return None
+        key = f'"{self.spec.key}"'
+        step = self.database.number(f"SELECT COUNT(*) FROM {self.name}") // self.database.connections + 1
+        ranges, rest = [], "1 = 1"
+        while True:
+            later = f"SELECT {key} FROM {self.name} WHERE {rest} ORDER BY {key} OFFSET {step} ROWS"
+            cut = self.database.number(f"{later} FETCH NEXT 1 ROW ONLY")
+            if cut is None:
+                return [*ranges, rest]
+            ranges.append(f"{rest} AND {key} < {cut}")
+            rest = f"{key} >= {cut}"

@@ -76,6 +76,7 @@ def start_merging(changes: DataFrame, runner: StreamRunner, report: LiveDepartme
     """Keep an employee table and its department report current.
 
     The job remembers each employee's latest change, deletes included, so an older or repeated one can't undo it.
+    Only ``created_at`` depends on the batches: it is the time of the change that put the row into the table.
     """
 
     def merge(latest: DataFrame, batch_no: int) -> None:

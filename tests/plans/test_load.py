@@ -10,12 +10,14 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rowsieve.employees import schema
-from rowsieve.employees.cleaning import clean_employees
+from rowsieve.employees.cleaning import clean_employees, standardise
 from rowsieve.employees.validation import DUPLICATE, FUTURE_HIRE, INVALID_EMAIL, MISSING_FIELD, judge_records
 from rowsieve.operators.constraints import ConstraintViolation
 from rowsieve.operators.rules import CLEAN, UNDECIDED
 from rowsieve.plans.loading.job import BROKEN_CONSTRAINT, OnBreach, load_employees, reload_quarantine, set_up_store
 from rowsieve.plans.loading.recovery import TableUnavailable, UnavailableTable
+from rowsieve.settings import overriding
+from rowsieve.sources import dataset
 from rowsieve.sources.database import Database
 from rowsieve.sources.warehouse import Warehouse
 from tests.support import NOW, TODAY, bag, raw_frame, record
@@ -81,6 +83,15 @@ def test_salary_bands_at_their_limits(spark):
     assert bag(clean_employees(raw, TODAY).select("row_no", "salary_band")) == bag(enumerate(bands.values()))
 
 
+def test_typing_agrees_with_sparks_lenient_casts_and_legacy_date_parser_on_the_sample(spark, sample_dataset):
+    lenient = {name: F.to_date(name, "yyyy-MM-dd") for name in ("hire_date", "birth_date")}
+    lenient |= {name: F.col(name).cast("bigint") for name in ("employee_id", "manager_id")}
+    lenient["salary"] = F.translate("salary", "$, \t", "").cast("decimal(10,2)")
+    with overriding(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.legacy.timeParserPolicy": "LEGACY"}):
+        raw = dataset.raw_export(spark, sample_dataset)
+        assert bag(standardise(raw).select("row_no", *lenient)) == bag(raw.select("row_no", *lenient.values()))
+
+
 def test_a_load_accounts_for_every_record(spark, store):
     targets = replace(set_up_store(store), undecided=store.table(schema.UNDECIDED))
     report = load_employees(raw_frame(spark, MIXED), targets, TODAY, NOW)

@@ -5,6 +5,7 @@ from datetime import datetime
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from rowsieve.employees.cleaning import enrich
 from rowsieve.employees.schema import CLEAN, REJECTED, TYPED
@@ -53,11 +54,11 @@ def test_rows_committed_by_a_lost_task_make_the_load_start_over(spark, database,
     assert bag(table.read().select("reject_id", "raw_data")) == bag([(1, "a"), (2, "b")])
 
 
-def test_reading_uses_several_connections_and_misses_no_extreme_key(spark, database):
-    rows = typed(spark, *map(employee, [-(2**63), -5, 0, 5, 2**63 - 1]))
+def test_reading_is_shared_evenly_among_connections_however_the_keys_lie(spark, database):
+    rows = typed(spark, *map(employee, [-(2**63), *range(77), 2**63 - 1]))
     table = database.table(TYPED)
     table.replace(rows)
-    assert table.read().rdd.getNumPartitions() == database.connections
+    assert sorted(bag(table.read().select(F.spark_partition_id())).values()) == [9] + [10] * (database.connections - 1)
     assert bag(table.read()) == bag(rows)
 
 
