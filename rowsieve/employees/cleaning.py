@@ -46,12 +46,17 @@ def salary_band(salary: Column) -> Column:
     return first_label({"Junior": salary < MID_BAND_FROM, "Mid": salary <= MID_BAND_THROUGH}, otherwise="Senior")
 
 
+def with_name_and_domain(employees: DataFrame) -> DataFrame:
+    """Add ``full_name`` and ``email_domain``."""
+    return employees.withColumns(
+        {"full_name": F.concat_ws(" ", "first_name", "last_name"), "email_domain": text_after("email", "@")}
+    )
+
+
 def enrich(employees: DataFrame, as_of: date) -> DataFrame:
     """Add the five derived columns to typed employees, or bring them up to date."""
-    return employees.withColumns(
+    return with_name_and_domain(employees).withColumns(
         {
-            "full_name": F.concat_ws(" ", "first_name", "last_name"),
-            "email_domain": text_after("email", "@"),
             "salary_band": salary_band(F.col("salary")),
             "age": whole_years("birth_date", as_of),
             "tenure_years": years_in_tenths("hire_date", as_of),

@@ -19,26 +19,16 @@ def key_claims(rows: DataFrame, keys: Mapping[str, Column], keep: Sequence[str]
     return rows.select(*keep, F.posexplode(values).alias("key_no", "key"))
 
 
-def first_positions(
-    rows: DataFrame, position: str, keys: Mapping[str, Column], within: Sequence[str] = ()
-) -> DataFrame:
-    """Return ``key_no`` and the lowest ``position`` for each value of each key. Null is a value.
-
-    Values only compete among rows that agree in the ``within`` columns. This is a plain aggregation, so on a stream
-    it remembers the values of all earlier batches.
-    """
-    claims = key_claims(rows, keys, keep=[position, *within])
-    return claims.groupBy(*within, "key_no", "key").agg(F.min(position).alias(position)).select("key_no", position)
-
-
 def flag_repeats(rows: DataFrame, position: str, keys: Mapping[str, Column], within: Sequence[str] = ()) -> DataFrame:
     """Add a flag under each key's name, true if a row at a lower position has the same value. Null equals null.
 
-    Keys are judged independently: a row that loses on one key still claims its other keys. ``position`` must be
-    unique and never null.
+    Keys are judged independently: a row that loses on one key still claims its other keys. Values only compete among
+    rows that agree in the ``within`` columns. ``position`` must be unique and never null.
     """
+    claims = key_claims(rows, keys, keep=[position, *within])
+    firsts = claims.groupBy(*within, "key_no", "key").agg(F.min(position).alias(position))
     wins = (F.bool_or(F.col("key_no") == key_no).alias(flag) for key_no, flag in enumerate(keys))
-    winners = first_positions(rows, position, keys, within).groupBy(position).agg(*wins)
+    winners = firsts.groupBy(position).agg(*wins)
     # There are about as many winners as rows, but they are so narrow that the planner would be quick to broadcast.
     joined = rows.join(winners.hint("merge"), position, "left")
     return joined.select(*rows.columns, *((~F.col(flag).eqNullSafe(True)).alias(flag) for flag in keys))

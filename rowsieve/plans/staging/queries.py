@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.employees.cleaning import enrich
+from rowsieve.employees.cleaning import with_name_and_domain
 from rowsieve.employees.schema import CLEAN, STORED
 from rowsieve.functions.measures import money_total
 from rowsieve.operators import constraints
@@ -31,8 +31,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staged texts that are too long for their columns, the derived name and domain included."""
-    offered = enrich(dataset.staged_employees(spark, data_dir), DEFAULT_AS_OF).drop("salary_band")
-    return constraints.count_overlong(offered, CLEAN)
+    return constraints.count_overlong(with_name_and_domain(dataset.staged_employees(spark, data_dir)), CLEAN)
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:

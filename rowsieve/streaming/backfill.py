@@ -30,13 +30,25 @@ def backfill(
     rows: DataFrame,
     order: str,
     start_job: Callable[[DataFrame, StreamRunner], StreamingQuery],
+    inbox: str | None = None,
+    runner: StreamRunner | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> None:
-    """Deliver the rows to a new inbox in parts. After each, the job resumes from its progress, catches up and stops."""
+    """Deliver the rows to an inbox in parts. After each, the job resumes from its progress, catches up and stops.
+
+    Give the ``inbox`` and ``runner`` that the job will use later, and it carries on from this history. Without them
+    the run is a trial in the shared folder.
+    """
     spark = rows.sparkSession
-    useful_partitions = max(spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_PARTITION)
-    runner = StreamRunner(new_folder(spark, "progress"), partitions=min(useful_partitions, shuffle_partitions(spark)))
-    inbox = new_folder(spark, "inbox")
+    inbox = inbox or new_folder(spark, "inbox")
+    runner = runner or _trial_runner(rows)
     for delivery in in_deliveries(rows, order, deliveries):
         delivery.write.mode("append").parquet(inbox)
         start_job(spark.readStream.schema(rows.schema).parquet(inbox), runner).awaitTermination()
+
+
+def _trial_runner(rows: DataFrame) -> StreamRunner:
+    """No more rows will come than these, so the state needs no more partitions than they can use."""
+    spark = rows.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_PARTITION)
+    return StreamRunner(new_folder(spark, "progress"), partitions=min(useful, shuffle_partitions(spark)))

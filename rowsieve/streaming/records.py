@@ -71,10 +71,10 @@ def land_files(spark: SparkSession, drop_folder: str, runner: StreamRunner, land
 def start_loading(
     raw: DataFrame, runner: StreamRunner, targets: StreamTargets, loaded_at: datetime | None = None
 ) -> StreamingQuery:
-    """Judge and load raw records as they arrive, with the same outcomes as one load of all of them would give.
+    """Judge and load raw records as they arrive, never accepting an id or an email twice.
 
-    Later batches must bring higher values of ``row_no``. Each batch is judged as of the day on which it is handled,
-    unless ``loaded_at`` fixes the time.
+    If later batches bring higher values of ``row_no``, the outcomes are those of one load of all the records. Each
+    batch is judged as of the day on which it is handled, unless ``loaded_at`` fixes the time.
     """
     keys = duplicate_keys()
 

@@ -2,7 +2,7 @@
 
 The stream is united with an aggregation over itself. In update mode each batch then holds its own rows, plus the
 aggregates of the keys that it touches, which sum up this batch and all before it. So the work for a batch follows its
-own size and not that of the history, and the state holds one number per key instead of whole rows.
+own size and not that of the history, and the state holds a few numbers per key instead of whole rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,12 +10,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsieve.operators.firsts import first_positions
+from rowsieve.operators.firsts import key_claims
 
 
 def with_first_positions(stream: DataFrame, position: str, keys: Mapping[str, Column]) -> DataFrame:
-    """Prepare a stream, whose batches come in rising ``position``, for :func:`flag_repeats_in_batch`."""
-    return stream.unionByName(first_positions(stream, position, keys), allowMissingColumns=True)
+    """Prepare a stream for :func:`flag_repeats_in_batch`.
+
+    A value belongs to the lowest ``position`` in the first batch that has it, so it is never won twice, even if a
+    later batch brings a lower position. On a stream, the current time is the batch's own, also when it is repeated.
+    """
+    claims = key_claims(stream, keys, keep=[position]).withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    seen = claims.groupBy("key_no", "key").agg(F.min(position).alias(position), is_new.alias("is_new"))
+    return stream.unionByName(seen.where("is_new").select("key_no", position), allowMissingColumns=True)
 
 
 def flag_repeats_in_batch(batch: DataFrame, position: str, flags: Sequence[str]) -> DataFrame:

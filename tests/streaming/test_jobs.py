@@ -14,8 +14,9 @@ from rowsieve.employees.validation import DUPLICATE, INVALID_EMAIL
 from rowsieve.sources.dataset import RAW_SCHEMA
 from rowsieve.sources.partitioned import BatchTable, KeyedTable
 from rowsieve.streaming import changes, records
+from rowsieve.streaming.backfill import backfill
 from rowsieve.streaming.runner import STATE_DEFAULTS, StreamRunner
-from tests.support import NOW, TODAY, bag, change, employee, frame, record
+from tests.support import NOW, TODAY, bag, change, employee, frame, raw_frame, record
 
 
 @pytest.fixture
@@ -24,11 +25,15 @@ def runner(tmp_path):
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, runner):
+def inbox(tmp_path):
+    return str(tmp_path / "inbox")
+
+
+@pytest.fixture
+def deliver(spark, inbox, runner):
     """Add rows to an inbox, then run a job from its saved progress until it has caught up."""
 
     def run(job, columns: str, *rows):
-        inbox = str(tmp_path / "inbox")
         frame(spark, rows, columns).write.mode("append").parquet(inbox)
         query = job(spark.readStream.schema(columns).parquet(inbox), runner)
         query.awaitTermination()
@@ -66,6 +71,15 @@ def test_the_load_remembers_keys_through_a_stop_and_a_crash(spark, warehouse, de
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
+def test_a_backfilled_load_carries_on_and_a_straggler_cant_claim_a_key_again(spark, warehouse, deliver, runner, inbox):
+    targets = records.set_up_stream_targets(warehouse)
+    job = partial(records.start_loading, targets=targets, loaded_at=NOW)
+    backfill(raw_frame(spark, map(record, (10, 11, 12))), "row_no", job, inbox, runner, deliveries=2)
+    deliver(job, RAW_SCHEMA, record(1, employee_id="11"), record(2))
+    assert bag(targets.clean.read().select("row_no", "batch_no")) == bag([(10, 0), (11, 0), (12, 1), (2, 2)])
+    assert bag(targets.rejected.read().select("row_no", "reject_reason")) == bag([(1, DUPLICATE)])
+
+
 def test_each_file_lands_once_whatever_its_name_or_age(spark, warehouse, runner, tmp_path):
     drop, landing = tmp_path / "drop", BatchTable(warehouse, records.LANDED)
     drop.mkdir()
