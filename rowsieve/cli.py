@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.catalog import named_queries
 from rowsieve.employees import schema
@@ -14,6 +14,7 @@ from rowsieve.functions.draws import DEFAULT_SEED
 from rowsieve.operators.constraints import ConstraintViolation
 from rowsieve.plans.files.audit import audit_files
 from rowsieve.plans.incremental.merging import upsert_export
+from rowsieve.plans.loading.capture import capture_dataset
 from rowsieve.plans.loading.job import EmptyExport, OnBreach, Targets, load_csv_folder, set_up_store
 from rowsieve.plans.reports.verification import preview, verify_tables
 from rowsieve.plans.synthetic.generator import dirty_export, invent_employees, new_ids
@@ -92,11 +93,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report on the loaded tables, and fail if a hire is in the future or an id repeats."""
-    store = _store(spark, options)
-    tables = (schema.CLEAN, schema.REJECTED)
-    if not all(store.has_table(spec.name) for spec in tables):
-        raise CommandFailed("Nothing has been loaded there.")
-    verification = verify_tables(*(store.table(spec).read() for spec in tables), options.as_of)
+    verification = verify_tables(*_loaded_rows(spark, options), options.as_of)
     for part, report in vars(verification).items():
         print(part)
         report.show(_SHOWN_ROWS, truncate=False)
@@ -128,6 +125,11 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     land_files(spark, options.input, _runner(warehouse, LANDED, options), BatchTable(warehouse, LANDED))
 
 
+def _capture(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save a CSV export and the loaded tables as a dataset for the named queries."""
+    capture_dataset(spark, options.input, *_loaded_rows(spark, options), options.output)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a dataset folder."""
     query = named_queries().get(options.query)
@@ -169,6 +171,14 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     return database
 
 
+def _loaded_rows(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    """Return the clean and the rejected rows, without creating a table."""
+    store, specs = _store(spark, options), (schema.CLEAN, schema.REJECTED)
+    if not all(store.has_table(spec.name) for spec in specs):
+        raise CommandFailed("Nothing has been loaded there.")
+    return [store.table(spec).read() for spec in specs]
+
+
 def _parser() -> argparse.ArgumentParser:
     dated, seeded, stored, keyed, watching = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day to treat as today")
@@ -212,6 +222,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_land, stored, watching).add_argument("input", help="the drop folder")
 
+    capture = add(_capture, stored)
+    capture.add_argument("input", help="a CSV file, or a folder whose files form one export")
+    capture.add_argument("output", help="the new dataset folder")
+
     run = add(_run, dated, seeded)
     run.add_argument("query", help="the query's name")
     run.add_argument("data", help="the dataset folder")

@@ -3,19 +3,26 @@
 The named queries take such a folder. The schemas are declared, so opening a table costs no job.
 """
 
+from collections.abc import Mapping
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsieve.employees.schema import CHANGES, FIELDS, REJECTED, STAGED, STORED
+from rowsieve.employees.schema import CHANGES, REJECTED, ROW_NO, STAGED, STORED, TEXT_FIELDS
+from rowsieve.operators.reshape import literal_frame
+from rowsieve.spec import Field, TableSpec
 
 # The day that the named queries treat as today unless they are given another.
 DEFAULT_AS_OF = date(2026, 1, 1)
 
-RAW_SCHEMA = "row_no bigint, source_system string, exported_at timestamp_ntz, " + ", ".join(
-    f"{name} string" for name in FIELDS
+_SOURCE_SYSTEM = Field("source_system", "string")
+RAW = TableSpec("employees_raw", (ROW_NO, _SOURCE_SYSTEM, Field("exported_at", "timestamp_ntz"), *TEXT_FIELDS))
+EXPORT_FILES = TableSpec(
+    "export_files",
+    (Field("file_id", "bigint"), _SOURCE_SYSTEM, Field("received_at", "timestamp_ntz"), Field("content", "string")),
 )
-EXPORT_FILES_SCHEMA = "file_id bigint, source_system string, received_at timestamp_ntz, content string"
+REJECT_ARCHIVE = REJECTED.extended("reject_archive")
+TABLES = (RAW, EXPORT_FILES, STORED, STAGED, CHANGES, REJECT_ARCHIVE)
 
 
 def start_of(day: date) -> datetime:
@@ -25,33 +32,44 @@ def start_of(day: date) -> datetime:
 
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest export as it landed: unchecked text records, numbered in order of arrival."""
-    return _read(spark, data_dir, "employees_raw", RAW_SCHEMA)
+    return _read(spark, data_dir, RAW)
 
 
 def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of delivered CSV files, one row per file."""
-    return _read(spark, data_dir, "export_files", EXPORT_FILES_SCHEMA)
+    return _read(spark, data_dir, EXPORT_FILES)
 
 
 def stored_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee table as earlier loads and edits left it."""
-    return _read(spark, data_dir, "employees_stored", STORED.schema)
+    return _read(spark, data_dir, STORED)
 
 
 def staged_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows that uploads offer for the employee table, before any constraint is checked."""
-    return _read(spark, data_dir, "employees_staged", STAGED.schema)
+    return _read(spark, data_dir, STAGED)
 
 
 def employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of upserts and deletes for the employee table, with late and repeated rows."""
-    return _read(spark, data_dir, "employee_changes", CHANGES.schema)
+    return _read(spark, data_dir, CHANGES)
 
 
 def reject_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that earlier loads refused."""
-    return _read(spark, data_dir, "reject_archive", REJECTED.schema)
+    return _read(spark, data_dir, REJECT_ARCHIVE)
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+def write_dataset(spark: SparkSession, data_dir: str, tables: Mapping[TableSpec, DataFrame]) -> None:
+    """Write a new dataset. Tables that aren't given are empty, and an existing one is never replaced."""
+    for spec in TABLES:
+        rows = spec.conform(tables[spec]) if spec in tables else literal_frame(spark, [], spec.schema)
+        rows.write.parquet(_path(data_dir, spec))
+
+
+def _read(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    return spark.read.schema(spec.schema).parquet(_path(data_dir, spec))
+
+
+def _path(data_dir: str, spec: TableSpec) -> str:
+    return f"{data_dir}/{spec.name}.parquet"

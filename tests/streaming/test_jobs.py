@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from rowsieve.employees.schema import CHANGES, STORED
 from rowsieve.employees.validation import DUPLICATE, INVALID_EMAIL
-from rowsieve.sources.dataset import RAW_SCHEMA
+from rowsieve.sources.dataset import RAW
 from rowsieve.sources.partitioned import BatchTable, KeyedTable
 from rowsieve.streaming import changes, records
 from rowsieve.streaming.backfill import backfill
@@ -58,10 +58,10 @@ def test_the_load_remembers_keys_through_a_stop_and_a_crash(spark, warehouse, de
     job = partial(records.start_loading, targets=targets, loaded_at=NOW)
     crashing = partial(job, targets=replace(targets, clean=CrashesAfterWriting(targets.clean)))
 
-    deliver(job, RAW_SCHEMA, record(1), record(2, email="bad"))
+    deliver(job, RAW.schema, record(1), record(2, email="bad"))
     with pytest.raises(StreamingQueryException, match="crashed"):
-        deliver(crashing, RAW_SCHEMA, record(3), record(4, employee_id="2"), record(5, hire_date="soon"))
-    last = deliver(job, RAW_SCHEMA, record(6, email="ANA5@example.com"), record(7))
+        deliver(crashing, RAW.schema, record(3), record(4, employee_id="2"), record(5, hire_date="soon"))
+    last = deliver(job, RAW.schema, record(6, email="ANA5@example.com"), record(7))
 
     assert bag(targets.clean.read().select("row_no", "full_name")) == bag((no, "Ana Ito") for no in (1, 3, 7))
     reasons = targets.rejected.read().select("row_no", "reject_reason")
@@ -75,7 +75,7 @@ def test_a_backfilled_load_carries_on_and_a_straggler_cant_claim_a_key_again(spa
     targets = records.set_up_stream_targets(warehouse)
     job = partial(records.start_loading, targets=targets, loaded_at=NOW)
     backfill(raw_frame(spark, map(record, (10, 11, 12))), "row_no", job, inbox, runner, deliveries=2)
-    deliver(job, RAW_SCHEMA, record(1, employee_id="11"), record(2))
+    deliver(job, RAW.schema, record(1, employee_id="11"), record(2))
     assert bag(targets.clean.read().select("row_no", "batch_no")) == bag([(10, 0), (11, 0), (12, 1), (2, 2)])
     assert bag(targets.rejected.read().select("row_no", "reject_reason")) == bag([(1, DUPLICATE)])
 
@@ -99,8 +99,8 @@ def test_a_late_record_updates_its_hour(warehouse, deliver):
     updates = BatchTable(warehouse, records.HOURLY_QUALITY)
     job = partial(records.start_quality_monitor, updates=updates, as_of=TODAY)
     january, december = datetime(2025, 1, 1, 9), datetime(2025, 12, 1, 9)
-    deliver(job, RAW_SCHEMA, record(1, exported_at=january), record(2, exported_at=december), record(3))
-    deliver(job, RAW_SCHEMA, record(4, exported_at=january.replace(minute=59), email="bad"))
+    deliver(job, RAW.schema, record(1, exported_at=january), record(2, exported_at=december), record(3))
+    deliver(job, RAW.schema, record(4, exported_at=january.replace(minute=59), email="bad"))
     hours = records.current_hourly_quality(updates)
     assert bag(hours) == bag([(None, january, 2, 0, 1, 0), (None, december, 1, 0, 0, 0)])
 

@@ -21,15 +21,6 @@ TODAY = date(2026, 1, 1)
 NOW = datetime(2026, 1, 1)
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-TABLE_SCHEMAS = {
-    "employees_raw": dataset.RAW_SCHEMA,
-    "export_files": dataset.EXPORT_FILES_SCHEMA,
-    "employees_stored": schema.STORED.schema,
-    "employees_staged": schema.STAGED.schema,
-    "employee_changes": schema.CHANGES.schema,
-    "reject_archive": schema.REJECTED.schema,
-}
-
 
 def record(row_no: int, **changes) -> dict:
     """A raw record that passes every rule unless it is changed."""
@@ -82,20 +73,20 @@ def frame(spark, rows, columns: str):
 
 
 def raw_frame(spark, records):
-    return frame(spark, records, dataset.RAW_SCHEMA)
+    return frame(spark, records, dataset.RAW.schema)
 
 
 def write_dataset(folder: Path, **tables) -> str:
     """Write a dataset folder. Tables that aren't given are empty."""
-    for name, columns in TABLE_SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), columns), folder / f"{name}.parquet")
+    for spec in dataset.TABLES:
+        pq.write_table(arrow_table(tables.get(spec.name, []), spec.schema), folder / f"{spec.name}.parquet")
     return str(folder)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for spec in dataset.TABLES:
+            connection.read_parquet(f"{data_dir}/{spec.name}.parquet").create_view(spec.name)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -90,6 +90,21 @@ def test_land(spark, tmp_path, in_warehouse):
     assert spark.read.parquet(str(tmp_path / "tables" / "employees_landed")).count() == 1
 
 
+def test_a_captured_load_can_be_examined_by_the_named_queries(spark, tmp_path, in_warehouse):
+    export, data_dir = tmp_path / "north.csv", str(tmp_path / "dataset")
+    export.write_text(",".join(FIELDS) + "\n7,a,b,a@x.test,2020-1-1\n07,c,d,c@x.test,2020-1-1\n8,e,f,e@,2020-1-1\n")
+    assert main(["load", str(export), *in_warehouse]) == 0
+    assert main(["capture", str(export), data_dir, *in_warehouse]) == 0
+    expected = {
+        "email_defect_breakdown": [("north.csv", "none", 2), ("north.csv", "no_domain", 1)],
+        "management_chains": [(7, "top", 7, 0)],
+        "reject_breakdown": [("Invalid email format", 1)],
+        "duplicate_ids": [],
+    }
+    for name, rows in expected.items():
+        assert bag(named_queries()[name](spark, data_dir)) == bag(rows)
+
+
 def test_run_and_list(spark, sample_dataset, tmp_path, capsys):
     assert main(["run", "preview_loaded_rows", sample_dataset, *AS_OF, "--output", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
