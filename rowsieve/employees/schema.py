@@ -22,7 +22,7 @@ FIELDS = (
 )
 
 # A record's place in the order of arrival, which decides who is first among duplicates.
-ROW_NO = Field("row_no", "bigint")
+ROW_NO = Field("row_no", "bigint", required=True, unique=True)
 
 # The cleaned employees: the typed fields, five derived columns and two audit times.
 CLEAN = TableSpec(
@@ -72,7 +72,7 @@ TRACED_REJECTED = REJECTED.extended(REJECTED.name, ROW_NO)
 
 # Records as they arrived, all text.
 TEXT_FIELDS = tuple(Field(name, "string") for name in FIELDS)
-UNDECIDED = TableSpec("employees_undecided", (ROW_NO, *TEXT_FIELDS))
+UNDECIDED = TableSpec("employees_undecided", (ROW_NO, *TEXT_FIELDS), key="row_no")
 
 # The typed fields without the derived columns, and the same with the audit times.
 TYPED = TableSpec("employees", CLEAN.pick(*FIELDS), key="employee_id")

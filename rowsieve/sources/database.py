@@ -15,17 +15,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.folders import full_uri
+from rowsieve.operators.joins import lookup
 from rowsieve.settings import runs_locally
 from rowsieve.sources.dialects import dialect_for
 from rowsieve.spec import TableSpec
-from rowsieve.workspace import new_folder
+from rowsieve.workspace import discarding_snapshots, new_folder, snapshot
 
 log = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.rowsieve.jdbc."
 DEFAULT_CONNECTIONS = 8
 _ROWS_PER_TRIP = 5_000
-_LOAD_ATTEMPTS = 2
 
 
 @dataclass(frozen=True)
@@ -78,6 +78,8 @@ class Database:
 
     def table(self, spec: TableSpec) -> DatabaseTable:
         """Open a table, creating it with its constraints and indexes if it is absent."""
+        if spec.key is None:
+            raise ValueError(f"{spec.name} needs a primary key, or a retried task could insert its rows twice.")
         if not self.has_table(spec.name):
             self.execute(*dialect_for(self.url).create_statements(spec))
         return DatabaseTable(self, spec)
@@ -151,32 +153,47 @@ class DatabaseTable:
         rows = self.database.spark.read.jdbc(self.database.url, self.name, predicates=ranges, properties=properties)
         return self.spec.conform(rows)
 
+    @discarding_snapshots()
     def replace(self, rows: DataFrame, loaded_at: datetime | None = None) -> None:
         """Empty the table and insert the rows. Its constraints, indexes and dependent views stay.
 
         Each task inserts in one transaction, so a lost task leaves nothing behind, unless it is lost just after its
-        commit. Its retry then runs into the primary key, and the load is started over.
+        commit. Its retry then runs into the primary key, and the load goes on with the keys that are still missing.
+        Rows that really repeat a key or a unique value fail the load, once going on gets no further.
         """
+        offered = self.spec.conform(rows, loaded_at)
+        # Spark's own overwrite would drop the table in any database that it doesn't know.
+        self.database.execute(f"TRUNCATE TABLE {self.name}")
+        collision, inserted = self._insert(offered), 0
+        while collision:
+            present = snapshot(self.read().select(self.spec.key), "inserted-keys")
+            if present.rows == offered.count():
+                return
+            if present.rows == inserted:
+                raise collision
+            log.warning("Rows collided in %s; going on from the %d that it holds", self.name, present.rows)
+            missing = lookup(offered, present, [self.spec.key], spread_by=None, how="left_anti")
+            # Even if this succeeds, the rows are counted again: a repeated key would look present and be passed over.
+            collision = self._insert(missing) or collision
+            inserted = present.rows
+
+    def _insert(self, rows: DataFrame) -> Py4JJavaError | None:
+        """Insert the rows. A collision with a key or unique value is returned, and any other error raised."""
         # The writer's own limit on connections would also squeeze all the work before the write into so few tasks.
-        writer = self.spec.conform(rows, loaded_at).repartition(self.database.connections).write.format("jdbc")
-        writer = writer.options(dbtable=self.name, batchsize=_ROWS_PER_TRIP, **self.database.options)
-        for attempt in range(1, _LOAD_ATTEMPTS + 1):
-            # Spark's own overwrite would drop the table in any database that it doesn't know.
-            self.database.execute(f"TRUNCATE TABLE {self.name}")
-            try:
-                return writer.save(mode="append")
-            except Py4JJavaError as error:
-                if attempt == _LOAD_ATTEMPTS or "duplicate key" not in str(error):
-                    raise
-                log.warning("Rows reached %s twice; loading it again", self.name)
+        writer = rows.repartition(self.database.connections).write.format("jdbc").mode("append")
+        try:
+            writer.save(dbtable=self.name, batchsize=_ROWS_PER_TRIP, **self.database.options)
+        except Py4JJavaError as error:
+            if "duplicate key" not in str(error):
+                raise
+            return error
+        return None
 
-    def _key_ranges(self) -> list[str] | None:
+    def _key_ranges(self) -> list[str]:
         """Cut the keys into equally full ranges by stepping through their index.
 
         Ids come in clusters, so ranges of equal width would leave most rows to one connection.
         """
-        if self.spec.key is None:
-            return None
         key = f'"{self.spec.key}"'
         step = self.database.number(f"SELECT COUNT(*) FROM {self.name}") // self.database.connections + 1
         ranges, rest = [], "1 = 1"

@@ -11,7 +11,7 @@ from rowsieve.employees.cleaning import enrich
 from rowsieve.employees.schema import CLEAN, REJECTED, TYPED
 from rowsieve.plans.reports.views import VIEWS
 from rowsieve.settings import overriding
-from rowsieve.sources.database import Database
+from rowsieve.sources.database import Database, DatabaseTable
 from rowsieve.sources.dialects import dialect_for
 from tests.support import TODAY, bag, employee, frame
 
@@ -41,17 +41,18 @@ def test_the_constraints_outlive_a_reload(spark, database, defect):
         table.replace(typed(spark, employee(1), employee(2, **defect)))
 
 
-def test_rows_committed_by_a_lost_task_make_the_load_start_over(spark, database, monkeypatch):
-    table, execute = database.table(REJECTED), Database.execute
-    committed_once = [f'INSERT INTO {table.name} ("reject_id") VALUES (1)']
+def test_the_load_goes_on_however_often_tasks_are_lost_after_their_commit(spark, database, monkeypatch):
+    rows, insert, losses = typed(spark, *map(employee, range(200))), DatabaseTable._insert, iter(range(3))
 
-    def execute_and_leave_a_row(self, *statements):
-        execute(self, *statements, *committed_once)
-        committed_once.clear()
+    def commit_a_row_before_it_is_retried(table, offered):
+        if next(losses, None) is not None:
+            insert(table, offered.limit(1))
+        return insert(table, offered)
 
-    monkeypatch.setattr(Database, "execute", execute_and_leave_a_row)
-    table.replace(frame(spark, [(1, "a"), (2, "b")], "reject_id bigint, raw_data string"))
-    assert bag(table.read().select("reject_id", "raw_data")) == bag([(1, "a"), (2, "b")])
+    monkeypatch.setattr(DatabaseTable, "_insert", commit_a_row_before_it_is_retried)
+    table = database.table(TYPED)
+    table.replace(rows)
+    assert bag(table.read()) == bag(rows)
 
 
 def test_reading_is_shared_evenly_among_connections_however_the_keys_lie(spark, database):
