@@ -14,7 +14,7 @@ from rowsieve.operators.joins import lookup
 from rowsieve.plans.loading.job import with_reject_id
 from rowsieve.sources.partitioned import KeyedTable
 from rowsieve.sources.store import Table
-from rowsieve.workspace import snapshot
+from rowsieve.workspace import discarding_snapshots, snapshot
 
 # Which of two changes to an employee is the later one.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -52,11 +52,12 @@ def one_per_id(employees: DataFrame) -> DataFrame:
     return earliest_per_key(employees.where(F.isnotnull("employee_id")), ["employee_id"], ["row_no"])
 
 
+@discarding_snapshots()
 def upsert_export(raw: DataFrame, table: KeyedTable, quarantine: Table, as_of: date, loaded_at: datetime) -> None:
     """Merge an export's clean records into the table, keeping employees whom it lacks, and quarantine its rejects."""
     with ready_to_write(judge_records(raw, as_of), as_of) as routes:
         _merge(one_per_id(routes.clean.select("row_no", *FIELDS)), table, wall_clock(loaded_at), F.lit(False))
-        quarantine.replace(with_reject_id(routes.rejected, raw.agg(F.min("row_no")).scalar()), loaded_at)
+        quarantine.replace(with_reject_id(routes.rejected, raw), loaded_at)
 
 
 def _merge(edits: DataFrame, table: KeyedTable, edited_at: Column, deleted: Column) -> list[int]:

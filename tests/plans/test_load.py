@@ -126,6 +126,12 @@ def test_reloading_only_the_quarantine_gives_the_rows_of_a_full_load(spark, ware
     assert bag(alone.read()) == bag(targets.rejected.read())
 
 
+def test_reject_ids_are_positive_whatever_the_row_numbers(spark, warehouse):
+    quarantine, numbers = warehouse.table(schema.TRACED_REJECTED), [-(2**63), 0, 2**63 - 1]
+    reload_quarantine(raw_frame(spark, [record(number, email=None) for number in numbers]), quarantine, TODAY, NOW)
+    assert bag(quarantine.read().select("reject_id", "row_no")) == bag(enumerate(numbers, start=1))
+
+
 def test_breaches_are_reported_and_remove_no_row(spark, warehouse, caplog):
     with caplog.at_level(logging.WARNING):
         report = load_employees(raw_frame(spark, BREACHING), set_up_store(warehouse), TODAY, NOW)
