@@ -11,7 +11,6 @@ best match among all employees exactly, with a fixed amount of work per record h
 """
 
 import math
-from collections.abc import Mapping
 from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,15 +19,16 @@ from pyspark.sql import functions as F
 from rowsieve.employees.cleaning import standardise
 from rowsieve.functions.text import fingerprint, fold
 from rowsieve.operators.joins import lookup
+from rowsieve.settings import shuffle_partitions
 from rowsieve.workspace import Snapshot, snapshot
 
 # Each comparison is at level 0 if it differs, and otherwise at the place of the last listed detail that agrees.
 # Postal code and address change together when someone moves, so they count as one piece of evidence.
 COMPARISONS = (["first_name"], ["last_name_sound", "last_name"], ["birth_date"], ["zip_code", "address"])
 
+_IDENTITY = ("id", "email", "name")
 _PAIRS_PER_DRAW = 1_000
 
-Levels = tuple[int, ...]
 Weights = list[list[float]]
 
 
@@ -36,7 +36,7 @@ def link_records(raw: DataFrame, stored: DataFrame, min_probability: float = 0.5
     """Return the likeliest stored ``employee_id`` for each ``row_no`` that probably is a stored employee.
 
     ``same_id``, ``same_email`` and ``same_name`` tell in which way the record differs from the stored row. Employees
-    who match equally well share their odds, and the lowest id stands for them.
+    who match in the same details share their odds, and the lowest id stands for them.
     """
     records, employees = _profiles(standardise(raw), "row_no"), _profiles(stored)
     identified = _identified_pairs(records.frame, employees.frame)
@@ -45,18 +45,17 @@ def link_records(raw: DataFrame, stored: DataFrame, min_probability: float = 0.5
     prior = math.log((identified.rows + 1) / (records.rows * employees.rows + 1))
     needed = math.log(min_probability / (1 - min_probability))
 
-    evidence = sum(F.coalesce(F.get(F.lit(by_level), level), F.lit(0)) for by_level, level in zip(weights, _levels()))
+    evidence = _evidence(weights, _levels())
     by_identifiers = identified.frame.select("record.row_no", "record.identity", "employee.identity", evidence)
     by_details = _matches_by_details(records.frame, employees.frame, weights, prior, needed)
     matches = by_identifiers.union(by_details).toDF("row_no", "record", "employee", "log_odds")
 
-    def same(part: str) -> Column:
-        return (F.col(f"record.{part}") == F.col(f"employee.{part}")).eqNullSafe(True).alias(f"same_{part}")
-
-    probability = (1 / (1 + F.exp(-F.col("log_odds")))).alias("match_probability")
-    link = F.struct(F.col("employee.id").alias("employee_id"), probability, same("id"), same("email"), same("name"))
-    best = F.min_by(link, F.struct(-F.col("log_odds"), "employee.id")).alias("link")
-    return matches.where(F.col("log_odds") >= needed).groupBy("row_no").agg(best).select("row_no", "link.*")
+    same = {f"same_{part}": F.col(f"record.{part}") == F.col(f"employee.{part}") for part in _IDENTITY}
+    link = {"employee_id": F.col("employee.id"), "match_probability": 1 / (1 + F.exp(-F.col("log_odds"))), **same}
+    # A trace of the id breaks ties the same way on every run. As one number, the rank needs no sort to aggregate by.
+    rank = F.col("log_odds") + F.hash("employee.id") * 1e-19
+    best = (F.max_by(value, rank).alias(name) for name, value in link.items())
+    return matches.where(F.col("log_odds") >= needed).groupBy("row_no").agg(*best).fillna(False)
 
 
 def _profiles(people: DataFrame, *keep: str) -> Snapshot:
@@ -73,7 +72,9 @@ def _profiles(people: DataFrame, *keep: str) -> Snapshot:
         fingerprint(["first_name", "last_name"]).alias("name"),
     )
     digests = (F.when(F.col(name) != "", F.xxhash64(name)).alias(name) for details in COMPARISONS for name in details)
-    return snapshot(normalised.select(*keep, identity.alias("identity"), *digests), "profiles")
+    profiles = normalised.select(*keep, identity.alias("identity"), *digests)
+    # Each of these short rows later turns into many keys, so they get more tasks than their size would.
+    return snapshot(profiles.repartition(shuffle_partitions(people.sparkSession)), "profiles")
 
 
 def _identified_pairs(records: DataFrame, employees: DataFrame) -> Snapshot:
@@ -99,6 +100,11 @@ def _levels() -> list[Column]:
     return [level(details) for details in COMPARISONS]
 
 
+def _evidence(weights: Weights, levels: list[Column]) -> Column:
+    """The summed weights of the comparisons at these levels. A null level says nothing either way."""
+    return sum(F.coalesce(F.get(F.lit(by_level), level), F.lit(0)) for by_level, level in zip(weights, levels))
+
+
 def _learn_weights(identified: Snapshot) -> Weights:
     """Return, per comparison and level, the log of how much likelier it is for one person than for two."""
     lot = F.xxhash64("record.row_no")
@@ -125,35 +131,29 @@ def _matches_by_details(
     records: DataFrame, employees: DataFrame, weights: Weights, prior: float, needed: float
 ) -> DataFrame:
     """Return ``row_no``, both identities and the log odds for each convincing combination that an employee shares."""
-    keys = _convincing_keys(weights, needed - prior)
-    held = employees.select("identity", F.explode(F.array(*keys.values())).alias("key")).where(F.isnotnull("key"))
-    firsts = (F.min_by(f"identity.{part}", "identity.id").alias(part) for part in ("id", "email", "name"))
-    holders = held.groupBy("key").agg(*firsts, F.count("*").alias("holders"))
+    combinations = _convincing_levels(weights, needed - prior)
+    firsts = (F.min_by(f"identity.{part}", "identity.id").alias(part) for part in _IDENTITY)
+    holders = _with_keys(employees, combinations).groupBy("key").agg(*firsts, F.count("*").alias("holders"))
 
     # A comparison that isn't part of the combination counts against it, unless the record has nothing to compare.
-    penalties = [
-        F.when(F.coalesce(*details).isNull(), 0.0).otherwise(by_level[0])
-        for details, by_level in zip(COMPARISONS, weights)
-    ]
+    levels = [F.when(F.coalesce(*details).isNotNull(), F.col("levels")[no]) for no, details in enumerate(COMPARISONS)]
+    offers = _with_keys(records, combinations).withColumn("log_odds", _evidence(weights, levels) + prior)
+    matched = lookup(offers.where(F.col("log_odds") >= needed), holders, ["key"], spread_by="row_no", how="inner")
+    return matched.select("row_no", "identity", F.struct(*_IDENTITY), F.col("log_odds") - F.log("holders"))
 
-    def offer(levels: Levels, key: Column) -> Column:
-        terms = (by_level[level] if level else penalty for level, by_level, penalty in zip(levels, weights, penalties))
-        return F.struct(key.alias("key"), F.lit(prior + sum(terms)).alias("log_odds"))
-
-    offers = records.select("row_no", "identity", F.inline(F.array(*(offer(*item) for item in keys.items()))))
-    convincing = offers.where(F.isnotnull("key") & (F.col("log_odds") >= needed))
-    matched = lookup(convincing, holders, ["key"], spread_by="row_no", how="inner")
-    return matched.select("row_no", "identity", F.struct("id", "email", "name"), F.col("log_odds") - F.log("holders"))
 
+def _convincing_levels(weights: Weights, needed: float) -> list[list[int]]:
+    """List the combinations of levels that can give the evidence needed. Full agreement is always among them."""
+    *partial, full = map(list, product(*(range(len(by_level)) for by_level in weights)))
+    enough = [levels for levels in partial if sum(max(w[level], 0) for w, level in zip(weights, levels)) >= needed]
+    return [*enough, full]
 
-def _convincing_keys(weights: Weights, needed: float) -> Mapping[Levels, Column]:
-    """Return a digest of the agreeing details for each set of levels that can give the evidence needed.
 
-    Full agreement is always among them.
-    """
-    *partial, full = product(*(range(len(by_level)) for by_level in weights))
-    enough = [levels for levels in partial if sum(max(w[level], 0) for w, level in zip(weights, levels)) >= needed]
-    return {
-        levels: fingerprint([details[level - 1] for details, level in zip(COMPARISONS, levels) if level])
-        for levels in (*enough, full)
+def _with_keys(profiles: DataFrame, combinations: list[list[int]]) -> DataFrame:
+    """Repeat each profile for each combination of ``levels`` whose details it has, with their digest as ``key``."""
+    agreeing = {
+        f"_agreeing_{no}": F.get(F.array(F.lit(0), *details), F.col("levels")[no])
+        for no, details in enumerate(COMPARISONS)
     }
+    repeated = profiles.withColumn("levels", F.explode(F.lit(combinations))).withColumns(agreeing)
+    return repeated.dropna(subset=list(agreeing)).withColumn("key", F.xxhash64("levels", *agreeing))

@@ -23,29 +23,34 @@ CHARACTERS_PER_TYPO = 3
 
 def mend_records(raw: DataFrame) -> DataFrame:
     """Return all raw records, with the emails and hire dates replaced that can be made valid."""
-    tidied = raw.withColumn("_email", F.regexp_replace("email", r"(?U)\A\s+|(?<!\s)\s++\z|(?<=@)@+", ""))
-    located = lookup(tidied, _lost_at_signs(tidied), ["row_no"], spread_by=None)
-    email = F.coalesce(F.overlay("_email", F.lit("@"), "_at", 0), "_email")
-    mended = {
-        "email": F.when(wholly_matches(email, EMAIL_PATTERN), email).otherwise(F.col("email")),
-        "hire_date": F.coalesce(_date_in_other_format(F.col("hire_date")).cast("string"), "hire_date"),
-    }
-    return located.withColumns(mended).select(raw.columns)
+    valid_email = wholly_matches(F.col("email"), EMAIL_PATTERN)
+    tidy_email = F.regexp_replace("email", r"(?U)\A\s+|(?<!\s)\s++\z|(?<=@)@+", "")
+    domains = raw.withColumn("email", tidy_email).where(valid_email).select(F.lower(text_after("email", "@")))
+    defective = raw.where(~valid_email | parse_date("hire_date").isNull())
+    suspects = snapshot(defective.select("row_no", tidy_email.alias("email"), "hire_date"), "suspects").frame
+
+    located = suspects.join(_lost_at_signs(suspects, domains.toDF("domain").distinct()), "row_no", "left")
+    guessed = located.withColumn("email", F.coalesce(F.overlay("email", F.lit("@"), "at", 0), "email"))
+    repairs = guessed.select(
+        "row_no",
+        F.when(valid_email, F.col("email")).alias("mended_email"),
+        _date_in_other_format(F.col("hire_date")).cast("string").alias("mended_hire_date"),
+    )
+    mended = {name: F.coalesce(f"mended_{name}", name) for name in ("email", "hire_date")}
+    return lookup(raw, repairs, ["row_no"], spread_by=None).withColumns(mended).select(raw.columns)
 
 
-def _lost_at_signs(records: DataFrame) -> DataFrame:
-    """Find where addresses lost their ``@``: before their longest ending that valid addresses have as their domain."""
-    email = F.col("_email")
-    valid = records.where(wholly_matches(email, EMAIL_PATTERN))
-    domains = valid.select(F.lower(text_after(email, "@")).alias("domain")).distinct()
+def _lost_at_signs(records: DataFrame, domains: DataFrame) -> DataFrame:
+    """Find the place ``at`` which addresses lost their ``@``: before their longest ending that is a known domain."""
+    email = F.col("email")
     places = F.sequence(F.greatest(F.length(email) - LONGEST_DOMAIN + 1, F.lit(2)), F.length(email))
     endings = (
         records.where(~email.contains("@") & (F.length(email) > 1))
-        .withColumn("_at", F.explode(places))
-        .select("row_no", "_at", F.lower(F.substr(email, "_at")).alias("domain"))
+        .withColumn("at", F.explode(places))
+        .select("row_no", "at", F.lower(F.substr(email, "at")).alias("domain"))
     )
     known = lookup(endings, domains, ["domain"], spread_by="row_no", how="left_semi")
-    return known.groupBy("row_no").agg(F.min("_at").alias("_at"))
+    return known.groupBy("row_no").agg(F.min("at").alias("at"))
 
 
 def _date_in_other_format(text: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rowsieve.settings import overriding
 from rowsieve.sources.partitioned import BatchTable, DividedTable, KeyedTable
 from rowsieve.sources.warehouse import Warehouse
 from rowsieve.spec import Field, TableSpec
@@ -87,6 +88,15 @@ def test_divisions_keep_odd_values_apart_and_untouched_files_stay(spark, warehou
     assert len(files_before & bag(table.read().select(F.input_file_name()))) == len(values) - 2
 
 
+def test_a_dominant_division_is_written_by_many_tasks_and_a_small_one_by_one(spark, warehouse):
+    rows = spark.range(200_000, numPartitions=8).withColumn("text", F.when(F.col("id") % 1_000 > 0, "dominant"))
+    table = DividedTable(warehouse, NOTES, "text")
+    with overriding(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.replace_divisions(rows)
+    files = bag(table.read().select("text", F.input_file_name()).distinct().select("text"))
+    assert files == {("dominant",): 8, (None,): 1}
+
+
 def test_replacing_a_keyed_table_empties_buckets_that_get_no_rows(spark, warehouse):
     table = KeyedTable(warehouse, NOTES)
     table.replace(spark.range(100))
