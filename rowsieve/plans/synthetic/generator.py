@@ -84,7 +84,8 @@ def dirty_export(employees: DataFrame, as_of: date, seed: int = DEFAULT_SEED) ->
     A copy shares the defects of its original, because all draws but those for the order follow the employee's id.
     """
     draws = Draws("employee_id", seed)
-    records = defects.corrupt_text(defects.add_copies(defects.blank_values(employees, draws), draws), draws, as_of)
-    keyed = records.withColumn("record", F.struct("employee_id", "is_copy"))
-    shuffled = with_random_position(keyed, "row_no", Draws("record", seed))
-    return shuffled.select("row_no", *(F.col(name).cast("string") for name in FIELDS))
+    records = defects.add_copies(employees, draws).withColumn("record", F.struct("employee_id", "is_copy"))
+    shuffled = with_random_position(records, "row_no", Draws("record", seed))
+    # In one stage with inventing the employees, the defects would make a method too long for the JVM to compile.
+    dirty = defects.corrupt_text(defects.blank_values(shuffled, draws), draws, as_of)
+    return dirty.select("row_no", *(F.col(name).cast("string") for name in FIELDS))
