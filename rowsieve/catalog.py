@@ -1,4 +1,4 @@
-"""The named queries, found by looking through the ``queries`` module of every topic."""
+"""The named queries on employee data, found by looking through the ``queries`` module of every topic."""
 
 import importlib
 import inspect
@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import rowsieve
+from rowsieve import plans, streaming
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Return every named query by its name. Each takes a session and a dataset folder."""
+    topics = [topic.name for topic in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
     found = {}
-    for package in pkgutil.walk_packages(rowsieve.__path__, "rowsieve."):
-        if package.name.endswith(".queries"):
-            functions = inspect.getmembers(importlib.import_module(package.name), inspect.isfunction)
-            found |= {name: f for name, f in functions if f.__module__ == package.name and not name.startswith("_")}
+    for module in (f"{topic}.queries" for topic in [*topics, streaming.__name__]):
+        functions = inspect.getmembers(importlib.import_module(module), inspect.isfunction)
+        found |= {name: f for name, f in functions if f.__module__ == module and not name.startswith("_")}
     return found
