@@ -6,10 +6,10 @@ outlive any executor, and measures them on the way, so that later steps can choo
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark import StorageLevel
@@ -61,6 +61,10 @@ class Snapshot:
     metrics: dict[str, Any]
     _folder: str
 
+    def select(self, *columns: Column | str) -> "Snapshot":
+        """Pick and rename columns without writing them again. The measured size remains as an upper bound."""
+        return replace(self, frame=self.frame.select(*columns))
+
     def discard(self) -> None:
         """Remove the files that :func:`snapshot` wrote, once nothing will read them again."""
         file_system, path = locate(self.frame.sparkSession, self._folder)
@@ -89,12 +93,22 @@ def snapshot(frame: DataFrame, label: str, **metrics: Column) -> Snapshot:
 
 
 @contextmanager
-def discarding_snapshots() -> Iterator[None]:
-    """Remove the snapshots made within the block when it ends. No DataFrame built there may be read afterwards."""
+def discarding_snapshots() -> Iterator[Callable[[Snapshot], Snapshot]]:
+    """Remove the snapshots made within the block when it ends. No DataFrame built on them may be read afterwards.
+
+    The block gets a function that spares a snapshot, by handing it on to the enclosing block if there is one.
+    """
     made: list[Snapshot] = []
+    enclosing = _to_discard.get([])
+
+    def spare(result: Snapshot) -> Snapshot:
+        made[:] = [written for written in made if written is not result]
+        enclosing.append(result)
+        return result
+
     token = _to_discard.set(made)
     try:
-        yield
+        yield spare
     finally:
         _to_discard.reset(token)
         for written in made:
