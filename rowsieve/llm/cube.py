@@ -1,7 +1,7 @@
 """The cube method, which rounds inclusion probabilities to 0 or 1 while keeping the totals that they promise.
 
-See Deville and Tillé, "Efficient balanced sampling: the cube method" (Biometrika 2004), and Chauvet and Tillé, "A fast
-algorithm for balanced sampling" (Computational Statistics 2006). The totals here are the units' number and their size.
+The totals here are the units' number and their size. See Deville and Tillé, "Efficient balanced sampling: the cube
+method" (Biometrika 2004), and Chauvet and Tillé, "A fast algorithm for balanced sampling" (2006).
 """
 
 import numpy as np

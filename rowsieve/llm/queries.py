@@ -2,14 +2,17 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.llm.corpus import read_table
 from rowsieve.llm.decontamination import with_contamination
+from rowsieve.llm.html_extraction import extract_main_text
+from rowsieve.llm.jaccard_join import similarity_classes
 from rowsieve.llm.mixing import plan_mix, repeating_weights
 from rowsieve.llm.pseudo_likelihood import with_pseudo_likelihood
 from rowsieve.llm.quality import with_quality
+from rowsieve.llm.secret_scan import BASE_RULES, with_secrets
 from rowsieve.llm.token_counts import with_token_counts
 
 # The weights that the sources get in turn, in the order of their names.
@@ -17,6 +20,11 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each document is to be good prose, and tell whether to keep it."""
     return with_quality(read_table(spark, data_dir, "documents")).select("doc_id", "quality", "keep")
@@ -28,6 +36,11 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of exact and near copies, and the number of documents that it is similar to."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of each document is benchmark text, where it stands, and which items it comes from."""
     found = with_contamination(
@@ -51,3 +64,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     report = plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS)).report()
     return report.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's secrets as ``kind:start:end``, with counts and a digest of the three commonest kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return with_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
