@@ -15,20 +15,27 @@ from rowsieve.operators.constraints import ConstraintViolation
 from rowsieve.plans.files.audit import audit_files
 from rowsieve.plans.incremental.merging import upsert_export
 from rowsieve.plans.loading.capture import capture_dataset
-from rowsieve.plans.loading.job import EmptyExport, OnBreach, Targets, load_csv_folder, set_up_store
+from rowsieve.plans.loading.job import (
+    CsvExport,
+    EmptyExport,
+    Headers,
+    IncompleteExport,
+    OnBreach,
+    Targets,
+    load_csv_export,
+    set_up_store,
+)
 from rowsieve.plans.reports.verification import preview, verify_tables
 from rowsieve.plans.synthetic.generator import dirty_export, invent_employees, new_ids
-from rowsieve.settings import ANY_FILE_AGE
-from rowsieve.sources.csv_files import read_csv, with_arrival_order, write_csv
-from rowsieve.sources.csv_pieces import read_pieces
+from rowsieve.sources.csv_files import write_csv
+from rowsieve.sources.csv_pieces import list_files, read_pieces
 from rowsieve.sources.database import SETTING_PREFIX, Database
-from rowsieve.sources.partitioned import DEFAULT_BUCKETS, BatchTable, KeyedTable
+from rowsieve.sources.partitioned import BatchTable
 from rowsieve.sources.store import Store
-from rowsieve.sources.warehouse import Warehouse
-from rowsieve.spec import TableSpec
-from rowsieve.streaming.changes import LiveDepartmentReport, start_merging
+from rowsieve.sources.warehouse import CatalogTable, ParquetTable, Warehouse
+from rowsieve.streaming.changes import publish_live_report, start_merging
 from rowsieve.streaming.records import LANDED, land_files
-from rowsieve.streaming.runner import StreamRunner
+from rowsieve.streaming.runner import StreamRunner, arriving_rows
 from rowsieve.workspace import discarding_snapshots
 
 log = logging.getLogger("rowsieve")
@@ -52,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with discarding_snapshots():
             options.command(spark, options)
-    except (CommandFailed, ConstraintViolation, EmptyExport, FileExistsError) as failure:
+    except (CommandFailed, ConstraintViolation, EmptyExport, IncompleteExport, FileExistsError) as failure:
         log.error("%s", failure)
         return 1
     finally:
@@ -71,9 +78,9 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the CSV files with an unusual header or with short or long records."""
-    findings = audit_files(read_pieces(spark, options.input), "file_path", schema.FIELDS)
+    findings = audit_files(read_pieces(list_files(spark, options.input)), "file_path", schema.FIELDS)
     faulty = findings.where("NOT header_ok OR short_records > 0 OR long_records > 0")
-    faulty.orderBy("file_path").show(_SHOWN_ROWS, truncate=False)
+    _deliver(faulty.orderBy("file_path"), options.output)
 
 
 def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,7 +94,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     if not store.has_table(schema.CLEAN.name):
         set_up_store(store)
     targets = Targets(store.table(schema.CLEAN), store.table(schema.REJECTED), store.table(schema.UNDECIDED))
-    load_csv_folder(spark, options.input, targets, options.as_of, datetime.now(), OnBreach(options.on_breach))
+    load_csv_export(spark, _export(options), targets, options.as_of, datetime.now(), OnBreach(options.on_breach))
     preview(targets.clean.read(), 5).show(truncate=False)
 
 
@@ -96,33 +103,39 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
     verification = verify_tables(*_loaded_rows(spark, options), options.as_of)
     for part, report in vars(verification).items():
         print(part)
-        report.show(_SHOWN_ROWS, truncate=False)
+        _deliver(report, options.output and f"{options.output}/{part}")
     summary = verification.summary.first()
     if summary.future_hires or summary.repeated_ids:
         raise CommandFailed(f"Found {summary.future_hires} future hires and {summary.repeated_ids} repeated ids.")
 
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the clean records of a CSV export into the stored employees, keeping those whom it lacks."""
+    """Merge a CSV export into the loaded tables, keeping the employees whom it lacks and the earlier rejects."""
     warehouse = _warehouse(spark, options)
-    raw = with_arrival_order(read_csv(spark, options.input, schema.FIELDS), "row_no")
-    employees = KeyedTable(warehouse, schema.STORED, options.buckets)
+    raw = _export(options).read(spark)
+    employees = _open_for_merging(warehouse)
     upsert_export(raw, employees, warehouse.table(schema.REJECTED), options.as_of, datetime.now())
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Apply each new Parquet file of changes to the stored employees, keeping their department report current."""
+    """Apply each new Parquet file of changes to the loaded employees, keeping their department report current."""
     warehouse = _warehouse(spark, options)
-    report = LiveDepartmentReport(warehouse, KeyedTable(warehouse, schema.STORED, options.buckets))
-    changes = spark.readStream.schema(schema.CHANGES.schema).options(**ANY_FILE_AGE).parquet(options.input)
-    start_merging(changes, _runner(warehouse, schema.STORED, options), report).awaitTermination()
-    report.read().orderBy("department").show(_SHOWN_ROWS, truncate=False)
+    employees = _open_for_merging(warehouse)
+    report = publish_live_report(warehouse, employees)
+    changes = arriving_rows(spark, options.input, schema.CHANGES.schema)
+    start_merging(changes, _runner(employees, options), employees).awaitTermination()
+    _deliver(spark.table(report).orderBy("department"), options.output)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Work the pending edits of upsert and follow into the employee table's own files."""
+    _warehouse(spark, options).table(schema.CLEAN).compact()
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the records of each new CSV file in a drop folder to the landing table, exactly once."""
-    warehouse = _warehouse(spark, options)
-    land_files(spark, options.input, _runner(warehouse, LANDED, options), BatchTable(warehouse, LANDED))
+    landing = BatchTable(_warehouse(spark, options), LANDED)
+    land_files(spark, options.input, _runner(landing, options), landing)
 
 
 def _capture(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -138,10 +151,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     given = {"as_of": options.as_of, "seed": options.seed}
     accepted = inspect.signature(query).parameters
     result = query(spark, options.data, **{name: value for name, value in given.items() if name in accepted})
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(_SHOWN_ROWS)
+    _deliver(result, options.output)
 
 
 def _list() -> int:
@@ -151,15 +161,38 @@ def _list() -> int:
     return 0
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    """Write a whole result to a new Parquet folder, or show its first rows and say so if there are more."""
+    if output:
+        result.write.parquet(output)
+        return
+    first_rows = result.limit(_SHOWN_ROWS + 1).toArrow()
+    result.sparkSession.createDataFrame(first_rows[:_SHOWN_ROWS], result.schema).show(_SHOWN_ROWS, truncate=False)
+    if len(first_rows) > _SHOWN_ROWS:
+        print("There are more rows. Give --output to get them all.")
+
+
+def _export(options: argparse.Namespace) -> CsvExport:
+    return CsvExport(options.input, Headers(options.headers), keep_extra_columns=options.keep_extra_columns)
+
+
+def _open_for_merging(store: Store) -> ParquetTable:
+    """Open the employee table, and let the report views see its edits."""
+    employees = store.table(schema.CLEAN)
+    employees.edits()
+    set_up_store(store)
+    return employees
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if not options.warehouse:
         raise CommandFailed("This command works on Parquet tables only, so it needs --warehouse.")
     return Warehouse(spark, options.warehouse, options.namespace)
 
 
-def _runner(warehouse: Warehouse, target: TableSpec, options: argparse.Namespace) -> StreamRunner:
+def _runner(target: CatalogTable, options: argparse.Namespace) -> StreamRunner:
     """A stream's progress only makes sense for the table that it has written, so the two are kept together."""
-    return StreamRunner(f"{warehouse.folder}/{target.name}_progress", options.every)
+    return StreamRunner(f"{target.location}_progress", options.every)
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
@@ -180,12 +213,20 @@ def _loaded_rows(spark: SparkSession, options: argparse.Namespace) -> list[DataF
 
 
 def _parser() -> argparse.ArgumentParser:
-    dated, seeded, stored, keyed, watching = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    dated, seeded, stored, exported, reporting, watching = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day to treat as today")
     seeded.add_argument("--seed", type=int, default=DEFAULT_SEED, help="fixes all random choices")
     stored.add_argument("--warehouse", help="a folder of Parquet tables to use instead of the configured database")
     stored.add_argument("--namespace", default="rowsieve", help="the warehouse's name in Spark's catalog")
-    keyed.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for a new table: about one per gigabyte")
+    exported.add_argument("input", help="a CSV file, or a folder whose files form one export")
+    exported.add_argument(
+        "--headers",
+        choices=[demand.value for demand in Headers],
+        default=Headers.USABLE.value,
+        help="refuse the export unless some file has the critical columns (usable) or all have every field (complete)",
+    )
+    exported.add_argument("--keep-extra-columns", action="store_true", help="quarantine rejects with all their columns")
+    reporting.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     watching.add_argument("--every", help="keep watching at this interval, such as '5 minutes', instead of stopping")
 
     parser = argparse.ArgumentParser(prog="rowsieve", description="Validate, clean and load employee records.")
@@ -201,12 +242,11 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("output", help="a new folder, or one with an earlier export to replace")
     generate.add_argument("--employees", type=int, default=1_200, help="one in 24 of them is written twice")
 
-    add(_audit).add_argument("input", help="a CSV file or a folder of them")
+    add(_audit, reporting).add_argument("input", help="a CSV file or a folder of them")
 
     add(_setup, stored)
 
-    load = add(_load, stored, dated)
-    load.add_argument("input", help="a CSV file, or a folder whose files form one export")
+    load = add(_load, exported, stored, dated)
     load.add_argument(
         "--on-breach",
         choices=[policy.value for policy in OnBreach],
@@ -214,11 +254,13 @@ def _parser() -> argparse.ArgumentParser:
         help="what to do about clean records that break a table constraint",
     )
 
-    add(_verify, stored, dated)
+    add(_verify, stored, dated, reporting)
+
+    add(_upsert, exported, stored, dated)
 
-    add(_upsert, stored, keyed, dated).add_argument("input", help="a CSV file, or a folder whose files form one export")
+    add(_follow, stored, watching, reporting).add_argument("input", help="the folder that the change feed reaches")
 
-    add(_follow, stored, keyed, watching).add_argument("input", help="the folder that the change feed is delivered to")
+    add(_compact, stored)
 
     add(_land, stored, watching).add_argument("input", help="the drop folder")
 
@@ -226,10 +268,9 @@ def _parser() -> argparse.ArgumentParser:
     capture.add_argument("input", help="a CSV file, or a folder whose files form one export")
     capture.add_argument("output", help="the new dataset folder")
 
-    run = add(_run, dated, seeded)
+    run = add(_run, dated, seeded, reporting)
     run.add_argument("query", help="the query's name")
     run.add_argument("data", help="the dataset folder")
-    run.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
 
     add(_list)
     return parser

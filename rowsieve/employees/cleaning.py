@@ -73,11 +73,14 @@ def clean_employees(raw: DataFrame, as_of: date) -> DataFrame:
 def ready_to_write(judged: DataFrame, as_of: date) -> Iterator[Routes]:
     """Route judged records so that several writes share one computation of them.
 
-    The clean ones are standardised and enriched. The others stay as they were delivered.
+    The clean ones are standardised and enriched, also among the ``outcomes``. The others stay as they were delivered.
+    Records that bring a ``raw_data`` of their own keep it.
     """
     passed = F.col("outcome") == CLEAN
-    delivered = F.when(~passed, F.struct(*FIELDS)).alias("delivered")
+    own_text = ["raw_data"] if "raw_data" in judged.columns else []
+    delivered = F.when(~passed, F.struct(*FIELDS, *own_text)).alias("delivered")
     split = judged.select("row_no", "outcome", delivered, *(F.when(passed, F.col(name)).alias(name) for name in FIELDS))
     with cached(enrich(standardise(split), as_of)) as prepared:
-        routes = route(prepared.select("row_no", "outcome", "delivered.*"), FIELDS)
-        yield replace(routes, clean=prepared.where(passed).drop("delivered"))
+        routes = route(prepared.select("row_no", "outcome", "delivered.*"), own_text or FIELDS)
+        outcomes = prepared.drop("delivered")
+        yield replace(routes, clean=outcomes.where(passed), outcomes=outcomes)

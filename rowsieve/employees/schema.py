@@ -48,7 +48,7 @@ CLEAN = TableSpec(
         Field("age", "int"),
         Field("tenure_years", "decimal(3,1)"),
         Field("status", "string", max_length=20, default="Active"),
-        Field("created_at", "timestamp_ntz", stamped=True),
+        Field("created_at", "timestamp_ntz", stamped=True, set_once=True),
         Field("updated_at", "timestamp_ntz", stamped=True),
     ),
     key="employee_id",

@@ -1,5 +1,6 @@
 """Looking at folders on whichever file system their path names."""
 
+import re
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -28,3 +29,8 @@ def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """Yield the name of each file or folder at a path, which may have wildcards."""
     file_system, path = locate(spark, pattern)
     return (status.getPath().getName() for status in file_system.globStatus(path) or ())
+
+
+def without_wildcards(path: str) -> str:
+    """Escape a path so that Spark and Hadoop take it literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -10,30 +10,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_RUN = r'(?>"[^"]*(?:"|\z))'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_AT_FIELD_START = rf"(?:(?<![^,\n])|(?<={_BYTE_ORDER_MARK}))"
-_RECORD = rf'(?!{_BYTE_ORDER_MARK})(?>[^"\r\n]+|{_AT_FIELD_START}{_QUOTED_RUN}++|"|\r(?!\n|\z))++'
+_RECORD = rf'(?>[^"\r\n]+|(?<![^,\n]){_QUOTED_RUN}++|"|\r(?!\n|\z))++'
 _FIELD_AFTER_COMMA = rf",({_QUOTED_RUN}*+[^,]*)"
 
 
-def split_records(content: Column | str) -> Column:
-    """The records of a file, header included, without line ends. Empty lines and a byte order mark are skipped."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+def as_lines(content: Column) -> Column:
+    """A file's text as it is when its lines are read and joined: without a byte order mark or a last line feed."""
+    starts_marked = content.startswith("\N{ZERO WIDTH NO-BREAK SPACE}").cast("int")
+    return F.substr(content, starts_marked + 1, F.length(content) - starts_marked - content.endswith("\n").cast("int"))
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record as written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+def split_records(lines: Column | str) -> Column:
+    """The records in some lines, header included, without line ends. Empty lines are skipped."""
+    return F.regexp_extract_all(lines, F.lit(_RECORD), 0)
+
+
+def first_record(lines: Column | str) -> Column:
+    """The first of :func:`split_records`, or null."""
+    return F.regexp_substr(lines, F.lit(_RECORD))
 
 
-def header_names(header: Column) -> Column:
-    """The unquoted names in a header record."""
+def rest_of_record(lines: Column | str) -> Column:
+    """For lines that start inside a quoted value, their text up to the line feed that ends its record."""
+    return F.substr(F.regexp_substr(F.concat(F.lit('"'), lines), F.lit(rf"{_RECORD}\r?")), F.lit(2))
+
+
+def split_fields(record: Column) -> Column:
+    """The unquoted fields of a record. A field with broken quoting stays as it was written."""
 
-    def unquote(name: Column) -> Column:
-        inner = F.replace(F.substr(name, F.lit(2), F.length(name) - 2), F.lit('""'), F.lit('"'))
-        return F.when(name.like('"%"'), inner).otherwise(name)
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
 
-    return F.transform(split_fields(header), unquote)
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(as_written, unquote)).otherwise(F.split(record, ","))
 
 
 def field_places(names: Column, columns: Sequence[str]) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.functions.csv_text import header_names, split_fields
+from rowsieve.functions.csv_text import split_fields
 
 
 def audit_files(pieces: DataFrame, file: str, columns: Sequence[str]) -> DataFrame:
@@ -13,7 +13,7 @@ def audit_files(pieces: DataFrame, file: str, columns: Sequence[str]) -> DataFra
 
     A record is short or long against its own file's header.
     """
-    names = F.coalesce(header_names(F.col("header")), F.array().cast("array<string>"))
+    names = F.coalesce(split_fields(F.col("header")), F.array().cast("array<string>"))
     expected = F.lit(list(columns))
     header_checks = {
         "missing_columns": F.size(F.array_except(expected, "names")),

@@ -1,4 +1,4 @@
-"""Merging exports and change feeds into the stored employee table. Repeating a merge changes nothing."""
+"""Merging exports and change feeds into an employee table. Repeating a merge changes nothing."""
 
 from datetime import date, datetime
 
@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.employees.cleaning import ready_to_write
-from rowsieve.employees.schema import FIELDS
 from rowsieve.employees.validation import judge_records
 from rowsieve.functions.dates import wall_clock
 from rowsieve.operators.changes import earliest_per_key, latest_per_key
 from rowsieve.operators.joins import lookup
 from rowsieve.plans.loading.job import with_reject_id
-from rowsieve.sources.partitioned import KeyedTable
-from rowsieve.sources.store import Table
+from rowsieve.sources.warehouse import ParquetTable
 from rowsieve.workspace import discarding_snapshots, snapshot
 
 # Which of two changes to an employee is the later one.
@@ -30,9 +28,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, ["employee_id"], CHANGE_ORDER)
 
 
-def apply_changes(latest: DataFrame, table: KeyedTable) -> list[int]:
-    """Apply at most one change per employee, and return the buckets of the table that were rewritten."""
-    return _merge(latest, table, F.col("changed_at"), is_delete())
+def apply_changes(latest: DataFrame, table: ParquetTable) -> None:
+    """Apply at most one change per employee."""
+    _merge(latest, table, F.col("changed_at"), is_delete())
 
 
 def email_conflicts(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -53,13 +51,26 @@ def one_per_id(employees: DataFrame) -> DataFrame:
 
 
 @discarding_snapshots()
-def upsert_export(raw: DataFrame, table: KeyedTable, quarantine: Table, as_of: date, loaded_at: datetime) -> None:
-    """Merge an export's clean records into the table, keeping employees whom it lacks, and quarantine its rejects."""
+def upsert_export(
+    raw: DataFrame, table: ParquetTable, quarantine: ParquetTable, as_of: date, loaded_at: datetime
+) -> None:
+    """Merge an export's clean records into the table and add its rejects to the quarantine. Neither loses a row."""
     with ready_to_write(judge_records(raw, as_of), as_of) as routes:
-        _merge(one_per_id(routes.clean.select("row_no", *FIELDS)), table, wall_clock(loaded_at), F.lit(False))
-        quarantine.replace(with_reject_id(routes.rejected, raw), loaded_at)
+        wanted = (name for name in routes.clean.columns if name in table.spec.columns)
+        _merge(one_per_id(routes.clean.select("row_no", *wanted)), table, wall_clock(loaded_at), F.lit(False))
+        _add_rejects(with_reject_id(routes.rejected, raw), quarantine, loaded_at)
 
 
-def _merge(edits: DataFrame, table: KeyedTable, edited_at: Column, deleted: Column) -> list[int]:
-    stamped = edits.withColumns({"created_at": edited_at, "updated_at": edited_at})
-    return table.merge(stamped, deleted, keep=["created_at"])
+def _add_rejects(rejected: DataFrame, quarantine: ParquetTable, loaded_at: datetime) -> None:
+    """Append the rejects under ids above all earlier ones, but not those that a run at this time already wrote."""
+    earlier, content = quarantine.read(), ["raw_data", "reject_reason"]
+    highest_id = earlier.agg(F.max("reject_id")).first()[0]
+    if highest_id is not None:
+        written = earlier.where(F.col("rejected_at") == wall_clock(loaded_at)).select(content).distinct()
+        rejected = lookup(rejected, written, content, spread_by="reject_id", how="left_anti")
+        rejected = rejected.withColumn("reject_id", F.col("reject_id") + max(highest_id, 0))
+    quarantine.append(rejected, loaded_at)
+
+
+def _merge(edits: DataFrame, table: ParquetTable, edited_at: Column, deleted: Column) -> None:
+    table.merge(edits.withColumns({"created_at": edited_at, "updated_at": edited_at}), deleted)

@@ -13,7 +13,7 @@ from rowsieve.plans.incremental.history import HISTORY, employee_versions, headc
 from rowsieve.plans.incremental.merging import apply_changes, email_conflicts, latest_changes, one_per_id, upsert_export
 from rowsieve.sources import dataset
 from rowsieve.sources.dataset import DEFAULT_AS_OF, start_of
-from rowsieve.sources.partitioned import DividedTable, KeyedTable
+from rowsieve.sources.partitioned import DividedTable
 from rowsieve.sources.warehouse import Warehouse
 from rowsieve.spec import Field
 
@@ -35,14 +35,14 @@ def reload_diff(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF)
 def upsert_clean_export(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Merge the cleaned export into the stored table, keeping creation times and employees whom it lacks."""
     warehouse = Warehouse.scratch(spark)
-    table = KeyedTable.holding(dataset.stored_employees(spark, data_dir), warehouse, STORED)
+    table = warehouse.table_holding(dataset.stored_employees(spark, data_dir), STORED)
     upsert_export(dataset.raw_export(spark, data_dir), table, warehouse.table(REJECTED), as_of, start_of(as_of))
     return table.read().select("employee_id", "email", "hire_date", "salary", "created_at", "updated_at")
 
 
 def merge_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed of upserts and deletes to the stored table and return the table."""
-    table = KeyedTable.holding(dataset.stored_employees(spark, data_dir), Warehouse.scratch(spark), STORED)
+    table = Warehouse.scratch(spark).table_holding(dataset.stored_employees(spark, data_dir), STORED)
     apply_changes(latest_changes(dataset.employee_changes(spark, data_dir)), table)
     return table.read()
 

@@ -12,9 +12,11 @@ from rowsieve.operators import rules
 from rowsieve.operators.constraints import count_violations
 from rowsieve.operators.reshape import literal_frame
 from rowsieve.plans.loading.job import (
+    CsvExport,
+    Headers,
     OnBreach,
     Targets,
-    load_csv_folder,
+    load_csv_export,
     load_employees,
     reload_quarantine,
     set_up_store,
@@ -38,11 +40,9 @@ def clean_and_load(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
 
 def clean_and_load_csv(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Load all archived CSV files as one export, in order of delivery, and return the clean employees as stored."""
-    folder = new_folder(spark, "exports")
-    restore_files(dataset.export_files(spark, data_dir), folder)
+    export = _restored(dataset.export_files(spark, data_dir), headers=Headers.ANY, allow_empty=True)
     targets = set_up_store(Warehouse.scratch(spark))
-    by_delivery = file_id_in("file_path")
-    load_csv_folder(spark, folder, targets, as_of, start_of(as_of), file_order=by_delivery, allow_empty=True)
+    load_csv_export(spark, export, targets, as_of, start_of(as_of))
     return targets.clean.read().drop("created_at", "updated_at")
 
 
@@ -143,6 +143,13 @@ def undecided_records(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     return table.read().select("row_no", "employee_id", "email", "hire_date")
 
 
+def _restored(archive: DataFrame, **options: Headers | bool) -> CsvExport:
+    """Lay archived files out in a new folder, as one export in their order of delivery."""
+    folder = new_folder(archive.sparkSession, "exports")
+    restore_files(archive, folder)
+    return CsvExport(folder, file_order=file_id_in("file_path"), **options)
+
+
 def _trial_tables(spark: SparkSession, *specs: TableSpec) -> list[DatabaseTable]:
     """Open tables beside the real ones in the configured database. Without one, an embedded database stands in."""
     database = Database.from_settings(spark) or Database.embedded(spark)

@@ -1,21 +1,22 @@
 """Folders of headed CSV files.
 
 Senders reorder, add and omit columns. Spark's CSV source applies one layout to a whole folder and would silently
-shift such columns, so files are cut into records here, lined up by their own header, and then parsed by Spark.
+shift such columns, so files are cut into records and fields here, and each is bound by its own header.
 """
 
 import re
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.folders import names_matching
-from rowsieve.functions.csv_text import field_places, header_names, split_fields
+from rowsieve.folders import names_matching, without_wildcards
+from rowsieve.functions.csv_text import field_places, split_fields
 from rowsieve.operators.joins import lookup
-from rowsieve.operators.ordering import with_running_total
+from rowsieve.operators.reshape import literal_frame
 from rowsieve.settings import ANY_FILE_AGE
-from rowsieve.sources.csv_pieces import read_pieces
+from rowsieve.sources.csv_pieces import list_files, read_pieces
 from rowsieve.workspace import snapshot
 
 FILES_PER_BATCH = 10_000
@@ -33,25 +34,35 @@ def read_csv(spark: SparkSession, paths: str | list[str], columns: Sequence[str]
     ``paths`` names files or folders, which are searched at any depth. Fields bind by exact header name. Empty and
     absent fields are null, unknown and surplus ones are dropped, and spaces and quoted line breaks are kept.
     """
-    return parse_pieces(read_pieces(spark, paths), columns)
+    return parse_pieces(read_pieces(list_files(spark, paths)), columns)
 
 
-def parse_pieces(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Parse the records of each piece. Only those under an unusual header are taken apart and lined up first."""
-    named = pieces.withColumn("names", header_names(F.col("header")))
-    places = F.when(F.col("names") != F.lit(list(columns)), field_places(F.col("names"), columns))
+def parse_pieces(pieces: DataFrame, columns: Sequence[str], with_values: bool = False) -> DataFrame:
+    """Parse the records of each piece.
+
+    ``with_values`` adds ``values``: the record's non-empty fields under all names of its own header, known or not, in
+    that order. Names that start with an underscore mark a sender's working columns and are left out.
+    """
+    named = pieces.withColumn("names", split_fields(F.col("header")))
+    is_public = F.transform("names", lambda name: ~name.startswith("_"))
+    placed = named.withColumns({"places": field_places(F.col("names"), columns), "is_public": is_public})
     # The inner variant of posexplode would add a filter for empty arrays, which splits every text a second time.
-    records = named.withColumn("places", places).select(
-        "file_path", "places", "records_before", F.posexplode_outer("records").alias("index", "record")
-    )
+    records = placed.select("*", F.posexplode_outer("records").alias("index", "record"))
     body = records.withColumn("record_no", F.col("records_before") + F.col("index")).where(F.col("record_no") > 0)
 
-    drifted = F.col("places").isNotNull()
-    body = body.withColumn("fields", F.when(drifted, split_fields(F.col("record"))))
-    picked = (F.expr(f"coalesce(get(fields, places[{index}]), '')") for index in range(len(columns)))
-    lined_up = F.when(drifted, F.concat_ws(",", *picked)).otherwise(F.col("record"))
-    row = F.from_csv(lined_up, _text_schema(columns), _QUOTING)
-    return body.withColumn("row", row).select("file_path", "record_no", "row.*")
+    picked = [F.expr(f"nullif(get(fields, places[{index}]), '')").alias(name) for index, name in enumerate(columns)]
+    if with_values:
+        picked.append(F.filter("fields", lambda field, at: F.get("is_public", at) & (field != "")).alias("values"))
+    return body.withColumn("fields", split_fields(F.col("record"))).select("file_path", "record_no", *picked)
+
+
+def missing_columns(files: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Return the columns that the header of each listed file lacks. The result is no larger than the listing."""
+    names = F.coalesce(split_fields(F.col("header")), F.array())
+    headers = read_pieces(files).where(F.col("records_before") == 0)
+    lacking = dict(headers.select("file_path", F.array_except(F.lit(list(columns)), names)).collect())
+    # Spark reads no row of an empty file, so those are only in the listing.
+    return {path.replace(":///", ":/", 1): list(columns) for path in files.inputFiles()} | lacking
 
 
 def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -62,7 +73,7 @@ def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = FILE
 
 def read_listed_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read one batch of :func:`arriving_files`, which bounds the number of paths, with :func:`read_csv`."""
-    paths = [_without_wildcards(row.path) for row in files.collect()]
+    paths = [without_wildcards(row.path) for row in files.collect()]
     return read_csv(files.sparkSession, paths, columns)
 
 
@@ -74,11 +85,14 @@ def with_arrival_order(records: DataFrame, name: str, file_order: Column | None
     landed in the shared folder, where later steps read just the columns they need.
     """
     landed = snapshot(records, "landed").frame
-    files = landed.groupBy("file_path").agg(F.count("*").alias("_records"))
-    order = [_natural_order("file_path") if file_order is None else file_order, F.col("file_path")]
-    totals = with_running_total(files, "_records_through", F.col("_records"), order)
-    position = F.col("_records_through") - F.col("_records") + F.col("record_no")
-    return lookup(landed, totals, ["file_path"], spread_by="record_no").select(*landed.columns, position.alias(name))
+    order = _natural_order("file_path") if file_order is None else file_order
+    # One count per file is less than the listing of the files, which this process holds anyway.
+    files = landed.groupBy("file_path").count().withColumn("order", order).toArrow()
+    files = files.sort_by([("order", "ascending"), ("file_path", "ascending")]).to_pydict()
+    starts = zip(files["file_path"], accumulate(files["count"], initial=0))
+    offsets = literal_frame(records.sparkSession, starts, "file_path string, _records_before bigint").coalesce(1)
+    position = (F.col("_records_before") + F.col("record_no")).alias(name)
+    return lookup(landed, offsets, ["file_path"], spread_by="record_no").select(*landed.columns, position)
 
 
 def write_csv(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
@@ -86,7 +100,7 @@ def write_csv(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
 
     They replace an earlier export in the folder. A folder that holds anything else is refused.
     """
-    present = list(names_matching(rows.sparkSession, f"{_without_wildcards(folder)}/*"))
+    present = list(names_matching(rows.sparkSession, f"{without_wildcards(folder)}/*"))
     for name in present:
         if not _EXPORT_FILE.fullmatch(name):
             raise FileExistsError(f"{folder} holds {name}, which isn't part of an export.")
@@ -110,10 +124,6 @@ def read_written_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -
     return spark.read.csv(folder, schema, header=True, enforceSchema=False, multiLine=True, lineSep="\n", **_QUOTING)
 
 
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def _text_schema(columns: Sequence[str]) -> str:
     return ", ".join(f"`{name}` string" for name in columns)
 

@@ -3,20 +3,23 @@
 Spark reads a multi-line CSV file in a single task, because a task that starts in the middle can't know whether it is
 inside a quoted value. Here a large file is read as plain lines and gathered into chunks, and each chunk is tried both
 ways. A few figures per chunk are then enough to work out how each one really starts. A chunk that starts inside a
-value is joined to the one before it.
+value hands the rest of that record back to the chunk in which it began.
+
+The same bytes give the same records, or the same refusal, whether or not they are read in chunks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowsieve.functions.csv_text import split_records
+from rowsieve.folders import without_wildcards
+from rowsieve.functions.csv_text import as_lines, first_record, rest_of_record, split_records
 from rowsieve.settings import heap_per_task, listing_defaults, preferring
 
-# A prime, so that records which all have the same number of lines don't straddle every chunk's end.
-LINES_PER_CHUNK = 251
+LINES_PER_CHUNK = 250
+# A longer record fails the read. It is nearly always a quote that wasn't closed and took in the records after it.
+MAX_RECORD_BYTES = 16 * 1024 * 1024
 
 _COMPRESSED_FILE = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
-_ASSUMED_COMPRESSION = 16
 # Reading a file whole takes about 16 times its size in heap, and a row can't be larger than 2 GB.
 _HEAP_PER_FILE_BYTE = 32
 _LARGEST_WHOLE_FILE = 512 * 1024 * 1024
@@ -25,33 +28,46 @@ _CHUNK = ["chunk", *_BLOCK]
 _PROBE = "."
 
 
+def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """List the files at some paths, and in the folders there at any depth, for :func:`read_pieces`."""
+    with preferring(spark, listing_defaults(spark)):
+        return spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+
+
 def read_pieces(
-    spark: SparkSession,
-    paths: str | list[str],
-    small_file_bytes: int | None = None,
-    lines_per_chunk: int = LINES_PER_CHUNK,
+    files: DataFrame, small_file_bytes: int | None = None, lines_per_chunk: int = LINES_PER_CHUNK
 ) -> DataFrame:
     """Return pieces as ``file_path``, their ``records``, the file's ``header`` and the number of ``records_before``.
 
     The header counts as a record and is part of the first piece. A small file is one piece and needs no shuffle.
-    Unless ``small_file_bytes`` is given, a file is small if a task can comfortably hold it.
+    Unless ``small_file_bytes`` is given, a file is small if it isn't compressed and a task can comfortably hold it.
     """
+    spark = files.sparkSession
     if small_file_bytes is None:
         small_file_bytes = min(heap_per_task(spark) // _HEAP_PER_FILE_BYTE, _LARGEST_WHOLE_FILE)
-    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_FILE), _ASSUMED_COMPRESSION).otherwise(1)
-    is_small = F.col("_metadata.file_size") * growth <= small_file_bytes
-    with preferring(spark, listing_defaults(spark)):
-        small_files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(is_small)
-        large_files = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-
-    pieces = as_single_pieces(small_files.select("_metadata.file_path", "value"), "value")
-    return pieces if large_files.isEmpty() else pieces.unionByName(_pieces_from_lines(large_files, lines_per_chunk))
+    is_large = (F.col("_metadata.file_size") > small_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED_FILE)
+    small_files = files.where(~is_large).select("_metadata.file_path", F.col("content").cast("string"))
+    pieces = as_single_pieces(small_files, "content")
+    # These paths come out of the listing, which this process holds anyway.
+    if large_files := [without_wildcards(row.path) for row in files.where(is_large).select("path").collect()]:
+        return pieces.unionByName(_pieces_from_lines(spark.read.text(large_files, lineSep="\n"), lines_per_chunk))
+    return pieces
 
 
 def as_single_pieces(files: DataFrame, content: str) -> DataFrame:
-    """Make one piece of each row, whose column ``content`` holds a whole file."""
-    split = files.withColumn("records", split_records(content)).drop(content)
-    return split.withColumns({"header": F.get("records", 0), "records_before": F.lit(0).cast("bigint")})
+    """Make one piece of each row, whose column ``content`` holds a whole file and whose first column names it."""
+    lines = as_lines(F.col(content))
+    piece = {"records": _checked_records(lines, files.columns[0]), "header": first_record(lines)}
+    return files.withColumns({**piece, "records_before": F.lit(0).cast("bigint")}).drop(content)
+
+
+def _checked_records(lines: Column, file: str) -> Column:
+    return F.transform(split_records(lines), lambda record: _unless_too_long(F.octet_length(record), file, record))
+
+
+def _unless_too_long(record_bytes: Column, file: str, value: Column) -> Column:
+    refusal = F.format_string(f"A record of %s has over {MAX_RECORD_BYTES} bytes. Is a quote left open?", file)
+    return F.when(record_bytes > MAX_RECORD_BYTES, F.raise_error(refusal)).otherwise(value)
 
 
 def _pieces_from_lines(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
@@ -62,14 +78,24 @@ def _pieces_from_lines(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("text"),
     )
-    # With a key that can't be null the join adds no filter, so both uses of the chunks share one scan and shuffle.
+    # With a key that can't be null the joins add no filter, so all uses of the chunks share one scan and shuffle.
     chunk = F.expr(f"coalesce(line_no div {lines_per_chunk}, 0)")
     chunks = numbered.withColumn("chunk", chunk).groupBy(_CHUNK).agg(_joined("line_no"))
-    placed = chunks.join(_place_chunks(_tried_both_ways(chunks)).hint("shuffle_hash"), _CHUNK)
-    pieces = placed.groupBy("file_path", "piece").agg(
-        F.max("header").alias("header"), F.min("records_before").alias("records_before"), _joined("block", "chunk")
-    )
-    return pieces.select("file_path", split_records("text").alias("records"), "header", "records_before")
+    places = _place_chunks(_tried_both_ways(chunks))
+
+    def joined_into_pieces(some_places: DataFrame, *carried: str) -> DataFrame:
+        placed = chunks.join(some_places.hint("shuffle_hash"), _CHUNK)
+        placed = placed.withColumn("handed_back", F.when(F.col("starts_inside"), rest_of_record("text")))
+        own = F.when(F.col("begins_piece"), F.substr("text", F.coalesce(F.length("handed_back"), F.lit(0)) + 1))
+        halves = F.stack(F.lit(2), "pieces_before", "handed_back", F.col("pieces_before") + 1, own)
+        parts = placed.select(*_CHUNK, *carried, halves.alias("piece", "text")).where(F.isnotnull("text"))
+        firsts = (F.min(name).alias(name) for name in carried)
+        return parts.groupBy("file_path", "piece").agg(*firsts, _joined("block", "chunk"))
+
+    first_pieces = joined_into_pieces(places.where(F.col("pieces_before") <= 1)).where(F.col("piece") == 1)
+    headers = first_pieces.select("file_path", first_record("text").alias("header"))
+    pieces = joined_into_pieces(places.join(headers, "file_path"), "header", "records_before")
+    return pieces.withColumn("records", _checked_records(F.col("text"), "file_path")).drop("piece", "text")
 
 
 def _joined(*order: str) -> Column:
@@ -89,15 +115,20 @@ def _tried_both_ways(chunks: DataFrame) -> DataFrame:
     def outcome(records: str, continued: int) -> Column:
         ends_outside = F.element_at(records, -1) == _PROBE
         begun = F.size(records) - ends_outside.cast("int") - continued
-        return _outcome(begun, F.lit(1 - continued), F.when(begun > 0, F.get(records, continued)), ~ends_outside)
+        return _outcome(begun, (begun > 0).cast("int"), ~ends_outside)
 
-    return split.select(*_CHUNK, outcome("outside", 0).alias("if_outside"), outcome("inside", 1).alias("if_inside"))
+    continued_bytes = F.octet_length(F.get("inside", 0)) - len(f'"\n{_PROBE}')
+    return split.select(
+        *_CHUNK,
+        outcome("outside", 0).alias("if_outside"),
+        outcome("inside", 1).alias("if_inside"),
+        continued_bytes.alias("continued_bytes"),
+    )
 
 
-def _outcome(records: Column, pieces: Column, first_record: Column, ends_inside: Column) -> Column:
-    """How many records and pieces begin in a stretch of text, the first such record, and how the stretch ends."""
-    fields = {"records": records, "pieces": pieces, "first_record": first_record, "ends_inside": ends_inside}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _outcome(records: Column, pieces: Column, ends_inside: Column) -> Column:
+    """How many records and pieces begin in a stretch of text, and how the stretch ends."""
+    return F.struct(records.alias("records"), pieces.alias("pieces"), ends_inside.alias("ends_inside"))
 
 
 def _in_sequence(stretches: DataFrame, order: WindowSpec, first_starts_inside: Column) -> DataFrame:
@@ -120,7 +151,7 @@ def _in_sequence(stretches: DataFrame, order: WindowSpec, first_starts_inside: C
 
 
 def _place_chunks(tried: DataFrame) -> DataFrame:
-    """Give each chunk its ``piece``, the ``records_before`` it and its file's ``header``.
+    """Tell how each chunk starts, whether a piece begins in it, and how many records and pieces began before it.
 
     The chunks of a block are followed for either start of the block, which describes the block both ways in turn.
     Only the blocks then have to be followed through the whole file.
@@ -131,9 +162,7 @@ def _place_chunks(tried: DataFrame) -> DataFrame:
 
     def block_outcome(starts_inside: bool) -> Column:
         actual, chunk = (F.when(F.col("block_inside") == starts_inside, F.col(name)) for name in ("actual", "chunk"))
-        first_record = F.min_by(actual["first_record"], F.when(actual["records"] > 0, chunk))
-        ends_inside = F.max_by(actual["ends_inside"], chunk)
-        return _outcome(F.sum(actual["records"]), F.sum(actual["pieces"]), first_record, ends_inside)
+        return _outcome(F.sum(actual["records"]), F.sum(actual["pieces"]), F.max_by(actual["ends_inside"], chunk))
 
     described = chunks.groupBy(_BLOCK).agg(
         block_outcome(False).alias("if_outside"), block_outcome(True).alias("if_inside")
@@ -143,15 +172,12 @@ def _place_chunks(tried: DataFrame) -> DataFrame:
         *_BLOCK,
         F.col("starts_inside").alias("block_inside"),
         F.struct("records_before", "pieces_before").alias("offsets"),
-        F.first("actual.first_record", ignorenulls=True).over(in_file).alias("header"),
     )
 
-    records_before = F.col("offsets.records_before") + F.col("records_before")
-    header_is_cut = F.col("starts_inside") & (records_before == 1)
-    refusal = F.raise_error(F.concat(F.lit("The header must fit on one line in "), "file_path"))
-    return chunks.join(blocks, [*_BLOCK, "block_inside"]).select(
-        *_CHUNK,
-        (F.col("offsets.pieces_before") + F.col("pieces_before") + F.col("actual.pieces")).alias("piece"),
-        records_before.alias("records_before"),
-        F.when(header_is_cut, refusal).otherwise(F.col("header")).alias("header"),
-    )
+    in_whole_file = {name: F.col(f"offsets.{name}") + F.col(name) for name in ("records_before", "pieces_before")}
+    placed = chunks.join(blocks, [*_BLOCK, "block_inside"]).withColumns(in_whole_file)
+    # A record is refused by these figures alone, before any task gathers its text.
+    one_record = Window.partitionBy("file_path", "pieces_before")
+    record_bytes = F.sum(F.when(F.col("starts_inside"), F.col("continued_bytes"))).over(one_record)
+    starts_inside = _unless_too_long(record_bytes, "file_path", F.col("starts_inside")).alias("starts_inside")
+    return placed.select(*_CHUNK, *in_whole_file, starts_inside, (F.col("actual.pieces") > 0).alias("begins_piece"))

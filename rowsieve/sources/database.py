@@ -9,10 +9,12 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowsieve.folders import full_uri
 from rowsieve.operators.joins import lookup
@@ -26,6 +28,10 @@ log = logging.getLogger(__name__)
 SETTING_PREFIX = "spark.rowsieve.jdbc."
 DEFAULT_CONNECTIONS = 8
 _ROWS_PER_TRIP = 5_000
+_SAMPLED_KEYS_PER_CONNECTION = 200
+_UNIQUE_VIOLATION = "23505"
+# The days that Java's calendar skips, and that JDBC's own date type would therefore move.
+_CALENDAR_GAP = ("1582-10-05", "1582-10-14")
 
 
 @dataclass(frozen=True)
@@ -74,7 +80,8 @@ class Database:
     def options(self) -> dict[str, str]:
         """The options that Spark's JDBC source needs to reach this database."""
         connector = self._connector().getClass().getName()
-        return {"url": self.url, "driver": connector, "preferTimestampNTZ": "true", **self.login}
+        properties = {**dialect_for(self.url).connection_properties, **self.login}
+        return {"url": self.url, "driver": connector, "preferTimestampNTZ": "true", **properties}
 
     def table(self, spec: TableSpec) -> DatabaseTable:
         """Open a table, creating it with its constraints and indexes if it is absent."""
@@ -149,10 +156,17 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """Return the rows that the table holds now, fetched over several connections by ranges of its key."""
         properties = {**self.database.options, "fetchsize": str(_ROWS_PER_TRIP)}
-        ranges = self._key_ranges()
-        rows = self.database.spark.read.jdbc(self.database.url, self.name, predicates=ranges, properties=properties)
+        dates = self._date_columns()
+        columns = (f'CAST("{c}" AS VARCHAR(20)) AS "{c}"' if c in dates else f'"{c}"' for c in self.spec.columns)
+        source = f"(SELECT {', '.join(columns)} FROM {self.name}) AS source_rows"
+        reader = self.database.spark.read
+        rows = reader.jdbc(self.database.url, source, predicates=self._key_ranges(), properties=properties)
         return self.spec.conform(rows)
 
+    def count(self) -> int:
+        """Return the number of rows, as the database counts them."""
+        return self.database.number(f"SELECT COUNT(*) FROM {self.name}")
+
     @discarding_snapshots()
     def replace(self, rows: DataFrame, loaded_at: datetime | None = None) -> None:
         """Empty the table and insert the rows. Its constraints, indexes and dependent views stay.
@@ -179,28 +193,48 @@ class DatabaseTable:
 
     def _insert(self, rows: DataFrame) -> Py4JJavaError | None:
         """Insert the rows. A collision with a key or unique value is returned, and any other error raised."""
-        # The writer's own limit on connections would also squeeze all the work before the write into so few tasks.
-        writer = rows.repartition(self.database.connections).write.format("jdbc").mode("append")
+        in_gap = (F.when(F.col(name).between(*_CALENDAR_GAP), name) for name in self._date_columns())
+        gaps = F.concat_ws(",", *in_gap)
         try:
-            writer.save(dbtable=self.name, batchsize=_ROWS_PER_TRIP, **self.database.options)
+            # Dates in the gap travel as text. Null can't, so there is a write for each set of such columns that occurs.
+            for (names,) in rows.select(gaps.alias("names")).where("names <> ''").distinct().collect():
+                as_text = {name: F.col(name).cast("string") for name in names.split(",")}
+                self._write(rows.where(gaps == names).withColumns(as_text))
+            self._write(rows.where(gaps == ""))
         except Py4JJavaError as error:
-            if "duplicate key" not in str(error):
+            if _UNIQUE_VIOLATION not in self._sql_states(error.java_exception):
                 raise
             return error
         return None
 
+    def _write(self, rows: DataFrame) -> None:
+        # The writer's own limit on connections would also squeeze all the work before the write into so few tasks.
+        writer = rows.repartition(self.database.connections).write.format("jdbc").mode("append")
+        writer.save(dbtable=self.name, batchsize=_ROWS_PER_TRIP, **self.database.options)
+
+    def _sql_states(self, error: JavaObject | None) -> Iterator[str]:
+        sql_error = self.database.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
+        while error is not None:
+            if sql_error.isInstance(error):
+                yield error.getSQLState()
+            error = error.getCause()
+
+    def _date_columns(self) -> list[str]:
+        return [column.name for column in self.spec.fields if column.type == "date"]
+
     def _key_ranges(self) -> list[str]:
-        """Cut the keys into equally full ranges by stepping through their index.
+        """Cut the keys into about equally full ranges, at the quantiles of a small sample that the database draws.
 
         Ids come in clusters, so ranges of equal width would leave most rows to one connection.
         """
-        key = f'"{self.spec.key}"'
-        step = self.database.number(f"SELECT COUNT(*) FROM {self.name}") // self.database.connections + 1
-        ranges, rest = [], "1 = 1"
-        while True:
-            later = f"SELECT {key} FROM {self.name} WHERE {rest} ORDER BY {key} OFFSET {step} ROWS"
-            cut = self.database.number(f"{later} FETCH NEXT 1 ROW ONLY")
-            if cut is None:
-                return [*ranges, rest]
-            ranges.append(f"{rest} AND {key} < {cut}")
-            rest = f"{key} >= {cut}"
+        database, key = self.database, f'"{self.spec.key}"'
+        share = min(1.0, _SAMPLED_KEYS_PER_CONNECTION * database.connections / max(1, self.count()))
+        query = f"SELECT {key} FROM {dialect_for(database.url).sample_of(self.name, share)}"
+        drawn = database.spark.read.load(format="jdbc", query=query, **database.options)
+        sample = sorted(value for (value,) in drawn.collect())
+        step = len(sample) // database.connections + 1
+        cuts = sample[step::step]
+        if not cuts:
+            return ["1 = 1"]
+        inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        return [f"{key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"]

@@ -1,58 +1,15 @@
-"""Parquet tables that change a part at a time: by batch, by the value of a column, or by key."""
+"""Parquet tables that change a part at a time: by batch, or by the value of a column."""
 
-from __future__ import annotations
-
-import math
-from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.folders import names_matching
-from rowsieve.settings import shuffle_partitions
 from rowsieve.sources.warehouse import CatalogTable, Warehouse
 from rowsieve.spec import Field, TableSpec
-from rowsieve.workspace import discarding_snapshots, snapshot
-
-DEFAULT_BUCKETS = 8
-ROWS_PER_BUCKET = 10_000_000
-
-_BUCKET_PREFIX = "bucket_of_"
-
-
-class PartitionedTable(CatalogTable):
-    """A table whose partitions are replaced one by one.
-
-    New files take the place of the old ones only when the write commits. So a write that fails before leaves the
-    table as it was, and the new rows may be computed from the table itself.
-    """
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec, partition: Field):
-        super().__init__(warehouse, spec, partition)
-        self.partition = partition.name
 
-    def replace_partitions(
-        self, rows: DataFrame, partition: Column, loaded_at: datetime | None = None, covering: Collection[int] = ()
-    ) -> None:
-        """Replace the partitions that the rows fall into. Those in ``covering`` that get no row are emptied."""
-        # Rebalancing gathers small partitions into few files and still splits a dominant one over many tasks.
-        self._overwrite(self._placed(rows, partition, loaded_at).hint("rebalance", self.partition), covering)
-
-    def _placed(self, rows: DataFrame, partition: Column, loaded_at: datetime | None) -> DataFrame:
-        return rows.select(*self.spec.values_from(rows, loaded_at), partition.alias(self.partition))
-
-    def _overwrite(self, placed: DataFrame, covering: Collection[int] = ()) -> None:
-        if not covering:
-            return self._insert(placed, overwrite=True)
-        written = Observation()
-        self._insert(placed.observe(written, F.collect_set(self.partition).alias("partitions")), overwrite=True)
-        no_rows = f"SELECT {', '.join('NULL' for _ in self.spec.fields)} WHERE false"
-        for emptied in set(covering) - set(written.get["partitions"]):
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({self.partition} = {emptied}) {no_rows}")
-
-
-class BatchTable(PartitionedTable):
+class BatchTable(CatalogTable):
     """A table that grows batch by batch. Writing a batch again replaces it, so a stream may safely repeat one.
 
     Batch numbers come from a stream's saved progress, so a table belongs to one stream and its progress folder.
@@ -63,10 +20,10 @@ class BatchTable(PartitionedTable):
 
     def write_batch(self, rows: DataFrame, batch_no: int, loaded_at: datetime | None = None) -> None:
         """Add the rows of one batch."""
-        self._overwrite(self._placed(rows, F.lit(batch_no), loaded_at))
+        self._insert(self._placed(rows, F.lit(batch_no), loaded_at), overwrite=True)
 
 
-class DividedTable(PartitionedTable):
+class DividedTable(CatalogTable):
     """A table with one partition per value of a text column, so that some values can be reloaded on their own.
 
     Partitioning on the column itself would merge null with the empty string, and values that differ in case on some
@@ -81,64 +38,5 @@ class DividedTable(PartitionedTable):
         """Replace the partitions of the values that occur in ``rows`` and leave all others untouched."""
         stub = F.regexp_extract(F.lower(self._column), "[a-z0-9]{1,24}", 0)
         partition = F.coalesce(F.concat(stub, F.lit("-"), F.sha2(self._column, 224)), F.lit("none"))
-        self.replace_partitions(rows, partition, loaded_at)
-
-
-class KeyedTable(PartitionedTable):
-    """A table spread over partitions by a hash of its key, so that a merge rewrites only the buckets it touches.
-
-    Choose ``buckets`` for about a gigabyte each. The number is part of the partitions' names, and a table that
-    already has rows keeps its own.
-    """
-
-    def __init__(self, warehouse: Warehouse, spec: TableSpec, buckets: int = DEFAULT_BUCKETS):
-        existing = next(names_matching(warehouse.spark, f"{warehouse.folder}/{spec.name}/{_BUCKET_PREFIX}*"), None)
-        self.buckets = int(existing.removeprefix(_BUCKET_PREFIX).partition("=")[0]) if existing else buckets
-        super().__init__(warehouse, spec, Field(f"{_BUCKET_PREFIX}{self.buckets}", "int"))
-
-    @classmethod
-    def holding(cls, rows: DataFrame, warehouse: Warehouse, spec: TableSpec) -> KeyedTable:
-        """Open a table, with buckets to suit the rows if it is new, and make them its content."""
-        table = cls(warehouse, spec, max(DEFAULT_BUCKETS, rows.count() // ROWS_PER_BUCKET))
-        table.replace(rows)
-        return table
-
-    @property
-    def bucket(self) -> Column:
-        """The bucket that a row belongs to."""
-        (key,) = self.spec.pick(self.spec.key)
-        return F.pmod(F.xxhash64(F.col(key.name).cast(key.type)), F.lit(self.buckets)).cast("int")
-
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """Return the rows that the table holds now, or only those of some buckets."""
-        rows = super().read()
-        if buckets is not None:
-            rows = rows.where(F.col(self.partition).isin(list(buckets)))
-        return rows.drop(self.partition)
-
-    def replace(self, rows: DataFrame, loaded_at: datetime | None = None) -> None:
-        """Replace all rows, keeping the table's definition."""
-        self.replace_partitions(rows, self.bucket, loaded_at, covering=range(self.buckets))
-
-    @discarding_snapshots()
-    def merge(self, edits: DataFrame, deleted: Column, keep: Collection[str] = ()) -> list[int]:
-        """Insert, update or delete one row per edit, and return the buckets that were rewritten.
-
-        There must be at most one edit per key. An updated row retains its values of the ``keep`` columns, even nulls.
-        """
-        marked = edits.select(*self.spec.values_from(edits), deleted.eqNullSafe(True).alias("_deleted"))
-        pending = snapshot(marked, "edits", buckets=F.collect_set(self.bucket))
-        touched = sorted(pending.metrics["buckets"])
-        if not touched:
-            return touched
-
-        # One shuffle both brings each row and its edit together and arranges the rows for writing.
-        tasks_per_bucket = math.ceil(shuffle_partitions(self.spark) / len(touched))
-        place = {self.partition: self.bucket, "_task": F.pmod(F.hash(self.spec.key), F.lit(tasks_per_bucket))}
-        both = self.read(touched).unionByName(pending.frame, allowMissingColumns=True)
-        row_then_edit = Window.partitionBy(*place, self.spec.key).orderBy(F.asc_nulls_first("_deleted"))
-        survives = F.lead("_deleted").over(row_then_edit).isNull() & ~F.col("_deleted").eqNullSafe(True)
-        retained = {name: F.first(name).over(row_then_edit) for name in keep}
-        merged = both.withColumns(place).repartition(*place).withColumns({**retained, "_survives": survives})
-        self._overwrite(merged.where(F.col("_survives")), covering=touched)
-        return touched
+        # Rebalancing gathers small partitions into few files and still splits a dominant one over many tasks.
+        self._insert(self._placed(rows, partition, loaded_at).hint("rebalance", self.partition), overwrite=True)

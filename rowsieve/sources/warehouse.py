@@ -10,12 +10,34 @@ import uuid
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rowsieve.folders import full_uri, make_folder, names_matching
 from rowsieve.spec import Field, TableSpec
 from rowsieve.workspace import new_folder
 
+# Edits are worked into a table once they are this share of its rows, or have come in this many merges.
+COMPACT_ABOVE_SHARE = 0.5
+COMPACT_AFTER_MERGES = 100
+
+_ONLY_PARTITION = Field("part", "int")
+_EDIT_FIELDS = (Field("edit_no", "int"), Field("deleted", "boolean"))
+# Only the stored rows that have an edit are shuffled, as long as Spark finds the edits small enough to broadcast.
+_WITH_EDITS = """(
+    WITH stored AS (SELECT * FROM {table} WHERE part = 0),
+    edits AS (SELECT * FROM {edits} WHERE part = 0),
+    versions AS (
+        SELECT {columns}, edit_no, deleted FROM edits
+        UNION ALL
+        SELECT {columns}, 0, false FROM stored LEFT SEMI JOIN edits USING ({key})
+    ),
+    marked AS (SELECT *, max(if(deleted, edit_no, -1)) OVER (PARTITION BY {key}) AS last_delete FROM versions)
+    SELECT {columns} FROM stored LEFT ANTI JOIN edits USING ({key})
+    UNION ALL
+    SELECT {merged} FROM marked WHERE edit_no > last_delete GROUP BY {key}
+)"""
+
 
 class Warehouse:
     """A catalog database whose tables lie below ``folder``."""
@@ -43,56 +65,139 @@ class Warehouse:
         """Open a table, creating it if it is absent."""
         return ParquetTable(self, spec)
 
-    def publish_view(self, name: str, query: str, source: CatalogTable) -> str:
+    def table_holding(self, rows: DataFrame, spec: TableSpec) -> ParquetTable:
+        """Open a table and make the rows its content."""
+        table = self.table(spec)
+        table.replace(rows)
+        return table
+
+    def publish_view(self, name: str, query: str, source: ParquetTable) -> str:
         """Create or replace a view and return its full name. In ``query``, ``{source}`` stands for the table."""
         view = f"`{self.database}`.`{name}`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query.format(source=source.name)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query.format(source=source.as_sql())}")
         return view
 
 
 class CatalogTable:
-    """A table of a warehouse. Opening it creates it if it is absent."""
+    """A partitioned table of a warehouse. Opening it creates it if it is absent.
+
+    New files take the place of the old ones only when a write commits. So a write that fails before leaves the table
+    as it was, and the new rows may be computed from the table itself.
+    """
 
     enforces_constraints = False
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec, partition: Field | None = None):
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, partition: Field):
         self.spark = warehouse.spark
         self.spec = spec
+        self.partition = partition.name
         self.name = f"`{warehouse.database}`.`{spec.name}`"
         self.location = f"{warehouse.folder}/{spec.name}"
-        columns = ", ".join(map(_column_definition, spec.fields))
-        layout = ""
-        if partition:
-            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_column_definition(partition)})"
         make_folder(self.spark, self.location)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout} "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(map(_column_definition, spec.fields))}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_column_definition(partition)}) "
             f"LOCATION {_quoted(self.location)}"
         )
-        if partition and any(names_matching(self.spark, f"{self.location}/{partition.name}=*")):
+        if any(names_matching(self.spark, f"{self.location}/{partition.name}=*")):
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
         """Return the rows that the table holds now."""
         return self.spark.table(self.name)
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def count(self) -> int:
+        """Return the number of rows."""
+        return self.read().count()
+
+    def _placed(self, rows: DataFrame, partition: Column, loaded_at: datetime | None) -> DataFrame:
+        return rows.select(*self.spec.values_from(rows, loaded_at), partition.alias(self.partition))
+
+    def _insert(self, placed: DataFrame, overwrite: bool) -> None:
         # insertInto matches by position, and a table that existed before may order its columns differently.
-        rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite=overwrite)
+        placed.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite=overwrite)
         # A stream writes through a session of its own, whose refresh doesn't reach this one.
         self.spark.catalog.refreshTable(self.name)
 
 
 class ParquetTable(CatalogTable):
-    """A table that is replaced whole or appended to."""
+    """A table that is replaced whole, appended to or merged into. Its single partition is what makes replacing safe.
+
+    A merge only appends its edits to a table beside this one, so it costs as much as the edits do. Reads apply the
+    pending edits, and now and then they are worked in for good.
+    """
+
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        super().__init__(warehouse, spec, _ONLY_PARTITION)
+        self._warehouse = warehouse
+        self._edits_spec = spec.unconstrained().extended(f"{spec.name}_edits", *_EDIT_FIELDS)
+        self._edits: ParquetTable | None = None
+        self._stored_rows: int | None = None
+
+    def read(self) -> DataFrame:
+        """Return the rows that the table holds now."""
+        return self.spark.sql(f"FROM {self.as_sql()}") if self._takes_edits() else super().read().drop(self.partition)
+
+    def as_sql(self) -> str:
+        """Return what to put after ``FROM`` to see the table with its pending edits."""
+        if not self._takes_edits():
+            return self.name
+        merged = (f"{'min' if f.set_once else 'max'}_by(`{f.name}`, edit_no)" for f in self.spec.fields)
+        return _WITH_EDITS.format(
+            table=self.name,
+            edits=self.edits().name,
+            key=f"`{self.spec.key}`",
+            columns=", ".join(f"`{name}`" for name in self.spec.columns),
+            merged=", ".join(merged),
+        )
 
     def replace(self, rows: DataFrame, loaded_at: datetime | None = None) -> None:
-        """Replace all rows, keeping the table's definition. The rows can't come from this table."""
-        self._insert(self.spec.conform(rows, loaded_at), overwrite=True)
+        """Replace all rows, keeping the table's definition."""
+        written = Observation()
+        self._insert(self._placed(rows, F.lit(0), loaded_at).observe(written, F.count("*").alias("n")), overwrite=True)
+        if not written.get["n"]:
+            self._clear()
+        if self._takes_edits():
+            self.edits()._clear()
+        self._stored_rows = written.get["n"]
 
     def append(self, rows: DataFrame, loaded_at: datetime | None = None) -> None:
         """Add rows. They become visible only when the whole write has succeeded."""
-        self._insert(self.spec.conform(rows, loaded_at), overwrite=False)
+        if self._takes_edits():
+            self.merge(self.spec.conform(rows, loaded_at), deleted=F.lit(False))
+        else:
+            self._insert(self._placed(rows, F.lit(0), loaded_at), overwrite=False)
+            self._stored_rows = None
+
+    def merge(self, edits: DataFrame, deleted: Column) -> None:
+        """Insert, update or delete one row per edit. There must be at most one per key, and repeating them is safe."""
+        log = self.edits()
+        edit_no = (log.read().agg(F.max("edit_no")).first()[0] or 0) + 1
+        marks = F.lit(edit_no).alias("edit_no"), deleted.eqNullSafe(True).alias("deleted")
+        log.append(edits.select(*self.spec.values_from(edits), *marks))
+        if self._stored_rows is None:
+            self._stored_rows = super().read().count()
+        if edit_no >= COMPACT_AFTER_MERGES or log.count() > COMPACT_ABOVE_SHARE * self._stored_rows:
+            self.compact()
+
+    def compact(self) -> None:
+        """Work the pending edits in, so that programs that read the table's files see them too."""
+        if self._takes_edits() and not self.edits().read().isEmpty():
+            self.replace(self.read())
+
+    def edits(self) -> ParquetTable:
+        """Open the table of pending edits. Views see them if they are published after its creation."""
+        if self.spec.key is None:
+            raise ValueError(f"{self.spec.name} needs a primary key to be merged into.")
+        self._edits = self._edits or ParquetTable(self._warehouse, self._edits_spec)
+        return self._edits
+
+    def _takes_edits(self) -> bool:
+        return bool(self.spec.key and (self._edits or any(names_matching(self.spark, f"{self.location}_edits"))))
+
+    def _clear(self) -> None:
+        no_rows = f"SELECT {', '.join('NULL' for _ in self.spec.fields)} WHERE false"
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({self.partition} = 0) {no_rows}")
 
 
 def _column_definition(field: Field) -> str:

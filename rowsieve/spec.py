@@ -13,7 +13,10 @@ from rowsieve.functions.dates import wall_clock
 
 @dataclass(frozen=True)
 class Field:
-    """One column. ``stamped`` columns default to the load time; ``max_length`` counts code points."""
+    """One column. ``max_length`` counts code points.
+
+    A ``stamped`` column defaults to the load time, and one that is ``set_once`` keeps its value when a row is updated.
+    """
 
     name: str
     type: str
@@ -22,6 +25,7 @@ class Field:
     max_length: int | None = None
     default: str | None = None
     stamped: bool = False
+    set_once: bool = False
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowsieve.settings import shuffle_partitions
-from rowsieve.streaming.runner import StreamRunner
+from rowsieve.streaming.runner import StreamRunner, arriving_rows
 from rowsieve.workspace import new_folder
 
 DEFAULT_DELIVERIES = 3
@@ -44,7 +44,7 @@ def backfill(
     runner = runner or _trial_runner(rows)
     for delivery in in_deliveries(rows, order, deliveries):
         delivery.write.mode("append").parquet(inbox)
-        start_job(spark.readStream.schema(rows.schema).parquet(inbox), runner).awaitTermination()
+        start_job(arriving_rows(spark, inbox, rows.schema), runner).awaitTermination()
 
 
 def _trial_runner(rows: DataFrame) -> StreamRunner:

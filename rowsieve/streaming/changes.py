@@ -1,86 +1,49 @@
 """Streaming jobs on the change feed, which delivers each change at least once and in any order."""
 
-from collections.abc import Collection
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowsieve.employees.cleaning import enrich
 from rowsieve.plans.incremental.merging import apply_changes, latest_changes
-from rowsieve.sources.partitioned import BatchTable, KeyedTable, PartitionedTable
-from rowsieve.sources.warehouse import Warehouse
-from rowsieve.spec import Field, TableSpec
+from rowsieve.sources.partitioned import BatchTable
+from rowsieve.sources.store import Store
+from rowsieve.sources.warehouse import ParquetTable
 from rowsieve.streaming.repeats import first_deliveries, with_delivery_counts
 from rowsieve.streaming.runner import StreamRunner
 from rowsieve.workspace import cached
 
 LATE_AFTER = timedelta(hours=1)
 
-_BUCKET_TOTALS = TableSpec(
-    "department_totals_by_bucket",
-    (
-        Field("department", "string"),
-        Field("headcount", "bigint"),
-        Field("salaries", "bigint"),
-        Field("salary_total", "decimal(20,2)"),
-        Field("min_salary", "decimal(10,2)"),
-        Field("max_salary", "decimal(10,2)"),
-    ),
-)
-_REPORT_FROM_BUCKETS = """
+_LIVE_REPORT = """
     SELECT department,
-           sum(headcount) AS headcount,
-           CAST(CAST(sum(salary_total) AS decimal(20, 2)) / nullif(sum(salaries), 0) AS decimal(10, 2)) AS avg_salary,
-           min(min_salary) AS min_salary,
-           max(max_salary) AS max_salary
+           count(*) AS headcount,
+           CAST(sum(salary) / nullif(count(salary), 0) AS decimal(10, 2)) AS avg_salary,
+           min(salary) AS min_salary,
+           max(salary) AS max_salary
     FROM {source}
     GROUP BY department
 """
 
 
-class LiveDepartmentReport:
-    """The view ``live_department_summary``: headcount and pay per department of a table that keeps changing.
+def publish_live_report(store: Store, employees: ParquetTable) -> str:
+    """Publish headcount and pay per department as a view that sees each merge at once, and return its name."""
+    employees.edits()
+    return store.publish_view("live_department_summary", _LIVE_REPORT, employees)
 
-    Totals are kept per bucket of the table, so a change costs a pass over its own bucket only. Unlike adding and
-    subtracting, that also keeps the lowest and highest salary right when their holder leaves.
-    """
 
-    def __init__(self, warehouse: Warehouse, employees: KeyedTable):
-        self.employees = employees
-        self._totals = PartitionedTable(warehouse, _BUCKET_TOTALS, Field("bucket", "int"))
-        self._view = warehouse.publish_view("live_department_summary", _REPORT_FROM_BUCKETS, self._totals)
-        self.refresh(range(employees.buckets))
-
-    def refresh(self, buckets: Collection[int]) -> None:
-        """Total the given buckets anew."""
-        totals = (
-            self.employees.read(buckets)
-            .groupBy(self.employees.bucket.alias("bucket"), "department")
-            .agg(
-                F.count("*").alias("headcount"),
-                F.count("salary").alias("salaries"),
-                F.sum("salary").alias("salary_total"),
-                F.min("salary").alias("min_salary"),
-                F.max("salary").alias("max_salary"),
-            )
-        )
-        self._totals.replace_partitions(totals, F.col("bucket"), covering=buckets)
-
-    def read(self) -> DataFrame:
-        """Return the report as it stands."""
-        return self.employees.spark.table(self._view)
-
-
-def start_merging(changes: DataFrame, runner: StreamRunner, report: LiveDepartmentReport) -> StreamingQuery:
-    """Keep an employee table and its department report current.
+def start_merging(changes: DataFrame, runner: StreamRunner, table: ParquetTable) -> StreamingQuery:
+    """Keep an employee table current. A batch costs as much as its own changes, apart from the table's compactions.
 
     The job remembers each employee's latest change, deletes included, so an older or repeated one can't undo it.
-    Only ``created_at`` depends on the batches: it is the time of the change that put the row into the table.
+    Only ``created_at`` depends on the batches: it is the time of the change that put the row into the table. Derived
+    columns, if the table has them, are as of the day on which a change is handled.
     """
 
     def merge(latest: DataFrame, batch_no: int) -> None:
-        report.refresh(apply_changes(latest, report.employees))
+        apply_changes(enrich(latest, date.today()), table)
 
     return runner.start(latest_changes(changes), merge)
 

@@ -13,7 +13,7 @@ from rowsieve.operators.rules import CLEAN, UNDECIDED
 from rowsieve.sources import dataset
 from rowsieve.sources.dataset import DEFAULT_AS_OF, start_of
 from rowsieve.sources.export_archive import restore_files
-from rowsieve.sources.partitioned import BatchTable, KeyedTable
+from rowsieve.sources.partitioned import BatchTable
 from rowsieve.sources.warehouse import Warehouse
 from rowsieve.streaming import changes, records
 from rowsieve.streaming.backfill import backfill, in_deliveries
@@ -63,7 +63,7 @@ def stream_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed into the stored table, and return the department report that was kept current with it."""
     warehouse = Warehouse.scratch(spark)
-    employees = KeyedTable.holding(dataset.stored_employees(spark, data_dir), warehouse, STORED)
-    report = changes.LiveDepartmentReport(warehouse, employees)
-    backfill(dataset.employee_changes(spark, data_dir), "received_at", partial(changes.start_merging, report=report))
-    return report.read()
+    employees = warehouse.table_holding(dataset.stored_employees(spark, data_dir), STORED)
+    report = changes.publish_live_report(warehouse, employees)
+    backfill(dataset.employee_changes(spark, data_dir), "received_at", partial(changes.start_merging, table=employees))
+    return spark.table(report)

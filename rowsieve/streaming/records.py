@@ -76,14 +76,16 @@ def start_loading(
     If later batches bring higher values of ``row_no``, the outcomes are those of one load of all the records. Each
     batch is judged as of the day on which it is handled, unless ``loaded_at`` fixes the time.
     """
-    keys = duplicate_keys()
+    keys, row_no = duplicate_keys(), F.col("row_no")
+    # Even for positive row numbers and odd for the others, so that ids are positive and differ across all batches.
+    reject_id = F.when(row_no > 0, 2 * row_no).otherwise(1 - 2 * row_no)
 
     def load(batch: DataFrame, batch_no: int) -> None:
         now = loaded_at or datetime.now()
         judged = judge(flag_repeats_in_batch(batch, "row_no", list(keys)), reject_rules(now.date()))
         with ready_to_write(judged, now.date()) as routes:
             targets.clean.write_batch(routes.clean, batch_no, now)
-            targets.rejected.write_batch(routes.rejected.withColumn("reject_id", F.col("row_no")), batch_no, now)
+            targets.rejected.write_batch(routes.rejected.withColumn("reject_id", reject_id), batch_no, now)
             targets.undecided.write_batch(routes.undecided, batch_no)
 
     return runner.start(with_first_positions(raw, "row_no", keys), load)

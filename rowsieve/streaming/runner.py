@@ -3,10 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from rowsieve.settings import overriding, preferring
+from rowsieve.settings import ANY_FILE_AGE, overriding, preferring, shuffle_partitions
+
+BATCH_BYTES_PER_PARTITION = 64 * 1024 * 1024
 
 # State that only grows mustn't live on the heap, nor be uploaded whole after every batch.
 STATE_DEFAULTS = {
@@ -17,6 +20,12 @@ STATE_DEFAULTS = {
 }
 
 
+def arriving_rows(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Stream the Parquet files that reach a folder. A backlog is cut into batches that the shuffle can hold."""
+    batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE).parquet(folder)
+
+
 @dataclass(frozen=True)
 class StreamRunner:
     """Runs one job, saving its progress in ``progress_folder``, which must be on shared storage.

@@ -25,7 +25,10 @@ SALARY_TEXTS = ["49999.995", "$50,000", "80 000\t", "80000.01", "-$5.005", "1.15
 DEPARTMENTS = [None, "", " ", "IT", "it", "IT ", "r&d", "Health and safety", "a/b=c%d", "__HIVE_DEFAULT_PARTITION__"]
 ADDRESSES = [None, "", " 1 Elm St ", '2 "B", Oak', "3\nAsh", "4\r\nAsh\r\n", "5\\", '\\"', "6|7", "#8", '"', "x" * 3000]
 SALARIES = [None, "0", "-1", "49999.99", "50000", "80000", "80000.01", "0.01", "99999999.99", "-99999999.99"]
-DATES = [date(2026, 1, 1), date(2026, 1, 2), date(2001, 1, 1), date(1900, 1, 1), date(1, 1, 1), date(9999, 12, 31)]
+DATES = [
+    *(date(2026, 1, 1), date(2026, 1, 2), date(2001, 1, 1), date(1900, 1, 1)),
+    *(date(1582, 10, 10), date(1, 1, 1), date(9999, 12, 31)),
+]
 # The clocks of some time zones skip or repeat the first two.
 MOMENTS = [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 30), datetime(2025, 12, 31, 23, 59, 59, 999999)]
 REASONS = [validation.MISSING_FIELD, validation.DUPLICATE, validation.FUTURE_HIRE, validation.FUTURE_HIRE, None, ""]

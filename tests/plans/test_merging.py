@@ -3,13 +3,11 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowsieve.employees.schema import CHANGES, REJECTED, STORED
 from rowsieve.employees.validation import INVALID_EMAIL
 from rowsieve.plans.incremental.merging import apply_changes, latest_changes, upsert_export
-from rowsieve.sources.partitioned import KeyedTable
-from tests.support import NOW, TODAY, bag, change, employee, frame, raw_frame, record
+from tests.support import NOW, TODAY, bag, change, employee, frame, raw_frame, record, shuffled_rows
 
 CREATED = datetime(2025, 9, 1)
 
@@ -17,7 +15,7 @@ CREATED = datetime(2025, 9, 1)
 @pytest.fixture
 def table(spark, warehouse):
     rows = [employee(1, created_at=CREATED), employee(2), employee(3, created_at=CREATED)]
-    return KeyedTable.holding(frame(spark, rows, STORED.schema), warehouse, STORED)
+    return warehouse.table_holding(frame(spark, rows, STORED.schema), STORED)
 
 
 def merge(spark, table, *changes):
@@ -47,11 +45,25 @@ def test_deleting_everyone_empties_the_table(spark, table):
     assert table.read().count() == 0
 
 
-def test_a_merge_rewrites_only_the_bucket_that_it_touches(spark, table):
-    table.replace(frame(spark, map(employee, range(200)), STORED.schema))
-    before = set(bag(table.read().select(F.input_file_name())))
-    merge(spark, table, change(1, 7, day=1))
-    assert len(before - set(bag(table.read().select(F.input_file_name())))) == 1 < len(before)
+def test_fifty_changes_shuffle_no_untouched_row_and_rewrite_no_file(spark, table):
+    table.replace(frame(spark, map(employee, range(20_000)), STORED.schema))
+    files_before = spark.read.parquet(table.location).inputFiles()
+    with shuffled_rows(spark) as shuffled:
+        merge(spark, table, *(change(number, 7 * number, day=1, city="Moved") for number in range(50)))
+        assert spark.read.parquet(table.location).inputFiles() == files_before
+        assert bag(table.read().select("city")) == {("Moved",): 50, (None,): 19_950}
+        table.compact()
+    assert 0 < shuffled() < 500
+    assert bag(spark.read.parquet(table.location).select("city")) == {("Moved",): 50, (None,): 19_950}
+
+
+def test_pending_edits_keep_the_creation_time_unless_a_delete_lies_between(spark, table):
+    table.replace(frame(spark, (employee(number, created_at=CREATED) for number in range(20)), STORED.schema))
+    merge(spark, table, change(1, 1, day=1), change(2, 2, day=1, change_type="delete"), change(3, 30, day=1))
+    merge(spark, table, change(4, 1, day=2), change(5, 2, day=2), change(6, 30, day=2))
+    assert table.edits().count() == 6
+    created = table.read().where("updated_at IS NOT NULL").select("employee_id", "created_at")
+    assert bag(created) == bag([(1, CREATED), (2, datetime(2025, 10, 2)), (30, datetime(2025, 10, 1))])
 
 
 def test_an_export_updates_and_adds_but_never_removes(spark, warehouse, table):
@@ -63,3 +75,10 @@ def test_an_export_updates_and_adds_but_never_removes(spark, warehouse, table):
             [(1, "Hr", CREATED, NOW), (2, None, None, None), (3, None, CREATED, None), (4, None, NOW, NOW)]
         )
         assert bag(quarantine.read().select("reject_id", "reject_reason")) == bag([(2, INVALID_EMAIL)])
+
+
+def test_an_export_keeps_the_earlier_rejects(spark, warehouse, table):
+    earlier = frame(spark, [(40, "2|ana|ito|x|2020-01-01|60000|1990-06-15", INVALID_EMAIL, CREATED)], REJECTED.schema)
+    quarantine = warehouse.table_holding(earlier, REJECTED)
+    upsert_export(raw_frame(spark, [record(2, email="x")]), table, quarantine, TODAY, NOW)
+    assert bag(quarantine.read().select("reject_id", "rejected_at")) == bag([(40, CREATED), (42, NOW)])

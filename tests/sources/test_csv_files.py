@@ -13,17 +13,25 @@ from pyspark.sql import functions as F
 
 from rowsieve.plans.files.audit import audit_files
 from rowsieve.settings import overriding
-from rowsieve.sources.csv_files import parse_pieces, read_csv, read_written_csv, with_arrival_order, write_csv
-from rowsieve.sources.csv_pieces import read_pieces
+from rowsieve.sources import csv_pieces
+from rowsieve.sources.csv_files import (
+    missing_columns,
+    parse_pieces,
+    read_csv,
+    read_written_csv,
+    with_arrival_order,
+    write_csv,
+)
+from rowsieve.sources.csv_pieces import list_files, read_pieces
 from tests.support import bag, frame, physical_plan
 
 COLUMNS = ["a", "b", "c"]
 SYNTAX = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r"]
-FRAGMENTS = [*SYNTAX, "\\", " ", "\t", "#", "x", "yz", "é🏠", "\N{LINE SEPARATOR}", "\x00"]
+FRAGMENTS = [*SYNTAX, "\\", " ", "\t", "#", "x", "yz", "é🏠", "\N{LINE SEPARATOR}", "\x00", "\uffff", "\ufeff"]
 
 
 def read_in_chunks(spark, path: str, columns=COLUMNS, lines_per_chunk: int = 3):
-    return parse_pieces(read_pieces(spark, path, small_file_bytes=0, lines_per_chunk=lines_per_chunk), columns)
+    return parse_pieces(read_pieces(list_files(spark, path), 0, lines_per_chunk), columns)
 
 
 @pytest.fixture(params=["whole files", "chunks"])
@@ -77,8 +85,9 @@ def test_reads_whatever_python_writes(read, tmp_path, header):
 def test_even_broken_quoting_reads_the_same_in_chunks_as_whole(spark, tmp_path):
     rng = random.Random(3)
     for number in range(20):
-        body = "".join(rng.choices([*SYNTAX, "\n", "x", "."], k=300))
-        (tmp_path / str(number)).write_bytes(f"a,b,c\n{body}end".encode())
+        body = "".join(rng.choices([*SYNTAX, "\n", "x", ".", "\ufeff"], k=300))
+        ending = ["end", "", "\n", "\r\n", "\n\n"][number % 5]
+        (tmp_path / str(number)).write_bytes(f"a,b,c\n{body}{ending}".encode())
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
         assert bag(read_in_chunks(spark, str(tmp_path))) == bag(read_csv(spark, str(tmp_path), COLUMNS))
 
@@ -93,17 +102,57 @@ def test_compressed_files_are_unpacked(read, tmp_path):
     assert bag(read(str(tmp_path)).select(COLUMNS)) == bag([("2\n", None, "1")])
 
 
-def test_a_header_cut_by_a_chunks_end_fails_the_read_instead_of_shifting_columns(spark, tmp_path):
-    (tmp_path / "export.csv").write_text('"x\ny",a\n1,2\n')
-    assert bag(read_in_chunks(spark, str(tmp_path)).select("a")) == bag([("2",)])
-    with pytest.raises(PySparkException, match="header must fit on one line"):
-        read_in_chunks(spark, str(tmp_path), lines_per_chunk=1).collect()
+@pytest.mark.parametrize("lines_per_chunk", [1, 2, 50])
+def test_a_header_may_span_any_number_of_chunks(spark, tmp_path, lines_per_chunk):
+    (tmp_path / "export.csv").write_text('\n\n\n"x\n\n\ny",a\n1,2\n3,4\n')
+    in_chunks = read_in_chunks(spark, str(tmp_path), lines_per_chunk=lines_per_chunk)
+    assert bag(in_chunks.select("record_no", "a")) == bag([(1, "2"), (2, "4")])
+
+
+def test_a_quote_left_open_takes_the_rest_of_the_file_but_for_its_last_line_feed(read, tmp_path):
+    (tmp_path / "export.csv").write_text('a,b\n1,"open\n2,3\n')
+    assert bag(read(str(tmp_path)).select(COLUMNS)) == bag([("1", '"open\n2,3', None)])
+
+
+def test_a_noncharacter_is_text_like_any_other(read, tmp_path):
+    (tmp_path / "export.csv").write_text("a,b,c\n1,An\uffffa,x\n2,Ben,y\n", encoding="utf-8")
+    assert bag(read(str(tmp_path)).select(COLUMNS)) == bag([("1", "An\uffffa", "x"), ("2", "Ben", "y")])
+
+
+def test_a_record_beyond_the_limit_fails_the_read_and_one_at_the_limit_doesnt(read, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "MAX_RECORD_BYTES", 200)
+    (tmp_path / "full.csv").write_text('a\n"' + "x\n" * 99 + '"\n1\n')
+    assert read(str(tmp_path)).count() == 2
+    (tmp_path / "over.csv").write_text('a\n"' + "x\n" * 99 + 'x"\n1\n')
+    with pytest.raises(PySparkException, match="over.csv has over 200 bytes"):
+        read(str(tmp_path)).collect()
+
+
+def test_a_quote_left_open_is_refused_before_its_text_is_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "MAX_RECORD_BYTES", 200)
+    monkeypatch.setattr(csv_pieces, "_checked_records", lambda lines, file: csv_pieces.split_records(lines))
+    (tmp_path / "export.csv").write_text('a\n"open\n' + "1\n" * 2_000)
+    with pytest.raises(PySparkException, match="Is a quote left open"):
+        read_in_chunks(spark, str(tmp_path), lines_per_chunk=20).collect()
+
+
+def test_all_values_of_a_record_can_be_kept_in_the_order_of_its_header(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('"badge, old",_note,b,a\n"7,1",skip,,1,surplus\n')
+    records = parse_pieces(read_pieces(list_files(spark, str(tmp_path))), COLUMNS, with_values=True)
+    assert records.first()["values"] == ["7,1", "1"]
+
+
+def test_missing_columns_are_named_for_every_file(spark, tmp_path):
+    for name, content in {"whole é 1%": 'c,x,"b",a\n', "partial": "b,A\n1\n", "blank": "\n", "empty": ""}.items():
+        (tmp_path / name).write_text(content)
+    missing = missing_columns(list_files(spark, str(tmp_path)), COLUMNS)
+    assert [missing[path] for path in sorted(missing)] == [COLUMNS, COLUMNS, ["a", "c"], []]
 
 
 def test_small_and_large_files_are_each_read_and_audited_once(spark, tmp_path):
     (tmp_path / "small").write_text("a,b,c\n1\n")
     (tmp_path / "large").write_text("a,x\n" + '1,"2\n"\n1\n1,2,3\n' * 20)
-    pieces = read_pieces(spark, str(tmp_path), small_file_bytes=50, lines_per_chunk=7)
+    pieces = read_pieces(list_files(spark, str(tmp_path)), small_file_bytes=50, lines_per_chunk=7)
     assert bag(audit_files(pieces, "file_path", COLUMNS).drop("file_path")) == bag(
         [(1, 1, 0, 0, 0, True), (60, 20, 20, 2, 1, False)]
     )

@@ -1,6 +1,6 @@
 """Database tables, on an embedded database. All addresses and passwords are made up for the tests."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import duckdb
 import pytest
@@ -63,6 +63,23 @@ def test_reading_is_shared_evenly_among_connections_however_the_keys_lie(spark,
     assert bag(table.read()) == bag(rows)
 
 
+def test_the_database_does_the_counting(spark, database):
+    table = database.table(TYPED)
+    table.replace(typed(spark, *map(employee, range(5))))
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    assert table.count() == 5
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup()) == max(jobs_before)
+
+
+def test_the_days_that_the_julian_calendar_skips_come_back_unchanged(spark, database):
+    first, last = date(1582, 10, 5), date(1582, 10, 14)
+    dates = [(first, None), (first, last), (date(1582, 10, 4), last), (date(1, 1, 1), date(9999, 12, 31))]
+    rows = typed(spark, *(employee(no, hire_date=hired, birth_date=born) for no, (hired, born) in enumerate(dates)))
+    table = database.table(TYPED)
+    table.replace(rows)
+    assert bag(table.read()) == bag(rows)
+
+
 def test_load_times_are_not_shifted_by_the_sessions_time_zone(spark, database):
     loaded_at = datetime(2025, 3, 9, 2, 30, 0, 123456)
     with overriding(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):

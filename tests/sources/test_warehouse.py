@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowsieve.settings import overriding
-from rowsieve.sources.partitioned import BatchTable, DividedTable, KeyedTable
+from rowsieve.sources.partitioned import BatchTable, DividedTable
 from rowsieve.sources.warehouse import Warehouse
 from rowsieve.spec import Field, TableSpec
 from tests.support import NOW, bag, frame
@@ -56,13 +56,14 @@ def test_views_follow_a_reload(spark, warehouse):
         assert spark.table(view).first().total == number
 
 
-@pytest.mark.parametrize("open_table", [Warehouse.table, KeyedTable])
-def test_a_later_session_finds_the_rows_again(spark, tmp_path, open_table):
+def test_a_later_session_finds_the_rows_and_their_pending_edits_again(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's a folder"), f"first_{uuid.uuid4().hex}")
     assert not warehouse.has_table("notes")
-    open_table(warehouse, NOTES).replace(notes(spark, (1, "a"), (2, "b")))
+    table = warehouse.table_holding(notes(spark, (1, "a"), (2, "b")), NOTES)
     assert reopened(warehouse).has_table("notes")
-    assert bag(open_table(reopened(warehouse), NOTES).read()) == bag([(1, "a"), (2, "b")])
+    assert bag(reopened(warehouse).table(NOTES).read()) == bag([(1, "a"), (2, "b")])
+    table.merge(notes(spark, (2, "c")), deleted=F.lit(False))
+    assert bag(reopened(warehouse).table(NOTES).read()) == bag([(1, "a"), (2, "c")])
 
 
 def test_a_name_that_the_catalog_keeps_elsewhere_is_refused(spark, warehouse, tmp_path):
@@ -97,23 +98,29 @@ def test_a_dominant_division_is_written_by_many_tasks_and_a_small_one_by_one(spa
     assert files == {("dominant",): 8, (None,): 1}
 
 
-def test_replacing_a_keyed_table_empties_buckets_that_get_no_rows(spark, warehouse):
-    table = KeyedTable(warehouse, NOTES)
-    table.replace(spark.range(100))
+def test_a_reload_leaves_no_earlier_row_or_edit(spark, warehouse):
+    table = warehouse.table_holding(spark.range(100), NOTES)
+    table.merge(notes(spark, (200, "b")), deleted=F.lit(False))
     table.replace(notes(spark, (1, "a")))
     assert bag(table.read()) == bag([(1, "a")])
-
-
-def test_a_failed_write_leaves_a_keyed_table_as_it_was(spark, warehouse):
-    table = KeyedTable(warehouse, NOTES)
-    table.replace(notes(spark, (1, "a")))
-    with pytest.raises(PySparkException, match="no text"):
-        table.replace(table.read().withColumn("text", F.raise_error("no text")))
-    assert bag(table.read()) == bag([(1, "a")])
-
-
-def test_a_keyed_table_keeps_the_buckets_that_it_was_created_with(spark, warehouse):
-    KeyedTable(warehouse, NOTES, buckets=3).replace(spark.range(100))
-    for later in (warehouse, reopened(warehouse)):
-        table = KeyedTable(later, NOTES, buckets=5)
-        assert (table.buckets, table.read().count()) == (3, 100)
+    table.replace(notes(spark))
+    assert table.count() == 0
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
+    table = warehouse.table_holding(notes(spark, (1, "a")), NOTES)
+    for rows in (table.read(), spark.range(5)):
+        with pytest.raises(PySparkException, match="no text"):
+            table.replace(rows.withColumn("text", F.raise_error("no text")))
+        assert bag(table.read()) == bag([(1, "a")])
+
+
+def test_edits_are_worked_in_once_they_are_many(spark, warehouse):
+    table = warehouse.table_holding(notes(spark, *((number, "old") for number in range(4))), NOTES)
+    pending = []
+    for edit in [(0, "new"), (1, None), (9, "added")]:
+        table.merge(notes(spark, edit), deleted=F.isnull("text"))
+        pending.append(table.edits().count())
+    assert pending == [1, 2, 0]
+    in_files = spark.read.parquet(table.location).select("id", "text")
+    assert bag(in_files) == bag(table.read()) == bag([(0, "new"), (2, "old"), (3, "old"), (9, "added")])

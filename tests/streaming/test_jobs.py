@@ -12,10 +12,10 @@ from pyspark.errors import StreamingQueryException
 from rowsieve.employees.schema import CHANGES, STORED
 from rowsieve.employees.validation import DUPLICATE, INVALID_EMAIL
 from rowsieve.sources.dataset import RAW
-from rowsieve.sources.partitioned import BatchTable, KeyedTable
+from rowsieve.sources.partitioned import BatchTable
 from rowsieve.streaming import changes, records
 from rowsieve.streaming.backfill import backfill
-from rowsieve.streaming.runner import STATE_DEFAULTS, StreamRunner
+from rowsieve.streaming.runner import STATE_DEFAULTS, StreamRunner, arriving_rows
 from tests.support import NOW, TODAY, bag, change, employee, frame, raw_frame, record
 
 
@@ -119,14 +119,38 @@ def test_a_change_is_written_once_however_often_it_comes(warehouse, deliver):
 
 def test_the_report_is_current_after_each_batch_and_old_changes_revive_nobody(spark, warehouse, deliver):
     stored = [employee(1, department="IT", salary=Decimal(10)), employee(2, department="IT", salary=Decimal(21))]
-    employees = KeyedTable.holding(frame(spark, stored, STORED.schema), warehouse, STORED)
-    report = changes.LiveDepartmentReport(warehouse, employees)
-    job = partial(changes.start_merging, report=report)
-    assert bag(report.read()) == bag([("IT", 2, 15.5, 10, 21)])
+    employees = warehouse.table_holding(frame(spark, stored, STORED.schema), STORED)
+    report = changes.publish_live_report(warehouse, employees)
+    job = partial(changes.start_merging, table=employees)
+    assert bag(spark.table(report)) == bag([("IT", 2, 15.5, 10, 21)])
 
     deliver(job, CHANGES.schema, change(5, 2, day=5, change_type="delete"))
-    assert bag(report.read()) == bag([("IT", 1, 10, 10, 10)])
+    assert bag(spark.table(report)) == bag([("IT", 1, 10, 10, 10)])
 
     deliver(job, CHANGES.schema, change(4, 2, day=4, department="IT"), change(6, 1, day=6, salary=None))
-    assert bag(report.read()) == bag([(None, 1, None, None, None)])
+    assert bag(spark.table(report)) == bag([(None, 1, None, None, None)])
     assert bag(employees.read().select("employee_id")) == bag([(1,)])
+
+
+def test_a_batch_of_changes_doesnt_rewrite_the_table(spark, warehouse, deliver):
+    employees = warehouse.table_holding(frame(spark, map(employee, range(100)), STORED.schema), STORED)
+    files_before = spark.read.parquet(employees.location).inputFiles()
+    report = changes.publish_live_report(warehouse, employees)
+    deliver(partial(changes.start_merging, table=employees), CHANGES.schema, change(1, 7, day=1, department="IT"))
+    assert bag(spark.table(report).select("department", "headcount")) == bag([("IT", 1), (None, 99)])
+    assert spark.read.parquet(employees.location).inputFiles() == files_before
+
+
+def test_a_backlog_is_cut_into_batches(spark, inbox, runner, monkeypatch):
+    monkeypatch.setattr("rowsieve.streaming.runner.BATCH_BYTES_PER_PARTITION", 1)
+    spark.range(30, numPartitions=3).write.parquet(inbox)
+    sizes = []
+    arriving = arriving_rows(spark, inbox, "id bigint")
+    runner.start(arriving, lambda rows, batch_no: sizes.append(rows.count())).awaitTermination()
+    assert sizes == [10, 10, 10]
+
+
+def test_streamed_reject_ids_are_positive_whatever_the_row_numbers(warehouse, deliver):
+    targets = records.set_up_stream_targets(warehouse)
+    deliver(partial(records.start_loading, targets=targets), RAW.schema, *(record(no, email="") for no in (-1, 0, 1)))
+    assert bag(targets.rejected.read().select("row_no", "reject_id")) == bag([(-1, 3), (0, 1), (1, 2)])

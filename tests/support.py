@@ -1,8 +1,9 @@
 """Builders for small inputs, and helpers for comparing results. All people in the tests are made up."""
 
 import io
+import uuid
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -109,3 +110,21 @@ def physical_plan(rows) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """Give a function that tells how many rows the jobs of the block wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def total() -> int:
+        tracker, core = context.statusTracker(), context._jsc.sc()
+        core.listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

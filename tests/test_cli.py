@@ -14,6 +14,7 @@ from rowsieve.workspace import shared_folder
 from tests.support import bag, change, frame
 
 AS_OF = ["--as-of", "2026-01-01"]
+HEADER = "employee_id,first_name,last_name,email,hire_date"
 
 
 @pytest.fixture(autouse=True)
@@ -53,14 +54,43 @@ def test_the_configured_database_is_the_default_target(spark, tmp_path):
 def test_an_empty_delivery_leaves_the_tables_alone_and_no_working_files_behind(spark, tmp_path, in_warehouse):
     export = tmp_path / "export.csv"
     working_files = set(Path(shared_folder(spark)).glob("rowsieve/*/*"))
-    export.write_text("employee_id\n1\n")
+    export.write_text(f"{HEADER}\n1\n")
     assert main(["load", str(export), *in_warehouse]) == 0
-    export.write_text("employee_id\n")
+    export.write_text(f"{HEADER}\n")
     assert main(["load", str(export), *in_warehouse]) == 1
     assert spark.read.parquet(str(tmp_path / "tables" / "employees_rejected")).count() == 1
     assert set(Path(shared_folder(spark)).glob("rowsieve/*/*")) == working_files
 
 
+@pytest.mark.parametrize("header", [HEADER.replace(",", ";"), HEADER.replace("employee_id", "Employee_ID")])
+def test_an_export_without_the_critical_columns_is_refused(spark, tmp_path, in_warehouse, caplog, header):
+    export = tmp_path / "export.csv"
+    export.write_text(f"{HEADER}\n1,a,b,a@x.test,2020-1-1\n")
+    assert main(["load", str(export), *in_warehouse]) == 0
+    export.write_text(f"{header}\n2,c,d,c@x.test,2020-1-1\n")
+    assert main(["load", str(export), *in_warehouse]) == 1
+    assert "export.csv lacks employee_id" in caplog.text
+    assert bag(spark.read.parquet(str(tmp_path / "tables" / "employees_clean")).select("employee_id")) == bag([(1,)])
+
+
+def test_rejects_can_keep_their_extra_columns(spark, tmp_path, in_warehouse):
+    export = tmp_path / "export.csv"
+    export.write_text(f"badge,{HEADER},_seen\nB7,1,a,b,a@,2020-1-1,yes\n")
+    assert main(["load", str(export), *in_warehouse, "--keep-extra-columns"]) == 0
+    rejected = spark.read.parquet(str(tmp_path / "tables" / "employees_rejected"))
+    assert rejected.first().raw_data == "B7|1|a|b|a@|2020-1-1"
+
+
+def test_a_long_report_says_that_it_is_cut_and_can_be_written_whole(spark, tmp_path, capsys):
+    (tmp_path / "drop").mkdir()
+    for number in range(51):
+        (tmp_path / "drop" / f"{number}.csv").write_text("employee_id\n1\n")
+    assert main(["audit", str(tmp_path / "drop")]) == 0
+    assert "There are more rows" in capsys.readouterr().out
+    assert main(["audit", str(tmp_path / "drop"), "--output", str(tmp_path / "report")]) == 0
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 51
+
+
 def test_audit(tmp_path, capsys):
     (tmp_path / "drifted.csv").write_text("employee_id\n1\n")
     (tmp_path / "sound.csv").write_text(",".join(FIELDS))
@@ -70,17 +100,25 @@ def test_audit(tmp_path, capsys):
     assert "sound.csv" not in shown
 
 
-def test_upsert_then_follow_the_change_feed(spark, tmp_path, in_warehouse, capsys):
-    export, feed = tmp_path / "export.csv", str(tmp_path / "feed")
-    export.write_text(",".join(FIELDS) + "\n1,a,b,a@x.test,2020-1-1\n2,c,d,c@x.test,2020-1-1\n")
+def test_load_upsert_follow_and_verify_work_on_one_table(spark, tmp_path, in_warehouse):
+    export, feed, reports = tmp_path / "export.csv", str(tmp_path / "feed"), tmp_path / "reports"
+    loaded = "".join(f"{number},a,b,a{number}@x.test,2020-1-1\n" for number in range(1, 10))
+    export.write_text(f"{HEADER}\n{loaded}50,e,f,e@,2020-1-1\n")
+    assert main(["load", str(export), *in_warehouse]) == 0
+    export.write_text(f"{HEADER}\n10,c,d,c@x.test,2020-1-1\n51,g,h,g@,2020-1-1\n")
     assert main(["upsert", str(export)]) == 1
-    assert main(["upsert", str(export), *in_warehouse, "--buckets", "2"]) == 0
-    changes = [change(1, 1, day=1, change_type="delete"), change(2, 3, day=1, department="Legal")]
+    assert main(["upsert", str(export), *in_warehouse]) == 0
+    changes = [change(1, 1, day=1, change_type="delete"), change(2, 11, day=1, department="Legal")]
     frame(spark, changes, CHANGES.schema).write.parquet(feed)
-    assert main(["follow", feed, *in_warehouse]) == 0
-    assert "Legal" in capsys.readouterr().out
-    stored = spark.read.parquet(str(tmp_path / "tables" / "employees_stored"))
-    assert bag(stored.select("employee_id")) == bag([(2,), (3,)])
+    assert main(["follow", feed, *in_warehouse, "--output", str(reports / "live")]) == 0
+    assert main(["verify", *in_warehouse, "--output", str(reports)]) == 0
+
+    assert bag(spark.read.parquet(str(reports / "summary")).select("total_clean", "total_rejected")) == bag([(10, 2)])
+    for summary in (spark.read.parquet(str(reports / "live")), spark.table(f"{in_warehouse[-1]}.dept_salary_summary")):
+        assert bag(summary.select("department", "headcount")) == bag([("Legal", 1), (None, 9)])
+    assert main(["compact", *in_warehouse]) == 0
+    stored = spark.read.parquet(str(tmp_path / "tables" / "employees_clean"))
+    assert bag(stored.select("employee_id")) == bag((number,) for number in range(2, 12))
 
 
 def test_land(spark, tmp_path, in_warehouse):

@@ -7,7 +7,7 @@ import pytest
 from rowsieve.catalog import named_queries
 from rowsieve.employees.validation import judge_records
 from rowsieve.sources import dataset
-from rowsieve.sources.csv_pieces import read_pieces
+from rowsieve.sources.csv_pieces import list_files, read_pieces
 from tests.support import TODAY, physical_plan
 
 
@@ -62,6 +62,6 @@ def test_the_review_sample_is_cut_down_before_the_shuffle(plan_of):
 
 def test_a_large_csv_file_is_scanned_once(spark, tmp_path):
     (tmp_path / "export.csv").write_text("a\n1\n")
-    pieces = read_pieces(spark, str(tmp_path), small_file_bytes=0)
+    pieces = read_pieces(list_files(spark, str(tmp_path)), small_file_bytes=0)
     pieces.collect()
     assert "ReusedExchange" in physical_plan(pieces)
