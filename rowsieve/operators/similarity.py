@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.operators.joins import lookup
 from rowsieve.settings import shuffle_partitions
-from rowsieve.workspace import snapshot
+from rowsieve.workspace import discarding_snapshots, snapshot
 
 CROWDED_ABOVE = 16
 ROWS_PER_TILE = 500
@@ -32,26 +32,34 @@ def close_pairs(
     max_edits: int,
     crowded_above: int = CROWDED_ABOVE,
     rows_per_tile: int = ROWS_PER_TILE,
+    involving: Column | None = None,
 ) -> DataFrame:
     """Return ``id_a < id_b`` and ``edits`` for all rows that agree in ``block`` and whose texts are close enough.
 
-    ``key`` must be unique. Rows with a null in the block or a null text match nothing. The last two arguments only
-    affect speed.
+    ``key`` must be unique. Rows with a null in the block or a null text match nothing. With ``involving``, two texts
+    are only compared if a row of one of them meets it. ``crowded_above`` and ``rows_per_tile`` only affect speed.
     """
-    complete = rows.dropna(subset=list(block))
-    entries = complete.select(F.col(key).alias("id"), F.struct(*block).alias("block"), text.alias("text")).dropna()
-    shared_blocks = entries.groupBy("block").count().where(F.col("count") > 1).select("block")
-    in_company = lookup(entries, shared_blocks, ["block"], spread_by="id", how="left_semi")
-    distinct = in_company.groupBy("block", "text").agg(
-        F.min("id").alias("spelling"), F.count("*").alias("copies"), F.ceil(F.count("*") / rows_per_tile).alias("tiles")
-    )
-    spellings = snapshot(distinct, "spellings").frame
+    wanted = F.lit(True) if involving is None else involving.eqNullSafe(True)
+    entries = rows.dropna(subset=list(block)).select(F.col(key), F.struct(*block), text, wanted)
+    entries = entries.toDF("id", "block", "text", "wanted").dropna()
+    with discarding_snapshots() as spare:
+        shared_blocks = entries.groupBy("block").count().where(F.col("count") > 1).select("block")
+        in_company = lookup(entries, shared_blocks, ["block"], spread_by="id", how="left_semi")
+        distinct = in_company.groupBy("block", "text").agg(
+            F.min("id").alias("spelling"),
+            F.count("*").alias("copies"),
+            F.ceil(F.count("*") / rows_per_tile).alias("tiles"),
+            F.bool_or("wanted").alias("wanted"),
+        )
+        spellings = spare(snapshot(distinct, "spellings")).frame
     copied, single = spellings.where(F.col("copies") > 1), spellings.where(F.col("copies") == 1)
 
-    matches = copied.select("spelling", "tiles", "spelling", "tiles", F.lit(0))
+    matches = copied.where("wanted").select("spelling", "tiles", "spelling", "tiles", F.lit(0))
     for part, pieces in _by_pieces_needed(spellings, max_edits, crowded_above):
-        matches = matches.union(_close_spellings(part, pieces, max_edits))
-    copies = lookup(entries, copied, ["block", "text"], spread_by="id", how="inner")
+        matches = matches.union(_close_spellings(part, part.where("wanted"), pieces, max_edits))
+        if involving is not None:
+            matches = matches.union(_close_spellings(part.where("wanted"), part.where("NOT wanted"), pieces, max_edits))
+    copies = lookup(entries.drop("wanted"), copied, ["block", "text"], spread_by="id", how="inner")
     members = copies.unionByName(single.withColumn("id", F.col("spelling")))
     return _pairs_of_rows(matches.toDF("a", "tiles_a", "b", "tiles_b", "edits"), members)
 
@@ -69,6 +77,7 @@ def _by_pieces_needed(spellings: DataFrame, max_edits: int, crowded_above: int)
         crowds = signed.groupBy("block", "signature").count().groupBy("block").agg(crowd.alias("crowd"))
         crowded = snapshot(crowds.where(F.col("crowd") > crowded_above), "crowded-blocks")
         if not crowded.rows:
+            crowded.discard()
             yield spellings, pieces
             return
         yield lookup(spellings, crowded, ["block"], spread_by="spelling", how="left_anti"), pieces
@@ -114,10 +123,10 @@ def _probes(pieces: int, max_edits: int, length_changes: Sequence[int]) -> list[
     return sorted(probes)
 
 
-def _close_spellings(spellings: DataFrame, pieces: int, max_edits: int) -> DataFrame:
-    """Return each close pair of different spellings once, as both spellings with their tiles, and the edits."""
-    probing = _with_signatures(spellings, pieces, max_edits, length_changes=[-1, 0, 1]).alias("probing")
-    own = _with_signatures(spellings, pieces, max_edits, length_changes=[0]).alias("own")
+def _close_spellings(longer: DataFrame, shorter: DataFrame, pieces: int, max_edits: int) -> DataFrame:
+    """Return each close pair of a longer and a shorter spelling, as both spellings with their tiles, and the edits."""
+    probing = _with_signatures(longer, pieces, max_edits, length_changes=[-1, 0, 1]).alias("probing")
+    own = _with_signatures(shorter, pieces, max_edits, length_changes=[0]).alias("own")
     # Spellings of equal length find each other from both sides; one side is enough.
     probing_rank, own_rank = (F.struct(F.length(f"{side}.text"), f"{side}.spelling") for side in ("probing", "own"))
     met = probing.join(own.hint("merge"), ["signature", "block"]).where(probing_rank > own_rank)

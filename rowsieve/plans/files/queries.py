@@ -34,7 +34,9 @@ def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the files that repeat an earlier one exactly. Each is a single mistake behind many duplicate rejects."""
-    digests = dataset.export_files(spark, data_dir).select("file_id", F.sha2("content", 256).alias("digest"))
-    repeats = earlier_holders(snapshot(digests, "digests").frame, "file_id", {"content": F.col("digest")})
-    return repeats.select("file_id", F.col("first").alias("first_file_id"))
+    """Find the files that repeat an earlier one exactly, and count their records, which are all rejected in vain."""
+    files = dataset.export_files(spark, data_dir).select("file_id", F.sha2("content", 256).alias("digest"), "content")
+    described = as_single_pieces(files, "content").select("file_id", "digest", (F.size("records") - 1).cast("bigint"))
+    filled = snapshot(described.toDF("file_id", "digest", "records"), "digests").frame.where(F.col("records") > 0)
+    repeats = earlier_holders(filled, "file_id", {"content": F.col("digest")})
+    return repeats.join(filled, "file_id").select("file_id", F.col("first").alias("first_file_id"), "records")

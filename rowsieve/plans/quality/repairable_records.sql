@@ -8,11 +8,16 @@ WITH tidied AS (
                           try_strptime(other_date, '%m/%d/%Y')]) AS readings
     FROM employees_raw
 ), domains AS (
-    SELECT DISTINCT lower(split_part(tidy_email, '@', 2)) AS domain
+    SELECT lower(split_part(tidy_email, '@', 2)) AS domain, count(*) AS records
     FROM tidied
     WHERE regexp_full_match(tidy_email, pattern)
+    GROUP BY domain
 ), located AS (
-    SELECT *, (SELECT max(length(domain)) FROM domains WHERE ends_with(lower(tidy_email[2:]), domain)) AS ending
+    SELECT *,
+           (SELECT arg_max(length(domain), records)
+            FROM domains
+            WHERE ends_with(lower(tidy_email[2:]), domain) AND NOT ends_with(lower(tidy_email), '.' || domain)
+            HAVING max(records) >= 10 * (sum(records) - max(records))) AS ending
     FROM tidied
 ), guessed AS (
     SELECT *,

@@ -14,7 +14,8 @@ from rowsieve.operators.reshape import cells
 from rowsieve.operators.similarity import close_pairs
 from rowsieve.workspace import snapshot
 
-LONGEST_DOMAIN = 253
+# Of several domains that could end an address, one must have this many times the records of all others together.
+DOMAIN_DOMINANCE = 10
 MAX_TYPO_EDITS = 2
 # A spelling is taken for a typo of one that is this many times as common, if it has this many characters per edit.
 TYPO_RARITY = 20
@@ -25,11 +26,12 @@ def mend_records(raw: DataFrame) -> DataFrame:
     """Return all raw records, with the emails and hire dates replaced that can be made valid."""
     valid_email = wholly_matches(F.col("email"), EMAIL_PATTERN)
     tidy_email = F.regexp_replace("email", r"(?U)\A\s+|(?<!\s)\s++\z|(?<=@)@+", "")
-    domains = raw.withColumn("email", tidy_email).where(valid_email).select(F.lower(text_after("email", "@")))
+    domain = F.lower(text_after("email", "@")).alias("domain")
+    domains = raw.withColumn("email", tidy_email).where(valid_email).groupBy(domain).count()
     defective = raw.where(~valid_email | parse_date("hire_date").isNull())
     suspects = snapshot(defective.select("row_no", tidy_email.alias("email"), "hire_date"), "suspects").frame
 
-    located = suspects.join(_lost_at_signs(suspects, domains.toDF("domain").distinct()), "row_no", "left")
+    located = suspects.join(_lost_at_signs(suspects, domains), "row_no", "left")
     guessed = located.withColumn("email", F.coalesce(F.overlay("email", F.lit("@"), "at", 0), "email"))
     repairs = guessed.select(
         "row_no",
@@ -41,16 +43,20 @@ def mend_records(raw: DataFrame) -> DataFrame:
 
 
 def _lost_at_signs(records: DataFrame, domains: DataFrame) -> DataFrame:
-    """Find the place ``at`` which addresses lost their ``@``: before their longest ending that is a known domain."""
+    """Find the place ``at`` which addresses lost their ``@``: before the only known ending, or the dominant one."""
+    known = snapshot(domains, "domains", longest=F.max(F.length("domain")))
     email = F.col("email")
-    places = F.sequence(F.greatest(F.length(email) - LONGEST_DOMAIN + 1, F.lit(2)), F.length(email))
+    places = F.sequence(F.greatest(F.length(email) - (known.metrics["longest"] or 1) + 1, F.lit(2)), F.length(email))
     endings = (
         records.where(~email.contains("@") & (F.length(email) > 1))
         .withColumn("at", F.explode(places))
+        # No mailbox ends in a dot, so a subdomain doesn't compete with its parent.
+        .where(F.substr(email, F.col("at") - 1, F.lit(1)) != ".")
         .select("row_no", "at", F.lower(F.substr(email, "at")).alias("domain"))
     )
-    known = lookup(endings, domains, ["domain"], spread_by="row_no", how="left_semi")
-    return known.groupBy("row_no").agg(F.min("at").alias("at"))
+    candidates = lookup(endings, known, ["domain"], spread_by="row_no", how="inner")
+    dominates = F.max("count") >= DOMAIN_DOMINANCE * (F.sum("count") - F.max("count"))
+    return candidates.groupBy("row_no").agg(F.when(dominates, F.max_by("at", "count")).alias("at"))
 
 
 def _date_in_other_format(text: Column) -> Column:
@@ -70,7 +76,9 @@ def likely_typos(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = cells(raw, columns).dropna().groupBy("column_name", proper_case("value").alias("value")).count()
     # A spelling's key sorts by its count, so the rarer of two is always the first of their pair.
     spellings = snapshot(counts.withColumn("key", F.struct("count", "column_name", "value")), "spellings").frame
-    pairs = close_pairs(spellings, "key", ["column_name"], F.lower("value"), MAX_TYPO_EDITS).select(
+    could_be_meant = F.col("count") >= TYPO_RARITY
+    pairs = close_pairs(spellings, "key", ["column_name"], F.lower("value"), MAX_TYPO_EDITS, involving=could_be_meant)
+    pairs = pairs.select(
         "id_a.column_name",
         "id_a.value",
         F.col("id_a.count").alias("records"),

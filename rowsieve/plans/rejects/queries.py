@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsieve.employees.schema import FIELDS
-from rowsieve.employees.validation import FUTURE_HIRE
+from rowsieve.employees.validation import DUPLICATE, FUTURE_HIRE, INVALID_EMAIL
 from rowsieve.functions.draws import DEFAULT_SEED, Draws
 from rowsieve.functions.measures import first_label, percentage
 from rowsieve.functions.parsing import parse_date, parse_id
@@ -89,10 +89,11 @@ def replay_matured_rejects(spark: SparkSession, data_dir: str, as_of: date = DEF
 
 def unresolved_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the employees who were rejected under a readable id and are still missing from the stored table."""
-    employee_id = parse_id(F.substring_index("raw_data", RAW_DATA_SEPARATOR, 1)).alias("employee_id")
+    pieces = F.split("raw_data", re.escape(RAW_DATA_SEPARATOR))
     by_employee = (
         dataset.reject_archive(spark, data_dir)
-        .groupBy(employee_id)
+        .where(F.col("reject_reason").isin(DUPLICATE, INVALID_EMAIL, FUTURE_HIRE) | _starts_before_hire_date(pieces))
+        .groupBy(parse_id(F.get(pieces, 0)).alias("employee_id"))
         .agg(F.count("*").alias("rejections"), F.max("rejected_at").alias("last_rejected_at"), _last_reason())
         .where(F.isnotnull("employee_id"))
     )
@@ -105,5 +106,17 @@ def sample_rejects_for_review(spark: SparkSession, data_dir: str, seed: int = DE
     return sample_per_group(archive, ["reject_reason"], SAMPLE_PER_REASON, Draws("reject_id", seed))
 
 
+def _starts_before_hire_date(pieces: Column) -> Column:
+    """Tell whether a number at the start of a record that may lack its id can't be a salary or a later field.
+
+    The raw text skips null fields. An email or a hire date soon after the first piece settles it. A birth date, which
+    has at most one field after it, doesn't.
+    """
+    last_email, last_date = FIELDS.index("email"), F.least(F.lit(FIELDS.index("hire_date")), F.size(pieces) - 3)
+    has_email = F.exists(F.slice(pieces, 2, last_email), lambda piece: piece.contains("@"))
+    early = F.slice(pieces, 2, F.greatest(last_date, F.lit(0)))
+    return has_email | F.exists(early, lambda piece: parse_date(piece).isNotNull())
+
+
 def _last_reason() -> Column:
     return F.max_by("reject_reason", F.struct("rejected_at", "reject_id")).alias("last_reason")

@@ -4,7 +4,7 @@ WITH postponed AS (
     SELECT pieces[1] AS employee_id,
            reject_id,
            lower(pieces[4]) AS email,
-           TRY_CAST(regexp_extract(trim(pieces[5], ' '), '^(\d{4}-\d\d?-\d\d?)(\D|$)', 1) AS date) AS leading_date,
+           TRY_CAST(regexp_extract(trim(pieces[5], ' '), '^(\d{4}-\d\d?-\d\d?)', 1) AS date) AS leading_date,
            CASE WHEN year(leading_date) > 0 THEN leading_date END AS hire_date
     FROM postponed
     WHERE len(pieces) >= 5

@@ -1,7 +1,10 @@
 """Mending records. The corrupted values are made up for the tests."""
 
+from pyspark.sql import functions as F
+
+from rowsieve.operators.similarity import close_pairs
 from rowsieve.plans.quality.repairs import likely_typos, mend_records
-from tests.support import bag, raw_frame, record
+from tests.support import bag, frame, raw_frame, record
 
 
 def mended(spark, column: str, values) -> list:
@@ -20,6 +23,17 @@ def test_emails_are_mended_only_where_that_makes_them_valid(spark, either_join):
     assert mended(spark, "email", [*fixes, *hopeless]) == [*fixes.values(), *hopeless]
 
 
+def test_a_lost_at_sign_goes_before_the_dominant_domain_or_nowhere(spark):
+    usual = [f"p{number}@corp.test" for number in range(20)]
+    assert mended(spark, "email", ["ann.smithcorp.test", "smit@hcorp.test", *usual])[0] == "ann.smith@corp.test"
+    assert mended(spark, "email", ["ann.smithcorp.test", "smit@hcorp.test", *usual[:3]])[0] == "ann.smithcorp.test"
+
+
+def test_a_domain_may_be_of_any_length(spark):
+    domain = "d" * 400 + ".test"
+    assert mended(spark, "email", [f"ann{domain}", f"ben@{domain}"])[0] == f"ann@{domain}"
+
+
 def test_dates_are_mended_only_where_one_day_can_be_meant(spark):
     fixes = {"20200131": "2020-01-31", " 31/1/2020": "2020-01-31", "01/31/2020": "2020-01-31", "5/5/2020": "2020-05-05"}
     left_alone = [None, "01/02/2020", "31/02/2020", "20201301", "2020-1-5 10:00", "unknown"]
@@ -31,3 +45,13 @@ def test_a_typo_must_be_rare_and_small_for_its_word(spark):
     names = [name for name, count in counts.items() for _ in range(count)]
     raw = raw_frame(spark, [record(row_no, department=name) for row_no, name in enumerate(names)])
     assert bag(likely_typos(raw, ["department"])) == bag([("department", "Legal", 2, "Légal", 40, 1)])
+
+
+def test_rare_spellings_are_paired_with_common_ones_only(spark):
+    variants = [f"Eng{chr(0x4E00 + number)}neer" for number in range(600)]
+    spellings = frame(spark, [(name, 0) for name in ["Engineer", *variants]], "name string, block int")
+    pairs = close_pairs(spellings, "name", ["block"], F.col("name"), 2, involving=F.col("name") == "Engineer")
+    assert pairs.count() == 600
+
+    raw = raw_frame(spark, [record(no, job_title=name) for no, name in enumerate(["Engineer"] * 20 + variants)])
+    assert bag(likely_typos(raw, ["job_title"]).select("value", "suggestion")) == bag((v, "Engineer") for v in variants)
