@@ -48,7 +48,7 @@ def add_copies(employees: DataFrame, draws: Draws, share: Fraction = COPY_SHARE)
     return employees.withColumn("is_copy", F.lit(False)).unionByName(copies)
 
 
-def corrupt_text(employees: DataFrame, draws: Draws, as_of: date) -> DataFrame:
+def corrupt_text(employees: DataFrame, draws: Draws, as_of: date, salary_decimals: int = 2) -> DataFrame:
     """Turn first name, email, salary and hire date into dirty text, and add a ``_form`` column that says how."""
     labelled = employees.withColumns(
         {
@@ -63,7 +63,7 @@ def corrupt_text(employees: DataFrame, draws: Draws, as_of: date) -> DataFrame:
         {
             "first_name": in_case(F.col("first_name"), F.col("name_form")),
             "email": _email_text(F.col("email"), F.col("email_form")),
-            "salary": _salary_text(F.col("salary"), F.col("salary_form")),
+            "salary": _salary_text(F.col("salary"), F.col("salary_form"), salary_decimals),
             "hire_date": F.when(F.col("hire_form") == KEPT, F.col("hire_date")).otherwise(future_day).cast("string"),
         }
     )
@@ -83,6 +83,7 @@ def _email_text(email: Column, form: Column) -> Column:
     )
 
 
-def _salary_text(salary: Column, form: Column) -> Column:
-    number = F.when(form.isin("comma", "both"), F.format_number(salary, 2)).otherwise(salary.cast("string"))
+def _salary_text(salary: Column, form: Column, decimals: int) -> Column:
+    plain = F.round(salary, decimals).cast("string")
+    number = F.when(form.isin("comma", "both"), F.format_number(salary, decimals)).otherwise(plain)
     return F.concat(F.when(form.isin("dollar", "both"), "$").otherwise(""), number)

@@ -87,5 +87,5 @@ def dirty_export(employees: DataFrame, as_of: date, seed: int = DEFAULT_SEED) ->
     records = defects.add_copies(employees, draws).withColumn("record", F.struct("employee_id", "is_copy"))
     shuffled = with_random_position(records, "row_no", Draws("record", seed))
     # In one stage with inventing the employees, the defects would make a method too long for the JVM to compile.
-    dirty = defects.corrupt_text(defects.blank_values(shuffled, draws), draws, as_of)
+    dirty = defects.corrupt_text(defects.blank_values(shuffled, draws), draws, as_of, salary_decimals=0)
     return dirty.select("row_no", *(F.col(name).cast("string") for name in FIELDS))

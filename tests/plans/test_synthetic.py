@@ -1,6 +1,7 @@
 """The dirty-data jobs: each defect is what its label says and occurs at its rate."""
 
 import math
+import re
 from collections import Counter
 from datetime import date
 from itertools import pairwise
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from rowsieve.employees.schema import FIELDS
 from rowsieve.employees.validation import DUPLICATE, FUTURE_HIRE, INVALID_EMAIL, judge_records
 from rowsieve.operators.rules import CLEAN
-from rowsieve.plans.synthetic import defects, queries
+from rowsieve.plans.synthetic import queries
 from rowsieve.plans.synthetic.generator import dirty_export, invent_employees, new_ids
 from rowsieve.sources import dataset
 from tests.support import TODAY, bag
@@ -39,8 +40,9 @@ def stored(spark, data_dir):
 def test_values_are_blanked_independently_at_their_rates(spark, data_dir, stored):
     blanked = by_key(queries.inject_nulls(spark, data_dir))
     assert blanked.keys() == stored.keys()
+    rates = {"email": 0, "salary": 0.02, "department": 0.03, "birth_date": 0.03, "address": 0.05, "manager_id": 0.10}
     hit = {}
-    for name, rate in (defects.NULL_RATES | {"email": 0}).items():
+    for name, rate in (rates | dict.fromkeys(["job_title", "city", "state", "zip_code"], 0.04)).items():
         hit[name] = {key for key, row in stored.items() if blanked[key][name] != row[name]}
         assert all(blanked[key][name] is None for key in hit[name])
         assert len(hit[name]) == about(rate * sum(row[name] is not None for row in stored.values()))
@@ -107,6 +109,28 @@ def test_invented_employees_pass_every_rule(spark):
     assert bag(judge_records(text, TODAY).select("outcome")) == {(CLEAN,): 3_000}
 
 
+def test_invented_values_fill_their_ranges(spark):
+    invented = invent_employees(new_ids(spark, 20_000), TODAY).toArrow().to_pydict()
+    assert sorted(invented["employee_id"]) == list(range(1_001, 21_001))
+    assert set(invented["manager_id"]) == set(range(2_001, 2_051))
+    ranges = {
+        "salary": (30_000, 150_000),
+        "hire_date": (date(2000, 1, 1), date(2026, 1, 1)),
+        "birth_date": (date(1960, 1, 1), date(2002, 12, 31)),
+    }
+    for name, (low, high) in ranges.items():
+        margin = (high - low) / 500
+        assert low <= min(invented[name]) < low + margin
+        assert high - margin < max(invented[name]) <= high
+    assert Counter(map(str.lower, invented["status"])) == {"active": about(12_000), "inactive": about(8_000)}
+
+
+def test_generated_salaries_are_whole_amounts_in_four_forms(spark):
+    salaries = dirty_export(invent_employees(new_ids(spark, 1_000), TODAY), TODAY).select("salary").dropna().collect()
+    forms = {re.sub(r"\d+", "9", salary) for (salary,) in salaries}
+    assert forms == {"9", "$9", "9,9", "$9,9"}
+
+
 def test_the_rules_find_the_defects_of_a_generated_export(spark):
     export = dirty_export(invent_employees(new_ids(spark, 12_000), TODAY), TODAY)
     outcomes = dict(judge_records(export, TODAY).groupBy("outcome").count().collect())
