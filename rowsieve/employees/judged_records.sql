@@ -1,7 +1,7 @@
 -- Every raw record with its rule flags, its hire date as read, and its outcome, as of 2026-01-01.
 WITH flagged AS (
     SELECT *,
-           TRY_CAST(regexp_extract(trim(hire_date, ' '), '^(\d{4}-\d\d?-\d\d?)(\D|$)', 1) AS date) AS leading_date,
+           TRY_CAST(regexp_extract(trim(hire_date, ' '), '^(\d{4}-\d\d?-\d\d?)', 1) AS date) AS leading_date,
            CASE WHEN year(leading_date) > 0 THEN leading_date END AS hired_on,
            list_contains(
                [trim(coalesce(v, ''), ' ') FOR v IN [employee_id, first_name, last_name, email, hire_date]], ''

@@ -14,7 +14,7 @@ WITH typed AS (
            ),
            lower(trim(email, ' ')) AS email,
            hired_on AS hire_date,
-           TRY_CAST(regexp_extract(trim(birth_date, ' '), '^(\d{4}-\d\d?-\d\d?)(\D|$)', 1) AS date) AS born_on,
+           TRY_CAST(regexp_extract(trim(birth_date, ' '), '^(\d{4}-\d\d?-\d\d?)', 1) AS date) AS born_on,
            regexp_replace(salary, '[$,[:space:]]', '', 'g') AS amount,
            TRY_CAST(regexp_extract(amount, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS decimal(10, 2)) AS salary,
            job_title, address, city, state, zip_code

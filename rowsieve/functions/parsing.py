@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowsieve.functions.text import wholly_matches
 
 _WHOLE_PART = r"\A *[+-]?\d+(?=(?:\.\d*)? *\z)"
-_LEADING_DATE = r"\A *(?!0000)\d{4}-\d\d?-\d\d?(?!\d)"
+_LEADING_DATE = r"\A *(?!0000)\d{4}-\d\d?-\d\d?"
 _MONEY_DECORATION = r"[$,\s]+"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 # Rescaling a number takes time that grows with its exponent, so extreme exponents are settled without a cast.

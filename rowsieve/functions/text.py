@@ -29,7 +29,10 @@ def fold(text: Column | str) -> Column:
 
 
 def proper_case(text: Column | str) -> Column:
-    """Trim, then capitalise each space-separated word: ``smith-LEE`` gives ``Smith-lee``."""
+    """Trim, then capitalise each space-separated word: ``smith-LEE`` gives ``Smith-lee``.
+
+    The capital is Unicode's title case, which differs from upper case for a few digraphs: ``ǆon`` gives ``ǅon``.
+    """
     return F.initcap(F.trim(text))
 
 

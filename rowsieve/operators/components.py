@@ -28,6 +28,7 @@ def connected_components(links: DataFrame, key: str, one_end: str, other_end: st
         merges.append(_merge_neighbours(remaining.frame, salt=len(merges)))
         before, remaining = remaining, _contract(remaining.frame, merges[-1])
         before.discard()
+    remaining.discard()
 
     grouped = lookup(ends, _unwind(merges), ["node"], spread_by=key).withColumn("group", F.coalesce("group", "node"))
     groups = grouped.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("size"))

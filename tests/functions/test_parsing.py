@@ -32,8 +32,12 @@ def test_readable_dates(spark):
     assert evaluate(spark, parse_date, texts) == [date(2020, 1, 5)] * len(texts)
 
 
+def test_a_day_ends_after_two_digits_whatever_follows(spark):
+    assert evaluate(spark, parse_date, ["2020-01-0510:00", "2020-01-155"]) == [date(2020, 1, 5), date(2020, 1, 15)]
+
+
 def test_unreadable_dates_are_null(spark):
-    impossible = ["2021-02-29", "2020-13-01", "2020-00-10", "0000-01-01", "2020-01-155"]
+    impossible = ["2021-02-29", "2020-13-01", "2020-00-10", "0000-01-01", "2020-01-45"]
     texts = [None, "", "unknown", "2020", "2020-01", "20200105", "05/01/2020", "20-1-5", "\t2020-01-05", *impossible]
     assert evaluate(spark, parse_date, texts) == [None] * len(texts)
 

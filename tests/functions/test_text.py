@@ -14,6 +14,10 @@ def test_proper_case_starts_words_only_after_spaces(spark):
     assert evaluate(spark, text.proper_case, cases) == list(cases.values())
 
 
+def test_a_digraph_is_capitalised_by_its_first_letter(spark):
+    assert evaluate(spark, text.proper_case, ["ǆon", "ǄON", "ßa"]) == ["ǅon", "ǅon", "Ssa"]
+
+
 def test_a_whole_match_excludes_a_final_line_break(spark):
     matches = evaluate(spark, lambda value: text.wholly_matches(value, "a|bc"), ["a", "bc", "ac", "a\n", None])
     assert matches == [True, True, False, False, None]

@@ -2,7 +2,7 @@
 
 from statistics import median
 
-from rowsieve.plans.rejects.queries import SAMPLE_PER_REASON, sample_rejects_for_review
+from rowsieve.plans.rejects.queries import sample_rejects_for_review
 from rowsieve.sources import dataset
 from tests.support import bag
 
@@ -13,6 +13,6 @@ def test_each_reason_gives_fifty_of_its_own_rows_from_all_over(spark, sample_dat
     assert drawn <= archive
     for reason in {row[1] for row in archive}:
         all_ids, drawn_ids = ([row[0] for row in rows if row[1] == reason] for rows in (archive, drawn))
-        assert len(drawn_ids) == min(SAMPLE_PER_REASON, len(all_ids))
+        assert len(drawn_ids) == min(50, len(all_ids))
         if len(all_ids) >= 100:
             assert 12 <= sum(reject_id < median(all_ids) for reject_id in drawn_ids) <= 38

@@ -1,12 +1,13 @@
 """Where intermediate results go, and what is left in the session."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowsieve.settings import broadcast_limit, heap_per_task, overriding, preferring
-from rowsieve.workspace import cached, shared_folder, snapshot
+from rowsieve.workspace import cached, discarding_snapshots, shared_folder, snapshot
 
 
 def test_snapshots_lie_in_the_checkpoint_folder_and_are_measured(spark):
@@ -16,6 +17,17 @@ def test_snapshots_lie_in_the_checkpoint_folder_and_are_measured(spark):
     assert 1_000 < written.size_bytes < 2_000
 
 
+def test_a_spared_snapshot_lasts_until_the_enclosing_block_ends(spark):
+    def labels() -> list[str]:
+        return [folder.name.split("-")[1] for folder in Path(shared_folder(spark)).glob("rowsieve/*/sparing-*")]
+
+    with discarding_snapshots():
+        with discarding_snapshots() as spare:
+            spare(snapshot(snapshot(spark.range(3), "sparing-step").frame, "sparing-result"))
+        assert labels() == ["result"]
+    assert labels() == []
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
