@@ -49,7 +49,7 @@ def fit_label_model(votes: np.ndarray, items: np.ndarray) -> LabelModel:
         return (weights @ (votes == right_vote) + prior[0]) / (weights @ (votes != ABSTAIN) + sum(prior))
 
     # The first guess trusts two objections, but not one.
-    is_good = sigmoid(4.0 * (1.5 - (votes == BAD).sum(axis=1)))
+    is_good = ((votes == BAD).sum(axis=1) < 2).astype(float)
     for _ in range(_MAX_ITERATIONS):
         good, bad = items * is_good, items * (1 - is_good)
         good_share = (good.sum() + _PRIOR_CLASSES[0]) / (items.sum() + sum(_PRIOR_CLASSES))
