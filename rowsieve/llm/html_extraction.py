@@ -11,12 +11,12 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsieve.llm.html_tree import HEADINGS, LINKS, TEXT, Node, parse
 from rowsieve.llm.wrapper import BOXES, Slot, Wrapper
-from rowsieve.operators.joins import lookup
+from rowsieve.settings import shuffle_partitions
 
 # Elements, and words in a class, id or role, that mark the parts of a page around its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -36,6 +36,7 @@ _ARTICLE_WEIGHT, _RECORD_WEIGHT = 4.0, 0.1
 _OWN_PROSE_SHARE = 0.2
 # Text is constant if it is on this many pages, and on this share of them. Plain paragraphs need more evidence.
 _CONSTANT_IN_BOX, _CONSTANT_IN_PROSE = (2, 0.6), (3, 0.8)
+_HOSTS_PER_PARTITION = 16
 
 
 def extract_main_text(pages: DataFrame, cohort_size: int = 32) -> DataFrame:
@@ -48,12 +49,6 @@ def extract_main_text(pages: DataFrame, cohort_size: int = 32) -> DataFrame:
     has no host is judged alone. Every row is kept, repeated ones and null ids too. An empty table stays empty, and
     other columns play no part.
     """
-    host = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    hosted = pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))
-    cohorts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_size).alias("cohorts"))
-    hosted = lookup(hosted, cohorts.where(F.col("cohorts") > 1), ["host"], spread_by="page_id")
-    draw = F.xxhash64("page_id", "html")
-    cohort = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, F.coalesce("cohorts", F.lit(1))))
 
     def extract(group: pa.Table) -> pa.Table:
         group = group.sort_by("draw")
@@ -61,8 +56,29 @@ def extract_main_text(pages: DataFrame, cohort_size: int = 32) -> DataFrame:
         return group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = pages.select("page_id", "url", F.col("html").alias("text")).schema.toNullable()
-    grouped = hosted.withColumns({"draw": draw, "cohort": cohort}).groupBy("host", "cohort")
-    return grouped.applyInArrow(extract, schema).withColumn("n_chars", F.length("text").cast("long"))
+    cohorts = _deal_into_cohorts(pages, cohort_size).groupBy("host", "shard", "cohort")
+    return cohorts.applyInArrow(extract, schema).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _deal_into_cohorts(pages: DataFrame, cohort_size: int) -> DataFrame:
+    """Give each page its ``cohort`` with one shuffle of the pages, however many hosts there are.
+
+    The largest hosts are dealt out before the shuffle, from a broadcast list of bounded length. Any other host fills a
+    small part of a partition at most, and is counted and dealt by the same rule where it arrives.
+    """
+    name = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    draw = F.xxhash64("page_id", "html")
+    host = F.when(name != "", F.xxhash64(name))
+    sizes = pages.groupBy(host.alias("host")).count().orderBy(F.desc("count"), "host")
+    largest = sizes.limit(_HOSTS_PER_PARTITION * shuffle_partitions(pages.sparkSession))
+
+    def cohort(host_pages: Column) -> Column:
+        return F.pmod("draw", F.ceil(host_pages / cohort_size))
+
+    hosted = pages.select("page_id", "url", "html", draw.alias("draw"), F.coalesce(host, draw).alias("host"))
+    sharded = hosted.join(F.broadcast(largest), "host", "left").withColumn("shard", cohort(F.col("count")))
+    arrived = F.count("*").over(Window.partitionBy("host", "shard"))
+    return sharded.withColumn("cohort", F.coalesce("shard", cohort(arrived)))
 
 
 def main_texts(cohort: Sequence[str]) -> list[str]:
