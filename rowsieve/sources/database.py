@@ -1,4 +1,7 @@
-"""Tables in a relational database, written and read by the executors over JDBC."""
+"""Tables in a relational database, written and read by the executors over JDBC.
+
+Dates travel as text both ways, because JDBC's own date type moves the ten days of 1582 that Java's calendar skips.
+"""
 
 from __future__ import annotations
 
@@ -30,8 +33,6 @@ DEFAULT_CONNECTIONS = 8
 _ROWS_PER_TRIP = 5_000
 _SAMPLED_KEYS_PER_CONNECTION = 200
 _UNIQUE_VIOLATION = "23505"
-# The days that Java's calendar skips, and that JDBC's own date type would therefore move.
-_CALENDAR_GAP = ("1582-10-05", "1582-10-14")
 
 
 @dataclass(frozen=True)
@@ -193,25 +194,17 @@ class DatabaseTable:
 
     def _insert(self, rows: DataFrame) -> Py4JJavaError | None:
         """Insert the rows. A collision with a key or unique value is returned, and any other error raised."""
-        in_gap = (F.when(F.col(name).between(*_CALENDAR_GAP), name) for name in self._date_columns())
-        gaps = F.concat_ws(",", *in_gap)
+        as_text = rows.withColumns({name: F.col(name).cast("string") for name in self._date_columns()})
+        # The writer's own limit on connections would also squeeze all the work before the write into so few tasks.
+        writer = as_text.repartition(self.database.connections).write.format("jdbc").mode("append")
         try:
-            # Dates in the gap travel as text. Null can't, so there is a write for each set of such columns that occurs.
-            for (names,) in rows.select(gaps.alias("names")).where("names <> ''").distinct().collect():
-                as_text = {name: F.col(name).cast("string") for name in names.split(",")}
-                self._write(rows.where(gaps == names).withColumns(as_text))
-            self._write(rows.where(gaps == ""))
+            writer.save(dbtable=self.name, batchsize=_ROWS_PER_TRIP, **self.database.options)
         except Py4JJavaError as error:
             if _UNIQUE_VIOLATION not in self._sql_states(error.java_exception):
                 raise
             return error
         return None
 
-    def _write(self, rows: DataFrame) -> None:
-        # The writer's own limit on connections would also squeeze all the work before the write into so few tasks.
-        writer = rows.repartition(self.database.connections).write.format("jdbc").mode("append")
-        writer.save(dbtable=self.name, batchsize=_ROWS_PER_TRIP, **self.database.options)
-
     def _sql_states(self, error: JavaObject | None) -> Iterator[str]:
         sql_error = self.database.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
         while error is not None:
