@@ -1,3 +1,3 @@
 """Validate, clean, load and report on messy employee records with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from rowsieve.operators.constraints import ConstraintViolation
 from rowsieve.plans.files.audit import audit_files
 from rowsieve.plans.incremental.merging import upsert_export
 from rowsieve.plans.loading.capture import capture_dataset
+from rowsieve.plans.loading.history import HistoryConflict, LoadHistory
 from rowsieve.plans.loading.job import (
     CsvExport,
     EmptyExport,
@@ -47,6 +49,9 @@ class CommandFailed(Exception):
     """A command can't succeed, for a reason that needs no stack trace."""
 
 
+_REFUSALS = (CommandFailed, ConstraintViolation, EmptyExport, IncompleteExport, HistoryConflict, FileExistsError)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(argv)
@@ -59,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with discarding_snapshots():
             options.command(spark, options)
-    except (CommandFailed, ConstraintViolation, EmptyExport, IncompleteExport, FileExistsError) as failure:
+    except _REFUSALS as failure:
         log.error("%s", failure)
         return 1
     finally:
@@ -90,14 +95,20 @@ def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate and clean a CSV export and replace the tables with the result."""
-    store = _store(spark, options)
+    store = _history(spark, options) if options.name else _store(spark, options)
     if not store.has_table(schema.CLEAN.name):
         set_up_store(store)
-    targets = Targets(store.table(schema.CLEAN), store.table(schema.REJECTED), store.table(schema.UNDECIDED))
-    load_csv_export(spark, _export(options), targets, options.as_of, datetime.now(), OnBreach(options.on_breach))
+    present = Targets(store.table(schema.CLEAN), store.table(schema.REJECTED), store.table(schema.UNDECIDED))
+    with store.loading(options.name) if options.name else nullcontext(present) as targets:
+        load_csv_export(spark, _export(options), targets, options.as_of, datetime.now(), OnBreach(options.on_breach))
     preview(targets.clean.read(), 5).show(truncate=False)
 
 
+def _undo(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the tables back to what they held before a named load, whose rows stay readable."""
+    _history(spark, options).undo(options.name)
+
+
 def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report on the loaded tables, and fail if a hire is in the future or an id repeats."""
     verification = verify_tables(*_loaded_rows(spark, options), options.as_of)
@@ -111,17 +122,16 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a CSV export into the loaded tables, keeping the employees whom it lacks and the earlier rejects."""
-    warehouse = _warehouse(spark, options)
+    store = _history(spark, options)
     raw = _export(options).read(spark)
-    employees = _open_for_merging(warehouse)
-    upsert_export(raw, employees, warehouse.table(schema.REJECTED), options.as_of, datetime.now())
+    upsert_export(raw, _open_for_merging(store), store.table(schema.REJECTED), options.as_of, datetime.now())
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply each new Parquet file of changes to the loaded employees, keeping their department report current."""
-    warehouse = _warehouse(spark, options)
-    employees = _open_for_merging(warehouse)
-    report = publish_live_report(warehouse, employees)
+    store = _history(spark, options)
+    employees = _open_for_merging(store)
+    report = publish_live_report(store, employees)
     changes = arriving_rows(spark, options.input, schema.CHANGES.schema)
     start_merging(changes, _runner(employees, options), employees).awaitTermination()
     _deliver(spark.table(report).orderBy("department"), options.output)
@@ -129,7 +139,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Work the pending edits of upsert and follow into the employee table's own files."""
-    _warehouse(spark, options).table(schema.CLEAN).compact()
+    _history(spark, options).table(schema.CLEAN).compact()
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -190,6 +200,10 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.namespace)
 
 
+def _history(spark: SparkSession, options: argparse.Namespace) -> LoadHistory:
+    return LoadHistory(_warehouse(spark, options))
+
+
 def _runner(target: CatalogTable, options: argparse.Namespace) -> StreamRunner:
     """A stream's progress only makes sense for the table that it has written, so the two are kept together."""
     return StreamRunner(f"{target.location}_progress", options.every)
@@ -197,7 +211,7 @@ def _runner(target: CatalogTable, options: argparse.Namespace) -> StreamRunner:
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     if options.warehouse:
-        return _warehouse(spark, options)
+        return _history(spark, options)
     database = Database.from_settings(spark)
     if database is None:
         raise CommandFailed(f"Give --warehouse, or name a database with PG_HOST or {SETTING_PREFIX}url.")
@@ -253,6 +267,9 @@ def _parser() -> argparse.ArgumentParser:
         default=OnBreach.REPORT.value,
         help="what to do about clean records that break a table constraint",
     )
+    load.add_argument("--name", help="keep what the Parquet tables held, so that the load can be undone by this name")
+
+    add(_undo, stored).add_argument("name", help="the name that the latest load was given")
 
     add(_verify, stored, dated, reporting)
 

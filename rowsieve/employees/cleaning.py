@@ -1,6 +1,6 @@
 """From the text of an export to typed, standardised and enriched employees."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
@@ -69,18 +69,21 @@ def clean_employees(raw: DataFrame, as_of: date) -> DataFrame:
     return enrich(standardise(unrejected_records(raw.select("row_no", *FIELDS), as_of, CLEAN)), as_of)
 
 
+def raw_columns(records: DataFrame) -> Sequence[str]:
+    """The columns that make up a reject's ``raw_data``: the 15 fields, unless the records bring a text of their own."""
+    return ["raw_data"] if "raw_data" in records.columns else FIELDS
+
+
 @contextmanager
 def ready_to_write(judged: DataFrame, as_of: date) -> Iterator[Routes]:
     """Route judged records so that several writes share one computation of them.
 
     The clean ones are standardised and enriched, also among the ``outcomes``. The others stay as they were delivered.
-    Records that bring a ``raw_data`` of their own keep it.
     """
     passed = F.col("outcome") == CLEAN
-    own_text = ["raw_data"] if "raw_data" in judged.columns else []
-    delivered = F.when(~passed, F.struct(*FIELDS, *own_text)).alias("delivered")
+    delivered = F.when(~passed, F.struct(*dict.fromkeys([*FIELDS, *raw_columns(judged)]))).alias("delivered")
     split = judged.select("row_no", "outcome", delivered, *(F.when(passed, F.col(name)).alias(name) for name in FIELDS))
     with cached(enrich(standardise(split), as_of)) as prepared:
-        routes = route(prepared.select("row_no", "outcome", "delivered.*"), own_text or FIELDS)
+        routes = route(prepared.select("row_no", "outcome", "delivered.*"), raw_columns(judged))
         outcomes = prepared.drop("delivered")
         yield replace(routes, clean=outcomes.where(passed), outcomes=outcomes)

@@ -1,5 +1,6 @@
 """The four reject rules for employee records. They look at the raw text, so rejects keep what was delivered."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -47,15 +48,15 @@ def judge_records_alone(raw: DataFrame, as_of: date) -> DataFrame:
     return judge(raw, [rule for rule in reject_rules(as_of) if rule.reason != DUPLICATE])
 
 
-def judge_records(raw: DataFrame, as_of: date) -> DataFrame:
+def judge_records(raw: DataFrame, as_of: date, within: Sequence[str] = ()) -> DataFrame:
     """Add every rule's flag and the ``outcome`` to raw records, which need a unique ``row_no``.
 
-    All earlier records count for the duplicate rule, also those that are rejected themselves. The other rules are
-    applied before its shuffle, which then needn't carry the texts that only they look at.
+    All earlier records that agree in the ``within`` columns count for the duplicate rule, also those that are rejected
+    themselves. The other rules are applied before its shuffle, which then needn't carry the texts that only they need.
     """
     rules = reject_rules(as_of)
     early = {rule.name: rule.broken for rule in rules if rule.reason != DUPLICATE}
-    flagged = flag_repeats(raw.withColumns(early), "row_no", duplicate_keys())
+    flagged = flag_repeats(raw.withColumns(early), "row_no", duplicate_keys(), within)
     return judge(flagged, [replace(rule, broken=F.col(rule.name)) if rule.name in early else rule for rule in rules])
 
 

@@ -1,4 +1,4 @@
-"""Running totals and positions over a whole table, without sorting it in one task.
+"""Running totals, positions and carried values over a whole table, without sorting it in one task.
 
 The order is cut into numbered slices. Each slice is summed on its own, starting from the total of those before it.
 """
@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsieve.operators.joins import lookup
 from rowsieve.operators.reshape import literal_frame
 from rowsieve.workspace import snapshot
 
@@ -42,6 +43,18 @@ def running_total(amount: Column, order: Sequence[Column | str]) -> Column:
     return F.col(OFFSET) + F.sum(amount).over(so_far)
 
 
+def with_carried(sliced: DataFrame, name: str, value: Column, order: Sequence[str]) -> DataFrame:
+    """Add the last non-null ``value`` of any earlier row to rows of :func:`range_sliced`."""
+    place = F.when(value.isNotNull(), F.struct(*order))
+    lasts = sliced.groupBy(SLICE).agg(F.max_by(value, place).alias("_last"))
+    # This window sees one row per slice.
+    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    incoming = lasts.select(SLICE, F.last("_last", ignorenulls=True).over(earlier_slices).alias("_incoming"))
+    earlier_rows = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.last(value, ignorenulls=True).over(earlier_rows), "_incoming")
+    return lookup(sliced, incoming, [SLICE], spread_by=None).withColumn(name, carried).drop("_incoming")
+
+
 def with_running_total(rows: DataFrame, name: str, amount: Column, order: Sequence[Column | str]) -> DataFrame:
     """Add the total of a whole-number ``amount`` over all rows through this one. ``order`` must have no ties."""
     sliced, _ = with_slice_offsets(range_sliced(rows, order), amount)

@@ -11,6 +11,7 @@ from rowsieve.functions.measures import first_label, money_total
 from rowsieve.functions.text import fold
 from rowsieve.plans.incremental.history import HISTORY, employee_versions, headcount_by_day
 from rowsieve.plans.incremental.merging import apply_changes, email_conflicts, latest_changes, one_per_id, upsert_export
+from rowsieve.plans.incremental.reconciling import effects_of_changes, stale_records
 from rowsieve.sources import dataset
 from rowsieve.sources.dataset import DEFAULT_AS_OF, start_of
 from rowsieve.sources.partitioned import DividedTable
@@ -52,6 +53,16 @@ def merge_email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return email_conflicts(dataset.stored_employees(spark, data_dir), dataset.employee_changes(spark, data_dir))
 
 
+def change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the feed's sender: tell whether each change inserts, updates, deletes or does nothing, and to what."""
+    return effects_of_changes(dataset.stored_employees(spark, data_dir), dataset.employee_changes(spark, data_dir))
+
+
+def stale_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the export's records whose reload would revive a deleted employee or undo a change of the feed."""
+    return stale_records(dataset.raw_export(spark, data_dir), dataset.employee_changes(spark, data_dir))
+
+
 def replace_department_partitions(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Reload only the departments that the staged rows contain, and summarise each department of the result."""
     spec = STORED.extended("employees_by_department", Field("origin", "string"))

@@ -1,19 +1,24 @@
 """Named queries for the load and its stages."""
 
+import logging
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.employees.cleaning import clean_employees, enrich, standardise
-from rowsieve.employees.schema import CLEAN, REJECTED, TRACED_REJECTED, TYPED, UNDECIDED
+from rowsieve.employees.schema import CLEAN, FIELDS, REJECTED, TRACED_REJECTED, TYPED, UNDECIDED
 from rowsieve.employees.validation import unrejected_records
 from rowsieve.operators import rules
 from rowsieve.operators.constraints import count_violations
 from rowsieve.operators.reshape import literal_frame
+from rowsieve.plans.loading.history import LoadHistory
 from rowsieve.plans.loading.job import (
     CsvExport,
+    EmptyExport,
     Headers,
+    IncompleteExport,
     OnBreach,
     Targets,
     load_csv_export,
@@ -27,8 +32,10 @@ from rowsieve.sources.database import Database, DatabaseTable
 from rowsieve.sources.dataset import DEFAULT_AS_OF, start_of
 from rowsieve.sources.export_archive import file_id_in, restore_files
 from rowsieve.sources.warehouse import Warehouse
-from rowsieve.spec import TableSpec
-from rowsieve.workspace import new_folder
+from rowsieve.spec import Field, TableSpec
+from rowsieve.workspace import discarding_snapshots, new_folder
+
+log = logging.getLogger(__name__)
 
 
 def clean_and_load(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -46,6 +53,40 @@ def clean_and_load_csv(spark: SparkSession, data_dir: str, as_of: date = DEFAULT
     return targets.clean.read().drop("created_at", "updated_at")
 
 
+def refuse_incomplete_exports(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Offer all uploaded files to a load that demands complete headers, then only those that it didn't name."""
+    targets = set_up_store(Warehouse.scratch(spark))
+    _restore_tables(spark, data_dir, targets, as_of)
+    files, attempts = dataset.file_deliveries(spark, data_dir), []
+    for attempt in (1, 2):
+        missing, loaded = {}, False
+        try:
+            load_csv_export(spark, _restored(files, headers=Headers.COMPLETE), targets, as_of, start_of(as_of))
+            loaded = True
+        except IncompleteExport as refusal:
+            log.warning("%s", refusal)
+            missing = refusal.missing
+        except EmptyExport as refusal:
+            log.warning("%s", refusal)
+        lacking = ",".join(name for name in FIELDS if any(name in columns for columns in missing.values()))
+        table_rows = targets.clean.count(), targets.rejected.count()
+        attempts.append((attempt, files.count(), len(missing), lacking, loaded, *table_rows))
+        withdrawn = literal_frame(spark, zip(missing), "path string").select(file_id_in("path").alias("file_id"))
+        files = files.join(withdrawn, "file_id", "left_anti")
+    offer = "attempt int, offered_files bigint, incomplete_files bigint, missing_columns string"
+    return literal_frame(spark, attempts, f"{offer}, loaded boolean, clean_rows bigint, rejected_rows bigint")
+
+
+@discarding_snapshots()
+def quarantine_with_extra_columns(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Quarantine the rejects of all uploaded files as their senders laid them out, unknown columns included."""
+    spec = REJECTED.extended(REJECTED.name, Field("file_id", "bigint"), Field("record_no", "bigint"))
+    quarantine, files = Warehouse.scratch(spark).table(spec), dataset.file_deliveries(spark, data_dir)
+    raw = _restored(files, headers=Headers.ANY, allow_empty=True, keep_extra_columns=True).read(spark)
+    reload_quarantine(raw.withColumn("file_id", file_id_in("file_path")), quarantine, as_of, start_of(as_of))
+    return quarantine.read().select("file_id", "record_no", "raw_data", "reject_reason")
+
+
 def load_rejected_records(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Reload the quarantine alone and return it: each rejected record with its raw text and first broken rule."""
     quarantine = Warehouse.scratch(spark).table(TRACED_REJECTED)
@@ -73,6 +114,28 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str, as_of: date = D
     return _rows_by_outcome(targets)
 
 
+def rollback_load(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Rehearse undoing a finished reload, and measure both tables as loaded, as restored and as kept for inspection."""
+    warehouse, name = Warehouse.scratch(spark), f"{as_of:%Y_%m_%d}"
+    _restore_tables(spark, data_dir, set_up_store(warehouse), as_of)
+    with LoadHistory(warehouse).loading(name) as targets:
+        load_employees(dataset.raw_export(spark, data_dir), targets, as_of, start_of(as_of))
+    states = {"loaded": set_up_store(LoadHistory(warehouse))}
+    LoadHistory(warehouse).undo(name)
+    afterwards = LoadHistory(warehouse)
+    states |= {"restored": set_up_store(afterwards), "undone": afterwards.tables_of(name)}
+
+    measured = (
+        table.read().agg(F.lit(table_name), F.lit(state), F.count("*"), salaries.cast("decimal(20,2)"))
+        for state, tables in states.items()
+        for table_name, table, salaries in (
+            ("clean", tables.clean, F.sum("salary")),
+            ("rejected", tables.rejected, F.lit(None)),
+        )
+    )
+    return reduce(DataFrame.union, measured).toDF("table_name", "state", "row_count", "salary_total")
+
+
 def database_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty and refill a database table with the stored employees, and return what the database then holds.
 

@@ -14,9 +14,11 @@ from rowsieve.functions.measures import first_label, percentage
 from rowsieve.functions.text import fold, is_blank, proper_case, text_after, unless_blank, wholly_matches
 from rowsieve.operators import profiling
 from rowsieve.operators.reshape import cells
+from rowsieve.plans.quality.alerts import screen_exports
 from rowsieve.plans.quality.repairs import likely_typos, mend_records
 from rowsieve.sources import dataset
 from rowsieve.sources.dataset import DEFAULT_AS_OF
+from rowsieve.sources.warehouse import Warehouse
 
 TYPED_FIELDS = ("employee_id", "manager_id", "salary", "hire_date", "birth_date")
 PLACEHOLDER_SHARE = Fraction(1, 1_000)
@@ -54,6 +56,13 @@ def quality_by_source_day(spark: SparkSession, data_dir: str, as_of: date = DEFA
     return counts.withColumn("reject_pct", percentage(sum(map(F.col, by_reason)), F.col("records")))
 
 
+def quality_alerts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Hold back the daily exports whose share of rejects is far above their source's usual one, and rate each."""
+    warehouse = Warehouse.scratch(spark)
+    passed, held_back = (warehouse.table(dataset.RAW.extended(name)) for name in ("exports_to_load", "exports_held"))
+    return screen_exports(dataset.daily_exports(spark, data_dir), passed, held_back, as_of)
+
+
 def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each raw value that isn't blank and that typing would still turn into null."""
     unreadable = [F.when(STANDARD_FORMS[name](name).isNull(), unless_blank(F.col(name))) for name in TYPED_FIELDS]

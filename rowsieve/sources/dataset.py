@@ -1,4 +1,4 @@
-"""A dataset: one folder with six Parquet tables that together show the employee data on one day.
+"""A dataset: one folder with eight Parquet tables that together show the employee data on one day.
 
 The named queries take such a folder. The schemas are declared, so opening a table costs no job.
 """
@@ -22,7 +22,9 @@ EXPORT_FILES = TableSpec(
     (Field("file_id", "bigint"), _SOURCE_SYSTEM, Field("received_at", "timestamp_ntz"), Field("content", "string")),
 )
 REJECT_ARCHIVE = REJECTED.extended("reject_archive")
-TABLES = (RAW, EXPORT_FILES, STORED, STAGED, CHANGES, REJECT_ARCHIVE)
+DAILY_EXPORTS = RAW.extended("daily_exports")
+FILE_DELIVERIES = EXPORT_FILES.extended("file_deliveries")
+TABLES = (RAW, EXPORT_FILES, STORED, STAGED, CHANGES, REJECT_ARCHIVE, DAILY_EXPORTS, FILE_DELIVERIES)
 
 
 def start_of(day: date) -> datetime:
@@ -60,6 +62,16 @@ def reject_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, REJECT_ARCHIVE)
 
 
+def daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Some weeks of exports as they landed. A source sends at most one a day."""
+    return _read(spark, data_dir, DAILY_EXPORTS)
+
+
+def file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV files that were uploaded by hand, one row per file. Their headers vary widely."""
+    return _read(spark, data_dir, FILE_DELIVERIES)
+
+
 def write_dataset(spark: SparkSession, data_dir: str, tables: Mapping[TableSpec, DataFrame]) -> None:
     """Write a new dataset. Tables that aren't given are empty, and an existing one is never replaced."""
     for spec in TABLES:

@@ -32,10 +32,11 @@ DATES = [
 # The clocks of some time zones skip or repeat the first two.
 MOMENTS = [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 30), datetime(2025, 12, 31, 23, 59, 59, 999999)]
 REASONS = [validation.MISSING_FIELD, validation.DUPLICATE, validation.FUTURE_HIRE, validation.FUTURE_HIRE, None, ""]
+_WORKING_COLUMNS = {"file_id": 99, "content": "_seen,email,badge,_\nyes,a@,B7,x\n"}
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """Return the rows of all six tables."""
+    """Return the rows of all tables."""
     rng = random.Random(seed)
     stored = [_stored_row(rng, number) for number in range(-5, 200)]
     exported = [{"row_no": 6_000 + place, **as_text(row)} for place, row in enumerate(stored[::2])]
@@ -47,6 +48,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "employees_staged": [_staged_row(rng, stage_id) for stage_id in rng.sample(range(-9, 999), 150)],
         "employee_changes": rng.choices([_change(rng, change_id) for change_id in range(300)], k=400),
         "reject_archive": [_reject(rng, reject_id) for reject_id in rng.sample(range(999), 200)],
+        "daily_exports": [_daily_row(rng, row_no) for row_no in rng.sample(range(-50, 5_000), 700)],
+        "file_deliveries": [_export_file(rng, file_id) for file_id in range(-3, 13)] + [_WORKING_COLUMNS],
     }
 
 
@@ -101,6 +104,12 @@ def _raw_row(rng, row_no: int) -> dict:
     return {"row_no": row_no, **sender, **_text_fields(rng)}
 
 
+def _daily_row(rng, row_no: int) -> dict:
+    day = rng.randint(1, 8)
+    spoilt = {"email": None} if day == 7 else {}
+    return _raw_row(rng, row_no) | {"exported_at": _sometimes(rng, datetime(2025, 11, day), [None])} | spoilt
+
+
 def _export_file(rng, file_id: int) -> dict:
     header = rng.choice([FIELDS, FIELDS, rng.sample(FIELDS, 15), FIELDS[:9], ("badge, old", *FIELDS, "Email")])
     line_end, text = rng.choice(["\n", "\r\n"]), io.StringIO()

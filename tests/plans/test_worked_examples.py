@@ -199,3 +199,53 @@ def test_merge_email_conflicts(run):
     assert bag(conflicts.select("employee_id", "email", "is_new", "holders")) == bag(
         [(1, "ana1@example.com", False, 2), (2, "ana1@example.com", True, 2)]
     )
+
+
+def test_change_effects(run):
+    moved = change(4, 1, day=2, city="Oslo", salary=None)
+    changes = [
+        *(change(9, 1, day=1), moved, moved, change(5, 1, day=2, change_type="delete")),
+        *(change(2, 1, day=3, change_type="delete"), change(1, 1, day=4), change(7, 2, day=1)),
+    ]
+    assert bag(run("change_effects", employees_stored=[employee(1), employee(3)], employee_changes=changes)) == bag(
+        [
+            (9, 1, "nothing", None),
+            (4, 1, "update", "salary,city"),
+            (5, 1, "delete", None),
+            (2, 1, "delete_unknown", None),
+            (1, 1, "insert", None),
+            (7, 2, "insert", None),
+        ]
+    )
+
+
+def test_stale_export_records(run):
+    changes = [*[change(1, 7, day=2, department="IT")] * 2, change(2, 7, day=4, change_type="delete"), change(3, 8, 1)]
+    exports = [("7", 1, "IT"), ("07", 2, " it"), ("7", 3, "HR"), ("7", 4, "IT"), ("8", 9, ""), ("9", 9, "IT")]
+    raw = [
+        record(row_no, employee_id=number, exported_at=datetime(2025, 10, day), department=department)
+        for row_no, (number, day, department) in enumerate(exports, start=1)
+    ]
+    assert bag(run("stale_export_records", employees_raw=[*raw, record(7)], employee_changes=changes)) == bag(
+        [(1, 7, "overtaken", None, 2), (2, 7, "overtaken", 1, 1), (3, 7, "outdated", 1, 1), (4, 7, "deleted", 2, 0)]
+    )
+
+
+def test_quarantine_with_extra_columns(run):
+    first = "employee_id,first_name,last_name,email,hire_date\n1,a,b,a@x.test,2020-1-1\n"
+    second = '_row,hire_date,"desk, floor",email,last_name,first_name,employee_id\n9,2020-1-1,"4,2",c@x.test,d,c,1,x\n'
+    files = [{"file_id": no, "content": content} for no, content in enumerate([first, second, "a;b\n1;2\n"], start=9)]
+    assert bag(run("quarantine_with_extra_columns", file_deliveries=files)) == bag(
+        [(10, 1, "2020-1-1|4,2|c@x.test|d|c|1", DUPLICATE), (11, 1, "1;2", MISSING)]
+    )
+
+
+def test_refuse_incomplete_exports(run):
+    rest = "job_title,department,salary,manager_id,address,state,zip_code,birth_date"
+    lacking = f"employee_id,first_name,last_name,email,hire_date,{rest}"
+    contents = [f"{lacking},status,city,badge\n1,a,b,a@x.test,2020-1-1\n", f"{lacking}\n2\n", f"{lacking},city\n"]
+    files = [{"file_id": no, "content": content} for no, content in enumerate(contents)]
+    earlier = {"employees_stored": map(employee, range(5)), "reject_archive": rejects(("a", MISSING, 1))}
+    assert bag(run("refuse_incomplete_exports", file_deliveries=files, **earlier)) == bag(
+        [(1, 3, 2, "city,status", False, 5, 1), (2, 1, 0, "", True, 1, 0)]
+    )

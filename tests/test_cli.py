@@ -73,6 +73,16 @@ def test_an_export_without_the_critical_columns_is_refused(spark, tmp_path, in_w
     assert bag(spark.read.parquet(str(tmp_path / "tables" / "employees_clean")).select("employee_id")) == bag([(1,)])
 
 
+def test_a_named_load_is_what_verify_sees_until_it_is_undone(tmp_path, in_warehouse):
+    export = tmp_path / "export.csv"
+    export.write_text(f"{HEADER}\n7,a,b,a@x.test,2020-1-1\n07,c,d,c@x.test,2020-1-1\n")
+    assert main(["load", str(export), *in_warehouse, "--name", "repeats"]) == 0
+    assert main(["verify", *in_warehouse]) == 1
+    assert main(["undo", "other", *in_warehouse]) == 1
+    assert main(["undo", "repeats", *in_warehouse]) == 0
+    assert main(["verify", *in_warehouse]) == 0
+
+
 def test_rejects_can_keep_their_extra_columns(spark, tmp_path, in_warehouse):
     export = tmp_path / "export.csv"
     export.write_text(f"badge,{HEADER},_seen\nB7,1,a,b,a@,2020-1-1,yes\n")
