@@ -12,6 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# A batch with few tokens is learnt in smaller steps, so that a small corpus still gives enough of them.
+_LEAST_STEPS, _LEAST_STEP_TOKENS = 64, 128
+
 
 @dataclass(frozen=True)
 class Design:
@@ -84,7 +87,8 @@ class WindowNetwork:
         padded = np.full(padded_places.max(initial=0) + reach + 1, len(self.class_of), np.int32)
         padded[padded_places] = tokens
         sides = np.array([*range(-reach, 0), *range(1, reach + 1)])
-        steps = -(-len(tokens) // self.design.step_tokens)
+        step_tokens = min(self.design.step_tokens, max(_LEAST_STEP_TOKENS, len(tokens) // _LEAST_STEPS))
+        steps = -(-len(tokens) // step_tokens)
         for step in range(steps):
             places = step + steps * np.argsort(self.class_of[tokens[step::steps]], kind="stable")
             yield places, padded[padded_places[places, None] + sides]
