@@ -2,14 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowsieve.folders import locate
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "benchmark": "item_id bigint, text string",
 }
+# Spark gives a task no less than this much of a file, which is a lot of work for an operator on text.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open a table. It has at least the columns in ``SCHEMAS``, though its ids may be of another type."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the documents. If they are too few for Spark to give every core a part, they are dealt out."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    file_system, path = locate(spark, f"{data_dir}/documents.parquet")
+    size = file_system.getContentSummary(path).getLength()
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return docs.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else docs

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.llm.corpus import read_table
+from rowsieve.llm.corpus import read_documents, read_table
 from rowsieve.llm.decontamination import with_contamination
 from rowsieve.llm.html_extraction import extract_main_text
 from rowsieve.llm.jaccard_join import similarity_classes
@@ -27,25 +27,24 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each document is to be good prose, and tell whether to keep it."""
-    return with_quality(read_table(spark, data_dir, "documents")).select("doc_id", "quality", "keep")
+    return with_quality(read_documents(spark, data_dir)).select("doc_id", "quality", "keep")
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how usual each document is for its corpus, by a masked language model trained on that corpus."""
-    scored = with_pseudo_likelihood(read_table(spark, data_dir, "documents"))
+    scored = with_pseudo_likelihood(read_documents(spark, data_dir))
     return scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its class of exact and near copies, and the number of documents that it is similar to."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+    return similarity_classes(read_documents(spark, data_dir))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of each document is benchmark text, where it stands, and which items it comes from."""
-    found = with_contamination(
-        read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark")
-    )
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    found = with_contamination(docs, read_table(spark, data_dir, "benchmark"))
     n_items = F.size("item_ids").cast("long").alias("n_items")
     items_sha256 = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
     spans = F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end)), ",").alias("spans")
@@ -55,13 +54,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's bytes and tokens. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    counted = with_token_counts(read_table(spark, data_dir, "documents"), path)
+    counted = with_token_counts(read_documents(spark, data_dir), path)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how many words each document gives to a mix as large as the corpus."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     report = plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS)).report()
     return report.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
@@ -76,7 +75,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return with_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return with_secrets(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
