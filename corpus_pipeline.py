@@ -9,7 +9,7 @@ All stages accept nulls in any column, texts of any length, repeated rows and em
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.llm.corpus import read_table
+from rowsieve.llm.corpus import read_documents, read_table
 from rowsieve.llm.decontamination import drop_contaminated
 from rowsieve.llm.jaccard_join import keep_one_per_class
 from rowsieve.llm.mixing import plan_mix, repeating_weights
@@ -55,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a corpus folder, and return the mix."""
-    docs, before = read_table(spark, sf_dir, "documents"), None
+    docs, before = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
         with discarding_snapshots() as spare:
             written = spare(snapshot(stage(spark, docs, sf_dir), name))
