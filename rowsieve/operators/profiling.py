@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.functions.text import shape_of
 from rowsieve.operators.reshape import cells, literal_frame
+from rowsieve.settings import shuffle_partitions
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,6 +42,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: Fraction) ->
     only those candidates, so the long tail of rare values is never shuffled.
     """
     hashes = rows.select(*(F.xxhash64(name).alias(name) for name in columns))
+    # One task merges the counters of all others, so their number mustn't follow the size of the table.
+    hashes = hashes.coalesce(shuffle_partitions(rows.sparkSession))
     found = hashes.stat.freqItems(list(columns), support=float(share / 2)).first()
     listed = ((name, value_hash) for name, value_hashes in zip(columns, found) for value_hash in value_hashes)
     candidates = literal_frame(rows.sparkSession, listed, "column_name string, value_hash bigint")

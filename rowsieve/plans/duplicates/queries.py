@@ -17,6 +17,7 @@ from rowsieve.operators.rules import CLEAN
 from rowsieve.operators.similarity import close_pairs
 from rowsieve.sources import dataset
 from rowsieve.sources.dataset import DEFAULT_AS_OF
+from rowsieve.workspace import discarding_snapshots, snapshot
 
 DETAIL_FIELDS = tuple(name for name in FIELDS if name != "employee_id")
 MAX_NAME_EDITS = 2
@@ -38,9 +39,10 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Each shared value is a node, named after its first holder, and a record is a link between the values that it shares.
     """
     raw = dataset.raw_export(spark, data_dir)
-    shared = shared_keys(raw, "row_no", _identifying_keys())
-    links = shared.groupBy("row_no").agg(F.min("first").alias("one_value"), F.max("first").alias("other_value"))
-    linked = connected_components(links, "row_no", "one_value", "other_value")
+    with discarding_snapshots() as spare:
+        shared = shared_keys(raw, "row_no", _identifying_keys())
+        links = shared.groupBy("row_no").agg(F.min("first").alias("one_value"), F.max("first").alias("other_value"))
+        linked = spare(snapshot(connected_components(links, "row_no", "one_value", "other_value"), "clusters")).frame
     return raw.join(linked, "row_no", "left").select(
         "row_no",
         F.coalesce("component", "row_no").alias("cluster_id"),
