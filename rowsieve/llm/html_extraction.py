@@ -27,10 +27,11 @@ _FURNITURE_WORDS = frozenset(
     "related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "topbar widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
 _PROSE = HEADINGS | {TEXT, LINKS, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 
-# In the search for the article, how much text counts inside a marked article, and inside a list of records.
+# In the search for the article, how much text counts in a marked or headlined box, and in a list of records.
 _ARTICLE_WEIGHT, _RECORD_WEIGHT = 4.0, 0.1
 # A box that has this share of its text in paragraphs of its own is the article, and not just around it.
 _OWN_PROSE_SHARE = 0.2
@@ -105,11 +106,14 @@ def _is_article(node: Node) -> bool:
     return node.tag in ("article", "main") or marks.get("role") == "main" or marks.get("itemprop") == "articleBody"
 
 
+def _name_words(node: Node) -> set[str]:
+    names = " ".join(node.attributes.get(name, "") for name in ("class", "id", "role")) if node.attributes else ""
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _is_furniture(node: Node, page_size: int) -> bool:
-    if node.tag not in _FURNITURE_TAGS:
-        names = " ".join(node.attributes.get(name, "") for name in ("class", "id", "role")) if node.attributes else ""
-        if _FURNITURE_WORDS.isdisjoint(word.lower() for word in _NAME_WORD.findall(names)):
-            return False
+    if node.tag in HEADINGS or (node.tag not in _FURNITURE_TAGS and not _FURNITURE_WORDS & _name_words(node)):
+        return False
     # Some sites put the whole page into a form, or into a box that is named after the sidebar in it.
     inside = {below.tag for below in node.walk()}
     return not ("main" in inside or ("h1" in inside and node.tag != "header" and 2 * node.size > page_size))
@@ -123,11 +127,17 @@ def _without_furniture(node: Node, page_size: int, in_article: bool) -> Node:
             kept.append(child)
         elif not _is_furniture(child, page_size):
             kept.append(_without_furniture(child, page_size, in_article))
-        elif in_article:
+        elif in_article or _ARTICLE_WORDS & _name_words(child):
             kept += [below for below in child.children if below.tag == "h1"]
     return node.adopt(kept)
 
 
+def _has_headline(node: Node, wrapper: Wrapper) -> bool:
+    """Tell whether a box has a main heading of its own, other than the site's constant name."""
+    blocks = (block for child in node.children if child.tag == "h1" for block in child.children)
+    return any(not _is_constant(wrapper.repeats(block), wrapper.witnesses, _CONSTANT_IN_PROSE) for block in blocks)
+
+
 def _records(node: Node, wrapper: Wrapper) -> set[Node]:
     """Return the children that look like comments or teasers: several alike, each made of unlike parts."""
     alike = defaultdict(list)
@@ -152,7 +162,10 @@ def _content_shares(pages: Sequence[Node], wrapper: Wrapper) -> dict[Slot, float
         return weight
 
     def emphasis(node: Node, records: set[Node]) -> float:
-        return _RECORD_WEIGHT if node in records else _ARTICLE_WEIGHT if _is_article(node) else 1.0
+        if node in records:
+            return _RECORD_WEIGHT
+        is_likely = node.tag not in _PROSE and (_is_article(node) or _has_headline(node, wrapper))
+        return _ARTICLE_WEIGHT if is_likely else 1.0
 
     shares = defaultdict(list)
     for page in pages:
@@ -171,7 +184,7 @@ def _find_article(node: Node, wrapper: Wrapper, shares: dict[Slot, float]) -> No
         own_prose = sum(shares[slot] for slot, child in slots.items() if child.tag in _PROSE - HEADINGS)
         peers = [wrapper.slot_of[child] for child in node.children if wrapper.slot_of[child].label == best.label]
         is_one_of_several = peers.count(best) > 1 or (len(peers) > 1 and best.label not in ("div", "td", "tr", "table"))
-        has_headline = node.tag != "body" and any(child.tag == "h1" for child in node.children)
+        has_headline = node.tag != "body" and _has_headline(node, wrapper)
         is_article = node.tag == "article" or has_headline or own_prose >= _OWN_PROSE_SHARE * whole
         if slots[best].tag in _PROSE or 2 * shares[best] <= whole or is_one_of_several:
             break
@@ -182,7 +195,7 @@ def _find_article(node: Node, wrapper: Wrapper, shares: dict[Slot, float]) -> No
 
 
 def _article_blocks(page: Node, wrapper: Wrapper, shares: dict[Slot, float]) -> Iterator[Node]:
-    """Yield the headline and the blocks of the article, without the link lists, records and constant boxes in it."""
+    """Yield the headline and the blocks of the article, without the link lists, records and stock boxes in it."""
     article = _find_article(page, wrapper, shares)
 
     def is_insert(box: Node) -> bool:
@@ -191,13 +204,18 @@ def _article_blocks(page: Node, wrapper: Wrapper, shares: dict[Slot, float]) ->
             return True
         return box.tag in ("div", "section", "ul", "ol") and 3 * box.linked > 2 * box.size
 
+    def is_stock_text(block: Node) -> bool:
+        slot = wrapper.slot_of[block]
+        rotates = _is_constant(slot.repeated_blocks, slot.blocks, _CONSTANT_IN_BOX)
+        return rotates or _is_constant(wrapper.repeats(block), slot.pages, _CONSTANT_IN_BOX)
+
     def blocks(node: Node, in_box: bool) -> Iterator[Node]:
         for child in node.children:
             slot = wrapper.slot_of[child]
             if not child.text and not is_insert(child):
                 is_minor = 2 * shares[slot] < shares[wrapper.slot_of[article]]
                 yield from blocks(child, in_box or (is_minor and slot.label not in _PROSE and child.tag != "table"))
-            elif child.text and not (in_box and _is_constant(wrapper.repeats(child), slot.pages, _CONSTANT_IN_BOX)):
+            elif child.text and not (in_box and is_stock_text(child)):
                 yield child
 
     if not any(node.tag == "h1" for node in article.walk()):

@@ -19,12 +19,23 @@ _DIGITS = re.compile(r"\d+")
 
 @dataclass(eq=False)
 class Slot:
-    """A place in the layout. ``pages`` counts the pages that fill it, and ``texts`` those that have each text there."""
+    """A place in the layout. ``pages`` counts the pages that fill it, and ``texts`` those that have each text there.
+
+    Of all its ``blocks`` of text, the ``repeated_blocks`` stand there on another page too.
+    """
 
     label: str
     children: list["Slot"] = field(default_factory=list)
     pages: int = 0
     texts: Counter[str] = field(default_factory=Counter)
+    blocks: int = 0
+    repeated_blocks: int = 0
+
+    def add(self, text: str) -> None:
+        """Count a text that one more page has here."""
+        self.texts[text] += 1
+        self.blocks += 1
+        self.repeated_blocks += {1: 0, 2: 2}.get(self.texts[text], 1)
 
 
 @dataclass(eq=False)
@@ -54,7 +65,7 @@ class Wrapper:
                 for slot in {self.slot_of[node] for node in nodes}:
                     slot.pages += 1
                 for slot, text in {(self.slot_of[node], node.text) for node in nodes if node.text}:
-                    slot.texts[text] += 1
+                    slot.add(text)
         self.witnesses = len(witnesses)
 
     def repeats(self, block: Node) -> int:

@@ -36,6 +36,10 @@ LAYOUTS = {
     "tables": (
         "<table><tr><td colspan=2>{menu}<tr><td>{about}<td><h1>{title}</h1>{first}{rest}<tr><td>{legal}</table>"
     ),
+    "rotating offers and long chatter": (
+        "<div class=w><h1>Daily Site</h1><div class=v><div class=post-header><h1>{title}</h1>{name}</div>{first}"
+        "<div class=o>{offer}</div>{rest}</div><div class=u><p>{chatter}</div></div>"
+    ),
     "sections": (
         "<div class=x><p>{about}</div><div class=y><h1>{title}</h1><div class=part>{first}</div>"
         "<ul><li><a href=/1>{teaser}</a></ul><div class=part>{rest}</div><div class=z>{comments}</div></div>"
@@ -55,6 +59,8 @@ def page(layout: str, number: int) -> tuple[str, str]:
         number=number,
         name=f"Writer {number}",
         teaser=prose(12, seed=1_000 + number),
+        offer=f"Offer {number // 4}",
+        chatter=prose(150, seed=2_000 + number),
         comments="".join(comments),
         title=title,
         first=f"<p>{paragraphs[0]}",
