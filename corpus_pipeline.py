@@ -7,7 +7,6 @@ All stages accept nulls in any column, texts of any length, repeated rows and em
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowsieve.llm.corpus import read_documents, read_table
 from rowsieve.llm.decontamination import drop_contaminated
@@ -35,8 +34,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and count ``n_chars`` anew. All documents stay, and a null text keeps its ``n_chars``."""
-    return mask_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Mask every secret and bring ``n_chars`` up to date. All other rows, null texts among them, stay as they are."""
+    return mask_secrets(docs, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

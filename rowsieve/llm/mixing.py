@@ -39,9 +39,8 @@ class Mix:
 
     def take(self, docs: DataFrame) -> DataFrame:
         """Return each of the planned rows as often as it is taken, with a ``copy_no`` from 1 in place of any other."""
-        taken = self._copies.frame.where(F.col("copies") > 0)
-        rows = lookup(docs.select(F.struct("*").alias("row"), _unit()), taken, ["unit"], spread_by=None, how="inner")
-        numbered = rows.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
+        rows = lookup(docs.select(F.struct("*").alias("row"), _unit()), self._copies, ["unit"], spread_by=None)
+        numbered = rows.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
         return numbered.select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row")).select("row.*")
 
 

@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-likelihood: the sum of each token's log-probability given both of its sides.
 
 See Salazar et al., "Masked language model scoring" (ACL 2020). The model learns from every token of the corpus. Each
-task trains a copy on its own rows, and the copies are averaged after each of a few rounds.
+task trains a copy on its own rows, and the copies are averaged after each of a few phases.
 
 Tokens are lower-cased words and runs of ASCII punctuation. The commonest have outputs of their own. The others share
 one, whose probability is divided evenly among the corpus's distinct rare tokens and one unseen token.
@@ -65,11 +65,11 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel | None = None) ->
 
 
 def fit_masked_model(
-    docs: DataFrame, design: Design = Design(), epochs: int = 1, rounds: int = 3, seed: int = 0
+    docs: DataFrame, design: Design = Design(), epochs: int = 1, phases: int = 3, seed: int = 0
 ) -> MaskedModel:
     """Count the tokens of all documents and train on all of them ``epochs`` times.
 
-    An epoch deals the documents into ``rounds`` parts and averages the tasks' weights after each. Equal partitions give
+    An epoch deals the documents into ``phases`` parts and averages the tasks' weights after each. Equal partitions give
     an equal model; other partitions give a slightly different one.
     """
     texts = docs.select("text")
@@ -83,9 +83,9 @@ def fit_masked_model(
     network = WindowNetwork(design, np.array([rare_count + 1, *common_counts], np.float64), seed)
     model = MaskedModel(common["token"].combine_chunks().cast(pa.large_string()), counts.rows - len(common), network)
     for epoch in range(epochs):
-        part = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "text"), F.lit(rounds))
-        for number in range(rounds):
-            network.weights = _train_round(model, texts.where(part == number))
+        part = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "text"), F.lit(phases))
+        for number in range(phases):
+            network.weights = _train_phase(model, texts.where(part == number))
     return model
 
 
@@ -102,7 +102,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": words.vocabulary.cast(pa.string()), "n": np.bincount(words.codes)})
 
 
-def _train_round(model: MaskedModel, texts: DataFrame) -> np.ndarray:
+def _train_phase(model: MaskedModel, texts: DataFrame) -> np.ndarray:
     """Return the mean of the tasks' weights, by the tokens that each saw. Only that one vector is collected."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

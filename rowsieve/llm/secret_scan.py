@@ -63,8 +63,13 @@ def with_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     return scanned.select(F.col("row").withField("secrets", F.col("secrets")).alias("row")).select("row.*")
 
 
-def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[SECRET]") -> DataFrame:
-    """Put ``mask`` in place of each secret of :func:`with_secrets`, or run of overlapping ones, and keep all else."""
+def mask_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[SECRET]", length_column: str | None = None
+) -> DataFrame:
+    """Put ``mask`` in place of each secret of :func:`with_secrets`, or run of overlapping ones, and keep all else.
+
+    A row that had secrets also gets its new number of code points in ``length_column``, if that is given.
+    """
     text, secrets = F.col("row.text"), F.col("secrets")
 
     def masked(reached: Column) -> Column:
@@ -74,8 +79,12 @@ def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[S
 
         return F.concat(F.array_join(F.transform(secrets, up_to), ""), F.substr(text, F.element_at(reached, -1) + 1))
 
-    new_text = F.when(F.size(secrets) > 0, using(running(secrets.end, F.greatest), masked)).otherwise(text)
-    return _scan(docs, rules, None).select(F.col("row").withField("text", new_text).alias("row")).select("row.*")
+    def changed(new_text: Column) -> Column:
+        row = F.col("row").withField("text", new_text)
+        return row.withField(length_column, F.length(new_text)) if length_column else row
+
+    new_row = F.when(F.size(secrets) > 0, using(using(running(secrets.end, F.greatest), masked), changed))
+    return _scan(docs, rules, None).select(F.inline(F.array(new_row.otherwise(F.col("row")))))
 
 
 def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:

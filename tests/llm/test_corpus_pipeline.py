@@ -39,7 +39,7 @@ def test_stages_pass_the_columns_of_odd_rows_on(spark, tmp_path, stage, kept):
     result = dict(corpus_pipeline.STAGES)[stage](spark, docs, write_corpus(tmp_path, benchmark=[(1, ODD_ROWS[2][1])]))
     expected = with_clashing_columns(frame(spark, [ODD_ROWS[no] for no in kept], SCHEMAS["documents"]))
     assert result.dtypes == docs.dtypes
-    assert bag(result.drop("n_chars")) == bag(expected.drop("n_chars"))
+    assert bag(result) == bag(expected)
 
 
 def test_the_mix_numbers_the_copies_of_odd_rows(spark):
