@@ -77,8 +77,8 @@ def start_loading(
     batch is judged as of the day on which it is handled, unless ``loaded_at`` fixes the time.
     """
     keys, row_no = duplicate_keys(), F.col("row_no")
-    # Even for positive row numbers and odd for the others, so that ids are positive and differ across all batches.
-    reject_id = F.when(row_no > 0, 2 * row_no).otherwise(1 - 2 * row_no)
+    # Row numbers below 1 count down from the highest id, so that ids are positive and differ across all batches.
+    reject_id = F.when(row_no > 0, row_no).otherwise(row_no + (2**63 - 1))
 
     def load(batch: DataFrame, batch_no: int) -> None:
         now = loaded_at or datetime.now()

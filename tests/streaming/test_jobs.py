@@ -153,4 +153,4 @@ def test_a_backlog_is_cut_into_batches(spark, inbox, runner, monkeypatch):
 def test_streamed_reject_ids_are_positive_whatever_the_row_numbers(warehouse, deliver):
     targets = records.set_up_stream_targets(warehouse)
     deliver(partial(records.start_loading, targets=targets), RAW.schema, *(record(no, email="") for no in (-1, 0, 1)))
-    assert bag(targets.rejected.read().select("row_no", "reject_id")) == bag([(-1, 3), (0, 1), (1, 2)])
+    assert bag(targets.rejected.read().select("row_no", "reject_id")) == bag([(-1, 2**63 - 2), (0, 2**63 - 1), (1, 1)])
