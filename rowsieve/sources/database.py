@@ -1,7 +1,4 @@
-"""Tables in a relational database, written and read by the executors over JDBC.
-
-Dates travel as text both ways, because JDBC's own date type moves the ten days of 1582 that Java's calendar skips.
-"""
+"""Tables in a relational database, written and read by the executors over JDBC."""
 
 from __future__ import annotations
 
@@ -153,16 +150,17 @@ class DatabaseTable:
         self.database = database
         self.spec = spec
         self.name = spec.name
+        self._dialect = dialect_for(database.url)
+        self._dates = [column.name for column in spec.fields if column.type == "date"]
 
     def read(self) -> DataFrame:
         """Return the rows that the table holds now, fetched over several connections by ranges of its key."""
         properties = {**self.database.options, "fetchsize": str(_ROWS_PER_TRIP)}
-        dates = self._date_columns()
-        columns = (f'CAST("{c}" AS VARCHAR(20)) AS "{c}"' if c in dates else f'"{c}"' for c in self.spec.columns)
+        columns = (self._dialect.date_to_select(c) if c in self._dates else f'"{c}"' for c in self.spec.columns)
         source = f"(SELECT {', '.join(columns)} FROM {self.name}) AS source_rows"
         reader = self.database.spark.read
         rows = reader.jdbc(self.database.url, source, predicates=self._key_ranges(), properties=properties)
-        return self.spec.conform(rows)
+        return self.spec.conform(rows.withColumns({name: self._dialect.date_received(name) for name in self._dates}))
 
     def count(self) -> int:
         """Return the number of rows, as the database counts them."""
@@ -194,9 +192,9 @@ class DatabaseTable:
 
     def _insert(self, rows: DataFrame) -> Py4JJavaError | None:
         """Insert the rows. A collision with a key or unique value is returned, and any other error raised."""
-        as_text = rows.withColumns({name: F.col(name).cast("string") for name in self._date_columns()})
+        sent = rows.withColumns({name: self._dialect.date_to_send(name) for name in self._dates})
         # The writer's own limit on connections would also squeeze all the work before the write into so few tasks.
-        writer = as_text.repartition(self.database.connections).write.format("jdbc").mode("append")
+        writer = sent.repartition(self.database.connections).write.format("jdbc").mode("append")
         try:
             writer.save(dbtable=self.name, batchsize=_ROWS_PER_TRIP, **self.database.options)
         except Py4JJavaError as error:
@@ -212,9 +210,6 @@ class DatabaseTable:
                 yield error.getSQLState()
             error = error.getCause()
 
-    def _date_columns(self) -> list[str]:
-        return [column.name for column in self.spec.fields if column.type == "date"]
-
     def _key_ranges(self) -> list[str]:
         """Cut the keys into about equally full ranges, at the quantiles of a small sample that the database draws.
 
@@ -222,7 +217,7 @@ class DatabaseTable:
         """
         database, key = self.database, f'"{self.spec.key}"'
         share = min(1.0, _SAMPLED_KEYS_PER_CONNECTION * database.connections / max(1, self.count()))
-        query = f"SELECT {key} FROM {dialect_for(database.url).sample_of(self.name, share)}"
+        query = f"SELECT {key} FROM {self._dialect.sample_of(self.name, share)}"
         drawn = database.spark.read.load(format="jdbc", query=query, **database.options)
         sample = sorted(value for (value,) in drawn.collect())
         step = len(sample) // database.connections + 1
