@@ -14,7 +14,6 @@ from itertools import pairwise
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowsieve.folders import full_uri
 from rowsieve.operators.joins import lookup
