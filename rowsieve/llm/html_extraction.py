@@ -7,6 +7,7 @@ apart by the names that HTML and common usage give them, and by having the shape
 """
 
 import re
+import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -28,7 +29,7 @@ _FURNITURE_WORDS = frozenset(
     "topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-_NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+|[A-Z]?[a-z0-9]+|[A-Z]+")
 _PROSE = HEADINGS | {TEXT, LINKS, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 
 # In the search for the article, how much text counts in a marked or headlined box, and in a list of records.
@@ -108,7 +109,7 @@ def _is_article(node: Node) -> bool:
 
 def _name_words(node: Node) -> set[str]:
     names = " ".join(node.attributes.get(name, "") for name in ("class", "id", "role")) if node.attributes else ""
-    return {word.lower() for word in _NAME_WORD.findall(names)}
+    return {word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(names)}
 
 
 def _is_furniture(node: Node, page_size: int) -> bool:

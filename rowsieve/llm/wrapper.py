@@ -14,7 +14,7 @@ from rowsieve.llm.html_tree import Node
 
 # Generic boxes. Two of one shape are more likely two parts of a layout than a list.
 BOXES = frozenset({"div", "section", "td"})
-_DIGITS = re.compile(r"\d+")
+_SERIAL_NUMBER = re.compile(r"[-_]\d{3,}$")
 
 
 @dataclass(eq=False)
@@ -95,9 +95,9 @@ class Wrapper:
 
 
 def _label(node: Node) -> str:
-    """A node's tag and first class or id. Digits are left out, since they tend to number the page."""
+    """A node's tag and first class or id, without an ending that numbers the page, as in ``post-1234``."""
     names = (node.attributes.get("class") or node.attributes.get("id") or "").split()
-    return f"{node.tag}.{_DIGITS.sub('', names[0])}" if names else node.tag
+    return f"{node.tag}.{_SERIAL_NUMBER.sub('', names[0])}" if names else node.tag
 
 
 def _align(slot: Slot, shape: _Shape) -> list[Slot]:

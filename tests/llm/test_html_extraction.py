@@ -29,6 +29,10 @@ LAYOUTS = {
         "<div class=e>{first}<div class=f>{legal}</div>{rest}</div></div><div class=g>{comments}</div>"
         "<div class=h><p>{teaser}</div></div>"
     ),
+    "numbered names": (
+        "<div class=c1>{menu}</div><div class=c2><p>{teaser}</div><div id=story-100{number}><h1>{title}</h1>"
+        "<div class=c3ad7>{first}{rest}</div></div><div class=c4><p>{about}</div><div class=c5>{comments}</div>"
+    ),
     "no names": (
         "<div>{menu}</div><div><p>{about}</p></div><h1>{title}</h1><div>{first}{rest}<p>{legal}</p></div>"
         "<div><h3>Elsewhere</h3><p>{teaser}</p></div><div>{legal}</div>"
