@@ -2,7 +2,6 @@
 
 import logging
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,20 +119,11 @@ def rollback_load(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_O
     _restore_tables(spark, data_dir, set_up_store(warehouse), as_of)
     with LoadHistory(warehouse).loading(name) as targets:
         load_employees(dataset.raw_export(spark, data_dir), targets, as_of, start_of(as_of))
-    states = {"loaded": set_up_store(LoadHistory(warehouse))}
+    states = _measured("loaded", set_up_store(LoadHistory(warehouse)))
     LoadHistory(warehouse).undo(name)
     afterwards = LoadHistory(warehouse)
-    states |= {"restored": set_up_store(afterwards), "undone": afterwards.tables_of(name)}
-
-    measured = (
-        table.read().agg(F.lit(table_name), F.lit(state), F.count("*"), salaries.cast("decimal(20,2)"))
-        for state, tables in states.items()
-        for table_name, table, salaries in (
-            ("clean", tables.clean, F.sum("salary")),
-            ("rejected", tables.rejected, F.lit(None)),
-        )
-    )
-    return reduce(DataFrame.union, measured).toDF("table_name", "state", "row_count", "salary_total")
+    states += _measured("restored", set_up_store(afterwards)) + _measured("undone", afterwards.tables_of(name))
+    return literal_frame(spark, states, "table_name string, state string, row_count bigint, salary_total decimal(20,2)")
 
 
 def database_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +215,11 @@ def _restore_tables(spark: SparkSession, data_dir: str, targets: Targets, as_of:
     targets.rejected.replace(dataset.reject_archive(spark, data_dir))
 
 
+def _measured(state: str, tables: Targets) -> list[tuple]:
+    employees, salaries = tables.clean.read().agg(F.count("*"), F.sum("salary")).first()
+    return [("clean", state, employees, salaries), ("rejected", state, tables.rejected.count(), None)]
+
+
 def _rows_by_outcome(targets: Targets) -> DataFrame:
     clean = targets.clean.read().select(F.lit(rules.CLEAN).alias("outcome"))
     outcomes = clean.union(targets.rejected.read().select("reject_reason"))
