@@ -4,8 +4,8 @@
 2. Nodes are shuffled on their band hashes. The lowest node in a bucket is its *leader*, and the buckets of one leader
    form a *crowd*. Two nodes are a candidate pair if they share a bucket, and the first one they share tells which
    crowd answers for the pair. Pairs never become rows.
-3. Jaccard distance is a metric, so nodes within half the allowed distance of one leader are all similar to each other.
-   They form a *clique*, whose links are counted instead of checked. A flood of near copies thus takes linear time.
+3. Jaccard distance is a metric, so nodes within half the allowed distance of one set are all similar to each other.
+   They form a *clique*, whose links are counted instead of checked. A flood of close copies thus takes linear time.
 4. The other candidate pairs are verified on their full n-gram sets. A crowd is cut into blocks of bounded size, and
    each pair of blocks is a *tile* for one task. A tile returns each node's number of links and a spanning forest.
 5. The connected components of the cliques and forests are the classes.
@@ -16,17 +16,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsieve.llm.graphs import label_components, roots
 from rowsieve.llm.key_filter import key_filter
-from rowsieve.llm.minhash import Banding, choose_banding, gram_sets, jaccard, jaccard_of_pairs, sign
+from rowsieve.llm.minhash import Banding, choose_banding, gram_sets, jaccard, jaccard_of_pairs, majority, sign
 from rowsieve.llm.words import text_function
 from rowsieve.operators.joins import lookup
 from rowsieve.workspace import Snapshot, discarding_snapshots, snapshot
 
 _BLOCK_GRAMS = 1_000_000
+_CONSENSUS_VOTERS = 7
 
 
 @dataclass(frozen=True)
@@ -132,19 +133,28 @@ def _with_grams(docs: DataFrame, candidates: Snapshot, similarity: Similarity) -
 
 
 def _form_cliques(candidates: Snapshot, similarity: Similarity) -> Snapshot:
-    """Put each node into the ``clique`` around its lowest leader if it is close enough, or else around itself."""
+    """Give each node a ``clique``: that around the consensus of its first crowd if it is close enough, or its own.
+
+    The consensus is the n-grams that most of a few members have. Any set would be a sound centre, so the choice of
+    these members affects the work that is left for the tiles, and no link.
+    """
+
+    @F.arrow_udf("binary")
+    def consensus(groups: pa.Array) -> pa.Array:
+        return pa.array((majority(sets.as_py()) for sets in groups), pa.binary())
 
     @F.arrow_udf("double")
     def similarities(ones: pa.Array, others: pa.Array) -> pa.Array:
         return pa.array((jaccard(one.as_py(), other.as_py()) for one, other in zip(ones, others)), pa.float64())
 
-    centres = candidates.select(F.col("node").alias("centre"), F.col("grams").alias("centre_grams"))
-    centred = candidates.frame.withColumn("centre", F.array_min("crowds"))
-    leading = centred.where(F.col("centre") == F.col("node")).withColumnRenamed("centre", "clique")
-    led = lookup(centred.where(F.col("centre") != F.col("node")), centres, ["centre"], spread_by="node")
-    is_close = 2 * similarities("grams", "centre_grams") > 1 + similarity.threshold
-    led = led.withColumn("clique", F.when(is_close, F.col("centre")).otherwise(F.col("node")))
-    members = snapshot(leading.union(led.select(leading.columns)), "members")
+    nodes = candidates.frame.withColumn("crowd", F.array_min("crowds"))
+    ranked = nodes.withColumn("rank", F.row_number().over(Window.partitionBy("crowd").orderBy("node")))
+    voters = ranked.where(F.col("rank") <= _CONSENSUS_VOTERS).groupBy("crowd")
+    centres = voters.agg(consensus(F.collect_list("grams")).alias("centre"))
+    is_close = 2 * similarities("grams", "centre") > 1 + similarity.threshold
+    clique = F.when(is_close, F.xxhash64("centre")).otherwise(F.col("node")).alias("clique")
+    centred = lookup(nodes, centres, ["crowd"], spread_by="node")
+    members = snapshot(centred.select(*candidates.frame.columns, clique), "members")
     candidates.discard()
     return members
 

@@ -61,6 +61,12 @@ def gram_sets(texts: pa.Array, n: int) -> pa.Array:
     return pa.array([_distinct(own).tobytes() for own in np.split(grams, bounds[1:-1])], pa.binary())
 
 
+def majority(sets: list[bytes]) -> bytes:
+    """The n-grams that more than half of some :func:`gram_sets` have."""
+    grams, others = np.sort(np.frombuffer(b"".join(sets), np.uint64)), len(sets) // 2
+    return _distinct(grams[others:][grams[others:] == grams[: len(grams) - others]]).tobytes()
+
+
 def jaccard(one: bytes, other: bytes) -> float:
     """The similarity of two of the :func:`gram_sets`."""
     both = np.frombuffer(one + other, np.uint64)
@@ -109,7 +115,7 @@ def _odd_numbers(count: int, seed: int) -> np.ndarray:
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
-    return values[np.concatenate([[True], values[1:] != values[:-1]])]
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
 def _renumbered(numbers: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:

@@ -78,7 +78,8 @@ def test_the_sample_matches_all_pairs(spark, sample_dataset):
 
 
 def test_a_flood_of_close_copies_is_counted_without_pairing_them(spark):
-    docs = documents(spark, [f"{prose(300, seed=1)} visitor{number}" for number in range(1_500)])
+    rng, never_seen = random.Random(3), prose(140, seed=1)
+    docs = documents(spark, [edited(never_seen, 1, rng) for _ in range(1_500)])
     with shuffled_rows(spark) as shuffled:
         classes = bag(similarity_classes(docs, Similarity(block_size=5)).drop("doc_id"))
     assert classes == {(0, 1_499): 1_500}
