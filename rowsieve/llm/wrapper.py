@@ -6,9 +6,10 @@ alignment" (WWW 2005).
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from rowsieve.llm.html_tree import Node
 
@@ -46,6 +47,15 @@ class _Shape:
     children: tuple["_Shape", ...]
 
 
+class _Chain(NamedTuple):
+    """Pairs of children, from the last back to the first. Places are negated so that a tie goes to the earliest."""
+
+    nodes: int = 0
+    negated_slot: int = 0
+    negated_place: int = 0
+    before: "_Chain | None" = None
+
+
 class Wrapper:
     """The slots of the given pages. Pages with the same text are one witness, so a copy makes nothing constant."""
 
@@ -103,33 +113,42 @@ def _label(node: Node) -> str:
 def _align(slot: Slot, shape: _Shape) -> list[Slot]:
     """Return a child slot for each child of the shape, inserting new ones for those that match none."""
     _, matched = _match(slot, shape)
-    aligned: list[Slot] = []
+    inserted_after, last_match = defaultdict(list), None
     for place, child in enumerate(shape.children):
-        if place not in matched:
+        if place in matched:
+            last_match = matched[place]
+        else:
             matched[place] = Slot(child.label)
-            slot.children.insert(slot.children.index(aligned[-1]) + 1 if aligned else 0, matched[place])
-        aligned.append(matched[place])
-    return aligned
+            inserted_after[last_match].append(matched[place])
+    slot.children = inserted_after[None] + [each for old in slot.children for each in (old, *inserted_after[old])]
+    return [matched[place] for place in range(len(shape.children))]
 
 
 def _match(slot: Slot, shape: _Shape) -> tuple[int, dict[int, Slot]]:
-    """Simple tree matching: the most nodes that can be paired in order and level by level, and the children's pairs."""
-    labels = {child.label for child in slot.children} & {child.label for child in shape.children}
-    slots = [child for child in slot.children if child.label in labels]
-    shapes = [(place, child) for place, child in enumerate(shape.children) if child.label in labels]
-    best = [[0] * (len(shapes) + 1) for _ in range(len(slots) + 1)]
-    for i, one in enumerate(slots):
-        for j, (_, other) in enumerate(shapes):
-            paired = best[i][j] + _match(one, other)[0] if one.label == other.label else 0
-            best[i + 1][j + 1] = max(paired, best[i][j + 1], best[i + 1][j])
-
-    pairs, i, j = {}, len(slots), len(shapes)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs[shapes[j][0]] = slots[i]
-    return 1 + best[-1][-1], pairs
+    """Simple tree matching: the most nodes that can be paired in order and level by level, and the children's pairs.
+
+    Only children with equal labels can pair, so only those cells of the usual table are visited, and a Fenwick tree
+    holds the best chain before each place. Thousands of lines with an id each thus take no quadratic time or memory.
+    """
+    places = defaultdict(list)
+    for place, child in enumerate(shape.children):
+        places[child.label].append(place)
+    chains = [_Chain()] * (len(shape.children) + 1)
+
+    def best_before(place: int) -> _Chain:
+        return max(chains[place], best_before(place & (place - 1))) if place else chains[0]
+
+    for number, child in enumerate(slot.children):
+        for place in reversed(places[child.label]):
+            before, at = best_before(place), place + 1
+            chain = _Chain(before.nodes + _match(child, shape.children[place])[0], -number, -place, before)
+            while at < len(chains):
+                chains[at] = max(chains[at], chain)
+                at += at & -at
+
+    best = chain = best_before(len(shape.children))
+    pairs = {}
+    while chain.before:
+        pairs[-chain.negated_place] = slot.children[-chain.negated_slot]
+        chain = chain.before
+    return 1 + best.nodes, pairs

@@ -92,6 +92,12 @@ def test_copies_and_versions_of_one_article_dont_make_it_template():
     assert main_texts(versions) == [article.replace("\n", f" {number}\n", 1) for number in range(6)]
 
 
+def test_long_pages_whose_lines_each_have_an_id_are_aligned():
+    articles = [[f"page {number} line {line}" for line in range(20_000 - number)] for number in range(3)]
+    pages = ["".join(f"<p id=L{no}>{line}" for no, line in enumerate([LEGAL, *lines])) for lines in articles]
+    assert main_texts(pages) == ["\n".join(lines) for lines in articles]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
