@@ -7,6 +7,7 @@ lot, and each distinct one is encoded once per batch. Batches are balanced by by
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,27 @@ from tokenizers import Tokenizer
 from rowsieve.llm.words import as_texts, by_bytes, index_words, utf8_bytes
 
 _ENCODED_AT_ONCE = 64 << 10
-_SPACE = ord(" ")
-# First UTF-8 bytes of the blocks that hold white space beyond ASCII, and SentencePiece's own sign for a space.
-_TWO_BYTE_BLANKS, _THREE_BYTE_BLANKS = [0xC2], [0xE1, 0xE2, 0xE3, 0xEF]
-_PROBES = ["It's one of the 12 345 ways , isn't it ? In the end : yes .\n a  b été <s> <|endoftext|> x "]
+_SPACE, _LINE_FEED = b" \n"
+# UTF-8 lengths and beginnings that cover all white space beyond ASCII, and SentencePiece's own sign for a space.
+_WIDE_BLANKS = [(2, b"\xc2"), (3, b"\xe1"), (3, b"\xe2"), (3, "\N{IDEOGRAPHIC SPACE}".encode()), (3, b"\xef")]
+_PROBES = [
+    "It's one of the 12 345 ways , isn't it ? In the end : yes .\n a  b été <s> <|endoftext|> x ",
+    *("one\ntwo", "End.\nNext", "End.\n\nNext", "if x:\n    y", "日本。\n語", "<s>\nx", "<|endoftext|>\nx"),
+]
 
 Lengths = Callable[[list[str]], list[int]]
 
 
+class _Cuts(NamedTuple):
+    """Texts are cut before spaces, and perhaps ``at_line_feeds`` too, which serves scripts that have no spaces.
+
+    ``restores_space`` says that the tokenizer puts a space before each text, so a cut must take its own away.
+    """
+
+    at_line_feeds: bool = False
+    restores_space: bool = False
+
+
 def with_token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) for each row's ``text``.
 
@@ -72,9 +86,9 @@ def _sentencepiece_lengths(model: bytes) -> Lengths:
 def _counter(lengths: Lengths) -> Callable[[pa.Array], np.ndarray]:
     """Find out how this tokenizer lets texts be cut. One whose tokens reach across spaces gets them whole."""
     probes = pa.array(_PROBES)
-    for restores_space in (False, True):
-        if _count_in_pieces(probes, lengths, restores_space).tolist() == lengths(_PROBES):
-            return lambda texts: _count_in_pieces(texts, lengths, restores_space)
+    for allowed in (_Cuts(at_line_feeds=True), _Cuts(), _Cuts(restores_space=True)):
+        if _count_in_pieces(probes, lengths, allowed).tolist() == lengths(_PROBES):
+            return lambda texts: _count_in_pieces(texts, lengths, allowed)
     return lambda texts: _count_whole(texts, lengths)
 
 
@@ -83,27 +97,30 @@ def _count_whole(texts: pa.Array, lengths: Lengths) -> np.ndarray:
     return np.array([length for batch in batches for length in lengths(batch.to_numpy(False).tolist())], np.int64)
 
 
-def _count_in_pieces(texts: pa.Array, lengths: Lengths, restores_space: bool) -> np.ndarray:
-    """``restores_space`` says that the tokenizer puts a space before each text, so a cut must take its own away."""
+def _count_in_pieces(texts: pa.Array, lengths: Lengths, allowed: _Cuts) -> np.ndarray:
     data, offsets = utf8_bytes(texts)
-    is_inner_cut = _safe_cuts(data, offsets)
+    is_inner_cut = _safe_cuts(data, offsets, allowed.at_line_feeds)
     is_cut = is_inner_cut.copy()
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = as_texts(data, cuts)
-    if restores_space:
+    if allowed.restores_space:
         pieces = pc.if_else(is_inner_cut[cuts[:-1]], pc.utf8_slice_codeunits(pieces, 1), pieces)
     words = index_words(pieces, cuts[:-1], offsets)
     return words.totals(_count_whole(words.vocabulary, lengths)[words.codes])
 
 
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Mark each single space inside a text that surely follows a character other than white space."""
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray, at_line_feeds: bool) -> np.ndarray:
+    """Mark each single space, and line feed if asked, that surely follows a text's character other than white space."""
     is_cut = np.append(data == _SPACE, False)
-    is_cut[1:] &= (data > _SPACE) & (data != 0x7F)
     is_cut[:-2] &= data[1:] > _SPACE
-    for width, first_bytes in ((2, _TWO_BYTE_BLANKS), (3, _THREE_BYTE_BLANKS)):
-        for first_byte in first_bytes:
-            is_cut[width:] &= data[: 1 - width] != first_byte
+    if at_line_feeds:
+        is_cut[:-1] |= data == _LINE_FEED
+    is_cut[1:] &= (data > _SPACE) & (data != 0x7F)
+    for width, beginning in _WIDE_BLANKS:
+        starts = np.flatnonzero(data[: 1 - width] == beginning[0])
+        for at, byte in enumerate(beginning[1:], 1):
+            starts = starts[data[starts + at] == byte]
+        is_cut[starts + width] = False
     is_cut[offsets] = is_cut[offsets - 1] = False
     return is_cut
