@@ -94,7 +94,8 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> Da
         raise ValueError("Each rule needs a kind of its own.")
     rows = docs.select(F.struct("*").alias("row"), "doc_id")
     if queries:
-        rows = lookup(rows, search(build_index(docs) if index is None else index, queries), ["doc_id"], spread_by=None)
+        candidates = search(build_index(docs) if index is None else index, queries)
+        rows = lookup(rows, candidates, ["doc_id"], spread_by="row.text")
 
     def is_candidate(rule: Rule) -> Column:
         return F.array_contains("names", rule.kind) | F.isnull("doc_id") if rule.kind in queries else F.lit(True)

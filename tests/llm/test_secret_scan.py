@@ -4,12 +4,14 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowsieve.llm.secret_scan import BASE_RULES, RULES, mask_secrets, with_secrets
 from rowsieve.llm.trigram_index import build_index, search
 from rowsieve.llm.trigram_queries import ANY_TEXT, AllOf, AnyOf, trigram_query
+from rowsieve.settings import overriding
 from tests.llm.support import documents, in_id_order
-from tests.support import bag
+from tests.support import NO_BROADCASTS, bag
 
 # Each kind's pattern, the group that is the secret, and the least length of that.
 PLAINLY = {
@@ -95,6 +97,18 @@ def test_a_stored_index_decides_which_texts_are_verified(spark, tmp_path):
     assert bag(found.selectExpr("doc_id", "size(secrets)")) == bag([(1, 1), (2, 0), (None, 1)])
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "-1"])
+def test_rows_that_share_an_id_are_spread_over_tasks(spark, hot_id):
+    docs = spark.range(30_000).selectExpr(
+        f"if(id % 2 = 0, {hot_id}, id) AS doc_id", "concat(if(id % 3 = 0, 'token=made-up-', 'plain '), id) AS text"
+    )
+    with overriding(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        found = with_secrets(docs, BASE_RULES).select(F.spark_partition_id().alias("task"), "secrets")
+        tasks = found.groupBy("task").agg(F.count("*").alias("rows"), F.sum(F.size("secrets")).alias("found")).collect()
+    assert sum(task.found for task in tasks) == 10_000
+    assert max(task.rows for task in tasks) < 7_500
+
+
 def test_masking_replaces_each_secret_once_and_nothing_else(spark):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     cases = {
