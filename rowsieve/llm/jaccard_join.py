@@ -67,7 +67,11 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the row with the lowest id of each of the :func:`similarity_classes`, with all its columns unchanged."""
+    """Keep the row with the lowest id of each of the :func:`similarity_classes`, with all its columns unchanged.
+
+    Null ids come last. A tie goes by a hash of id and text, and then by the other columns written as one text, so the
+    same row stays in whatever order the rows arrive.
+    """
     with discarding_snapshots() as spare:
         signed = _sign(docs, similarity)
         classed = lookup(signed.frame, _classify(docs, signed, similarity), ["digest"], spread_by="node", how="inner")
@@ -76,7 +80,8 @@ def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     rows, might_be_linked = docs.select(F.struct("*").alias("row"), _node()), key_filter(verdicts, "node")("node")
     judged = lookup(rows.where(might_be_linked), verdicts, ["node"], spread_by=None)
-    keepers = judged.where(F.coalesce("stays", F.lit(True))).dropDuplicates(["node"])
+    first_row = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    keepers = judged.where(F.coalesce("stays", F.lit(True))).groupBy("node").agg(first_row)
     return rows.where(~might_be_linked).select("row.*").union(keepers.select("row.*"))
 
 

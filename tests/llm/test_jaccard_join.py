@@ -8,7 +8,7 @@ import pytest
 
 from rowsieve.llm.corpus import SCHEMAS, read_table
 from rowsieve.llm.graphs import label_components
-from rowsieve.llm.jaccard_join import Similarity, similarity_classes
+from rowsieve.llm.jaccard_join import Similarity, keep_one_per_class, similarity_classes
 from rowsieve.llm.minhash import Banding, choose_banding, sign
 from rowsieve.llm.queries import near_duplicate_classes
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
@@ -94,6 +94,13 @@ def test_odd_rows(spark):
     assert similarity_classes(docs.limit(0)).collect() == []
 
 
+def test_a_tie_in_id_and_text_doesnt_go_by_the_order_of_rows(spark):
+    texts = [prose(40, seed=1)] * 3 + [prose(40, seed=2)] * 3
+    docs = documents(spark, texts, doc_id=[1, 1, 1, 2, 2, 2], source=list("abccba")).coalesce(1)
+    kept = keep_one_per_class(docs.selectExpr("*", "map('from', source) AS extra"))
+    assert bag(kept.select("doc_id", "source", "extra.from")) == bag([(1, "a", "a"), (2, "a", "a")])
+
+
 def test_components_that_span_tasks_are_joined(spark):
     edges = frame(spark, [(node, node - 2) for node in range(2, 60)] + [(70, 70)], "node bigint, root bigint")
     labels = label_components(edges, most_edges=60, edges_per_task=10)
