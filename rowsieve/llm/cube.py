@@ -11,6 +11,7 @@ _RESERVED_UNITS = 12
 # In the landing, being off by one unit costs as much as being off by this share of a unit's mean size.
 _SIZE_TOLERANCE = 0.05
 _STRICTNESS = 8
+_ACCEPTED_IMBALANCE, _MOST_ATTEMPTS = 2, 4
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -43,8 +44,21 @@ def fly_and_land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Gener
 
     The flight tends to leave the largest units open, and rounding those alone would miss the total size by much. So a
     dozen units of all sizes sit it out, and the landing draws from every way to round the open ones, favouring the
-    balanced ways. Only the expectations of these few units are approximate.
+    balanced ways. The expectations of these few units are approximate.
+
+    A rare flight leaves no balanced way to land. It is flown again and the best attempt is kept, which moves no other
+    unit's expectation by more than the chance of that happening. A unit that holds a quarter of the whole size may be
+    impossible to offset; the number of units can then be off by a few.
     """
+    samples = []
+    for _ in range(_MOST_ATTEMPTS):
+        samples.append(_attempt(chances, sizes, random))
+        if _imbalance(samples[-1] - chances, sizes, sizes.mean()) <= _ACCEPTED_IMBALANCE:
+            break
+    return min(samples, key=lambda sample: _imbalance(sample - chances, sizes, sizes.mean()))
+
+
+def _attempt(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     ranks = np.unique(np.geomspace(1, len(sizes), _RESERVED_UNITS).round().astype(int)) - 1
     flying = np.ones(len(sizes), bool)
     flying[np.argsort(-sizes, kind="stable")[ranks]] = False
@@ -54,13 +68,16 @@ def fly_and_land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Gener
     landing = np.flatnonzero(is_open(chances))
     chance = chances[landing]
     ways = np.arange(1 << len(landing))[:, None] >> np.arange(len(landing)) & 1
-    errors = ways - chance
-    imbalance = abs(errors.sum(axis=1)) + abs(errors @ sizes[landing]) / max(1, _SIZE_TOLERANCE * sizes.mean())
+    imbalance = _imbalance(ways - chance, sizes[landing], sizes.mean())
     log_odds = ways @ np.log(chance / (1 - chance)) - _STRICTNESS * imbalance
     chances[landing] = ways[np.argmax(log_odds + random.gumbel(size=len(ways)))]
     return chances
 
 
+def _imbalance(errors: np.ndarray, sizes: np.ndarray, mean_size: float) -> np.ndarray:
+    return abs(errors.sum(axis=-1)) + abs(errors @ sizes) / max(1, _SIZE_TOLERANCE * mean_size)
+
+
 def is_open(chances: np.ndarray) -> np.ndarray:
     """Tell which units are still undecided."""
     return (chances > 0) & (chances < 1)
