@@ -39,7 +39,7 @@ class Mix:
 
     def take(self, docs: DataFrame) -> DataFrame:
         """Return each of the planned rows as often as it is taken, with a ``copy_no`` from 1 in place of any other."""
-        rows = lookup(docs.select(F.struct("*").alias("row"), _unit()), self._copies, ["unit"], spread_by=None)
+        rows = lookup(docs.select(F.struct("*").alias("row"), _unit(docs)), self._copies, ["unit"], spread_by=None)
         numbered = rows.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
         return numbered.select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row")).select("row.*")
 
@@ -72,13 +72,14 @@ def plan_mix(
     The result depends on the rows and the ``seed``, not on their order or partitioning.
 
     A null ``source`` is a source like any other, and one without a weight gives nothing. A null or empty text has size
-    0. Rows that agree in ``doc_id`` and ``source``, nulls included, all count towards the sizes and are taken equally
-    often. An empty table gives an empty mix, and other columns play no part.
+    0. Different texts are drawn separately even if their ids are null or equal. Rows that agree in ``doc_id``,
+    ``source`` and ``text`` (if there is one) all count towards the sizes and are taken equally often. An empty table
+    gives an empty mix, and other columns play no part.
     """
     if block_size < 4:
         raise ValueError("A block must have room for the undecided documents of two others.")
     size = word_count("text") if size is None else F.coalesce(size, F.lit(0))
-    sizes = snapshot(docs.select(_unit(), size.cast("long").alias("size")), "sizes")
+    sizes = snapshot(docs.select(_unit(docs), size.cast("long").alias("size")), "sizes")
     sources = _set_targets(sizes.frame, weights, share, max_copies)
 
     units = sizes.frame.groupBy("unit").agg(F.sum("size").alias("size")).select("*", _stratum("unit.source"))
@@ -96,9 +97,10 @@ def plan_mix(
     return Mix(sizes, sources, _decide(undecided, merged_blocks=block_size // 2))
 
 
-def _unit() -> Column:
+def _unit(docs: DataFrame) -> Column:
+    content = F.xxhash64("text" if "text" in docs.columns else F.lit("")).alias("content")
     # Structs match in a join even where their fields are null.
-    return F.struct(F.col("doc_id").alias("doc_id"), F.col("source").alias("source")).alias("unit")
+    return F.struct(F.col("doc_id").alias("doc_id"), F.col("source").alias("source"), content).alias("unit")
 
 
 def _stratum(source: str) -> Column:

@@ -40,6 +40,23 @@ def test_a_landing_misses_the_totals_by_far_less_than_independent_draws():
     assert np.sqrt(np.mean(((samples - CHANCES) @ SIZES) ** 2)) < 0.02 * np.sqrt(CHANCES * (1 - CHANCES) @ SIZES**2)
 
 
+def test_the_leftovers_of_many_flights_land_near_both_totals():
+    misses = []
+    for seed in range(500):
+        rng = np.random.default_rng(seed)
+        sizes, chances = rng.lognormal(5, 1, 300).astype(int), np.full(300, rng.uniform(0.1, 0.9))
+        sample = chances.copy()
+        for block in np.arange(30, 300).reshape(-1, 30):
+            block = block[np.argsort(-sizes[block])]
+            sample[block] = fly(sample[block], sizes[block], rng)
+        rest = np.flatnonzero(is_open(sample))
+        rest = rest[np.argsort(-sizes[rest])]
+        sample[rest] = fly_and_land(sample[rest], sizes[rest], rng)
+        assert sample @ sizes == pytest.approx(chances @ sizes, abs=sizes.mean() / 2)
+        misses.append(abs(sum(sample - chances)) > 2 or abs((sample - chances) @ sizes) > 30)
+    assert np.mean(misses) < 0.01
+
+
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
     docs = documents(spark, [""] * 6, source=["a", None, "🏠", "B", "\uffff", "a"])
     assert bag(repeating_weights(docs, (5, 2, 1))) == bag([("B", 5), ("a", 2), ("\uffff", 1), ("🏠", 5), (None, 2)])
@@ -83,3 +100,10 @@ def test_odd_rows(spark):
     )
     nothing = docs.limit(0)
     assert plan_mix(nothing, repeating_weights(nothing, (5, 2, 1))).report().collect() == []
+
+
+def test_different_texts_under_a_null_or_shared_id_are_drawn_separately(spark):
+    docs = documents(spark, [f"text number {number}" for number in range(200)], doc_id=[None, 7] * 100)
+    mix = plan_mix(docs, repeating_weights(docs, [1]), share=0.25)
+    assert sum(row.taken for row in mix.report().collect()) == 150
+    assert mix.take(docs).count() == 50
