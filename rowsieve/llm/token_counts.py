@@ -1,11 +1,12 @@
 """Exact token counts, from batch encoding that hands only lengths back to Spark.
 
 Texts are cut where no token can reach across, so a long text never becomes one huge encoding. The pieces repeat a
-lot, and each distinct one is encoded once per batch. Batches are balanced by bytes, not by rows.
+lot, so a task encodes only those that it hasn't seen lately. Batches are balanced by bytes, not by rows.
 """
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from tokenizers import Tokenizer
 from rowsieve.llm.words import as_texts, by_bytes, index_words, utf8_bytes
 
 _ENCODED_AT_ONCE = 64 << 10
+_REMEMBERED_BYTES = 16 << 20
 _SPACE, _LINE_FEED = b" \n"
 # UTF-8 lengths and beginnings that cover all white space beyond ASCII, and SentencePiece's own sign for a space.
 _WIDE_BLANKS = [(2, b"\xc2"), (3, b"\xe1"), (3, b"\xe2"), (3, "\N{IDEOGRAPHIC SPACE}".encode()), (3, b"\xef")]
@@ -29,6 +31,7 @@ _PROBES = [
 ]
 
 Lengths = Callable[[list[str]], list[int]]
+Count = Callable[[pa.Array], np.ndarray]
 
 
 class _Cuts(NamedTuple):
@@ -41,6 +44,28 @@ class _Cuts(NamedTuple):
     restores_space: bool = False
 
 
+class _RecentPieces:
+    """The token counts of the pieces seen last, as many as fit into ``most_bytes`` of their text."""
+
+    def __init__(self, lengths: Lengths, most_bytes: int) -> None:
+        self.lengths, self.most_bytes = lengths, most_bytes
+        self.pieces, self.tokens = pa.array([], pa.large_string()), np.zeros(0, np.int64)
+
+    def count(self, distinct: pa.Array) -> np.ndarray:
+        """Return the token count of each of some distinct pieces, encoding only the new ones."""
+        places = pc.index_in(self.pieces, distinct).fill_null(-1).to_numpy()
+        is_back = places >= 0
+        tokens = np.full(len(distinct), -1)
+        tokens[places[is_back]] = self.tokens[is_back]
+        is_new = tokens < 0
+        tokens[is_new] = _count_whole(distinct.filter(is_new), self.lengths)
+
+        latest_first = pa.concat_arrays([distinct, self.pieces.filter(~is_back)])
+        kept = np.searchsorted(pc.binary_length(latest_first).to_numpy().cumsum(), self.most_bytes, "right")
+        self.pieces, self.tokens = latest_first[:kept], np.concatenate([tokens, self.tokens[~is_back]])[:kept]
+        return tokens
+
+
 def with_token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) for each row's ``text``.
 
@@ -83,13 +108,14 @@ def _sentencepiece_lengths(model: bytes) -> Lengths:
     return lambda texts: list(map(len, processor.encode(texts, num_threads=1)))
 
 
-def _counter(lengths: Lengths) -> Callable[[pa.Array], np.ndarray]:
+def _counter(lengths: Lengths, remembered_bytes: int = _REMEMBERED_BYTES) -> Count:
     """Find out how this tokenizer lets texts be cut. One whose tokens reach across spaces gets them whole."""
-    probes = pa.array(_PROBES)
+    probes, count_whole = pa.array(_PROBES), partial(_count_whole, lengths=lengths)
     for allowed in (_Cuts(at_line_feeds=True), _Cuts(), _Cuts(restores_space=True)):
-        if _count_in_pieces(probes, lengths, allowed).tolist() == lengths(_PROBES):
-            return lambda texts: _count_in_pieces(texts, lengths, allowed)
-    return lambda texts: _count_whole(texts, lengths)
+        if _count_in_pieces(probes, count_whole, allowed).tolist() == lengths(_PROBES):
+            recent = _RecentPieces(lengths, remembered_bytes)
+            return lambda texts: _count_in_pieces(texts, recent.count, allowed)
+    return count_whole
 
 
 def _count_whole(texts: pa.Array, lengths: Lengths) -> np.ndarray:
@@ -97,7 +123,7 @@ def _count_whole(texts: pa.Array, lengths: Lengths) -> np.ndarray:
     return np.array([length for batch in batches for length in lengths(batch.to_numpy(False).tolist())], np.int64)
 
 
-def _count_in_pieces(texts: pa.Array, lengths: Lengths, allowed: _Cuts) -> np.ndarray:
+def _count_in_pieces(texts: pa.Array, count_distinct: Count, allowed: _Cuts) -> np.ndarray:
     data, offsets = utf8_bytes(texts)
     is_inner_cut = _safe_cuts(data, offsets, allowed.at_line_feeds)
     is_cut = is_inner_cut.copy()
@@ -107,7 +133,7 @@ def _count_in_pieces(texts: pa.Array, lengths: Lengths, allowed: _Cuts) -> np.nd
     if allowed.restores_space:
         pieces = pc.if_else(is_inner_cut[cuts[:-1]], pc.utf8_slice_codeunits(pieces, 1), pieces)
     words = index_words(pieces, cuts[:-1], offsets)
-    return words.totals(_count_whole(words.vocabulary, lengths)[words.codes])
+    return words.totals(count_distinct(words.vocabulary)[words.codes])
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray, at_line_feeds: bool) -> np.ndarray:
