@@ -7,19 +7,21 @@ letters, which keeps it small and makes a match's place a word number that maps
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.llm.arrays import total
 from rowsieve.llm.words import WITHOUT_PUNCTUATION, Words, as_struct, by_bytes, split_words, utf8_bytes
-from rowsieve.workspace import snapshot
+from rowsieve.operators.joins import lookup
+from rowsieve.workspace import Snapshot, discarding_snapshots, snapshot
 
 _SPAN_FIELDS = ("start", "end", "first_word", "end_word")
 _SPANS = pa.list_(pa.struct([(name, pa.int64()) for name in _SPAN_FIELDS]))
@@ -48,6 +50,7 @@ def with_contamination(
 
     The benchmark is measured before it is broadcast. One automaton takes about 200 bytes per byte of benchmark, so
     beyond ``automaton_bytes`` the benchmark is divided and the documents get one pass per part, with the same result.
+    Only the hits are written between the passes, not the documents.
 
     Null texts and fields have no words, and texts of any length are read whole. An item with a null ``item_id`` hits
     words but isn't listed, and repeated items count once. Every document row is kept, repeated ones too, and either
@@ -83,38 +86,68 @@ def _is_contaminated(percent: int) -> Column:
 def _scan(docs: DataFrame, benchmark: DataFrame, fields: Sequence[str], window: int, automaton_bytes: int) -> DataFrame:
     """Return each ``row`` as a struct, beside what was ``found`` in it."""
 
-    def scan_part(so_far: DataFrame, numbered: tuple[int, pa.Table]) -> DataFrame:
-        number, items = numbered
-        shared = docs.sparkSession.sparkContext.broadcast(_build_automaton(items, window))
+    def share(part: DataFrame) -> Broadcast:
+        return docs.sparkSession.sparkContext.broadcast(_build_automaton(part.toArrow(), window))
 
-        @F.arrow_udf(_FINDINGS)
-        def find_windows(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-            found = []
-            for batch in by_bytes(texts):
-                found.append(_find(batch, earlier[: len(batch)], *shared.value))
-                earlier = earlier[len(batch) :]
-            return pa.concat_arrays(found)
+    with discarding_snapshots() as spare:
+        *earlier_parts, last_part = _parts(benchmark, fields, automaton_bytes)
+        earlier = spare(_united([_hit_texts(docs, share(part)) for part in earlier_parts])) if earlier_parts else None
+        find = _finder(share(last_part))
 
-        # Writing between passes keeps one automaton in memory at a time.
-        so_far = snapshot(so_far, "scanned").frame if number else so_far
-        return so_far.withColumn("found", find_windows("row.text", "found"))
+    rows = docs.select(F.struct("*").alias("row"))
+    if earlier is None:
+        return rows.withColumn("found", find("row.text", _nothing()))
+    # Copies of a text are told apart by their other columns, so that a flood of them is spread over tasks.
+    others = F.col("row").withField("text", F.lit("")).cast("string").alias("others")
+    rows = lookup(rows.select("row", _digest("row.text"), others), earlier, ["digest"], spread_by="others")
+    return rows.select("row", find("row.text", F.coalesce("found", _nothing())).alias("found"))
 
-    nothing = F.struct(F.lit(0), F.array(), F.array()).cast(_FINDINGS)
-    start = docs.select(F.struct("*").alias("row"), nothing.alias("found"))
-    return reduce(scan_part, enumerate(_parts(benchmark, fields, automaton_bytes)), start)
 
-
-def _parts(benchmark: DataFrame, fields: Sequence[str], automaton_bytes: int) -> Iterator[pa.Table]:
+def _parts(benchmark: DataFrame, fields: Sequence[str], automaton_bytes: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size <= automaton_bytes:
-        yield items.toArrow()
-        return
+        return [items]
     distinct = snapshot(items.distinct(), "benchmark")
     parts = math.ceil(distinct.size_bytes / automaton_bytes)
-    for part in range(parts):
-        yield distinct.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-    distinct.discard()
+    return [distinct.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) for part in range(parts)]
+
+
+def _hit_texts(docs: DataFrame, automaton: Broadcast) -> DataFrame:
+    """Write down what is ``found`` in the texts with hits, by their ``digest``, and release the automaton."""
+    found = docs.select(_digest("text"), _finder(automaton)("text", _nothing()).alias("found"))
+    hits = snapshot(found.where(F.size("found.spans") > 0).dropDuplicates(["digest"]), "hits")
+    automaton.destroy()
+    return hits.frame
+
+
+def _united(hits: list[DataFrame]) -> Snapshot:
+    """Put each text's findings, one for each part of the benchmark at most, together. Their spans may overlap."""
+    lists = (F.flatten(F.collect_list(F.col("found")[name])) for name in ("item_ids", "spans"))
+    found = F.struct(F.max("found.n_words"), *lists).cast(_FINDINGS).alias("found")
+    return snapshot(reduce(DataFrame.union, hits).groupBy("digest").agg(found), "findings")
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)).alias("digest")
+
+
+def _nothing() -> Column:
+    return F.struct(F.lit(0), F.array(), F.array()).cast(_FINDINGS)
+
+
+def _finder(automaton: Broadcast) -> Callable[[str, Column], Column]:
+    """Make a column function that scans a text and unites its matches with earlier findings."""
+
+    @F.arrow_udf(_FINDINGS)
+    def find_windows(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        found = []
+        for batch in by_bytes(texts):
+            found.append(_find(batch, earlier[: len(batch)], *automaton.value))
+            earlier = earlier[len(batch) :]
+        return pa.concat_arrays(found)
+
+    return find_windows
 
 
 def _normalised_words(texts: pa.Array) -> Words:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -10,7 +11,8 @@ from rowsieve.llm.corpus import SCHEMAS
 from rowsieve.llm.decontamination import drop_contaminated, with_contamination
 from rowsieve.llm.queries import benchmark_contamination
 from rowsieve.sql_files import read_sql
-from tests.llm.support import documents, in_id_order
+from rowsieve.workspace import shared_folder
+from tests.llm.support import ODD_ROWS, documents, in_id_order, prose, with_clashing_columns
 from tests.support import bag, frame
 
 
@@ -46,6 +48,19 @@ def test_hits_and_items_match_a_search_at_every_place(spark, automaton_bytes):
     assert [(row.n_words, row.n_hit, row.item_ids) for row in found] == [by_brute_force(t, items, 4) for t in texts]
 
 
+def test_a_divided_benchmark_finds_the_same_in_odd_rows_and_leaves_only_their_hits_behind(spark, either_join):
+    def written() -> set[Path]:
+        return set(Path(shared_folder(spark)).rglob("*.parquet"))
+
+    items = [(1, prose(80, seed=1)), (2, prose(80, seed=3)), (3, prose(80, seed=1)[:200])]
+    docs = with_clashing_columns(frame(spark, ODD_ROWS, SCHEMAS["documents"])).withColumnRenamed("lang", "digest")
+    benchmark, before = frame(spark, items, SCHEMAS["benchmark"]), written()
+    divided = with_contamination(docs, benchmark, automaton_bytes=400).collect()
+    assert sum(file.stat().st_size for file in written() - before) < 20_000
+    assert sorted(divided, key=repr) == sorted(with_contamination(docs, benchmark).collect(), key=repr)
+    assert sorted(row.item_ids for row in divided if row.contaminated) == [["1", "3"], ["1", "3"], ["2"]]
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     benchmark = frame(spark, [("q1", "Où est la gare?", "À gauche")], "item_id string, question string, answer string")
     texts = ["é", "🏠🏠 — «x» Où  EST\nla... GARE! Et puis: À (gauche)"]
