@@ -3,11 +3,13 @@
 See Salazar et al., "Masked language model scoring" (ACL 2020). The model learns from every token of the corpus. Each
 task trains a copy on its own rows, and the copies are averaged after each of a few phases.
 
-Tokens are lower-cased words and runs of ASCII punctuation. The commonest have outputs of their own. The others share
-one, whose probability is divided evenly among the corpus's distinct rare tokens and one unseen token.
+Tokens are lower-cased words and runs of ASCII punctuation. The commonest have embeddings and outputs of their own. The
+rare ones are hashed into classes that have them, and such a token's probability is that of its class given both sides,
+times its count over the class's total. Each total includes one unseen token. The counts of all tokens stay in a table.
 """
 
 import copy
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,39 +17,80 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.llm.window_network import Design, WindowNetwork
-from rowsieve.llm.words import PUNCTUATION_APART, Words, as_struct, by_bytes, split_words, text_function
-from rowsieve.workspace import snapshot
+from rowsieve.llm.words import PUNCTUATION_APART, Words, as_struct, by_bytes, hash_texts, split_words, text_function
+from rowsieve.workspace import Snapshot, snapshot
 
-_RARE = 0
 _WEIGHTS_PER_ROW = 256
+# A count this high, and this share of all, travels with the tasks, so the join that finds the others has no hot key.
+_CARRIED_COUNT, _CARRIED_SHARE = 32, 1e-6
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A network with its vocabulary. Made by :func:`fit_masked_model`."""
+class Vocabulary:
+    """The network's numbers: one for each ``common`` token, and then one for each hashed class of the others."""
+
+    common: pa.Array
+    hashed_classes: int
+
+    def encode(self, tokens: pa.Array) -> np.ndarray:
+        """Return the number of each of some distinct tokens."""
+        numbers = pc.index_in(tokens, self.common).fill_null(-1).to_numpy().copy()
+        is_rare = numbers < 0
+        numbers[is_rare] = len(self.common) + hash_texts(tokens.filter(is_rare)) % np.uint64(self.hashed_classes)
+        return numbers
 
-    vocabulary: pa.Array
-    rare_tokens: int
-    network: WindowNetwork
 
-    def score(self, text: Column | str) -> Column:
-        """A struct of a text's ``n_tokens`` and their summed natural ``log_likelihood``."""
-        return text_function(self._score, "n_tokens bigint, log_likelihood double")(text)
+@dataclass(frozen=True)
+class _Scorer:
+    """The part of a model that tasks hold. ``totals`` has the summed counts behind each of the network's numbers."""
 
-    def encode(self, words: Words) -> np.ndarray:
-        """Return the network's number for each token."""
-        return pc.add(pc.index_in(words.vocabulary, self.vocabulary), 1).fill_null(_RARE).to_numpy()[words.codes]
+    vocabulary: Vocabulary
+    network: WindowNetwork
+    totals: np.ndarray
+    carried: pa.Table
 
-    def _score(self, texts: pa.Array) -> pa.Array:
+    def score(self, texts: pa.Array) -> pa.Array:
+        """Score texts with a count of 1 for each token that isn't carried, and tell how many those are."""
         words = _tokenize(texts)
-        tokens = self.encode(words)
-        predicted = words.totals(self.network.log_probabilities(tokens, words.owners))
-        spelt_out = words.totals(tokens == _RARE) * np.log(self.rare_tokens + 1)
-        return as_struct(n_tokens=words.counts, log_likelihood=predicted - spelt_out)
+        numbers, counts = self.vocabulary.encode(words.vocabulary), self._carried_counts(words)
+        log_shares = np.log(np.maximum(counts, 1) / self.totals[numbers])
+        predicted = self.network.log_probabilities(numbers[words.codes], words.owners)
+        return as_struct(
+            n_tokens=words.counts,
+            n_uncounted=words.totals((counts == 0)[words.codes]),
+            log_likelihood=words.totals(predicted + log_shares[words.codes]),
+        )
+
+    def uncounted(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Yield how often each text uses each token that isn't carried."""
+        for batch in batches:
+            digests = batch["digest"]
+            for words in _tokenized([batch]):
+                wanted, size = (self._carried_counts(words) == 0)[words.codes], len(words.vocabulary)
+                pairs, uses = np.unique(words.owners[wanted] * size + words.codes[wanted], return_counts=True)
+                tokens = words.vocabulary.take(pairs % size).cast(pa.string())
+                yield pa.record_batch({"digest": digests.take(pairs // size), "token": tokens, "uses": uses})
+                digests = digests[len(words.counts) :]
+
+    def _carried_counts(self, words: Words) -> np.ndarray:
+        return self.carried["n"].take(pc.index_in(words.vocabulary, self.carried["token"])).fill_null(0).to_numpy()
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A network, and the count ``n`` of every ``token`` that it was trained on. Made by :func:`fit_masked_model`."""
+
+    scorer: _Scorer
+    counts: Snapshot
+
+    @property
+    def rare_tokens(self) -> int:
+        """The number of distinct tokens that are predicted through a hashed class."""
+        return self.counts.rows - len(self.scorer.vocabulary.common)
 
 
 def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel | None = None) -> DataFrame:
@@ -57,11 +100,24 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel | None = None) ->
     null perplexity. Texts of any length are read whole. Every row is kept, repeated ones too, and an empty table stays
     empty. Other columns pass through, unless they have one of the added names.
     """
-    score = (model or fit_masked_model(docs)).score("text")
-    perplexity = F.exp(-F.try_divide(score.log_likelihood, score.n_tokens))
-    return docs.withColumns(
-        {"n_tokens": score.n_tokens, "log_likelihood": score.log_likelihood, "perplexity": perplexity}
-    )
+    fitted = model or fit_masked_model(docs)
+    digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
+    texts = docs.select(digest.alias("digest"), "text")
+    uses = texts.mapInArrow(fitted.scorer.uncounted, "digest binary, token string, uses bigint")
+    counted = uses.join(fitted.counts.frame, "token", "left")
+    # Unlike a sum, the mean is the same however many rows have the text.
+    mean = F.sum(F.col("uses") * F.log(F.coalesce("n", F.lit(1)))) / F.sum("uses")
+    means = snapshot(counted.groupBy("digest").agg(mean.alias("log_count")), "mean-log-counts")
+    if model is None:
+        fitted.counts.discard()
+
+    key, partial, log_count = (f"{name}_{uuid.uuid4().hex}" for name in ("digest", "partial", "log_count"))
+    scoring = text_function(fitted.scorer.score, "n_tokens bigint, n_uncounted bigint, log_likelihood double")
+    scored, score = docs.withColumns({key: digest, partial: scoring("text")}), F.col(partial)
+    log_likelihood = score.log_likelihood + score.n_uncounted * F.coalesce(log_count, F.lit(0.0))
+    perplexity = F.exp(-F.try_divide(log_likelihood, score.n_tokens))
+    added = {"n_tokens": score.n_tokens, "log_likelihood": log_likelihood, "perplexity": perplexity}
+    return scored.join(means.frame.toDF(key, log_count), key, "left").withColumns(added).drop(key, partial, log_count)
 
 
 def fit_masked_model(
@@ -75,18 +131,28 @@ def fit_masked_model(
     texts = docs.select("text")
     counted = texts.mapInArrow(_count_tokens, "token string, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
     counts = snapshot(counted, "token-counts", total=F.sum("n"))
-    common = counts.frame.orderBy(F.desc("n"), "token").limit(design.vocabulary - 1).toArrow()
-    counts.discard()
-
-    common_counts = common["n"].to_numpy()
-    rare_count = (counts.metrics["total"] or 0) - common_counts.sum()
-    network = WindowNetwork(design, np.array([rare_count + 1, *common_counts], np.float64), seed)
-    model = MaskedModel(common["token"].combine_chunks().cast(pa.large_string()), counts.rows - len(common), network)
+    common = counts.frame.orderBy(F.desc("n"), "token").limit(design.vocabulary - 1).toArrow()["token"]
+    hashed_classes = max(1, min(design.hashed_classes, counts.rows - len(common)))
+    vocabulary = Vocabulary(common.combine_chunks().cast(pa.large_string()), hashed_classes)
+
+    totals = _totals(counts.frame, vocabulary)
+    least_carried = max(_CARRIED_COUNT, _CARRIED_SHARE * (counts.metrics["total"] or 0))
+    carried = counts.frame.where(F.col("n") >= least_carried).toArrow().combine_chunks()
+    network = WindowNetwork(design, totals, seed)
     for epoch in range(epochs):
         part = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "text"), F.lit(phases))
         for number in range(phases):
-            network.weights = _train_phase(model, texts.where(part == number))
-    return model
+            network.weights = _train_phase(network, vocabulary, texts.where(part == number))
+    return MaskedModel(_Scorer(vocabulary, network, totals, carried), counts)
+
+
+def _totals(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Add up the counts behind each of the network's numbers, with one unseen token in each hashed class."""
+    encode = text_function(lambda tokens: pa.array(vocabulary.encode(tokens.cast(pa.large_string()))), "int")
+    totals = np.repeat([0.0, 1.0], [len(vocabulary.common), vocabulary.hashed_classes])
+    for number, total in counts.select(encode("token").alias("number"), "n").groupBy("number").sum("n").collect():
+        totals[number] += total
+    return totals
 
 
 def _tokenize(texts: pa.Array) -> Words:
@@ -102,14 +168,14 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": words.vocabulary.cast(pa.string()), "n": np.bincount(words.codes)})
 
 
-def _train_phase(model: MaskedModel, texts: DataFrame) -> np.ndarray:
+def _train_phase(initial: WindowNetwork, vocabulary: Vocabulary, texts: DataFrame) -> np.ndarray:
     """Return the mean of the tasks' weights, by the tokens that each saw. Only that one vector is collected."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = copy.deepcopy(model.network), 0
+        network, seen = copy.deepcopy(initial), 0
         squares = np.ones_like(network.weights)
         for words in _tokenized(batches):
-            network.learn(model.encode(words), words.owners, squares)
+            network.learn(vocabulary.encode(words.vocabulary)[words.codes], words.owners, squares)
             seen += len(words.codes)
         if seen:
             starts = range(0, len(network.weights), _WEIGHTS_PER_ROW)
@@ -118,7 +184,7 @@ def _train_phase(model: MaskedModel, texts: DataFrame) -> np.ndarray:
     schema = "start bigint, seen bigint, weights binary"
     averaged = texts.mapInArrow(train, schema).repartition("start").mapInArrow(_average, schema).collect()
     pieces = [np.frombuffer(row.weights, np.float32) for row in sorted(averaged)]
-    return np.concatenate(pieces) if pieces else model.network.weights
+    return np.concatenate(pieces) if pieces else initial.weights
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,10 @@ _LEAST_STEPS, _LEAST_STEP_TOKENS = 64, 128
 
 @dataclass(frozen=True)
 class Design:
-    """The sizes of a network, and how it learns. ``reach`` is the number of tokens that it sees on each side."""
+    """The sizes of a network, and how it learns. ``reach`` is the number of tokens that it sees on each side.
+
+    Tokens beyond the ``vocabulary`` share the embeddings and outputs of at most ``hashed_classes`` classes.
+    """
 
     vocabulary: int = 8192
     classes: int = 48
@@ -27,6 +30,7 @@ class Design:
     hidden: int = 16
     step_tokens: int = 8192
     learning_rate: float = 0.15
+    hashed_classes: int = 2048
 
 
 class _Layers(NamedTuple):

@@ -1,8 +1,10 @@
 """The window network against its definition, and the scores on text that the model has never seen."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rowsieve.llm.pseudo_likelihood import fit_masked_model, with_pseudo_likelihood
@@ -66,3 +68,35 @@ def test_unseen_sentences_score_far_above_their_own_words_in_another_order(spark
     # No model can do better than the sixth root of the 72 sentences.
     assert 2.0 < natural.perplexity < 2.4
     assert min(shuffled.perplexity, foreign.perplexity) > 20
+
+
+def test_a_rare_token_gets_its_own_share_of_its_class(spark, either_join):
+    counts = {"the": 500, "a": 400} | {f"w{count}": count for count in range(1, 60)}
+    tokens = list(Counter(counts).elements())
+    random.Random(2).shuffle(tokens)
+    corpus = [" ".join(tokens[start::20]) for start in range(20)]
+    model = fit_masked_model(documents(spark, corpus), Design(vocabulary=3, classes=4))
+    texts = ["the w50 a", "the w20 a", "the w2 a", "the w2 a", "w3 unseen w3 w40", *corpus]
+    scores = [row.log_likelihood for row in in_id_order(with_pseudo_likelihood(documents(spark, texts), model))]
+    assert min(scores[:2]) > scores[2] + 1
+
+    number_of = dict(zip([*counts, "unseen"], model.scorer.vocabulary.encode(pa.array([*counts, "unseen"]))))
+
+    def share(token: str) -> float:
+        total = sum(count for other, count in counts.items() if number_of[other] == number_of[token])
+        return 1 if token in ("the", "a") else counts.get(token, 1) / (total + 1)
+
+    def expected(words: list[str]) -> float:
+        numbers = np.array([number_of[word] for word in words])
+        predicted = model.scorer.network.log_probabilities(numbers, np.zeros(len(words), int))
+        return predicted.sum() + np.log([share(word) for word in words]).sum()
+
+    assert scores == pytest.approx([expected(text.split()) for text in texts], rel=1e-5)
+
+
+def test_rare_tokens_predict_each_other(spark):
+    corpus = documents(spark, [f"the left{number % 8} right{number % 8} ." for number in range(4_000)])
+    model = fit_masked_model(corpus.repartition(1), Design(vocabulary=3, classes=4, step_tokens=128))
+    texts = [f"the left{number} right{(number + shift) % 8} ." for shift in (0, 1) for number in range(8)]
+    scores = [row.log_likelihood for row in in_id_order(with_pseudo_likelihood(documents(spark, texts), model))]
+    assert np.mean(scores[:8]) > np.mean(scores[8:]) + 2
