@@ -3,7 +3,8 @@
 Each host's pages are dealt into cohorts of a few dozen, and the pages of a cohort are aligned into a wrapper. Text that
 stays the same in its slot is template. The article is the slot where most of the varying text stands, judged over the
 whole cohort, so one page's long sidebar or short story doesn't mislead. Adverts and comments vary too; they are told
-apart by the names that HTML and common usage give them, and by having the shape of a list of records.
+apart by the names that HTML and common usage give them, and by having the shape of a list of records. Pages are
+aligned whole. A name lowers a box's weight in the search for the article, but alone removes nothing from it.
 """
 
 import re
@@ -31,9 +32,14 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+|[A-Z]?[a-z0-9]+|[A-Z]+")
 _PROSE = HEADINGS | {TEXT, LINKS, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
+_HOLDS_CONTENT = _PROSE | {"caption", "dd", "dt", "figcaption", "li", "section", "td", "th"}
+_SENTENCE_END = re.compile(r"[.!?…。！？]\W*$")
+_LONGEST_LABEL = 160
 
 # In the search for the article, how much text counts in a marked or headlined box, and in a list of records.
 _ARTICLE_WEIGHT, _RECORD_WEIGHT = 4.0, 0.1
+# Text in furniture counts for less than even an article that all pages of a cohort repeat.
+_FURNITURE_WEIGHT = 1e-9
 # A box that has this share of its text in paragraphs of its own is the article, and not just around it.
 _OWN_PROSE_SHARE = 0.2
 # Text is constant if it is on this many pages, and on this share of them. Plain paragraphs need more evidence.
@@ -85,8 +91,10 @@ def _deal_into_cohorts(pages: DataFrame, cohort_size: int) -> DataFrame:
 
 def main_texts(cohort: Sequence[str]) -> list[str]:
     """Return the article of each of some pages of one site."""
-    pages = [_without_furniture(page, page.size, in_article=False) for page in map(parse, cohort)]
-    wrapper = Wrapper(pages)
+    pages = [parse(html) for html in cohort]
+    wrapper = Wrapper(pages, _identity)
+    for page in pages:
+        _mark_furniture(page, wrapper)
     shares = _content_shares(pages, wrapper)
     articles = [list(_article_blocks(page, wrapper, shares)) for page in pages]
 
@@ -120,22 +128,51 @@ def _is_furniture(node: Node, page_size: int) -> bool:
     return not ("main" in inside or ("h1" in inside and node.tag != "header" and 2 * node.size > page_size))
 
 
-def _without_furniture(node: Node, page_size: int, in_article: bool) -> Node:
-    in_article = in_article or _is_article(node)
-    kept = []
-    for child in node.children:
-        if child.text:
-            kept.append(child)
-        elif not _is_furniture(child, page_size):
-            kept.append(_without_furniture(child, page_size, in_article))
-        elif in_article or _ARTICLE_WORDS & _name_words(child):
-            kept += [below for below in child.children if below.tag == "h1"]
-    return node.adopt(kept)
+def _identity(page: Node) -> str:
+    """The text that copies of a page share, though their adverts and comments may differ."""
+
+    def own_texts(node: Node) -> Iterator[str]:
+        for child in node.children:
+            if child.text:
+                yield child.text
+            elif not _is_furniture(child, page.size):
+                yield from own_texts(child)
+
+    return "\n".join(own_texts(page)) or "\n".join(node.text for node in page.walk() if node.text)
+
+
+def _mark_furniture(page: Node, wrapper: Wrapper) -> None:
+    """Mark the boxes that are named as furniture, and the labels and site headings in them. Nothing is removed."""
+
+    def is_label(block: Node, parent: Node, named: Node) -> bool:
+        """A label is loose text, like an advert, or a byline. Long text is left to the other pages, if any."""
+        if block.size > _LONGEST_LABEL and wrapper.witnesses > 1:
+            return False
+        if parent.tag not in _HOLDS_CONTENT:
+            return True
+        return named in headlined and not _SENTENCE_END.search(block.text[-_LONGEST_LABEL:])
+
+    def mark(node: Node, in_article: bool, named: Node | None) -> None:
+        in_article = in_article or _is_article(node)
+        if node is named and any(child.tag == "h1" for child in node.children):
+            headlined.add(node)
+        for child in node.children:
+            if child.text:
+                child.is_furniture = named is not None and is_label(child, node, named)
+            elif child.tag == "h1":
+                child.is_furniture = named is not None and not (in_article or _ARTICLE_WORDS & _name_words(named))
+            else:
+                child.is_furniture = _is_furniture(child, page.size)
+                mark(child, in_article, child if child.is_furniture else named)
+
+    headlined: set[Node] = set()
+    mark(page, in_article=False, named=None)
 
 
 def _has_headline(node: Node, wrapper: Wrapper) -> bool:
     """Tell whether a box has a main heading of its own, other than the site's constant name."""
-    blocks = (block for child in node.children if child.tag == "h1" for block in child.children)
+    near = (below for child in node.children for below in (child.children if child.is_furniture else [child]))
+    blocks = (block for child in near if child.tag == "h1" and not child.is_furniture for block in child.children)
     return any(not _is_constant(wrapper.repeats(block), wrapper.witnesses, _CONSTANT_IN_PROSE) for block in blocks)
 
 
@@ -144,7 +181,8 @@ def _records(node: Node, wrapper: Wrapper) -> set[Node]:
     alike = defaultdict(list)
     for child in node.children:
         if len(child.children) > 1 and child.tag in ("article", "div", "li"):
-            parts = [wrapper.slot_of[part].label for part in child.children]
+            own = [part for part in child.children if child.is_furniture or not part.is_furniture]
+            parts = [wrapper.slot_of[part].label for part in own]
             if len(set(parts)) > 1 and parts[0] not in ("h1", "h2", "h3", "p") and parts[-1] not in ("ol", "ul"):
                 alike[wrapper.slot_of[child].label, parts[0]].append(child)
     return {child for children in alike.values() if len(children) > 1 for child in children}
@@ -163,6 +201,8 @@ def _content_shares(pages: Sequence[Node], wrapper: Wrapper) -> dict[Slot, float
         return weight
 
     def emphasis(node: Node, records: set[Node]) -> float:
+        if node.is_furniture:
+            return 0.0 if node.text else _FURNITURE_WEIGHT
         if node in records:
             return _RECORD_WEIGHT
         is_likely = node.tag not in _PROSE and (_is_article(node) or _has_headline(node, wrapper))
@@ -189,7 +229,9 @@ def _find_article(node: Node, wrapper: Wrapper, shares: dict[Slot, float]) -> No
         is_article = node.tag == "article" or has_headline or own_prose >= _OWN_PROSE_SHARE * whole
         if slots[best].tag in _PROSE or 2 * shares[best] <= whole or is_one_of_several:
             break
-        if is_article and not _is_article(slots[best]):
+        sections = sum(child.tag == "section" for child in node.children)
+        is_chapter = _is_article(node) and slots[best].tag == "section" and sections > 1
+        if (is_article or is_chapter) and not _is_article(slots[best]):
             break
         node = slots[best]
     return node
@@ -198,12 +240,16 @@ def _find_article(node: Node, wrapper: Wrapper, shares: dict[Slot, float]) -> No
 def _article_blocks(page: Node, wrapper: Wrapper, shares: dict[Slot, float]) -> Iterator[Node]:
     """Yield the headline and the blocks of the article, without the link lists, records and stock boxes in it."""
     article = _find_article(page, wrapper, shares)
+    # Where no box holds the article, the page's own navigation, sidebars and footer still lie around it.
+    around = {box for box in page.children if box.is_furniture and box.tag in _FURNITURE_TAGS}
 
     def is_insert(box: Node) -> bool:
         is_minor = 2 * shares[wrapper.slot_of[box]] < shares[wrapper.slot_of[article]]
-        if box.tag in BOXES and is_minor and any(_records(below, wrapper) for below in box.walk()):
+        if is_minor and box in around:
+            return True
+        if (box.tag in BOXES or box.is_furniture) and is_minor and any(_records(each, wrapper) for each in box.walk()):
             return True
-        return box.tag in ("div", "section", "ul", "ol") and 3 * box.linked > 2 * box.size
+        return (box.tag in ("div", "section", "ul", "ol") or box.is_furniture) and 3 * box.linked > 2 * box.size
 
     def is_stock_text(block: Node) -> bool:
         slot = wrapper.slot_of[block]
@@ -211,8 +257,11 @@ def _article_blocks(page: Node, wrapper: Wrapper, shares: dict[Slot, float]) ->
         return rotates or _is_constant(wrapper.repeats(block), slot.pages, _CONSTANT_IN_BOX)
 
     def blocks(node: Node, in_box: bool) -> Iterator[Node]:
+        records = _records(node, wrapper)
         for child in node.children:
             slot = wrapper.slot_of[child]
+            if child.is_furniture and (child.text or child in records):
+                continue
             if not child.text and not is_insert(child):
                 is_minor = 2 * shares[slot] < shares[wrapper.slot_of[article]]
                 yield from blocks(child, in_box or (is_minor and slot.label not in _PROSE and child.tag != "table"))
@@ -221,6 +270,7 @@ def _article_blocks(page: Node, wrapper: Wrapper, shares: dict[Slot, float]) ->
 
     if not any(node.tag == "h1" for node in article.walk()):
         nodes = list(page.walk())
-        for headline in [node for node in nodes[: nodes.index(article)] if node.tag == "h1"][-1:]:
+        before = nodes[: nodes.index(article)]
+        for headline in [node for node in before if node.tag == "h1" and not node.is_furniture][-1:]:
             yield from blocks(headline, in_box=True)
     yield from blocks(article, in_box=False)

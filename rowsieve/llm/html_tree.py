@@ -37,6 +37,7 @@ class Node:
         self.tag, self.attributes, self.text = tag, attributes or {}, text
         self.size, self.linked = len(text), linked
         self.children: list[Node] = []
+        self.is_furniture = False
 
     def walk(self) -> Iterator["Node"]:
         """Yield this node and all below it, in page order."""

@@ -7,7 +7,7 @@ alignment" (WWW 2005).
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -57,9 +57,9 @@ class _Chain(NamedTuple):
 
 
 class Wrapper:
-    """The slots of the given pages. Pages with the same text are one witness, so a copy makes nothing constant."""
+    """The slots of the given pages. Pages of one ``identity`` are one witness, so a copy makes nothing constant."""
 
-    def __init__(self, pages: Sequence[Node]) -> None:
+    def __init__(self, pages: Sequence[Node], identity: Callable[[Node], str]) -> None:
         self.slot_of: dict[Node, Slot] = {}
         self._shapes: dict[tuple, _Shape] = {}
         self._folded: dict[Node, tuple[_Shape, list[list[Node]]]] = {}
@@ -70,7 +70,7 @@ class Wrapper:
             self._fold(page)
             self._place(page, root)
             nodes = list(page.walk())
-            if (texts := tuple(node.text for node in nodes if node.text)) and texts not in witnesses:
+            if (texts := identity(page)) and texts not in witnesses:
                 witnesses.add(texts)
                 for slot in {self.slot_of[node] for node in nodes}:
                     slot.pages += 1

@@ -80,6 +80,21 @@ def test_the_article_is_found_in_any_layout(layout, size):
     assert main_texts(pages) == list(articles)
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<section id=discussion><p>{}</section>",
+        "<section id=related-work>{}</section>",
+        "<table><tr class=header><th>{}</table>",
+        "<div class=notice><p>{}</div>",
+    ],
+)
+def test_a_name_alone_removes_no_varying_text_from_the_article(part):
+    articles = [[f"Title {number}", f"The story of day {number}.", f"Finding {number}"] for number in range(4)]
+    layout = f"<nav>{MENU}</nav><article><h1>{{}}</h1><p>{{}}{part}<div class=promo><p>{LEGAL}</div></article>"
+    assert main_texts([layout.format(*lines) for lines in articles]) == ["\n".join(lines) for lines in articles]
+
+
 def test_only_other_pages_reveal_an_unnamed_template():
     html, article = page("no names", 0)
     assert main_texts([html]) != [article]
@@ -92,6 +107,12 @@ def test_copies_and_versions_of_one_article_dont_make_it_template():
     assert main_texts(versions) == [article.replace("\n", f" {number}\n", 1) for number in range(6)]
 
 
+def test_copies_with_other_adverts_keep_their_sections():
+    article = "<article><h1>Title</h1><p>The long story of the day.<section><p>Its end.</section></article>"
+    copies = [f"<div class=ad>Offer {number}</div>{article}" for number in range(3)]
+    assert main_texts(copies) == ["Title\nThe long story of the day.\nIts end."] * 3
+
+
 def test_long_pages_whose_lines_each_have_an_id_are_aligned():
     articles = [[f"page {number} line {line}" for line in range(20_000 - number)] for number in range(3)]
     pages = ["".join(f"<p id=L{no}>{line}" for no, line in enumerate([LEGAL, *lines])) for lines in articles]
