@@ -5,18 +5,22 @@ stays the same in its slot is template. The article is the slot where most of th
 whole cohort, so one page's long sidebar or short story doesn't mislead. Adverts and comments vary too; they are told
 apart by the names that HTML and common usage give them, and by having the shape of a list of records. Pages are
 aligned whole. A name lowers a box's weight in the search for the article, but alone removes nothing from it.
+
+Texts are also counted over the whole host, which reveals rare layouts and rotating notices that no cohort sees twice.
 """
 
 import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsieve.llm.html_tree import HEADINGS, LINKS, TEXT, Node, parse
+from rowsieve.llm.stock_texts import addresses, find_stock_texts
 from rowsieve.llm.wrapper import BOXES, Slot, Wrapper
 from rowsieve.settings import shuffle_partitions
 
@@ -38,8 +42,8 @@ _LONGEST_LABEL = 160
 
 # In the search for the article, how much text counts in a marked or headlined box, and in a list of records.
 _ARTICLE_WEIGHT, _RECORD_WEIGHT = 4.0, 0.1
-# Text in furniture counts for less than even an article that all pages of a cohort repeat.
-_FURNITURE_WEIGHT = 1e-9
+# Text in furniture counts for less than even an article that all pages of a host repeat.
+_FURNITURE_WEIGHT, _LEAST_STOCK_WEIGHT = 1e-9, 1e-5
 # A box that has this share of its text in paragraphs of its own is the article, and not just around it.
 _OWN_PROSE_SHARE = 0.2
 # Text is constant if it is on this many pages, and on this share of them. Plain paragraphs need more evidence.
@@ -47,6 +51,15 @@ _CONSTANT_IN_BOX, _CONSTANT_IN_PROSE = (2, 0.6), (3, 0.8)
 _HOSTS_PER_PARTITION = 16
 
 
+class _Stock(NamedTuple):
+    """A stock text: its host ``repeats`` it on so many of the ``pages`` that fill its ``place``."""
+
+    place: int
+    key: int
+    repeats: int
+    pages: int
+
+
 def extract_main_text(pages: DataFrame, cohort_size: int = 32) -> DataFrame:
     """Return ``page_id``, ``url``, the article's ``text`` with one line per block, and its ``n_chars``.
 
@@ -59,8 +72,10 @@ def extract_main_text(pages: DataFrame, cohort_size: int = 32) -> DataFrame:
     """
 
     def extract(group: pa.Table) -> pa.Table:
-        group = group.sort_by("draw")
-        texts = main_texts([html or "" for html in group["html"].to_pylist()])
+        stock = {row["draw"]: row["stock"] for row in group.select(["draw", "stock"]).drop_null().to_pylist()}
+        group = group.filter(group["stock"].is_null()).sort_by("draw")
+        known = [[_Stock(**text) for text in stock.get(draw, [])] for draw in group["draw"].to_pylist()]
+        texts = main_texts([html or "" for html in group["html"].to_pylist()], known)
         return group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = pages.select("page_id", "url", F.col("html").alias("text")).schema.toNullable()
@@ -72,7 +87,8 @@ def _deal_into_cohorts(pages: DataFrame, cohort_size: int) -> DataFrame:
     """Give each page its ``cohort`` with one shuffle of the pages, however many hosts there are.
 
     The largest hosts are dealt out before the shuffle, from a broadcast list of bounded length. Any other host fills a
-    small part of a partition at most, and is counted and dealt by the same rule where it arrives.
+    small part of a partition at most, and is counted and dealt by the same rule where it arrives. A page's ``stock``
+    texts travel to its cohort as a row of their own.
     """
     name = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
     draw = F.xxhash64("page_id", "html")
@@ -84,19 +100,24 @@ def _deal_into_cohorts(pages: DataFrame, cohort_size: int) -> DataFrame:
         return F.pmod("draw", F.ceil(host_pages / cohort_size))
 
     hosted = pages.select("page_id", "url", "html", draw.alias("draw"), F.coalesce(host, draw).alias("host"))
-    sharded = hosted.join(F.broadcast(largest), "host", "left").withColumn("shard", cohort(F.col("count")))
-    arrived = F.count("*").over(Window.partitionBy("host", "shard"))
+    rows = hosted.unionByName(find_stock_texts(hosted, _identity, _CONSTANT_IN_BOX), allowMissingColumns=True)
+    sharded = rows.join(F.broadcast(largest), "host", "left").withColumn("shard", cohort(F.col("count")))
+    arrived = F.count_if(F.isnull("stock")).over(Window.partitionBy("host", "shard"))
     return sharded.withColumn("cohort", F.coalesce("shard", cohort(arrived)))
 
 
-def main_texts(cohort: Sequence[str]) -> list[str]:
-    """Return the article of each of some pages of one site."""
+def main_texts(cohort: Sequence[str], known: Sequence[Sequence[_Stock]] = ()) -> list[str]:
+    """Return the article of each of some pages of one site, given any stock texts ``known`` to be on each."""
     pages = [parse(html) for html in cohort]
     wrapper = Wrapper(pages, _identity)
     for page in pages:
         _mark_furniture(page, wrapper)
-    shares = _content_shares(pages, wrapper)
-    articles = [list(_article_blocks(page, wrapper, shares)) for page in pages]
+    stock: dict[Node, _Stock] = {}
+    for page, texts in zip(pages, known):
+        if by_address := {(text.place, text.key): text for text in texts}:
+            stock |= {node: by_address[address] for node, address in addresses(page) if address in by_address}
+    shares = _content_shares(pages, wrapper, stock)
+    articles = [list(_article_blocks(page, wrapper, shares, stock)) for page in pages]
 
     def is_constant_prose(block: Node) -> bool:
         return _is_constant(wrapper.repeats(block), wrapper.witnesses, _CONSTANT_IN_PROSE)
@@ -188,18 +209,24 @@ def _records(node: Node, wrapper: Wrapper) -> set[Node]:
     return {child for children in alike.values() if len(children) > 1 for child in children}
 
 
-def _content_shares(pages: Sequence[Node], wrapper: Wrapper) -> dict[Slot, float]:
+def _content_shares(pages: Sequence[Node], wrapper: Wrapper, stock: dict[Node, _Stock]) -> dict[Slot, float]:
     """Return each slot's share of a page's varying text outside links, as a mean over the pages that fill it."""
 
     def weigh(node: Node, scale: float, weights: Counter[Slot]) -> float:
         if node.text:
-            weight = scale * (node.size - node.linked) / wrapper.repeats(node) ** 3
+            weight = scale * (node.size - node.linked) * min(wrapper.repeats(node) ** -3, weight_in_host(node))
         else:
             records = _records(node, wrapper)
             weight = sum(weigh(child, scale * emphasis(child, records), weights) for child in node.children)
         weights[wrapper.slot_of[node]] += weight
         return weight
 
+    def weight_in_host(block: Node) -> float:
+        # Text that merely recurs keeps its weight, since a large host may publish every story twice.
+        if (text := stock.get(block)) and _is_constant(text.repeats, text.pages, _CONSTANT_IN_BOX):
+            return max(_LEAST_STOCK_WEIGHT, text.repeats**-3)
+        return 1.0
+
     def emphasis(node: Node, records: set[Node]) -> float:
         if node.is_furniture:
             return 0.0 if node.text else _FURNITURE_WEIGHT
@@ -237,7 +264,9 @@ def _find_article(node: Node, wrapper: Wrapper, shares: dict[Slot, float]) -> No
     return node
 
 
-def _article_blocks(page: Node, wrapper: Wrapper, shares: dict[Slot, float]) -> Iterator[Node]:
+def _article_blocks(
+    page: Node, wrapper: Wrapper, shares: dict[Slot, float], stock: dict[Node, _Stock]
+) -> Iterator[Node]:
     """Yield the headline and the blocks of the article, without the link lists, records and stock boxes in it."""
     article = _find_article(page, wrapper, shares)
     # Where no box holds the article, the page's own navigation, sidebars and footer still lie around it.
@@ -254,7 +283,7 @@ def _article_blocks(page: Node, wrapper: Wrapper, shares: dict[Slot, float]) ->
     def is_stock_text(block: Node) -> bool:
         slot = wrapper.slot_of[block]
         rotates = _is_constant(slot.repeated_blocks, slot.blocks, _CONSTANT_IN_BOX)
-        return rotates or _is_constant(wrapper.repeats(block), slot.pages, _CONSTANT_IN_BOX)
+        return block in stock or rotates or _is_constant(wrapper.repeats(block), slot.pages, _CONSTANT_IN_BOX)
 
     def blocks(node: Node, in_box: bool) -> Iterator[Node]:
         records = _records(node, wrapper)
@@ -273,4 +302,16 @@ def _article_blocks(page: Node, wrapper: Wrapper, shares: dict[Slot, float]) ->
         before = nodes[: nodes.index(article)]
         for headline in [node for node in before if node.tag == "h1" and not node.is_furniture][-1:]:
             yield from blocks(headline, in_box=True)
-    yield from blocks(article, in_box=False)
+    found = list(blocks(article, in_box=False))
+    constant = _host_prose(article, found, stock)
+    yield from (block for block in found if block not in constant)
+
+
+def _host_prose(article: Node, blocks: list[Node], stock: dict[Node, _Stock]) -> set[Node]:
+    """Return the article's paragraphs that its host keeps constant, unless they make it a version of one text."""
+    known = {block: stock[block] for block in blocks if block in stock}
+    constant = {block for block, text in known.items() if _is_constant(text.repeats, text.pages, _CONSTANT_IN_PROSE)}
+    if not constant or sum(block.size if block in constant else -block.size for block in blocks) > 0:
+        return set()
+    # The labels of a table are the same wherever it occurs, and its values mean nothing without them.
+    return constant - {cell for table in article.walk() if table.tag == "table" for cell in table.walk()}

@@ -89,7 +89,7 @@ class Wrapper:
         for place, (child, shape) in enumerate(zip(node.children, shapes)):
             stands_alone = shape.label in BOXES and counts.get(shape, 0) <= 2
             groups.setdefault((shape, place if stands_alone else -1), []).append(child)
-        key = _label(node), tuple(shape for shape, _ in groups)
+        key = label_of(node), tuple(shape for shape, _ in groups)
         shape = self._shapes.get(key) or self._shapes.setdefault(key, _Shape(*key))
         self._folded[node] = shape, list(groups.values())
         return shape
@@ -104,7 +104,7 @@ class Wrapper:
                 self._place(child, child_slot)
 
 
-def _label(node: Node) -> str:
+def label_of(node: Node) -> str:
     """A node's tag and first class or id, without an ending that numbers the page, as in ``post-1234``."""
     names = (node.attributes.get("class") or node.attributes.get("id") or "").split()
     return f"{node.tag}.{_SERIAL_NUMBER.sub('', names[0])}" if names else node.tag

@@ -144,6 +144,22 @@ def test_a_large_host_is_dealt_into_cohorts_with_one_shuffle(spark, monkeypatch,
     assert bag(extracted) == bag((no, url, text, len(text)) for no, url, _, text in made)
 
 
+def test_template_is_counted_over_the_whole_host(spark):
+    def made(number: int, host: str, insert: str, kept: str = "") -> tuple:
+        story = " ".join(prose(60, seed=number).split())
+        html = f"<article><h1>Title {number}</h1><p>{story}</p>{insert}</article>"
+        return number, f"https://{host}.test/{number}", html, f"Title {number}\n{story}{kept}"
+
+    rows = [made(number, "big", f"<div class=o>Offer {number % 30}</div>") for number in range(90)]
+    rows += [made(number, "big", "<div class=r>Printed weekly</div>") for number in range(90, 94)]
+    rows += [made(94, "other", "<div class=r>Printed weekly</div>", "\nPrinted weekly")]
+    rows += [made(95, "big", "<div class=s>Said once</div>", "\nSaid once")] * 3
+    rows += [(*rows[-1][:2], f"{rows[-1][2]}<div class=ad>Buy now</div>", rows[-1][3])]
+    rows += [(number, f"https://big.test/{number}", *page("no names", number)) for number in range(96, 100)]
+    extracted = extract_main_text(frame(spark, [row[:3] for row in rows], SCHEMAS["pages"]), cohort_size=4)
+    assert bag(extracted.select("page_id", "text")) == bag((row[0], row[3]) for row in rows)
+
+
 def test_odd_rows(spark):
     lines = [f"line {number}" for number in range(20_000)]
     rows = [(1, None, "<p>🏠"), (1, None, "<p>🏠"), (None, "x", None), (2, "//h", ""), (3, "//h", "<p>".join(lines))]
