@@ -1,6 +1,7 @@
 """The training-data operators applied to whole tables of a corpus folder, with their production parameters."""
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from rowsieve.llm.jaccard_join import similarity_classes
 from rowsieve.llm.mixing import plan_mix, repeating_weights
 from rowsieve.llm.pseudo_likelihood import with_pseudo_likelihood
 from rowsieve.llm.quality import with_quality
-from rowsieve.llm.secret_scan import BASE_RULES, with_secrets
+from rowsieve.llm.secret_scan import BASE_RULES, RULES, with_secrets
 from rowsieve.llm.token_counts import with_token_counts
 
 # The weights that the sources get in turn, in the order of their names.
@@ -66,7 +67,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as ``kind:start:end``, with counts and a digest of the three commonest kinds."""
+    """List each document's secrets as ``kind:start:end``, with counts and a digest of the three commonest kinds.
+
+    The spans of those three are whole matches, so an assignment starts at its name and not at its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -75,7 +79,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return with_secrets(read_documents(spark, data_dir).select("doc_id", "text")).select(
+    rules = [replace(rule, whole_match=rule.kind in base_kinds) for rule in RULES]
+    return with_secrets(read_documents(spark, data_dir).select("doc_id", "text"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -22,12 +22,14 @@ class Rule:
     """A kind of secret: ``group`` of each leftmost non-overlapping match, if it has ``min_length`` characters.
 
     The pattern must match no empty text, and the group must end the match. Use a lookahead for what has to follow.
+    With ``whole_match``, the group's length still decides, but the span also covers what leads up to the group.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal keys.
@@ -112,10 +114,14 @@ def _verify(text: Column, rule: Rule, rank: int) -> Column:
     def lengths(texts: Column) -> Column:
         return F.transform(texts, lambda each: F.length(each))
 
+    def span_length(match: Column, group: Column) -> Column:
+        return F.when(group >= rule.min_length, match if rule.whole_match else group)
+
     def secret(length: Column, end: Column) -> Column:
         fields = {"start": end - length, "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
-        return F.when(length >= rule.min_length, F.struct(*(value.alias(name) for name, value in fields.items())))
+        return F.when(length.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
 
     matches, groups = (lengths(F.regexp_extract_all(text, F.lit(rule.pattern), group)) for group in (0, rule.group))
     ends = running(F.zip_with(lengths(F.split(text, rule.pattern)), matches, lambda gap, match: gap + match), add)
-    return F.when(text.rlike(rule.pattern), F.array_compact(F.zip_with(groups, ends, secret)))
+    secrets = F.zip_with(F.zip_with(matches, groups, span_length), ends, secret)
+    return F.when(text.rlike(rule.pattern), F.array_compact(secrets))

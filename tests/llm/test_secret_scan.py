@@ -2,10 +2,12 @@
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
+from rowsieve.llm.queries import document_secrets
 from rowsieve.llm.secret_scan import BASE_RULES, RULES, mask_secrets, with_secrets
 from rowsieve.llm.trigram_index import build_index, search
 from rowsieve.llm.trigram_queries import ANY_TEXT, AllOf, AnyOf, trigram_query
@@ -90,6 +92,18 @@ def test_spans_match_plain_patterns_on_every_text(spark, either_join):
     assert {kind for secrets in found for _, _, kind in secrets} == PLAINLY.keys()
 
 
+def test_a_listed_assignment_starts_at_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    cases = {
+        '🏠 Token = "12345678"': (1, 0, 0, "assign:2:19"),
+        f"api_key={'f' * 32} secret:AKIA{'X' * 12}": (2, 1, 1, "assign:0:40,hex:8:40,assign:41:64,access:48:64"),
+        "password = 1234567": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, cases).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(*counts, sha256(spans.encode()).hexdigest(), spans) for *counts, spans in cases.values()]
+    assert [row[1:] for row in in_id_order(document_secrets(spark, str(tmp_path)))] == expected
+
+
 def test_a_stored_index_decides_which_texts_are_verified(spark, tmp_path):
     docs = documents(spark, ["token=12345678", "token=12345678", "token=12345678"], doc_id=[1, 2, None])
     build_index(docs.where("doc_id = 1")).write.parquet(str(tmp_path / "index"))
