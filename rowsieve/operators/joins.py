@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.settings import broadcast_limit, shuffle_partitions
@@ -34,10 +34,30 @@ def lookup(
     return _salted_join(rows, table.frame, list(on), spread_by, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], spread_by: str, how: str) -> DataFrame:
-    """Split each hot key into as many parts as its rows call for, and repeat its table row for each part.
+def lookup_aggregates(rows: DataFrame, details: DataFrame, on: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Join ``rows`` to the aggregates of the ``details`` that have their key. Rows without any are dropped.
+
+    Unlike with :func:`lookup`, the aggregates are neither written nor shuffled again: the rows go to where they are
+    computed. Only those of the few hot keys travel, as a broadcast, so that the rows of such keys stay where they are.
+    Both sides are read more than once.
+    """
+    on = list(on)
+
+    def aggregated(some_details: DataFrame) -> DataFrame:
+        return some_details.groupBy(on).agg(*aggregates)
+
+    hot_keys = _hot_keys(rows, on)
+    if hot_keys.rows == 0:
+        return rows.join(aggregated(details).hint("merge"), on)
+    hot, is_hot = F.broadcast(hot_keys.frame), F.xxhash64(*on) == F.col("_key_hash")
+    usual = rows.join(hot, is_hot, "left_anti").join(aggregated(details).hint("merge"), on)
+    return usual.union(rows.join(F.broadcast(aggregated(details.join(hot, is_hot, "left_semi"))), on))
 
-    Only the most frequent keys are split, one per shuffle partition at most. That bounds the broadcast list of
+
+def _hot_keys(rows: DataFrame, on: list[str]) -> Snapshot:
+    """Return the ``_key_hash`` of each hot key, with the number of ``_parts`` that its rows call for.
+
+    Only the most frequent keys are listed, one per shuffle partition at most. That bounds the broadcast list of
     them, and any key beyond it holds fewer rows than an average partition does.
     """
     partitions = shuffle_partitions(rows.sparkSession)
@@ -46,7 +66,12 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], spread_by: st
     estimate = (F.count("*") / _COUNTED_SHARE).alias("count")
     frequent = rows.sample(_COUNTED_SHARE, seed=0).groupBy(key_hash).agg(estimate).where(F.col("count") > HOT_KEY_ROWS)
     parts = F.least(F.ceil(F.col("count") / _ROWS_PER_PART), F.lit(4 * partitions)).alias("_parts")
-    hot_keys = snapshot(frequent.orderBy(F.desc("count")).limit(partitions).select("_key_hash", parts), "hot-keys")
+    return snapshot(frequent.orderBy(F.desc("count")).limit(partitions).select("_key_hash", parts), "hot-keys")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], spread_by: str, how: str) -> DataFrame:
+    """Split each hot key into as many parts as its rows call for, and repeat its table row for each part."""
+    hot_keys, key_hash = _hot_keys(rows, on), F.xxhash64(*on).alias("_key_hash")
     if hot_keys.rows == 0:
         return rows.join(table.hint("merge"), on, how)
 

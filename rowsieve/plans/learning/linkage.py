@@ -8,18 +8,22 @@ same records set beside somebody else show how often details agree by chance.
 A pair's score depends only on which details agree. So instead of comparing pairs, each record looks up every
 combination of its details that would be convincing, and takes the best that some employee shares. That finds the
 best match among all employees exactly, with a fixed amount of work per record however common its values are.
+
+There are many such keys to a person, so they travel with a number alone. Who is behind it is looked up only for each
+record's best match.
 """
 
 import math
+from contextlib import AbstractContextManager
 from itertools import accumulate, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsieve.employees.cleaning import standardise
 from rowsieve.functions.text import fingerprint, fold
-from rowsieve.operators.joins import lookup
-from rowsieve.settings import shuffle_partitions
+from rowsieve.operators.joins import lookup, lookup_aggregates
+from rowsieve.settings import overriding, shuffle_partitions
 from rowsieve.workspace import Snapshot, snapshot
 
 # Each comparison is at level 0 if it differs, and otherwise at the place of the last listed detail that agrees.
@@ -28,6 +32,11 @@ COMPARISONS = (["first_name"], ["last_name_sound", "last_name"], ["birth_date"],
 
 _IDENTITY = ("id", "email", "name")
 _PAIRS_PER_DRAW = 1_000
+# Each of these short rows turns into many keys, so they get more tasks than their size would.
+_PROFILES_PER_TASK = 50_000
+_PROFILE_BYTES = 80
+# Breaking a tie never makes up for so large a difference in log odds.
+_TIE_MARGIN = 1e-9
 
 Weights = list[list[float]]
 
@@ -38,27 +47,33 @@ def link_records(raw: DataFrame, stored: DataFrame, min_probability: float = 0.5
     ``same_id``, ``same_email`` and ``same_name`` tell in which way the record differs from the stored row. Employees
     who match in the same details share their odds, and the lowest id stands for them.
     """
-    records, employees = _profiles(standardise(raw), "row_no"), _profiles(stored)
-    identified = _identified_pairs(records.frame, employees.frame)
-    weights = _learn_weights(identified)
+    spark, record_count = raw.sparkSession, raw.count()
+    with overriding(spark, {"spark.sql.files.maxRecordsPerFile": str(_PROFILES_PER_TASK)}):
+        employees = snapshot(_profiles(stored), "profiles")
+        records = _with_identified_employee(_profiles(standardise(raw), "row_no"), employees)
+    identified, identified_count = records.frame.where(F.isnotnull("employee")), records.metrics["identified"]
+    weights = _learn_weights(identified, identified_count)
     # Any one pair is unlikely to be a match. One that shares id and email starts even, so its details can still veto.
-    prior = math.log((identified.rows + 1) / (records.rows * employees.rows + 1))
+    prior = math.log((identified_count + 1) / (record_count * employees.rows + 1))
     needed = math.log(min_probability / (1 - min_probability))
 
     evidence = _evidence(weights, _levels())
-    by_identifiers = identified.frame.select("record.row_no", "record.identity", "employee.identity", evidence)
-    by_details = _matches_by_details(records.frame, employees.frame, weights, prior, needed)
+    by_identifiers = identified.select("record.row_no", "record.identity", "employee.identity", evidence)
+    by_details = _matches_by_details(records, employees, weights, prior, needed)
     matches = by_identifiers.union(by_details).toDF("row_no", "record", "employee", "log_odds")
 
     same = {f"same_{part}": F.col(f"record.{part}") == F.col(f"employee.{part}") for part in _IDENTITY}
     link = {"employee_id": F.col("employee.id"), "match_probability": 1 / (1 + F.exp(-F.col("log_odds"))), **same}
-    # A trace of the id breaks ties the same way on every run. As one number, the rank needs no sort to aggregate by.
-    rank = F.col("log_odds") + F.hash("employee.id") * 1e-19
-    best = (F.max_by(value, rank).alias(name) for name, value in link.items())
+    best = (F.max_by(value, _rank("employee.id")).alias(name) for name, value in link.items())
     return matches.where(F.col("log_odds") >= needed).groupBy("row_no").agg(*best).fillna(False)
 
 
-def _profiles(people: DataFrame, *keep: str) -> Snapshot:
+def _rank(employee_id: str) -> Column:
+    """The ``log_odds`` with a trace of the id, which breaks ties the same way on every run and needs no sort."""
+    return F.col("log_odds") + F.hash(employee_id) * 1e-19
+
+
+def _profiles(people: DataFrame, *keep: str) -> DataFrame:
     """Reduce typed rows to their ``identity`` and digests of their details without case, spacing or punctuation."""
     texts = ("first_name", "last_name", "address")
     plain = {name: F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", "") for name in texts}
@@ -72,19 +87,16 @@ def _profiles(people: DataFrame, *keep: str) -> Snapshot:
         fingerprint(["first_name", "last_name"]).alias("name"),
     )
     digests = (F.when(F.col(name) != "", F.xxhash64(name)).alias(name) for details in COMPARISONS for name in details)
-    profiles = normalised.select(*keep, identity.alias("identity"), *digests)
-    # Each of these short rows later turns into many keys, so they get more tasks than their size would.
-    return snapshot(profiles.repartition(shuffle_partitions(people.sparkSession)), "profiles")
+    return normalised.select(*keep, identity.alias("identity"), *digests)
 
 
-def _identified_pairs(records: DataFrame, employees: DataFrame) -> Snapshot:
-    """Pair each ``record`` with the ``employee`` who has both its id and its email, if there is one."""
-    as_record, as_employee = (
-        profiles.select("identity.id", "identity.email", F.struct("*").alias(side))
-        for profiles, side in ((records, "record"), (employees, "employee"))
-    )
-    pairs = lookup(as_record, as_employee, ["id", "email"], spread_by="record.row_no", how="inner")
-    return snapshot(pairs.select("record", "employee"), "identified")
+def _with_identified_employee(records: DataFrame, employees: Snapshot) -> Snapshot:
+    """Give each ``record`` a ``profile_no``, and the ``employee`` who has both its id and its email if there is one."""
+    as_record = records.select("identity.id", "identity.email", F.struct("*").alias("record"))
+    as_employee = employees.select("identity.id", "identity.email", F.struct("*").alias("employee"))
+    pairs = lookup(as_record, as_employee, ["id", "email"], spread_by="record.row_no")
+    numbered = pairs.select(F.monotonically_increasing_id().alias("profile_no"), "record", "employee")
+    return snapshot(numbered, "identified", identified=F.count("employee"))
 
 
 def _levels() -> list[Column]:
@@ -105,16 +117,16 @@ def _evidence(weights: Weights, levels: list[Column]) -> Column:
     return sum(F.coalesce(F.get(F.lit(by_level), level), F.lit(0)) for by_level, level in zip(weights, levels))
 
 
-def _learn_weights(identified: Snapshot) -> Weights:
+def _learn_weights(identified: DataFrame, pair_count: int) -> Weights:
     """Return, per comparison and level, the log of how much likelier it is for one person than for two."""
     lot = F.xxhash64("record.row_no")
-    draw = Window.partitionBy(F.pmod(lot, F.lit(identified.rows // _PAIRS_PER_DRAW + 1))).orderBy(lot)
-    reshuffled = identified.frame.withColumn("employee", F.lag("employee").over(draw))
+    draw = Window.partitionBy(F.pmod(lot, F.lit(pair_count // _PAIRS_PER_DRAW + 1))).orderBy(lot)
+    reshuffled = identified.withColumn("employee", F.lag("employee").over(draw))
     strangers = reshuffled.where(F.col("record.identity.id") != F.col("employee.identity.id"))
     # Closer agreement must never count for less, which few training pairs could otherwise suggest.
     return [
         list(accumulate((math.log(one / two) for one, two in zip(for_one, for_two)), max))
-        for for_one, for_two in zip(_level_shares(identified.frame), _level_shares(strangers))
+        for for_one, for_two in zip(_level_shares(identified), _level_shares(strangers))
     ]
 
 
@@ -128,18 +140,50 @@ def _level_shares(pairs: DataFrame) -> list[list[float]]:
 
 
 def _matches_by_details(
-    records: DataFrame, employees: DataFrame, weights: Weights, prior: float, needed: float
+    records: Snapshot, employees: Snapshot, weights: Weights, prior: float, needed: float
 ) -> DataFrame:
-    """Return ``row_no``, both identities and the log odds for each convincing combination that an employee shares."""
+    """Return ``row_no``, both identities and the log odds of the best combination that an employee shares."""
     combinations = _convincing_levels(weights, needed - prior)
-    firsts = (F.min_by(f"identity.{part}", "identity.id").alias(part) for part in _IDENTITY)
-    holders = _with_keys(employees, combinations).groupBy("key").agg(*firsts, F.count("*").alias("holders"))
+    offers = _offers(records.frame, combinations, weights, prior, needed)
+    held = _with_keys(employees.frame, combinations).select("key", "identity.id")
+    with _in_small_tasks(offers.sparkSession, records.rows + employees.rows):
+        shared = lookup_aggregates(offers, held, ["key"], F.min("id").alias("id"), F.count("*").alias("holders"))
+        matched = shared.withColumn("log_odds", F.col("log_odds") - F.log("holders")).where(F.col("log_odds") >= needed)
+        of_best = (F.max_by(name, _rank("id")).alias(name) for name in ("id", "key", "log_odds"))
+        best = snapshot(matched.groupBy("profile_no").agg(*of_best), "best-matches")
+
+    named = lookup(best.frame, employees.select("identity.id", "*"), ["id"], spread_by="profile_no")
+    # Should employees share an id, the key tells which of them was meant.
+    has_key = F.exists(F.lit(combinations), lambda levels: _key(levels) == F.col("key"))
+    meant = named.where(F.isnull("id") | has_key).select("profile_no", "identity", "log_odds")
+    linked = records.frame.join(meant.hint("merge"), "profile_no")
+    return linked.select("record.row_no", "record.identity", "identity", "log_odds")
+
+
+def _offers(
+    records: DataFrame, combinations: list[list[int]], weights: Weights, prior: float, needed: float
+) -> DataFrame:
+    """Return ``profile_no``, ``key`` and ``log_odds`` of each combination that could become a record's best match.
 
+    It has to convince, and to be as good as the match by id and email, which leaves none for most records with one.
+    """
+    to_beat = F.when(F.isnotnull("employee"), _evidence(weights, _levels()) - _TIE_MARGIN)
+    profiles = records.select("profile_no", "record.*", F.greatest(to_beat, F.lit(needed)).alias("needed"))
     # A comparison that isn't part of the combination counts against it, unless the record has nothing to compare.
     levels = [F.when(F.coalesce(*details).isNotNull(), F.col("levels")[no]) for no, details in enumerate(COMPARISONS)]
-    offers = _with_keys(records, combinations).withColumn("log_odds", _evidence(weights, levels) + prior)
-    matched = lookup(offers.where(F.col("log_odds") >= needed), holders, ["key"], spread_by="row_no", how="inner")
-    return matched.select("row_no", "identity", F.struct(*_IDENTITY), F.col("log_odds") - F.log("holders"))
+    offers = _with_keys(profiles, combinations).withColumn("log_odds", _evidence(weights, levels) + prior)
+    return offers.where(F.col("log_odds") >= F.col("needed")).select("profile_no", "key", "log_odds")
+
+
+def _in_small_tasks(spark: SparkSession, profiles: int) -> AbstractContextManager[None]:
+    """Within the block, give a task the keys of only so many profiles that it needn't spill them."""
+    partitions = str(max(shuffle_partitions(spark), profiles // (2 * _PROFILES_PER_TASK)))
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": str(_PROFILES_PER_TASK * _PROFILE_BYTES),
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+    return overriding(spark, sizes)
 
 
 def _convincing_levels(weights: Weights, needed: float) -> list[list[int]]:
@@ -151,9 +195,15 @@ def _convincing_levels(weights: Weights, needed: float) -> list[list[int]]:
 
 def _with_keys(profiles: DataFrame, combinations: list[list[int]]) -> DataFrame:
     """Repeat each profile for each combination of ``levels`` whose details it has, with their digest as ``key``."""
-    agreeing = {
-        f"_agreeing_{no}": F.get(F.array(F.lit(0), *details), F.col("levels")[no])
-        for no, details in enumerate(COMPARISONS)
-    }
+    agreeing = {f"_agreeing_{no}": detail for no, detail in enumerate(_agreeing(F.col("levels")))}
     repeated = profiles.withColumn("levels", F.explode(F.lit(combinations))).withColumns(agreeing)
-    return repeated.dropna(subset=list(agreeing)).withColumn("key", F.xxhash64("levels", *agreeing))
+    return repeated.dropna(subset=list(agreeing)).withColumn("key", _key(F.col("levels")))
+
+
+def _agreeing(levels: Column) -> list[Column]:
+    """For each comparison, the detail that agrees at its level: 0 where none has to, and null where it is lacking."""
+    return [F.get(F.array(F.lit(0), *details), levels[no]) for no, details in enumerate(COMPARISONS)]
+
+
+def _key(levels: Column) -> Column:
+    return F.xxhash64(levels, *_agreeing(levels))

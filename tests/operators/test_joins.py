@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowsieve.operators.joins import HOT_KEY_ROWS, lookup
+from rowsieve.operators.joins import HOT_KEY_ROWS, lookup, lookup_aggregates
 from rowsieve.settings import overriding
 from tests.support import NO_BROADCASTS, bag, frame, physical_plan
 
@@ -34,6 +34,20 @@ def test_hot_keys_are_spread_over_partitions(spark, skewed, table):
     assert largest < ROWS / 4
 
 
+@pytest.mark.parametrize("kept", ["true", "id < 100"], ids=["hot keys", "no hot keys"])
+def test_aggregates_are_looked_up_as_by_a_plain_join(skewed, table, kept):
+    rows, details, holders = skewed.where(kept), table.union(table), F.count("*").alias("holders")
+    plainly = rows.join(details.groupBy("key").agg(holders), "key")
+    assert bag(lookup_aggregates(rows, details, ["key"], holders)) == bag(plainly)
+
+
+def test_the_rows_of_a_hot_key_are_not_gathered_to_look_up_aggregates(spark, skewed, table):
+    with overriding(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_aggregates(skewed.repartition(8, "id"), table, ["key"], F.count("*").alias("holders"))
+        sizes = joined.select(F.spark_partition_id().alias("partition")).groupBy("partition").count()
+        assert sizes.agg(F.max("count")).first()[0] < ROWS / 8
+
+
 def test_a_table_is_broadcast_by_its_real_size_however_well_it_compresses(spark, skewed, table):
     wide = spark.range(2_000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 10_000).alias("label"))
     assert "SortMergeJoin" not in physical_plan(lookup(skewed, table, ["key"], "id"))

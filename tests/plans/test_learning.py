@@ -12,8 +12,9 @@ from rowsieve.employees.schema import STORED
 from rowsieve.plans.learning import queries
 from rowsieve.plans.learning.anomalies import rank_anomalies
 from rowsieve.plans.learning.linkage import link_records
+from rowsieve.settings import overriding
 from rowsieve.sources import dataset
-from tests.support import as_text, bag, employee, frame, raw_frame, write_dataset
+from tests.support import NO_BROADCASTS, as_text, bag, employee, frame, raw_frame, shuffled_rows, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +114,25 @@ def test_details_that_many_employees_share_link_nobody(spark, staff):
     assert probability(holders=5_000) == 0
 
 
+def test_linkage_shuffles_each_key_once_and_none_for_records_that_id_and_email_settle(spark, staff):
+    records = raw_frame(spark, [as_text(row) | {"row_no": row["employee_id"]} for row in staff])
+    with overriding(spark, NO_BROADCASTS), shuffled_rows(spark) as shuffled:
+        links = bag(link_records(records, frame(spark, staff, STORED.schema)).select("row_no", "employee_id"))
+        # There are 36 combinations of details, of which not all convince.
+        assert shuffled() < 40 * len(staff)
+    assert links == bag((row["employee_id"],) * 2 for row in staff)
+
+
+def test_a_link_describes_the_employee_who_matched_even_if_another_has_that_id(spark, staff):
+    person = next(row for row in staff if row["birth_date"] and row["address"] and row["zip_code"])
+    others = [employee(-number) | {"employee_id": person["employee_id"]} for number in (1, 2)]
+    records = [as_text(row) | {"row_no": row["employee_id"]} for row in staff]
+    records.append(as_text(person) | {"row_no": -1, "employee_id": None})
+    links = link_records(raw_frame(spark, records), frame(spark, [others[0], *staff, others[1]], STORED.schema))
+    link = links.where("row_no = -1").select("employee_id", "same_id", "same_email", "same_name")
+    assert bag(link) == bag([(person["employee_id"], False, True, True)])
+
+
 def test_planted_oddities_rank_near_the_top_with_their_cause(spark, staff):
     title, department = Counter((row["job_title"], row["department"]) for row in staff).most_common(1)[0][0]
     usual = sorted((row for row in staff if row["job_title"] == title and row["salary"]), key=lambda row: row["salary"])
