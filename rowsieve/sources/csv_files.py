@@ -6,7 +6,6 @@ shift such columns, so files are cut into records and fields here, and each is b
 
 import re
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 from rowsieve.folders import names_matching, without_wildcards
 from rowsieve.functions.csv_text import field_places, split_fields
 from rowsieve.operators.joins import lookup
-from rowsieve.operators.reshape import literal_frame
+from rowsieve.operators.ordering import with_running_total
 from rowsieve.settings import ANY_FILE_AGE
-from rowsieve.sources.csv_pieces import list_files, read_pieces
+from rowsieve.sources.csv_pieces import list_files, listed_paths, read_pieces
 from rowsieve.workspace import snapshot
 
 FILES_PER_BATCH = 10_000
@@ -60,9 +59,10 @@ def missing_columns(files: DataFrame, columns: Sequence[str]) -> dict[str, list[
     """Return the columns that the header of each listed file lacks. The result is no larger than the listing."""
     names = F.coalesce(split_fields(F.col("header")), F.array())
     headers = read_pieces(files).where(F.col("records_before") == 0)
-    lacking = dict(headers.select("file_path", F.array_except(F.lit(list(columns)), names)).collect())
+    found = headers.select("file_path", F.array_except(F.lit(list(columns)), names).alias("missing")).toArrow()
+    lacking = dict(zip(found["file_path"].to_pylist(), found["missing"].to_pylist()))
     # Spark reads no row of an empty file, so those are only in the listing.
-    return {path.replace(":///", ":/", 1): list(columns) for path in files.inputFiles()} | lacking
+    return {path: list(columns) for path in listed_paths(files) if path not in lacking} | lacking
 
 
 def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -86,11 +86,9 @@ def with_arrival_order(records: DataFrame, name: str, file_order: Column | None
     """
     landed = snapshot(records, "landed").frame
     order = _natural_order("file_path") if file_order is None else file_order
-    # One count per file is less than the listing of the files, which this process holds anyway.
-    files = landed.groupBy("file_path").count().withColumn("order", order).toArrow()
-    files = files.sort_by([("order", "ascending"), ("file_path", "ascending")]).to_pydict()
-    starts = zip(files["file_path"], accumulate(files["count"], initial=0))
-    offsets = literal_frame(records.sparkSession, starts, "file_path string, _records_before bigint").coalesce(1)
+    files = landed.groupBy("file_path").count().withColumn("order", order)
+    totals = with_running_total(files, "total", F.col("count"), [F.asc_nulls_last("order"), "file_path"])
+    offsets = totals.select("file_path", (F.col("total") - F.col("count")).alias("_records_before"))
     position = (F.col("_records_before") + F.col("record_no")).alias(name)
     return lookup(landed, offsets, ["file_path"], spread_by="record_no").select(*landed.columns, position)
 

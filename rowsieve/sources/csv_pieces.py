@@ -8,12 +8,14 @@ value hands the rest of that record back to the chunk in which it began.
 The same bytes give the same records, or the same refusal, whether or not they are read in chunks.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowsieve.folders import without_wildcards
 from rowsieve.functions.csv_text import as_lines, first_record, rest_of_record, split_records
-from rowsieve.settings import heap_per_task, listing_defaults, preferring
+from rowsieve.settings import heap_per_task, listing_defaults, preferring, shuffle_partitions
 
 LINES_PER_CHUNK = 250
 # A longer record fails the read. It is nearly always a quote that wasn't closed and took in the records after it.
@@ -23,6 +25,9 @@ _COMPRESSED_FILE = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 # Reading a file whole takes about 16 times its size in heap, and a row can't be larger than 2 GB.
 _HEAP_PER_FILE_BYTE = 32
 _LARGEST_WHOLE_FILE = 512 * 1024 * 1024
+# Spark counts every file as at least 4 MB, which leaves a task with next to no work if the files are tiny.
+_TINY_FILE_BYTES = 64 * 1024
+_TINY_FILES_PER_TASK = 1_000
 _BLOCK = ["file_path", "block"]
 _CHUNK = ["chunk", *_BLOCK]
 _PROBE = "."
@@ -34,6 +39,12 @@ def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         return spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
 
 
+def listed_paths(files: DataFrame) -> list[str]:
+    """Return the ``file_path`` of each listed file. ``inputFiles`` would fetch them from the JVM one call at a time."""
+    mapper = files.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    return [uri.replace(":///", ":/", 1) for uri in json.loads(mapper.writeValueAsString(files._jdf.inputFiles()))]
+
+
 def read_pieces(
     files: DataFrame, small_file_bytes: int | None = None, lines_per_chunk: int = LINES_PER_CHUNK
 ) -> DataFrame:
@@ -46,8 +57,13 @@ def read_pieces(
     if small_file_bytes is None:
         small_file_bytes = min(heap_per_task(spark) // _HEAP_PER_FILE_BYTE, _LARGEST_WHOLE_FILE)
     is_large = (F.col("_metadata.file_size") > small_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED_FILE)
-    small_files = files.where(~is_large).select("_metadata.file_path", F.col("content").cast("string"))
-    pieces = as_single_pieces(small_files, "content")
+    is_tiny = F.col("_metadata.file_size") <= _TINY_FILE_BYTES
+    tiny_files, small_files = (
+        files.where(~is_large & size).select("_metadata.file_path", F.col("content").cast("string"))
+        for size in (is_tiny, ~is_tiny)
+    )
+    tasks = max(shuffle_partitions(spark), len(files._jdf.inputFiles()) // _TINY_FILES_PER_TASK)
+    pieces = as_single_pieces(small_files.union(tiny_files.coalesce(tasks)), "content")
     # These paths come out of the listing, which this process holds anyway.
     if large_files := [without_wildcards(row.path) for row in files.where(is_large).select("path").collect()]:
         return pieces.unionByName(_pieces_from_lines(spark.read.text(large_files, lineSep="\n"), lines_per_chunk))

@@ -5,14 +5,16 @@ import gzip
 import io
 import random
 from functools import partial
+from unittest.mock import patch
 
 import pytest
+from py4j.java_gateway import GatewayClient
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowsieve.plans.files.audit import audit_files
-from rowsieve.settings import overriding
+from rowsieve.settings import overriding, shuffle_partitions
 from rowsieve.sources import csv_pieces
 from rowsieve.sources.csv_files import (
     missing_columns,
@@ -149,6 +151,21 @@ def test_missing_columns_are_named_for_every_file(spark, tmp_path):
     assert [missing[path] for path in sorted(missing)] == [COLUMNS, COLUMNS, ["a", "c"], []]
 
 
+def test_checking_more_headers_takes_no_more_calls_to_the_jvm(spark, tmp_path):
+    def calls(files: int) -> int:
+        for number in range(files):
+            (tmp_path / f"{number}.csv").write_text("a,b\n" if number % 2 else "")
+        listed, send = list_files(spark, str(tmp_path)), GatewayClient.send_command
+        with patch.object(GatewayClient, "send_command", autospec=True, side_effect=send) as sent:
+            missing = missing_columns(listed, COLUMNS)
+        assert bag(missing.values()) == {("c",): files // 2, tuple(COLUMNS): files // 2}
+        # Commands that start with "m" release objects, whenever the garbage collector gets to them.
+        return sum(not call.args[1].startswith("m") for call in sent.call_args_list)
+
+    few, many = calls(2), calls(1_000)
+    assert many < few + 100
+
+
 def test_small_and_large_files_are_each_read_and_audited_once(spark, tmp_path):
     (tmp_path / "small").write_text("a,b,c\n1\n")
     (tmp_path / "large").write_text("a,x\n" + '1,"2\n"\n1\n1,2,3\n' * 20)
@@ -163,6 +180,15 @@ def test_small_files_need_no_shuffle(spark, tmp_path):
     assert "Exchange" not in physical_plan(read_csv(spark, str(tmp_path), COLUMNS))
 
 
+def test_tiny_files_share_their_tasks(spark, tmp_path):
+    for number in range(1_500):
+        (tmp_path / f"{number}.csv").write_text(f"a\n{number}\n")
+    (tmp_path / "longer.csv").write_text("a\n" + "x\n" * 40_000)
+    records = read_csv(spark, str(tmp_path), ["a"]).select("a")
+    assert records.rdd.getNumPartitions() <= shuffle_partitions(spark) + 1
+    assert bag(records) == bag(zip([*map(str, range(1_500)), *"x" * 40_000]))
+
+
 def test_written_files_read_back_the_same_here_and_in_python(spark, tmp_path):
     records, folder = random_records(500, seed=2), tmp_path / "export"
     write_csv(frame(spark, [("earlier",)], "a string"), str(folder), ["a"])
