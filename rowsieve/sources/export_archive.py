@@ -1,18 +1,69 @@
 """Restoring archived CSV deliveries, kept as table rows, to the files that the load reads."""
 
+import os
+import shutil
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsieve.folders import full_uri
 from rowsieve.settings import shuffle_partitions
 
+# From this size on, filling a file takes longer than Spark's writer needs to create and commit it.
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+
 
 def restore_files(archive: DataFrame, folder: str) -> None:
-    """Write each ``content`` to a file of its own below ``folder``, in a subfolder that carries its ``file_id``."""
-    # Creating a file takes longer than filling it, so the work is spread by number of files and not by size.
-    spread = archive.select("file_id", "content").repartition(shuffle_partitions(archive.sparkSession), "file_id")
-    spread.write.mode("append").partitionBy("file_id").text(folder)
+    """Write each ``content`` and a line feed to a file of its own below ``folder``. Its path carries the ``file_id``.
+
+    Spark's writer gives each file a folder and a checksum file, may start a process to set the permissions of each,
+    and finally moves the folders one by one. On a mounted file system, the tasks write small files themselves instead.
+    """
+    spark = archive.sparkSession
+    files = archive.select("file_id", F.coalesce("content", F.lit("")).alias("content"))
+    scheme, _, path = full_uri(spark, folder).partition(":")
+    is_mounted = scheme == "file"
+    is_direct = F.lit(is_mounted) & (F.octet_length("content") < LARGE_FILE_BYTES)
+
+    def spread(some_files: DataFrame) -> DataFrame:
+        # Creating most files takes longer than filling them, so the work is spread by their number and not by size.
+        return some_files.repartition(shuffle_partitions(spark), "file_id")
+
+    spread(files.where(~is_direct)).write.mode("append").partitionBy("file_id").text(folder)
+    if is_mounted:
+        _write_directly(spread(files.where(is_direct)), path)
 
 
 def file_id_in(path: Column | str) -> Column:
     """The id of a restored file, or null for a path without one."""
-    return F.nullif(F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]*\z", 1), F.lit("")).try_cast("bigint")
+    found = F.regexp_extract(path, r"/file_id=(-?\d+)(?:\.csv|/[^/]*)\z", 1)
+    return F.nullif(found, F.lit("")).try_cast("bigint")
+
+
+def _write_directly(files: DataFrame, folder: str) -> None:
+    """Let each task fill one hidden folder and then rename it, so that readers see every file whole and only once."""
+    delivery = uuid.uuid4().hex[:12]
+
+    # This uses nothing else of the package, which the executors then needn't have installed.
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hidden = f"{folder}/.{uuid.uuid4().hex}"
+        final = f"{folder}/{delivery}-{TaskContext.get().partitionId()}"
+        os.mkdir(hidden)
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+                with open(f"{hidden}/file_id={file_id}.csv", "ab") as file:
+                    file.writelines([content.as_buffer(), b"\n"])
+        try:
+            os.rename(hidden, final)
+        except OSError:
+            if not os.path.isdir(final):
+                raise
+            # Another attempt at this task has delivered the same files already.
+            shutil.rmtree(hidden)
+        return iter(())
+
+    files.mapInArrow(write, "file_id bigint").collect()
