@@ -3,7 +3,7 @@
 import io
 import uuid
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -120,8 +121,17 @@ def shuffled_rows(spark):
     def total() -> int:
         tracker, core = context.statusTracker(), context._jsc.sc()
         core.listenerBus().waitUntilEmpty()
-        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-        return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        store, written = core.statusStore(), {}
+        for job in tracker.getJobIdsForGroup(group):
+            completed = 0
+            for stage in tracker.getJobInfo(job).stageIds:
+                # A long session forgets its skipped stages first, however recent they are. They wrote nothing.
+                with suppress(Py4JJavaError):
+                    attempt = store.lastStageAttempt(stage)
+                    written[stage] = attempt.shuffleWriteRecords()
+                    completed += attempt.status().name() == "COMPLETE"
+            assert completed >= store.job(job).numCompletedStages(), "A stage that ran is missing from the count."
+        return sum(written.values())
 
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
